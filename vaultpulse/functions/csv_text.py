@@ -27,20 +27,27 @@ def csv_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(written, _unquoted))
 
 
-def csv_line(*values: Column) -> Column:
-    """One record of `values`, quoted where needed; null becomes an empty field."""
+def first_csv_field(line: Column) -> Column:
+    """The first of `csv_fields`, without splitting a line that has no quotes."""
+    return F.when(line.contains('"'), F.get(csv_fields(line), 0)).otherwise(F.substring_index(line, ",", 1))
 
-    def written(value: Column) -> Column:
-        text = F.coalesce(value.cast("string"), F.lit(""))
-        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
-    return F.concat_ws(",", *map(written, values))
+def csv_field(text: Column) -> Column:
+    """`text` as a field of a record, quoted if it needs to be."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
 
-def wire_text(fields: Column) -> Column:
-    """The body of a post: unquoted fields joined by a comma and a space, without apostrophes."""
-    return F.replace(F.array_join(fields, WIRE_SEPARATOR), F.lit("'"))
+def csv_line(*fields: Column) -> Column:
+    """One record of fields that need no quoting or have it already; null becomes an empty field."""
+    return F.concat_ws(",", *(F.coalesce(field.cast("string"), F.lit("")) for field in fields))
+
+
+def wire_text(line: Column) -> Column:
+    """A record as the body of a post: unquoted fields joined by a comma and a space, without apostrophes."""
+    plain = F.replace(line, F.lit(","), F.lit(WIRE_SEPARATOR))
+    joined = F.when(line.contains('"'), F.array_join(csv_fields(line), WIRE_SEPARATOR)).otherwise(plain)
+    return F.replace(joined, F.lit("'"))
 
 
 def column_names(header_fields: Column) -> Column:

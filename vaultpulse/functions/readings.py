@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ def all_present(*names: str) -> Column:
     return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
 
+def any_empty(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} = ''" for name in names))
+
+
+def is_header() -> Column:
+    """Whether a text row is a header line that ended up among the data."""
+    return F.col("vault_id") == "vault_id"
+
+
 def is_finite(name: str) -> Column:
     """Spark orders NaN above infinity, so this range excludes it, and it reaches the Parquet scan."""
     return (F.col(name) > float("-inf")) & (F.col(name) < float("inf"))

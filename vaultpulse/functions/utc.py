@@ -49,6 +49,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return micros_between(earlier, later) / SECOND
 
 
+def replay_delay(earlier: Column | str, later: Column | str) -> Column:
+    """The seconds between two times on the clock of a replay, where a day takes one second."""
+    return seconds_between(earlier, later) / (DAY // SECOND)
+
+
 def millisecond_text(time: Column | str) -> Column:
     """`time` as yyyy-MM-ddTHH:mm:ss.SSS."""
     in_day = F.pmod(F.unix_micros(time), F.lit(DAY))

@@ -2,6 +2,9 @@
 
 A UTC day closes when the first reading of a later day arrives. Spark's watermark moves only
 between micro-batches, so what it drops depends on batching; this rule depends on the data alone.
+
+The tables here have one row per calendar day, however large the fleet. That is why a single task
+may order them, and why they may be broadcast.
 """
 
 from __future__ import annotations
@@ -11,35 +14,20 @@ from pyspark.sql import functions as F
 
 from vaultpulse.functions.utc import DAY, floor_time
 
-CLOSINGS = "window_start timestamp, closed_ts timestamp, latest_date timestamp"
-
-
-def day_closings(readings: DataFrame, open_day: DataFrame | None = None) -> DataFrame:
-    """One row per day of the dated `readings`: its `closed_ts`, null while open, and its `latest_date`.
-
-    `open_day` is the row that was still open after the earlier arrivals, if there were any. Days
-    before it had closed already and are left out.
-    """
-    arrivals = readings.select("ingest_ts", "date", F.lit(False).alias("was_open"))
-    if open_day is not None:
-        carried = open_day.select(F.col("latest_date").alias("date"), F.lit(True).alias("was_open"))
-        arrivals = arrivals.unionByName(carried, allowMissingColumns=True)
-    days = arrivals.groupBy(floor_time("date", DAY).alias("window_start")).agg(
-        F.min("ingest_ts").alias("first_arrival"),
-        F.max("date").alias("latest_date"),
-        F.bool_or("was_open").alias("was_open"),
-    )
-    # One row per calendar day, so a single task is enough.
+
+def day_arrivals(readings: DataFrame) -> DataFrame:
+    """For each day (`window_start`), when its first and its last reading arrived."""
+    days = readings.where("date IS NOT NULL").groupBy(floor_time("date", DAY).alias("window_start"))
+    return days.agg(F.min("ingest_ts").alias("first_arrival"), F.max("ingest_ts").alias("last_arrival"))
+
+
+def with_closing_time(arrivals: DataFrame) -> DataFrame:
+    """Add `closed_ts` to the rows of `day_arrivals`; it is null for the day that is still open."""
     later_days = Window.orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
-    closings = days.withColumns(
-        {"closed_ts": F.min("first_arrival").over(later_days), "is_past": F.bool_or("was_open").over(later_days)}
-    )
-    return closings.where("is_past IS NOT TRUE").select("window_start", "closed_ts", "latest_date")
-
-
-def with_lateness(readings: DataFrame, closings: DataFrame) -> DataFrame:
-    """Add `window_start`, `closed_ts` and `is_late`. A reading without a date is never late."""
-    days = F.broadcast(closings.select("window_start", "closed_ts", F.lit(True).alias("is_listed")))
-    joined = readings.withColumn("window_start", floor_time("date", DAY)).join(days, "window_start", "left")
-    is_late = F.expr("date IS NOT NULL AND (is_listed IS NULL OR (ingest_ts > closed_ts) IS TRUE)")
-    return joined.withColumn("is_late", is_late).drop("is_listed")
+    return arrivals.withColumn("closed_ts", F.min("first_arrival").over(later_days))
+
+
+def with_lateness(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Add to each dated reading the columns of its day, and whether it `is_late` for it."""
+    joined = readings.withColumn("window_start", floor_time("date", DAY)).join(F.broadcast(days), "window_start")
+    return joined.withColumn("is_late", F.expr("(ingest_ts > closed_ts) IS TRUE"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -19,11 +19,26 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(one_row))
 
 
-def trimmed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Only the named text columns, without surrounding spaces, and null where nothing else is left."""
-    return rows.selectExpr(*(f"nullif(trim({name}), '') AS {name}" for name in names))
+def trimmed(rows: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
+    """The named text columns without surrounding spaces, null as empty text, and `others` as they are."""
+    return rows.selectExpr(*(f"coalesce(trim({name}), '') AS {name}" for name in names), *others)
 
 
-def name_at(place: Column | str, names: Sequence[str]) -> Column:
-    """The entry of `names` at a place counted from 0."""
-    return F.get(F.split(F.lit(",".join(names)), ","), place)
+def name_list(names: Sequence[str]) -> Column:
+    """Column names as a constant array."""
+    return F.split(F.lit(",".join(names)), ",")
+
+
+def aggregate_each(groups: GroupedData, names: Sequence[str], label: str, **measures: str) -> DataFrame:
+    """Apply the same aggregates to many columns in one pass, and give one row per group and column.
+
+    Each measure is SQL in which `{0}` stands for the column; its name goes into `label`. Turning
+    columns into rows only after the aggregation keeps the input from being multiplied.
+    """
+
+    def summary(name: str) -> str:
+        fields = (f"{measure.format(name)} AS {alias}" for alias, measure in measures.items())
+        return f"struct('{name}' AS {label}, {', '.join(fields)})"
+
+    wide = groups.agg(F.expr(f"array({', '.join(map(summary, names))}) AS _summaries"))
+    return wide.selectExpr("* EXCEPT (_summaries)", "inline(_summaries)")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultpulse.sources.storage import checkpointed
+from vaultpulse.sources.storage import measured
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -18,10 +18,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A broadcast spares the other side its shuffle, and with it any skew. A larger table is joined by
     shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    stored = checkpointed(rows.observe(size, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= BROADCAST_BYTES else stored
+    stored, size = measured(rows, bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
+    return F.broadcast(stored) if (size["bytes"] or 0) <= BROADCAST_BYTES else stored
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

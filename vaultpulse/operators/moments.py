@@ -25,6 +25,15 @@ def moments(value: Column | str) -> list[Column]:
     ]
 
 
+def of_copies(value: str, copies: str) -> list[Column]:
+    """The state of so many copies of one value, which may be null."""
+    return [
+        F.expr(f"if({value} IS NULL, 0, {copies}) AS n_values"),
+        F.expr(f"coalesce(double({value}) * {copies}, 0) AS total"),
+        F.lit(0.0).alias("m2"),
+    ]
+
+
 def mean() -> Column:
     return F.expr("try_divide(total, n_values)")
 

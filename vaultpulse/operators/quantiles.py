@@ -1,17 +1,31 @@
-"""Quantile estimates from bounded summaries, which merge across tasks and micro-batches."""
+"""Quantiles: estimated from bounded summaries that merge across tasks, or exact from ranked values."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultpulse.operators.sequences import Sequences, sum_before
+
 # An estimate is a value of the group whose rank is off by at most a thousandth of the group.
 ACCURACY = 1_000
 
+_BLOCKS_PER_DOUBLING = 16
+
 
 def estimated_quantiles(value: Column | str, shares: Mapping[str, float]) -> list[Column]:
     """One aggregate per named share. Spark keeps a single summary for all of them."""
     estimates = F.percentile_approx(value, list(shares.values()), ACCURACY)
     return [estimates[place].cast("double").alias(name) for place, name in enumerate(shares)]
+
+
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct finite `value` of a group, with its `count` and the number of rows below it, `n_below`.
+
+    A group is never sorted as a whole: its values are counted in blocks of similar magnitude.
+    """
+    magnitude = F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * _BLOCKS_PER_DOUBLING)
+    histograms = Sequences(rows.groupBy(*keys, value).count(), keys, [value])
+    return histograms.split(magnitude.cast("int")).scan(n_below=sum_before(F.col("count")))

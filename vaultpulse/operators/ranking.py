@@ -1,19 +1,24 @@
-"""Rankings of vaults by their failures."""
+"""Rankings of vaults by their failures; ties go to the lower vault."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultpulse.operators.joins import null_safe_join
+from vaultpulse.operators.sequences import Sequences, sum_before
 
 RANKING_LENGTH = 10
 
+# Tied vaults are numbered in blocks of at most 2**14.
+_BLOCK_BITS = 14
 
-def top_vaults(totals: DataFrame, window: Sequence[str], by: str = "failures", length: int = RANKING_LENGTH) -> DataFrame:
-    """The first `length` vaults of each window, with their `rank`; ties go to the lower vault.
+
+def top_vaults(
+    totals: DataFrame, window: Sequence[str], by: str = "failures", length: int = RANKING_LENGTH
+) -> DataFrame:
+    """The first `length` vaults of each window, with their `rank`.
 
     Spark trims each task's rows to `length` per window before the shuffle.
     """
@@ -21,12 +26,9 @@ def top_vaults(totals: DataFrame, window: Sequence[str], by: str = "failures", l
     return totals.withColumn("rank", rank).where(F.col("rank") <= length)
 
 
-def with_failed_disks(ranked: DataFrame, tallies: DataFrame, on: Sequence[str], *others: Column) -> DataFrame:
-    """Add `failed_disks`, the sorted labels in the column `disk` of the matching `tallies`.
-
-    Lists are built only for ranked vaults, after the ranking. `ranked` has a fixed number of rows
-    per window, whatever the size of the fleet, and is broadcast.
-    """
-    listed = tallies.drop(*(set(ranked.columns) - set(on)))
-    labels = F.array_join(F.sort_array(F.collect_set("disk")), ";").alias("failed_disks")
-    return null_safe_join(listed, F.broadcast(ranked), on).groupBy(*ranked.columns).agg(labels, *others)
+def rank_all_vaults(totals: DataFrame, window: Sequence[str]) -> DataFrame:
+    """Every vault with its `rank` by `failures`, without sending a window's vaults to one task."""
+    ordered = Sequences(totals.withColumn("_fewer", -F.col("failures")), window, ["_fewer", "vault_id"])
+    blocks = ordered.split(F.struct("_fewer", F.shiftright("vault_id", _BLOCK_BITS)))
+    counted = blocks.scan(_ahead=sum_before(F.lit(1)))
+    return counted.withColumn("rank", (F.col("_ahead") + 1).cast("int")).drop("_fewer", "_ahead")

@@ -7,7 +7,7 @@ from the other blocks comes from a second window over one summary row per block.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -69,56 +69,64 @@ class Sequences:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    block: Column | None = None
 
-    def split(self, block: Column | None) -> Sequences:
+    def split(self, block: Column) -> Sequences:
         """Cut the sequences wherever `block` changes, which must never decrease along the order.
 
-        A key whose `block` is null stays in one piece; so do all keys if `block` is None.
+        A key whose `block` is null stays in one piece.
         """
-        return self if block is None else replace(self, rows=self.rows.withColumn(_BLOCK, block))
+        return replace(self, block=block)
 
-    def scan(self, **folds: Fold) -> Sequences:
-        """Add one column for each fold."""
-        if _BLOCK not in self.rows.columns:
-            whole = Window.partitionBy(*self.keys).orderBy(*self.order)
-            added = {name: fold.along(fold.value, whole) for name, fold in folds.items()}
-            return replace(self, rows=self.rows.withColumns(added))
-
-        block_keys = [*self.keys, _BLOCK]
-        blocks = self.rows.where(F.col(_BLOCK).isNotNull()).groupBy(*block_keys)
-        summaries = blocks.agg(*(fold.of_block(fold.value).alias(name) for name, fold in folds.items()))
-        across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        carried = summaries.select(
-            *block_keys, *(fold.along(F.col(name), across).alias(f"_far_{name}") for name, fold in folds.items())
-        )
-        within = Window.partitionBy(*block_keys).orderBy(*self.order)
-        added = {name: fold.merge(fold.along(fold.value, within), F.col(f"_far_{name}")) for name, fold in folds.items()}
-        rows = self.rows.join(carried, block_keys, "left").withColumns(added)
-        return replace(self, rows=rows.drop(*(f"_far_{name}" for name in folds)))
+    def scan(self, **folds: Fold) -> DataFrame:
+        """The rows with one more column for each fold."""
+        return self._scan(self._blocked(), folds).drop(_BLOCK)
 
     def runs(self, state: str) -> DataFrame:
         """Number the longest runs of rows that agree in the non-null column `state`, from 1.
 
         Besides `run_no`, adds `next_run`: on a run's last row, the first order column of the next.
         """
-        linked = self.scan(_next=next_row(*dict.fromkeys([*self.order, state])))
+        linked = self._scan(self._blocked(), {"_next": next_row(*dict.fromkeys([*self.order, state]))})
         ends_run = ~F.col(state).eqNullSafe(F.col("_next")[state])
-        rows = linked.scan(_ended=sum_before(ends_run.cast("bigint"))).rows
+        rows = self._scan(linked, {"_ended": sum_before(ends_run.cast("bigint"))})
         numbered = {"run_no": F.col("_ended") + 1, "next_run": F.when(ends_run, F.col("_next")[self.order[0]])}
-        return rows.withColumns(numbered).drop("_next", "_ended")
+        return rows.withColumns(numbered).drop("_next", "_ended", _BLOCK)
+
+    def _blocked(self) -> DataFrame:
+        return self.rows if self.block is None else self.rows.withColumn(_BLOCK, self.block)
+
+    def _scan(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        if self.block is None:
+            whole = Window.partitionBy(*self.keys).orderBy(*self.order)
+            return rows.withColumns({name: fold.along(fold.value, whole) for name, fold in folds.items()})
+
+        block_keys = [*self.keys, _BLOCK]
+        within = Window.partitionBy(*block_keys).orderBy(*self.order)
+        across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        blocks = rows.where(F.col(_BLOCK).isNotNull()).groupBy(*block_keys)
+        summaries = blocks.agg(*(fold.of_block(fold.value).alias(name) for name, fold in folds.items()))
+        far = F.struct(*(fold.along(F.col(name), across).alias(name) for name, fold in folds.items()))
+        joined = rows.join(summaries.select(*block_keys, far.alias("_far")), block_keys, "left")
+        added = {name: fold.merge(fold.along(fold.value, within), F.col("_far")[name]) for name, fold in folds.items()}
+        return joined.withColumns(added).drop("_far")
 
 
-def for_heavy_keys(rows: DataFrame, key: str, block: Column) -> Column | None:
-    """A `block` for `Sequences.split` that cuts only the keys with many rows.
+def sequences_of_points(
+    rows: DataFrame, key: str, order: Sequence[str], measures: Sequence[Column], block: Column
+) -> Sequences:
+    """Aggregate `rows` to one point per key and order, and cut the keys with many rows at `block`.
 
-    With many short sequences, such as one per disk, cutting all would double the work. Counting
-    first costs a pass over the key column.
+    With many short sequences, such as one per disk, cutting all would double the work, so a pass
+    over the key column finds the heavy ones first. Without any, one shuffle by key serves both the
+    aggregation and the windows that follow.
     """
     counts = rows.groupBy(key).count()
-    heavy = [row[0] for row in counts.where(F.col("count") > HEAVY_KEY_ROWS).take(MAX_LISTED_KEYS + 1)]
-    if len(heavy) > MAX_LISTED_KEYS:
-        return block
-    return F.when(F.col(key).isin(heavy), block) if heavy else None
+    heavy = [row[key] for row in counts.where(F.col("count") > HEAVY_KEY_ROWS).take(MAX_LISTED_KEYS + 1)]
+    if not heavy:
+        return Sequences(rows.repartition(key).groupBy(key, *order).agg(*measures), [key], order)
+    points = Sequences(rows.groupBy(key, *order).agg(*measures), [key], order)
+    return points.split(block if len(heavy) > MAX_LISTED_KEYS else F.when(F.col(key).isin(heavy), block))
 
 
 def number_stored_rows(rows: DataFrame, parts: Sequence[str], position: str, **numbers: Sequence[str]) -> DataFrame:

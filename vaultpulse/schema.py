@@ -70,6 +70,10 @@ READING_COLUMNS = tuple(READING_TYPES)
 ARCHIVE_TYPES = {name: READING_TYPES.get(name, "bigint") for name in RAW_COLUMNS} | {"date": "date"}
 
 
+class SchemaError(ValueError):
+    """The columns of an input are not those of its declared record."""
+
+
 def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
@@ -78,6 +82,18 @@ def ddl_of(rows: DataFrame) -> str:
     return ddl(dict(rows.dtypes))
 
 
+def require_columns(rows: DataFrame, types: Mapping[str, str]) -> None:
+    """Stop with a message that lists every declared column that `rows` lack or hold as another type."""
+    found = dict(rows.dtypes)
+    faults = [
+        f"{name} must be {kind} but is {found.get(name, 'missing')}"
+        for name, kind in types.items()
+        if found.get(name) != kind
+    ]
+    if faults:
+        raise SchemaError("; ".join(faults))
+
+
 def text_ddl(names: Iterable[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 

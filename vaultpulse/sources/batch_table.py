@@ -6,30 +6,35 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultpulse import schema
+from vaultpulse.operators.joins import null_safe_join
+from vaultpulse.session import default_settings
 from vaultpulse.sources import storage
 from vaultpulse.sources.csv_files import csv_read_options, csv_write_options
-from vaultpulse.sources.tables import empty_table
+from vaultpulse.sources.tables import empty_table, open_parquet
 
 # After this many upserts the whole table is written anew, so that reading it stays cheap.
 UPSERTS_PER_REWRITE = 20
 # Replaced contents stay for this many replacements, for retries and for readers under way.
 REPLACEMENTS_KEPT = 3
+# Lets a task write to a few partition folders at once instead of sorting its rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
-_FINISHED = re.compile(r"/(batch=(\d+)/write=(changes|full)-\w+)/_SUCCESS$")
+_FINISHED = re.compile(r"/(version=(\d+)-(changes|full)-\w+)/_SUCCESS$")
 
 
-class _Write(NamedTuple):
+class _Version(NamedTuple):
+    batch: int
     is_full: bool
     folder: str
 
 
 class BatchTable:
-    """A table that one job writes in numbered batches, each to `batch=N/write=<unique name>`.
+    """A table that one job writes in numbered batches, each to a new folder `version=<batch>-...`.
 
     A batch counts once Spark has marked its folder with `_SUCCESS`, and a batch that counts is not
     written again. A failed write is thus invisible, and a retry changes nothing. No file is ever
@@ -57,84 +62,106 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add `rows`. Like the other writes, returns False if the batch had been written before."""
-        return self._write(rows, batch, is_full=False)
+        if self.has(batch):
+            return False
+        self._write(rows, batch, "changes")
+        return True
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> bool:
-        """Make `rows` the whole content; without `batch`, as the next batch."""
-        return self._write(rows, self.next_batch() if batch is None else batch, is_full=True)
+    def replace(self, rows: DataFrame, batch: int) -> bool:
+        """Make `rows` the whole content."""
+        if self.has(batch):
+            return False
+        self._write(rows, batch, "full")
+        self._remove_superseded()
+        return True
 
-    def upsert(self, rows: DataFrame, batch: int) -> bool:
+    def upsert(self, rows: DataFrame, batch: int, rewrite_after: int = UPSERTS_PER_REWRITE) -> bool:
         """For each key in `rows`, replace all stored rows of that key with the given ones."""
-        if len(self._current(before=batch)) < UPSERTS_PER_REWRITE:
-            return self._write(rows, batch, is_full=False)
-        changes = rows.to(self._schema).withColumn("batch", F.lit(batch))
-        stored = self._scan(self._current(before=batch))
-        return self._write(self._newest(stored.unionByName(changes)), batch, is_full=True)
+        is_written = self.append(rows, batch)
+        if len(_current(self.spark, self.folder)) > rewrite_after:
+            self._write(self.read(), self.next_batch() - 1, "full")
+            self._remove_superseded()
+        return is_written
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as it stood before the given batch."""
-        writes = self._current(before)
-        rows = self._scan(writes)
-        return self._newest(rows) if self._keys and len(writes) > 1 else rows.drop("batch")
+        versions = _current(self.spark, self.folder, before)
+        if not self._keys or len(versions) < 2:
+            return self._scan(versions)
+        newest = self._scan(versions[1:], "version").groupBy(*self._keys).agg(F.max("version").alias("newest"))
+        rows = null_safe_join(self._scan(versions, "version"), newest, self._keys, "left")
+        return rows.where("newest IS NULL OR version = newest").drop("version", "newest")
+
+    def history(self) -> DataFrame:
+        """Every row still stored, superseded or not, with its `batch` and the time it was written."""
+        first_of_batch = {version.batch: version for version in reversed(_versions(self.spark, self.folder))}
+        batch = "cast(substring_index(version, '-', 1) AS bigint) AS batch"
+        return self._scan(list(first_of_batch.values()), batch, "_metadata.file_modification_time AS written_ts")
 
     def written_in(self, batch: int) -> DataFrame:
-        return self._scan([self._writes()[batch]]).drop("batch")
+        return self._scan(_versions(self.spark, self.folder, batch)[:1])
 
-    def folder_of(self, batch: int) -> str:
-        return self._writes()[batch].folder
+    def has(self, batch: int) -> bool:
+        return bool(_versions(self.spark, self.folder, batch))
 
     def next_batch(self) -> int:
-        return max(self._writes(), default=-1) + 1
-
-    def is_new(self, before: int | None = None) -> bool:
-        """Whether nothing has been written yet, or nothing before the given batch."""
-        return not self._current(before)
-
-    def _writes(self) -> dict[int, _Write]:
-        markers = storage.matching(self.spark, self.folder, "batch=*/write=*/_SUCCESS")
-        found = filter(None, map(_FINISHED.search, markers))
-        return dict(sorted({int(m[2]): _Write(m[3] == "full", f"{self.folder}/{m[1]}") for m in found}.items()))
-
-    def _current(self, before: int | None) -> list[_Write]:
-        """The last full write and the changes since."""
-        writes = [write for batch, write in self._writes().items() if before is None or batch < before]
-        return writes[max((place for place, write in enumerate(writes) if write.is_full), default=0) :]
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        ddl = f"{self._ddl}, batch bigint"
-        if not writes:
-            return empty_table(self.spark, ddl)
-        reader = self.spark.read.schema(ddl).option("basePath", self.folder)
-        reader = reader.format("csv").options(**csv_read_options()) if self._csv else reader.format("parquet")
-        return reader.load([write.folder for write in writes]).selectExpr(*self._schema.names, "batch")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
-
-    def _write(self, rows: DataFrame, batch: int, is_full: bool) -> bool:
-        earlier = self._writes()
-        if batch in earlier:
-            return False
-        folder = self._own.new(f"{self.folder}/batch={batch}/write={'full' if is_full else 'changes'}-")
+        return max((version.batch for version in _versions(self.spark, self.folder)), default=-1) + 1
+
+    def _scan(self, versions: Sequence[_Version], *extras: str) -> DataFrame:
+        ddl = f"{self._ddl}, version string"
+        if versions:
+            reader = self.spark.read.schema(ddl).option("basePath", self.folder)
+            reader = reader.format("csv").options(**csv_read_options()) if self._csv else reader.format("parquet")
+            rows = reader.load([storage.glob_escape(version.folder) for version in versions])
+        else:
+            rows = empty_table(self.spark, f"{ddl}, _metadata struct<file_modification_time: timestamp>")
+        return rows.selectExpr(*self._schema.names, *extras)
+
+    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+        folder = self._own.new(f"{self.folder}/version={batch:010d}-{kind}-")
         writer = rows.to(self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.format("csv").options(**csv_write_options()) if self._csv else writer.format("parquet")
         writer.save(folder, partitionBy=list(self._partition_by) or None)
-        if is_full:
-            self._remove_superseded(earlier)
-        return True
 
-    def _remove_superseded(self, writes: dict[int, _Write]) -> None:
+    def _remove_superseded(self) -> None:
         """Free the space of outdated batches that this object wrote; those of other runs stay."""
-        replacements = [batch for batch, write in writes.items() if write.is_full]
-        if len(replacements) >= REPLACEMENTS_KEPT:
-            for batch, write in writes.items():
-                if batch < replacements[-REPLACEMENTS_KEPT]:
-                    self._own.remove_if_own(write.folder)
+        versions = _versions(self.spark, self.folder)
+        replacements = [version for version in versions if version.is_full]
+        if len(replacements) > REPLACEMENTS_KEPT:
+            for version in versions:
+                if version.batch < replacements[-REPLACEMENTS_KEPT - 1].batch:
+                    self._own.remove_if_own(version.folder)
+
 
+def _versions(spark: SparkSession, folder: str, batch: int | None = None) -> list[_Version]:
+    """The finished writes in order, of all batches or of one. A batch's rewrite follows its changes."""
+    pattern = "*" if batch is None else f"{batch:010d}-*"
+    markers = filter(None, map(_FINISHED.search, storage.matching(spark, folder, f"version={pattern}/_SUCCESS")))
+    names = {(int(marker[2]), marker[3] == "full"): marker[1] for marker in markers}
+    return sorted(_Version(*key, f"{folder}/{name}") for key, name in names.items())
 
-def publish(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = (), csv: bool = False) -> DataFrame:
-    """Make `rows` the content of the table in `folder`, and return them as read from there."""
-    table = BatchTable(rows.sparkSession, folder, schema.ddl_of(rows), partition_by=partition_by, csv=csv)
-    table.replace(rows)
+
+def _current(spark: SparkSession, folder: str, before: int | None = None) -> list[_Version]:
+    """The last full write and the changes since."""
+    versions = [version for version in _versions(spark, folder) if before is None or version.batch < before]
+    return versions[max((place for place, version in enumerate(versions) if version.is_full), default=0) :]
+
+
+def publish(rows: DataFrame, folder: str, *, split_by: str | None = None, csv: bool = False) -> DataFrame:
+    """Make `rows` the content of the table in `folder`, and return them as read from there.
+
+    `split_by` names a column with a few values, each of which gets a folder of its own.
+    """
+    spark = rows.sparkSession
+    table = BatchTable(spark, folder, schema.ddl_of(rows), partition_by=[split_by] if split_by else [], csv=csv)
+    with default_settings(spark, UNSORTED_WRITES if split_by else {}):
+        table.replace(rows, table.next_batch())
     return table.read()
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Open plain Parquet, or the newest content of a Parquet table that was written by `publish`."""
+    versions = _current(spark, path.rstrip("/"))
+    if len(versions) > 1:
+        raise ValueError(f"{path} is written in increments; read it through the job that writes it")
+    return open_parquet(spark, storage.glob_escape(versions[0].folder) if versions else path)

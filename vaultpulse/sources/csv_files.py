@@ -12,13 +12,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
 def csv_write_options() -> dict[str, object]:
-    """Null is written as an empty field, and empty text as a pair of quotes."""
-    return dict(_DIALECT)
+    """Null is written as an empty field, empty text as a pair of quotes, and time to the microsecond."""
+    return {**_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def csv_read_options() -> dict[str, object]:

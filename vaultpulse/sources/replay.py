@@ -1,62 +1,73 @@
-"""Replaying a stored table as a stream, in the order of one of its time columns."""
+"""Replaying stored rows as a stream, in the order of one of their columns."""
 
 from __future__ import annotations
 
 import math
 import time
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
+from vaultpulse.session import default_settings
 from vaultpulse.sources import storage
-from vaultpulse.sources.tables import BATCH_BYTES
+from vaultpulse.sources.batch_table import UNSORTED_WRITES
+from vaultpulse.sources.tables import BATCH_BYTES, NO_FILE_EXPIRY, read_table, table_path
 
-# A replay has at least this many slices, so that a reading job always stops and resumes.
-MIN_SLICES = 2
 # With more slices than this, rows are shuffled first, or each task would write a file to each slice.
 _UNSHUFFLED_SLICES = 8
 
 
 class Replay:
-    """Cuts `rows` into slices of ascending `position` and hands them to a file stream one by one.
+    """Cuts `rows` into slices of ascending `position` and moves them into the folder `inbox` one by one.
 
-    Slices hold about equally many rows, and rows of equal position share a slice. A job that is run
-    after each delivery thus gets one micro-batch per slice, in order. Rows without a position
+    Slices hold about equally many rows, and rows of equal position share a slice. A job that catches
+    up after each delivery thus gets one micro-batch per slice, in order. Rows without a position
     come first.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, folder: str, slices: int = MIN_SLICES):
+    def __init__(self, rows: DataFrame, position: Column, folder: str, slices: int):
+        self.inbox = f"{folder}/inbox"
         self._spark = rows.sparkSession
-        self._ddl = schema.ddl_of(rows)
-        self._staged = f"{folder}/staged"
-        self._inbox = f"{folder}/inbox"
+        self._ddl = f"{schema.ddl_of(rows)}, delivered_ms bigint"
+        self._waiting = f"{folder}/waiting-{uuid.uuid4().hex}"
         sliced = rows.withColumn("slice", _slice_number(position, _cuts(rows, position, slices)))
         if slices > _UNSHUFFLED_SLICES:
-            sliced = sliced.hint("rebalance", "slice")
-        sliced.write.partitionBy("slice").parquet(self._staged)
-        storage.make_folder(self._spark, self._inbox)
-
-    def stream(self) -> DataFrame:
-        """The delivered rows, with the time of their delivery as `entered_ts`."""
-        reader = self._spark.readStream.schema(f"{self._ddl}, delivered_ms bigint").option("maxFileAge", "36500d")
-        rows = reader.parquet(self._inbox)
-        return rows.withColumn("entered_ts", F.timestamp_millis("delivered_ms")).drop("delivered_ms")
+            sliced = sliced.hint("rebalance", "slice").sortWithinPartitions("slice", position)
+        with default_settings(self._spark, UNSORTED_WRITES if slices <= _UNSHUFFLED_SLICES else {}):
+            sliced.write.partitionBy("slice").parquet(self._waiting)
+        storage.make_folder(self._spark, self.inbox)
 
     def deliveries(self) -> Iterator[int]:
-        """Move the next slice into the stream at each step, and yield its number."""
-        waiting = storage.matching(self._spark, self._staged, "slice=*")
+        """Move the next slice into the inbox at each step, and yield its number."""
+        folders = storage.matching(self._spark, self._waiting, "slice=*")
         delivered_ms = 0
-        for number in sorted(int(folder.rpartition("=")[2]) for folder in waiting):
+        for number in sorted(int(folder.rpartition("=")[2]) for folder in folders):
             delivered_ms = max(delivered_ms + 1, time.time_ns() // 1_000_000)
-            storage.move(self._spark, f"{self._staged}/slice={number}", f"{self._inbox}/delivered_ms={delivered_ms}")
+            storage.move(self._spark, f"{self._waiting}/slice={number}", f"{self.inbox}/delivered_ms={delivered_ms}")
             yield number
 
+    def stream(self) -> DataFrame:
+        """The stream of the delivered rows, with the time of their delivery as `entered_ts`."""
+        rows = self._spark.readStream.schema(self._ddl).options(**NO_FILE_EXPIRY).parquet(self.inbox)
+        return rows.withColumn("entered_ts", F.timestamp_millis("delivered_ms")).drop("delivered_ms")
+
+    def delivered(self) -> DataFrame:
+        """The rows delivered so far, as a table."""
+        return self._spark.read.schema(self._ddl).parquet(self.inbox).drop("delivered_ms")
+
+
+def slices_for(spark: SparkSession, path: str, at_least: int = 1) -> int:
+    """The number of slices that keeps each micro-batch of the stored data within the usual size."""
+    return max(at_least, math.ceil(storage.size_in_bytes(spark, path) / BATCH_BYTES))
+
 
-def slices_for(spark: SparkSession, path: str) -> int:
-    """The number of slices that keeps each micro-batch of the stored table within the usual size."""
-    return max(MIN_SLICES, math.ceil(storage.size_in_bytes(spark, path) / BATCH_BYTES))
+def replay_arrivals(spark: SparkSession, tables: str, name: str, folder: str, at_least: int = 1) -> Replay:
+    """A replay of one of the stored streams in the order of `ingest_ts`."""
+    slices = slices_for(spark, table_path(tables, name), at_least)
+    return Replay(read_table(spark, tables, name), F.unix_micros("ingest_ts"), f"{folder}/replay", slices)
 
 
 def _cuts(rows: DataFrame, position: Column, slices: int) -> Sequence[int]:

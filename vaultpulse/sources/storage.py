@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from vaultpulse.session import runs_locally
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
@@ -91,7 +94,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if configured is None and not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vaultpulse-"))
     return configured or context.getCheckpointDir()
@@ -112,6 +115,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `checkpointed`, and also the values of some aggregates, which are taken in the same pass."""
+    observation = Observation()
+    stored = checkpointed(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: for large data whose readers need only part of it."""
     folder = f"{work_folder(rows.sparkSession, 'staged')}/rows"

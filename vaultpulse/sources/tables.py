@@ -21,6 +21,8 @@ TABLE_SCHEMAS = {
 
 # A backlog is worked off in micro-batches of this size, which is the most that a failure can undo.
 BATCH_BYTES = 256 * 2**30
+# By default Spark skips files that are a week older than the newest one that it has seen.
+NO_FILE_EXPIRY = {"maxFileAge": "36500d"}
 
 
 class NotParquetError(ValueError):
@@ -43,30 +45,25 @@ def open_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise NotParquetError(f"{path} is not a Parquet file or a folder of Parquet files") from error
 
 
-def column_types(rows: DataFrame) -> DataFrame:
-    """The name and type of each column of `rows`, in order."""
-    columns = F.lit(rows.columns), F.lit([kind for _, kind in rows.dtypes])
-    listed = rows.sparkSession.range(1).select(F.posexplode(F.map_from_arrays(*columns)))
-    return listed.selectExpr("pos + 1 AS column_no", "key AS column_name", "value AS column_type")
-
-
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
-    return spark.createDataFrame([], ddl).limit(0)
+    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{ddl}>>)) LIMIT 0")
 
 
-def stream_folder(spark: SparkSession, path: str, ddl: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream the Parquet files of a folder, or a single file.
+def stream_folder(spark: SparkSession, path: str, ddl: str, *, nested: bool = False) -> DataFrame:
+    """Stream a Parquet file or the files of a folder; with `nested`, also those of its subfolders.
 
     The added column `entered_ts` is the time at which a row's file landed; latency counts from it.
     """
     if storage.is_file(spark, path):
         # The file source takes a folder or a glob, so name the file by a glob that matches it alone.
         path = f"{storage.glob_escape(path[:-1])}[{path[-1]}]"
-    # By default Spark skips files that are a week older than the newest one that it has seen.
-    reader = spark.readStream.schema(ddl).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.parquet(path).withColumn("entered_ts", F.col("_metadata.file_modification_time"))
+    options = {"maxBytesPerTrigger": BATCH_BYTES, "recursiveFileLookup": nested, **NO_FILE_EXPIRY}
+    rows = spark.readStream.schema(ddl).options(**options).parquet(path)
+    return rows.withColumn("entered_ts", F.col("_metadata.file_modification_time"))
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return stream_folder(spark, table_path(tables, name), TABLE_SCHEMAS[name])
+    """Stream a stored table. However old its files are, its rows enter the system when they are read."""
+    rows = stream_folder(spark, table_path(tables, name), TABLE_SCHEMAS[name])
+    return rows.withColumn("entered_ts", F.current_timestamp())

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from vaultpulse import schema
 from vaultpulse.sources.batch_table import BatchTable
@@ -38,16 +37,22 @@ class Topic:
         if not has_zone and self.start not in (EARLIEST, LATEST):
             raise ValueError(f"start must be {EARLIEST!r}, {LATEST!r} or a time with a zone, not {self.start!r}")
 
-    def kafka_options(self) -> dict[str, str]:
+    def consumer_options(self) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "groupIdPrefix": self.group}
         if isinstance(self.start, str):
             return options | {"startingOffsets": self.start}
         just_after = (self.start - EPOCH) // timedelta(milliseconds=1) + 1
         return options | {"startingTimestamp": str(just_after), "startingOffsetsByTimestampStrategy": LATEST}
 
-    def group_folder(self, folder: str) -> str:
-        """Where, below `folder`, the group keeps its position."""
-        return f"{folder}/{self.group}"
+    def producer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic holds now, as a table."""
+        if not self.brokers:
+            return spark.read.schema(schema.TOPIC_MESSAGE).parquet(self.name)
+        options = replace(self, start=EARLIEST).consumer_options()
+        return kafka_messages(spark.read.format("kafka").options(**options).load()).drop("entered_ts")
 
     def subscribe(self, spark: SparkSession, folder: str) -> DataFrame:
         """The stream of the messages that the group consumes."""
@@ -56,7 +61,7 @@ class Topic:
     def scan(self, spark: SparkSession, folder: str) -> DataFrame:
         """All messages that reach the group, with `start_offset` and whether they lie beyond it."""
         if self.brokers:
-            messages = kafka_messages(spark.readStream.format("kafka").options(**self.kafka_options()).load())
+            messages = kafka_messages(spark.readStream.format("kafka").options(**self.consumer_options()).load())
         else:
             messages = stream_folder(spark, self.name, schema.TOPIC_MESSAGE)
         if self.brokers or self.start == EARLIEST:
@@ -68,8 +73,8 @@ class Topic:
 
     def _start_offsets(self, spark: SparkSession, folder: str) -> DataFrame:
         """The last offset to skip in each partition, saved on the first run and never moved."""
-        saved = BatchTable(spark, f"{self.group_folder(folder)}/start", "partition_no bigint, start_offset bigint")
-        held = spark.read.schema(schema.TOPIC_MESSAGE).parquet(self.name)
+        saved = BatchTable(spark, f"{folder}/start_offsets/{self.group}", "partition_no bigint, start_offset bigint")
+        held = self.read(spark)
         if self.start != LATEST:
             micros = (self.start - EPOCH) // timedelta(microseconds=1)
             held = held.where(F.col("ingest_ts") <= F.timestamp_micros(F.lit(micros)))
@@ -86,9 +91,3 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         "cast(value AS string) AS payload",
         "timestamp AS entered_ts",
     )
-
-
-def kafka_writer(messages: DataFrame, brokers: str, topic: str) -> DataStreamWriter:
-    """Send the column `payload` of a stream to a Kafka topic, at least once."""
-    records = messages.select(F.col("payload").alias("value"))
-    return records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic)
