@@ -10,21 +10,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # RFC 4180. Possessive quantifiers keep matching linear and off the stack on very long lines.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_PLAIN = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_PLAIN})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT = f'"?+((?<="){_QUOTED}|{_PLAIN})"?+,'
 
 WIRE_SEPARATOR = ", "
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def csv_fields(line: Column) -> Column:
+    """The fields of one record without the quotes around them; null if a quote is unclosed or misplaced.
 
+    Quotes within a field are still doubled, so that only the fields in use pay for `unescaped`.
+    """
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one record without their quoting; null if a quote is unclosed or misplaced."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(written, _unquoted))
+
+def unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def first_csv_field(line: Column) -> Column:
@@ -46,8 +51,8 @@ def csv_line(*fields: Column) -> Column:
 def wire_text(line: Column) -> Column:
     """A record as the body of a post: unquoted fields joined by a comma and a space, without apostrophes."""
     plain = F.replace(line, F.lit(","), F.lit(WIRE_SEPARATOR))
-    joined = F.when(line.contains('"'), F.array_join(csv_fields(line), WIRE_SEPARATOR)).otherwise(plain)
-    return F.replace(joined, F.lit("'"))
+    quoted = unescaped(F.array_join(csv_fields(line), WIRE_SEPARATOR))
+    return F.replace(F.when(line.contains('"'), quoted).otherwise(plain), F.lit("'"))
 
 
 def column_names(header_fields: Column) -> Column:

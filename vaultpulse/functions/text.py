@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted spellings. The digit counts keep every number within its type.
-INT = r"\A[+-]?[0-9]{1,9}\z"
-BIGINT = r"\A[+-]?[0-9]{1,18}\z"
-DECIMAL = r"\A[+-]?[0-9]{1,9}(\.[0-9]+)?\z"
-WIDE_DECIMAL = r"\A[+-]?[0-9]{1,18}\.[0-9]+\z"
-WHOLE_INT = r"\A[+-]?[0-9]{1,9}(\.0+)?\z"
-WHOLE_BIGINT = r"\A[+-]?[0-9]{1,18}(\.0+)?\z"
-FRACTIONAL = r"\A[+-]?[0-9]{1,9}\.0*[1-9][0-9]*\z"
-BELOW_ONE = r"\A(-[0-9]{1,9}|\+?0{1,9})(\.[0-9]+)?\z"
-TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,6}\z"
+
+def _number(spelling: str) -> str:
+    return rf"\A *+{spelling} *+\z"
+
+
+# Accepted spellings. Numbers may stand between spaces, and their digit counts keep them within their type.
+INT = _number(r"[+-]?+[0-9]{1,9}+")
+BIGINT = _number(r"[+-]?+[0-9]{1,18}+")
+DECIMAL = _number(r"[+-]?+[0-9]{1,9}+(?:\.[0-9]++)?+")
+WIDE_DECIMAL = _number(r"[+-]?+[0-9]{1,18}+\.[0-9]++")
+WHOLE_INT = _number(r"[+-]?+[0-9]{1,9}+(?:\.0++)?+")
+WHOLE_BIGINT = _number(r"[+-]?+[0-9]{1,18}+(?:\.0++)?+")
+FRACTIONAL = _number(r"[+-]?+[0-9]{1,9}+\.0*+[0-9]++")
+BELOW_ONE = _number(r"(?:-[0-9]{1,9}+|\+?+0{1,9}+)(?:\.[0-9]++)?+")
+TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,6}+\z"
 
 
 def empty_as_null(text: Column) -> Column:

@@ -28,6 +28,7 @@ def with_closing_time(arrivals: DataFrame) -> DataFrame:
 
 
 def with_lateness(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """Add to each dated reading the columns of its day, and whether it `is_late` for it."""
-    joined = readings.withColumn("window_start", floor_time("date", DAY)).join(F.broadcast(days), "window_start")
+    """Add to each reading the columns of its day, if it has one, and whether it `is_late` for it."""
+    dated = readings.withColumn("window_start", floor_time("date", DAY))
+    joined = dated.join(F.broadcast(days), "window_start", "left")
     return joined.withColumn("is_late", F.expr("(ingest_ts > closed_ts) IS TRUE"))

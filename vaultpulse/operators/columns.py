@@ -42,3 +42,18 @@ def aggregate_each(groups: GroupedData, names: Sequence[str], label: str, **meas
 
     wide = groups.agg(F.expr(f"array({', '.join(map(summary, names))}) AS _summaries"))
     return wide.selectExpr("* EXCEPT (_summaries)", "inline(_summaries)")
+
+
+def cells(rows: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
+    """One row per non-null `value` of the named columns, with the column's `place` among them.
+
+    For elaborate aggregates this beats `aggregate_each`, whose generated code grows with every column.
+    """
+    spread = rows.selectExpr(*others, f"posexplode(array({', '.join(names)})) AS (place, value)")
+    return spread.where("value IS NOT NULL")
+
+
+def per_column(totals: DataFrame, names: Sequence[str], label: str) -> GroupedData:
+    """Totals of `cells` grouped by column name, with a group also for a column that had no value."""
+    places = totals.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS place")
+    return totals.unionByName(places, allowMissingColumns=True).groupBy(F.get(name_list(names), "place").alias(label))

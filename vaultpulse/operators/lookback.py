@@ -8,50 +8,62 @@ is a sliding window over hourly totals. No step holds more than one hour of a ke
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultpulse.functions.utc import HOUR, shift_time, time_bucket
 
 
-def _totals(over: WindowSpec) -> Column:
-    return F.struct(F.sum("n").over(over).alias("n"), F.sum("total").over(over).alias("total"), F.max("peak").over(over).alias("peak"))
-
-
 def lookback_stats(points: DataFrame, instants: DataFrame, key: str, hours: int) -> DataFrame:
-    """Count `n`, `mean` and `peak` of the `value` of a key's points in the `hours` before each instant.
+    """Count `n`, `mean` and `peak` of the whole-number `value` of a key's points in the `hours` before each instant.
 
     Both inputs have `key` and `date`. A span includes its start and excludes its end. The result has
     one row per distinct instant.
     """
-    span = hours * HOUR
     ends = instants.select(key, "date", F.lit(True).alias("is_end"))
-    starts = instants.select(key, shift_time("date", -span).alias("date"), F.lit(True).alias("is_start"))
+    starts = instants.select(key, shift_time("date", -hours * HOUR).alias("date"), F.lit(True).alias("is_start"))
     events = points.select(key, "date", "value").unionByName(ends, allowMissingColumns=True)
     events = events.unionByName(starts, allowMissingColumns=True).withColumn("hour", time_bucket("date", HOUR))
-    measures = F.count("value").alias("n"), F.sum("value").alias("total"), F.max("value").alias("peak")
-    marks = F.bool_or("is_end").alias("is_end"), F.bool_or("is_start").alias("is_start")
+    joined = _edges(events, key, hours).join(_whole_hours(events, key, hours), [key, "hour"])
+    count = F.expr("zeroifnull(n) + zeroifnull(edge_n)")
+    mean = F.try_divide(F.expr("zeroifnull(total) + zeroifnull(edge_total)"), count)
+    return joined.select(key, "date", count.alias("n"), mean.alias("mean"), F.greatest("peak", "edge_peak").alias("peak"))
+
+
+def _totals(events: DataFrame, *keys: str) -> DataFrame:
+    return events.groupBy(*keys).agg(
+        F.count("value").alias("n"),
+        F.sum("value").alias("total"),
+        F.max("value").alias("peak"),
+        F.bool_or("is_end").alias("is_end"),
+        F.bool_or("is_start").alias("is_start"),
+    )
+
+
+def _whole_hours(events: DataFrame, key: str, hours: int) -> DataFrame:
+    """For each hour in which spans end: the sums from their first hour on, and the peak of the hours after it."""
+    in_order = Window.partitionBy(key).orderBy("hour")
+    sums = {name: F.sum(name).over(in_order.rangeBetween(-hours, -1)) for name in ("n", "total")}
+    peak = F.max("peak").over(in_order.rangeBetween(1 - hours, -1))
+    return _totals(events, key, "hour").withColumns({**sums, "peak": peak}).where("is_end")
 
-    whole_hours = Window.partitionBy(key).orderBy("hour").rangeBetween(1 - hours, -1)
-    hourly = events.groupBy(key, "hour").agg(*measures, marks[0])
-    middles = hourly.withColumn("middle", _totals(whole_hours)).where("is_end").select(key, "hour", "middle")
 
+def _edges(events: DataFrame, key: str, hours: int) -> DataFrame:
+    """For each instant: what its last hour adds to those sums, less what its first hour holds before the start."""
     in_hour = Window.partitionBy(key, "hour")
     before = in_hour.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     onward = in_hour.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timed = events.groupBy(key, "hour", "date").agg(*measures, *marks)
-    marked = timed.withColumns({"before": _totals(before), "onward": _totals(onward)}).where("is_end OR is_start")
-    last_part = F.when(F.col("is_end"), F.struct("date", "before.*"))
-    first_part = F.when(F.col("is_start"), F.struct(shift_time("date", span).alias("date"), "onward.*"))
-    parts = marked.select(key, F.inline(F.array(last_part, first_part))).where("date IS NOT NULL")
-    edges = parts.groupBy(key, "date").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("peak").alias("peak"))
-
-    joined = edges.withColumn("hour", time_bucket("date", HOUR)).join(middles, [key, "hour"])
-    count = F.expr("n + coalesce(middle.n, 0)")
-    return joined.select(
-        key,
-        "date",
-        count.alias("n"),
-        F.try_divide(F.expr("coalesce(total, 0) + coalesce(middle.total, 0)"), count).alias("mean"),
-        F.greatest("peak", "middle.peak").alias("peak"),
+    running = {
+        "n": F.sum("n").over(before),
+        "total": F.sum("total").over(before),
+        "peak": F.max("peak").over(before),
+        "onward_peak": F.max("peak").over(onward),
+    }
+    marked = _totals(events, key, "hour", "date").withColumns(running).where("is_end OR is_start")
+    edges = marked.withColumn("ends", F.explode(F.lit([True, False]))).where("if(ends, is_end, is_start)")
+    instant = F.when(F.col("ends"), F.col("date")).otherwise(shift_time("date", hours * HOUR))
+    return edges.groupBy(key, instant.alias("date"), time_bucket(instant, HOUR).alias("hour")).agg(
+        F.expr("sum(if(ends, n, -n)) AS edge_n"),
+        F.expr("sum(if(ends, total, -total)) AS edge_total"),
+        F.expr("max(if(ends, peak, onward_peak)) AS edge_peak"),
     )

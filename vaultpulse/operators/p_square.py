@@ -6,6 +6,7 @@ necessarily read by one task. That task streams the rows and holds only the mark
 
 from __future__ import annotations
 
+import json
 import math
 import sys
 from collections.abc import Iterator, Sequence
@@ -113,16 +114,17 @@ def advance_markers(
                 if key is not None:
                     yield pa.RecordBatch.from_pylist([state_row(key, quantiles)], layout)
                 key = {name: first[name] for name in keys}
-                stored = zip(shares, first["heights"], first["positions"]) if first["heights"] else zip(shares)
-                quantiles = [Markers(*fields) for fields in stored]
+                stored = json.loads(first["markers"]) if first["markers"] else [{}] * len(shares)
+                quantiles = [Markers(share, **fields) for share, fields in zip(shares, stored)]
             numbers = stretch["value"].drop_null().to_pylist()
             for markers in quantiles:
                 markers.add(numbers)
         if key is not None:
             yield pa.RecordBatch.from_pylist([state_row(key, quantiles)], layout)
 
-    # A stored state has nulls in the order columns, so it sorts before the values of its group.
-    stored_markers = states.select(*keys, "heights", "positions")
+    # A stored state has nulls in the order columns, so it sorts before the values of its group. It
+    # travels as text, because Spark converts a mostly null column of lists to Arrow very slowly.
+    stored_markers = states.selectExpr(*keys, "to_json(arrays_zip(heights, positions)) AS markers")
     rows = values.select(*keys, *order, "value").unionByName(stored_markers, allowMissingColumns=True)
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order).drop(*order)
     return ordered.mapInArrow(advance, states.schema)

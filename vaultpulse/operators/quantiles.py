@@ -11,6 +11,8 @@ from vaultpulse.operators.sequences import Sequences, sum_before
 
 # An estimate is a value of the group whose rank is off by at most a thousandth of the group.
 ACCURACY = 1_000
+# A KLL sketch of this size holds about 4,000 values at most and is off by about 0.2% in rank.
+SKETCH_SIZE = 1_280
 
 _BLOCKS_PER_DOUBLING = 16
 

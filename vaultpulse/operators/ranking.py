@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultpulse.operators.joins import null_safe_join
 from vaultpulse.operators.sequences import Sequences, sum_before
 
 RANKING_LENGTH = 10
@@ -15,17 +16,33 @@ RANKING_LENGTH = 10
 _BLOCK_BITS = 14
 
 
-def top_vaults(
-    totals: DataFrame, window: Sequence[str], by: str = "failures", length: int = RANKING_LENGTH
-) -> DataFrame:
-    """The first `length` vaults of each window, with their `rank`.
+def top_vaults(totals: DataFrame, window: Sequence[str], length: int = RANKING_LENGTH) -> DataFrame:
+    """The `length` vaults of each window that have the most `failures`, with their `rank`.
 
     Spark trims each task's rows to `length` per window before the shuffle.
     """
-    rank = F.row_number().over(Window.partitionBy(*window).orderBy(F.desc(by), "vault_id"))
+    rank = F.row_number().over(Window.partitionBy(*window).orderBy(F.desc("failures"), "vault_id"))
     return totals.withColumn("rank", rank).where(F.col("rank") <= length)
 
 
+def with_failed_disks(ranked: DataFrame, tallies: DataFrame, on: Sequence[str], *others: Column) -> DataFrame:
+    """Add to ranked vaults the `failures` and `failed_disks` of their tallies, and the aggregates `others`.
+
+    A tally counts the `failures` of one `disk`. Lists are gathered only here, for the vaults that show
+    one. Those are a few per window of the calendar, so they can be broadcast.
+    """
+    disks = F.array_join(F.sort_array(F.collect_set("disk")), ";").alias("failed_disks")
+    vaults = null_safe_join(tallies, F.broadcast(ranked), on).groupBy(*ranked.columns)
+    return vaults.agg(F.sum("failures").alias("failures"), disks, *others)
+
+
+def failure_ranking(tallies: DataFrame, window: Sequence[str], length: int, *others: Column) -> DataFrame:
+    """The `length` vaults with the most failures in each window, with their failed disks."""
+    keys = [*window, "vault_id"]
+    ranked = top_vaults(tallies.groupBy(*keys).agg(F.sum("failures").alias("failures")), window, length=length)
+    return with_failed_disks(ranked.select(*window, "rank", "vault_id"), tallies, keys, *others)
+
+
 def rank_all_vaults(totals: DataFrame, window: Sequence[str]) -> DataFrame:
     """Every vault with its `rank` by `failures`, without sending a window's vaults to one task."""
     ordered = Sequences(totals.withColumn("_fewer", -F.col("failures")), window, ["_fewer", "vault_id"])

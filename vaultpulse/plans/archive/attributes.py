@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, failure_time, finite
-from vaultpulse.operators.columns import aggregate_each
-from vaultpulse.operators.quantiles import ACCURACY
+from vaultpulse.operators.columns import aggregate_each, cells, per_column
+from vaultpulse.operators.quantiles import SKETCH_SIZE
 from vaultpulse.schema import ERROR_COUNTERS, HOURS, SMART_ATTRIBUTES
 from vaultpulse.sources.tables import read_table
 
+USUAL_RANGE = {"min_value": 0.0, "p50": 0.5, "p90": 0.9, "p99": 0.99, "max_value": 1.0}
+
 
 def _as_doubles(archive: DataFrame, key: str) -> DataFrame:
     """`key` and the attributes as doubles, null where they are not finite."""
@@ -20,21 +22,21 @@ def _as_doubles(archive: DataFrame, key: str) -> DataFrame:
 
 
 def attribute_quantiles(archive: DataFrame) -> DataFrame:
-    """Per model and attribute: counts, exact extremes, and estimates of the median and the upper tail."""
-    summaries = aggregate_each(
+    """Per model and attribute: counts, exact extremes, and estimates of the median and the upper tail.
+
+    A sketch knows its count and its extremes exactly, so only the zeros are counted beside it.
+    """
+    sketches = aggregate_each(
         _as_doubles(archive.where(all_present("model")), "model").groupBy("model"),
         SMART_ATTRIBUTES,
         "attribute",
-        n_values="count({0})",
+        sketch=f"kll_sketch_agg_double({{0}}, {SKETCH_SIZE})",
         n_zero="count_if({0} = 0)",
-        min_value="min({0})",
-        estimates=f"percentile_approx({{0}}, array(0.5, 0.9, 0.99), {ACCURACY})",
-        max_value="max({0})",
-    )
-    estimates = "estimates[0] AS p50", "estimates[1] AS p90", "estimates[2] AS p99"
-    return summaries.where("n_values > 0").selectExpr(
-        "model", "attribute", "n_values", "n_zero", "min_value", *estimates, "max_value"
     )
+    filled = sketches.withColumn("n_values", F.kll_sketch_get_n_double("sketch")).where("n_values > 0")
+    points = F.kll_sketch_get_quantile_double("sketch", F.lit(list(USUAL_RANGE.values())))
+    named = (points[place].alias(name) for place, name in enumerate(USUAL_RANGE))
+    return filled.select("model", "attribute", "n_values", "n_zero", *named)
 
 
 def failure_correlation(archive: DataFrame) -> DataFrame:
@@ -43,21 +45,17 @@ def failure_correlation(archive: DataFrame) -> DataFrame:
     Some counters are huge and vary little, and sums of them would lose that variation. So a first
     pass finds each attribute's minimum, and the correlation is computed from the excess over it.
     """
-    rows = _as_doubles(archive.where("failure IN (0, 1)"), "failure")
-    minima = rows.selectExpr(*(f"coalesce(min({name}), 0) AS {name}" for name in SMART_ATTRIBUTES)).first()
-    shifted = rows.selectExpr("*", *(f"{name} - ({minima[name]!r}D) AS {name}_excess" for name in SMART_ATTRIBUTES))
-    classes = aggregate_each(
-        shifted.groupBy("failure"),
-        SMART_ATTRIBUTES,
-        "attribute",
-        n="count({0})",
-        mean="avg({0})",
-        excess="avg({0}_excess)",
-        m2="var_pop({0}_excess) * count({0})",
+    values = cells(_as_doubles(archive.where("failure IN (0, 1)"), "failure"), SMART_ATTRIBUTES, "failure")
+    minima = dict(values.groupBy("place").min("value").collect())
+    floors = F.lit([minima.get(place, 0.0) for place in range(len(SMART_ATTRIBUTES))])
+    shifted = values.withColumn("excess", F.col("value") - F.get(floors, "place"))
+    classes = shifted.groupBy("place", "failure").agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.avg("excess").alias("excess"),
+        F.expr("var_pop(excess) * count(*) AS m2"),
     )
-    every_attribute = archive.sparkSession.range(1).select(F.explode(F.lit(list(SMART_ATTRIBUTES))).alias("attribute"))
-    both = classes.unionByName(every_attribute, allowMissingColumns=True).groupBy("attribute")
-    attributes = both.agg(
+    attributes = per_column(classes, SMART_ATTRIBUTES, "attribute").agg(
         F.expr("sum(if(failure = 1, n, 0)) AS n_failed"),
         F.expr("sum(if(failure = 0, n, 0)) AS n_sound"),
         F.expr("max(mean) FILTER (WHERE failure = 1) AS mean_failed"),

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse.catalog import query
-from vaultpulse.functions.csv_text import column_names, csv_fields
+from vaultpulse.functions.csv_text import column_names, csv_fields, unescaped
+from vaultpulse.functions.text import empty_as_null
 from vaultpulse.operators.columns import computed_once, name_list
 from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.screening import OUTCOME, accepted, first_fault, verdict
@@ -30,9 +31,13 @@ def _places(wanted: Sequence[str]) -> Column:
     return F.transform(name_list(wanted), lambda name: (F.array_position("names", name) - 1).cast("int"))
 
 
-def _picked(wanted: Sequence[str]) -> list[Column]:
-    """The wanted columns of a line's `fields`; null where a field is empty or absent."""
-    return [F.expr(f"nullif(get(fields, places[{number}]), '') AS {name}") for number, name in enumerate(wanted)]
+def _values() -> Column:
+    """Those of a line's `fields` that stand at the `places`; null where a field is empty or absent."""
+    return F.transform("places", lambda place: unescaped(empty_as_null(F.get("fields", place))))
+
+
+def _named(wanted: Sequence[str]) -> list[Column]:
+    return [F.expr(f"get(values, {number}) AS {name}") for number, name in enumerate(wanted)]
 
 
 def screen_export_lines(lines: DataFrame) -> DataFrame:
@@ -45,9 +50,9 @@ def screen_export_lines(lines: DataFrame) -> DataFrame:
         broken_quoting=F.col("fields").isNull(),
         field_count=F.array_size("fields") != F.col("width"),
     )
-    judged = computed_once(body, fields=csv_fields(F.col("line_text"))).withColumn("reason", reason)
-    sound = computed_once(judged, fields=F.when(F.col("reason").isNull(), F.col("fields")))
-    return sound.select("file_name", "line_no", *_picked(RAW_COLUMNS), *verdict(F.col("line_text")))
+    judged = body.withColumn("fields", csv_fields(F.col("line_text"))).withColumn("reason", reason)
+    sound = judged.withColumn("values", F.when(F.col("reason").isNull(), _values()))
+    return sound.select("file_name", "line_no", *_named(RAW_COLUMNS), *verdict(F.col("line_text")))
 
 
 def load_exports(lines: DataFrame, folder: str) -> DataFrame:
@@ -67,7 +72,7 @@ def narrow_exports(lines: DataFrame, folder: str) -> Narrowed:
 
     body = below_headers(lines.where("line_text != ''"), layouts).where("missing_columns = ''")
     parsed = computed_once(body, fields=csv_fields(F.col("line_text"))).where("fields IS NOT NULL")
-    records = parsed.select("file_name", "line_no", *_picked(REQUIRED_COLUMNS))
+    records = parsed.withColumn("values", _values()).select("file_name", "line_no", *_named(REQUIRED_COLUMNS))
     unusable = layouts.where("missing_columns != ''").select("file_name", "missing_columns")
     return Narrowed(
         publish(records, f"{folder}/records", csv=True), publish(unusable, f"{folder}/unusable_files", csv=True)

@@ -45,13 +45,10 @@ def typed_readings(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS) ->
 
     `columns` includes the required ones. Any other is null unless it holds a whole number.
     """
-    valid = cast_required(trimmed(raw, columns).where(is_complete())).where("reason IS NULL")
-    return valid.select(
-        *(
-            name if name in REQUIRED_COLUMNS else parse_whole(F.col(name), ARCHIVE_TYPES[name]).alias(name)
-            for name in columns
-        )
-    )
+    optional = [name for name in columns if name not in REQUIRED_COLUMNS]
+    valid = cast_required(trimmed(raw, REQUIRED_COLUMNS, *optional).where(is_complete())).where("reason IS NULL")
+    numbers = {name: parse_whole(F.col(name), ARCHIVE_TYPES[name]) for name in optional}
+    return valid.selectExpr(*columns).withColumns(numbers)
 
 
 def screen_raw(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions import text as spelling
 from vaultpulse.functions.readings import is_header
-from vaultpulse.operators.columns import aggregate_each, name_list, trimmed
+from vaultpulse.operators.columns import aggregate_each, cells, name_list, per_column, trimmed
 from vaultpulse.operators.screening import accepted
 from vaultpulse.plans.raw.cleaning import is_complete, screen_raw
 from vaultpulse.schema import HOURS, LEADING_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS
@@ -70,20 +70,17 @@ def null_counts(raw: DataFrame) -> DataFrame:
 
 def infer_column_types(raw: DataFrame) -> DataFrame:
     """One row per column: how many of its values are of each kind, and the narrowest type that holds all."""
-    rows = raw.where("trim(vault_id) IS DISTINCT FROM 'vault_id'")
-    cells = rows.select(F.posexplode(F.array(*RAW_COLUMNS)).alias("place", "value"))
-    value = F.trim("value")
+    value = F.col("value")
+    values = cells(raw.where("trim(vault_id) IS DISTINCT FROM 'vault_id'"), RAW_COLUMNS)
     kinds = ("n_integer", "n_decimal", "n_time", "n_other")
     kind = (
         F.when(value.rlike(spelling.BIGINT), kinds.index("n_integer"))
         .when(value.rlike(spelling.WIDE_DECIMAL), kinds.index("n_decimal"))
-        .when(spelling.parse_time(value).isNotNull(), kinds.index("n_time"))
-        .otherwise(kinds.index("n_other"))
+        .when(spelling.parse_time(F.trim(value)).isNotNull(), kinds.index("n_time"))
+        .when(F.trim(value) != "", kinds.index("n_other"))
     )
-    tallies = cells.where(value != "").groupBy("place", kind.alias("kind")).count()
-    every_column = raw.sparkSession.range(len(RAW_COLUMNS), numPartitions=1).selectExpr("int(id) AS place")
-    columns = tallies.unionByName(every_column, allowMissingColumns=True).groupBy("place")
-    counts = columns.agg(*(F.expr(f"sum(if(kind = {number}, count, 0)) AS {name}") for number, name in enumerate(kinds)))
+    tallies = values.where(value != "").groupBy("place", kind.alias("kind")).count()
+    counts = (F.expr(f"sum(if(kind = {number}, count, 0)) AS {name}") for number, name in enumerate(kinds))
     narrowest = """
         CASE WHEN n_integer + n_decimal + n_time + n_other = 0 THEN 'empty'
              WHEN n_decimal + n_time + n_other = 0 THEN 'bigint'
@@ -91,8 +88,7 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
              WHEN n_integer + n_decimal + n_other = 0 THEN 'timestamp'
              ELSE 'string' END
     """
-    name = F.get(name_list(RAW_COLUMNS), "place")
-    return counts.select(name.alias("column_name"), *kinds, F.expr(narrowest).alias("inferred_type"))
+    return per_column(tallies, RAW_COLUMNS, "column_name").agg(*counts).withColumn("inferred_type", F.expr(narrowest))
 
 
 @query

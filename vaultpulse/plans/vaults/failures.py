@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure
 from vaultpulse.functions.utc import utc_day
-from vaultpulse.operators.ranking import top_vaults
+from vaultpulse.operators.ranking import top_vaults, with_failed_disks
 from vaultpulse.operators.windows import GLOBAL, WINDOW_KEYS, with_windows
 from vaultpulse.plans.vaults.questions import FailureRanking
 from vaultpulse.sources.storage import checkpointed
@@ -19,15 +19,17 @@ from vaultpulse.sources.tables import read_table
 
 def peak_day_ranking(readings: DataFrame, sizes: Sequence[str] = ("3d", GLOBAL)) -> DataFrame:
     """Per window of whole days, the vaults with the most failures on a single day, and that day's disks."""
-    daily = FailureRanking(["1d"]).totals(readings).withColumnRenamed("window_start", "day").drop("window_size")
-    day = F.struct(utc_day("day").alias("peak_day"), F.col("failures").alias("peak_failures"), "failed_disks")
-    vaults = (
-        with_windows(daily, sizes, "day")
-        .groupBy(*WINDOW_KEYS, "vault_id")
-        .agg(F.min_by(day, F.struct(-F.col("failures"), "day")).alias("peak"), F.sum("failures").alias("total"))
+    tallies = FailureRanking(["1d"]).totals(readings).withColumnRenamed("window_start", "day").drop("window_size")
+    daily = tallies.groupBy("day", "vault_id").agg(F.sum("failures").alias("failures"))
+    vaults = with_windows(daily, sizes, "day").groupBy(*WINDOW_KEYS, "vault_id")
+    peaks = vaults.agg(
+        F.min_by("day", F.struct(-F.col("failures"), "day")).alias("day"),
+        F.max("failures").alias("failures"),
+        F.sum("failures").alias("window_failures"),
     )
-    ranked = top_vaults(vaults, WINDOW_KEYS, by="peak.peak_failures")
-    return ranked.select(*WINDOW_KEYS, "rank", "vault_id", "peak.*", F.col("total").alias("window_failures"))
+    listed = with_failed_disks(top_vaults(peaks, WINDOW_KEYS).drop("failures"), tallies, ["day", "vault_id"])
+    peak = utc_day("day").alias("peak_day"), F.col("failures").alias("peak_failures")
+    return listed.select(*WINDOW_KEYS, "rank", "vault_id", *peak, "failed_disks", "window_failures")
 
 
 def _daily_failures(readings: DataFrame) -> tuple[DataFrame, DataFrame]:

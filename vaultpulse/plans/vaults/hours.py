@@ -11,7 +11,7 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present
 from vaultpulse.functions.utc import DAY, MINUTE, floor_time
 from vaultpulse.operators.joins import lookup_table
-from vaultpulse.operators.quantiles import estimated_quantiles, ranked_values
+from vaultpulse.operators.quantiles import SKETCH_SIZE, estimated_quantiles, ranked_values
 from vaultpulse.operators.windows import GLOBAL, WINDOW_KEYS, with_windows
 from vaultpulse.plans.vaults.questions import QUARTILES, HoursQuartiles, five_numbers
 from vaultpulse.schema import HOURS
@@ -20,8 +20,6 @@ from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table
 
 SUMMARY_LENGTH = 30 * MINUTE
-# A KLL sketch of this size takes at most about 10 kB and is off by about 0.4% in rank.
-SKETCH_SIZE = 800
 
 _DAY_KEYS = ["window_start", "vault_id"]
 

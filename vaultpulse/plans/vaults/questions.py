@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vaultpulse.functions.readings import all_present, disk_label, is_failure, is_finite
 from vaultpulse.operators.quantiles import estimated_quantiles
-from vaultpulse.operators.ranking import RANKING_LENGTH, top_vaults
+from vaultpulse.operators.ranking import RANKING_LENGTH, failure_ranking
 from vaultpulse.operators.windows import GLOBAL, WINDOW_KEYS, with_windows
 from vaultpulse.schema import HOURS, TEMPERATURE
 
@@ -42,11 +42,6 @@ class Question(ABC):
     def measures(self) -> list[Column]:
         """The aggregates of a group."""
 
-    @property
-    def revision_keys(self) -> tuple[str, ...]:
-        """The results that agree in these columns are replaced together when a stream revises them."""
-        return self.keys
-
     def groups(self, readings: DataFrame, *more_keys: Column) -> GroupedData:
         windowed = with_windows(readings.where(self.counts()), self.sizes, origin=self.origin)
         return windowed.groupBy(*self.keys, *more_keys)
@@ -54,16 +49,9 @@ class Question(ABC):
     def totals(self, readings: DataFrame) -> DataFrame:
         return self.groups(readings).agg(*self.measures())
 
-    def finish(self, totals: DataFrame) -> DataFrame:
-        """The results that follow from the totals of all groups."""
-        return totals
-
-    def revise(self, changed: DataFrame, published: DataFrame) -> DataFrame:
-        """The results to publish anew, given the totals of only those groups that have changed."""
-        return changed
-
     def answer(self, readings: DataFrame) -> DataFrame:
-        return self.finish(self.totals(readings))
+        """The results for a table of readings."""
+        return self.totals(readings)
 
 
 @dataclass(frozen=True)
@@ -92,7 +80,10 @@ class Temperature(Question):
 
 @dataclass(frozen=True)
 class FailureRanking(Question):
-    """The vaults with the most failures, with model and serial number of their failed disks."""
+    """The vaults with the most failures, with model and serial number of their failed disks.
+
+    Its totals are tallies per `disk`, so that each is small and those of a busy vault are spread out.
+    """
 
     name = "failure_ranking"
     channel = "query2_out"
@@ -100,28 +91,17 @@ class FailureRanking(Question):
     sizes: Sequence[str] = ("1d", "3d", GLOBAL)
     length: int = RANKING_LENGTH
 
-    @property
-    def revision_keys(self) -> tuple[str, ...]:
-        return WINDOW_KEYS
-
     def counts(self) -> Column:
         return is_failure() & all_present("date", "vault_id")
 
     def measures(self) -> list[Column]:
-        return [F.count("*").alias("failures"), failed_disks(disk_label())]
+        return [F.count("*").alias("failures")]
 
-    def finish(self, totals: DataFrame) -> DataFrame:
-        others = [name for name in totals.columns if name not in WINDOW_KEYS]
-        return top_vaults(totals, WINDOW_KEYS, length=self.length).select(*WINDOW_KEYS, "rank", *others)
+    def groups(self, readings: DataFrame, *more_keys: Column) -> GroupedData:
+        return super().groups(readings, disk_label().alias("disk"), *more_keys)
 
-    def revise(self, changed: DataFrame, published: DataFrame) -> DataFrame:
-        """Counts only grow, so a vault that was not ranked and has not changed cannot be ranked now."""
-        fresh = changed.withColumn("is_fresh", F.lit(True))
-        candidates = fresh.unionByName(published.drop("rank"), allowMissingColumns=True)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("failures")))
-        ranked = self.finish(candidates.withColumn("age", age).where("age = 1").drop("age"))
-        has_changed = F.bool_or("is_fresh").over(Window.partitionBy(*WINDOW_KEYS))
-        return ranked.withColumn("is_fresh", has_changed).where("is_fresh").drop("is_fresh")
+    def answer(self, readings: DataFrame) -> DataFrame:
+        return failure_ranking(self.totals(readings), WINDOW_KEYS, self.length)
 
 
 @dataclass(frozen=True)
@@ -158,15 +138,6 @@ class PooledHoursQuartiles(HoursQuartiles):
 QUESTIONS = (Temperature(), FailureRanking(), HoursQuartiles())
 
 
-def failed_disks(label: Column) -> Column:
-    """Aggregate: the distinct labels, sorted and joined.
-
-    Repeats vanish before the shuffle. A ranking has to show this list for the vaults with the most
-    failures, and the list of any other vault is no longer than their count of failures.
-    """
-    return F.array_join(F.sort_array(F.collect_set(label)), ";").alias("failed_disks")
-
-
 def five_numbers(hours: Column) -> list[Column]:
     """Aggregates: minimum, quartiles and maximum."""
     return [

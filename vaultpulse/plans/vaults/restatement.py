@@ -32,8 +32,8 @@ def _closed_days(readings: DataFrame, question: Temperature) -> DataFrame:
             stddev_samp({TEMPERATURE}) FILTER (WHERE {covers}) AS stddev_s194
         )"""
 
-    closed = with_closing_time(day_arrivals(readings)).where("closed_ts IS NOT NULL")
-    days = with_lateness(readings.where(question.counts()), closed).groupBy(*_KEYS)
+    timed = with_lateness(readings.where(question.counts()), with_closing_time(day_arrivals(readings)))
+    days = timed.where("closed_ts IS NOT NULL").groupBy(*_KEYS)
     return days.agg(F.expr(statistics("NOT is_late")).alias("at_close"), F.expr(statistics("true")).alias("now"))
 
 

@@ -14,6 +14,17 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Jobs that write apply these for their own duration, in whatever session they run.
+JOB_SETTINGS = {
+    # A task writes to a few partition folders at once instead of sorting its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM only interprets longer methods, which the 39 columns of an export easily lead to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Beyond this many groups in a task, Spark sorts the rows to feed sketches; its default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Unlike Spark's default, this type has statistics, so that a filter on time skips files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

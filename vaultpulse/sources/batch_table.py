@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from vaultpulse import schema
 from vaultpulse.operators.joins import null_safe_join
-from vaultpulse.session import default_settings
+from vaultpulse.session import JOB_SETTINGS, default_settings
 from vaultpulse.sources import storage
 from vaultpulse.sources.csv_files import csv_read_options, csv_write_options
 from vaultpulse.sources.tables import empty_table, open_parquet
@@ -21,8 +21,6 @@ from vaultpulse.sources.tables import empty_table, open_parquet
 UPSERTS_PER_REWRITE = 20
 # Replaced contents stay for this many replacements, for retries and for readers under way.
 REPLACEMENTS_KEPT = 3
-# Lets a task write to a few partition folders at once instead of sorting its rows by folder.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _FINISHED = re.compile(r"/(version=(\d+)-(changes|full)-\w+)/_SUCCESS$")
 
@@ -77,6 +75,8 @@ class BatchTable:
 
     def upsert(self, rows: DataFrame, batch: int, rewrite_after: int = UPSERTS_PER_REWRITE) -> bool:
         """For each key in `rows`, replace all stored rows of that key with the given ones."""
+        if batch == 0:
+            return self.replace(rows, batch)
         is_written = self.append(rows, batch)
         if len(_current(self.spark, self.folder)) > rewrite_after:
             self._write(self.read(), self.next_batch() - 1, "full")
@@ -94,9 +94,8 @@ class BatchTable:
 
     def history(self) -> DataFrame:
         """Every row still stored, superseded or not, with its `batch` and the time it was written."""
-        first_of_batch = {version.batch: version for version in reversed(_versions(self.spark, self.folder))}
         batch = "cast(substring_index(version, '-', 1) AS bigint) AS batch"
-        return self._scan(list(first_of_batch.values()), batch, "_metadata.file_modification_time AS written_ts")
+        return self._scan(_versions(self.spark, self.folder), batch, "_metadata.file_modification_time AS written_ts")
 
     def written_in(self, batch: int) -> DataFrame:
         return self._scan(_versions(self.spark, self.folder, batch)[:1])
@@ -154,7 +153,7 @@ def publish(rows: DataFrame, folder: str, *, split_by: str | None = None, csv: b
     """
     spark = rows.sparkSession
     table = BatchTable(spark, folder, schema.ddl_of(rows), partition_by=[split_by] if split_by else [], csv=csv)
-    with default_settings(spark, UNSORTED_WRITES if split_by else {}):
+    with default_settings(spark, JOB_SETTINGS):
         table.replace(rows, table.next_batch())
     return table.read()
 

@@ -1,4 +1,4 @@
-"""CSV export files as a table of numbered lines."""
+"""CSV export files as a table of text columns, or of numbered lines."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from vaultpulse.operators.sequences import number_stored_rows
 from vaultpulse.sources.storage import staged
 
 
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of files that share one header, as text; a file with another header fails the read.
+
+    This is the quick way, since Spark parses only the columns in use. It takes malformed lines as
+    best it can; to have them reported, or to mix headers, load the lines instead.
+    """
+    rows = spark.read.options(header=True, enforceSchema=False, escape='"', recursiveFileLookup=True).csv(path)
+    return rows.toDF(*(name.replace(" ", "_") for name in rows.columns))
+
+
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files below `path`: `file_name`, `line_no` from 1, and `line_text`.
 

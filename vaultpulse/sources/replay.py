@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
-from vaultpulse.session import default_settings
+from vaultpulse.session import JOB_SETTINGS, default_settings
 from vaultpulse.sources import storage
-from vaultpulse.sources.batch_table import UNSORTED_WRITES
 from vaultpulse.sources.tables import BATCH_BYTES, NO_FILE_EXPIRY, read_table, table_path
 
 # With more slices than this, rows are shuffled first, or each task would write a file to each slice.
@@ -36,7 +35,7 @@ class Replay:
         sliced = rows.withColumn("slice", _slice_number(position, _cuts(rows, position, slices)))
         if slices > _UNSHUFFLED_SLICES:
             sliced = sliced.hint("rebalance", "slice").sortWithinPartitions("slice", position)
-        with default_settings(self._spark, UNSORTED_WRITES if slices <= _UNSHUFFLED_SLICES else {}):
+        with default_settings(self._spark, JOB_SETTINGS if slices <= _UNSHUFFLED_SLICES else {}):
             sliced.write.partitionBy("slice").parquet(self._waiting)
         storage.make_folder(self._spark, self.inbox)
 

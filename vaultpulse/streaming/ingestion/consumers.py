@@ -13,9 +13,18 @@ from vaultpulse.operators.screening import OUTCOME, accepted, quarantined
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table, table_path
 from vaultpulse.sources.topics import EPOCH, LATEST, Topic
-from vaultpulse.streaming.ingestion.decoding import screen_messages
+from vaultpulse.streaming.ingestion.decoding import decode_readings, screen_messages
 from vaultpulse.streaming.job import AppendJob, UpsertJob
 
+_PARTITION_BITS = 16
+
+
+def topic_readings(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+    """A topic as the stream of readings that all jobs take; a message's place makes its `reading_id`."""
+    reading_id = F.shiftleft("offset_no", _PARTITION_BITS) + F.col("partition_no")
+    readings = decode_readings(topic.subscribe(spark, folder))
+    return readings.select(reading_id.alias("reading_id"), "ingest_ts", *schema.READING_COLUMNS, "entered_ts")
+
 
 class DecodeJob(AppendJob):
     """Stores a topic's messages as typed readings, with the undecodable ones set aside.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultpulse.functions.csv_text import csv_fields
+from vaultpulse.functions.csv_text import csv_fields, unescaped
 from vaultpulse.functions.text import empty_as_null, parse_decimal, parse_int, parse_time
 from vaultpulse.operators.columns import computed_once
 from vaultpulse.operators.screening import accepted, first_fault, verdict
@@ -13,7 +13,7 @@ from vaultpulse.schema import READING_COLUMNS, READING_TYPES
 
 _PARSERS = {
     "timestamp": parse_time,
-    "string": empty_as_null,
+    "string": lambda text: unescaped(empty_as_null(text)),
     "int": parse_int,
     "float": lambda text: parse_decimal(text, "float"),
 }

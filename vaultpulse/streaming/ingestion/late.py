@@ -2,72 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.utc import DAY, MINUTE, floor_time, seconds_between, shift_time, time_bucket
-from vaultpulse.operators.sequences import Sequences, max_before
+from vaultpulse.operators.closing import day_arrivals, with_closing_time, with_lateness
+from vaultpulse.operators.joins import lookup_table
 from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
 
-_CLOCK = "ingest_ts timestamp, earliest timestamp, latest timestamp, seen_until timestamp"
-
-
-def _day_end(time: str) -> Column:
-    return shift_time(floor_time(time, DAY), DAY)
+_CLOCK = "ingest_ts timestamp, latest timestamp, seen_until timestamp"
 
 
 class LateReadingsJob(BatchwiseJob):
-    """Writes each reading to sorted/arrival=on_time or to sorted/arrival=late, in one commit.
+    """Writes each reading to sorted/arrival=on_time or to sorted/arrival=late, without a shuffle.
 
-    A reading is late if some reading of a later day arrived strictly before it. Batches must come
-    in order of `ingest_ts`, but may be cut anywhere, even within an instant.
+    A reading is late if some reading of a later day arrived strictly before it. The side output
+    late_readings also tells how far event time had come by then. Batches must come in order of
+    `ingest_ts`, but may be cut anywhere, even within an instant.
     """
 
     def __init__(self, readings: DataFrame, folder: str):
         super().__init__("late_readings", readings.drop("entered_ts"), folder)
+        layout = schema.ddl_of(self.source)
         self._clock = self.state_table("clock", _CLOCK)
-        layout = f"{schema.ddl_of(self.source)}, seen_until timestamp, arrival string"
-        self._sorted = self.output_table("sorted", layout, partition_by=["arrival"])
+        self._sorted = self.output_table("sorted", f"{layout}, arrival string", partition_by=["arrival"])
+        self._late = self.output_table("late_readings", f"{layout}, seen_until timestamp")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._clock.replace(self._advanced_clock(rows, batch), batch)
-        seen_until = F.col("seen_until")
-        with_late = self._clock.written_in(batch).where(seen_until >= _day_end("earliest"))
-        timed = rows.join(with_late.select("ingest_ts", "seen_until"), "ingest_ts", "left")
-        arrival = F.when(seen_until >= _day_end("date"), "late").otherwise("on_time")
-        self._sorted.append(timed.withColumn("arrival", arrival), batch)
+        past = self._past(batch)
+        days = with_closing_time(day_arrivals(rows.select(*past.columns).union(past)))
+        arrival = F.expr("if(is_late, 'late', 'on_time')")
+        self._sorted.append(with_lateness(rows, days).withColumn("arrival", arrival), batch)
+
+        stored = self._sorted.written_in(batch)
+        self._clock.replace(_clock(stored.unionByName(past, allowMissingColumns=True)), batch)
+        self._late.append(stored.where("arrival = 'late'").join(self._clock.written_in(batch), "ingest_ts"), batch)
 
     def on_time(self) -> DataFrame:
         """The other readings, unchanged."""
-        return self._sorted.read().where("arrival = 'on_time'").select(*self.source.columns)
+        return self._sorted.read().where("arrival = 'on_time'").drop("arrival")
 
     def results(self) -> DataFrame:
-        late = self._sorted.read().where("arrival = 'late'")
-        return late.select(
-            "reading_id",
-            "vault_id",
-            "date",
-            floor_time("date", DAY).alias("window_start"),
-            "seen_until",
-            seconds_between(_day_end("date"), "seen_until").alias("late_by_s"),
+        day = floor_time("date", DAY)
+        late_by = seconds_between(shift_time(day, DAY), "seen_until")
+        return self._late.read().select(
+            "reading_id", "vault_id", "date", day.alias("window_start"), "seen_until", late_by.alias("late_by_s")
         )
 
-    def _advanced_clock(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The instants that bring a new latest date or a late reading, with the latest date seen before them.
+    def _past(self, batch: int) -> DataFrame:
+        """Two arrivals that stand for all earlier batches.
 
-        Of all earlier batches only the last advance matters: the date that it reached, and, for more
-        readings of that same instant, the date that had been reached before.
+        Only the last advance of event time matters: the date that it reached, and, for more readings
+        of that same instant, the date that had been reached just before.
         """
-        advances = F.expr("seen_until IS NULL OR latest > seen_until")
-        last = self._clock.read(before=batch).where(advances).orderBy(F.desc("ingest_ts")).limit(1)
-        reached = last.select("ingest_ts", "latest").union(last.select(shift_time("ingest_ts", -1), "seen_until"))
-        dated = rows.select("ingest_ts", "date").union(reached).where("date IS NOT NULL")
-        instants = dated.groupBy("ingest_ts").agg(F.min("date").alias("earliest"), F.max("date").alias("latest"))
-        minutes = Sequences(instants, [], ["ingest_ts"]).split(time_bucket("ingest_ts", MINUTE))
-        clock = minutes.scan(seen_until=max_before(F.col("latest")))
-        return clock.where(advances | (F.col("seen_until") >= _day_end("earliest")))
+        advances = self._clock.read(before=batch).where("seen_until IS NULL OR latest > seen_until")
+        last = advances.orderBy(F.desc("ingest_ts")).limit(1)
+        just_before = last.select(shift_time("ingest_ts", -1), "seen_until")
+        return last.selectExpr("ingest_ts", "latest AS date").union(just_before)
+
+
+def _clock(readings: DataFrame) -> DataFrame:
+    """The instants that bring a late reading or a new `latest` date, with the latest date seen before them.
+
+    Most readings are no newer than what earlier minutes brought. They drop out before the shuffle,
+    and each minute orders only the rest.
+    """
+    timed = readings.where("date IS NOT NULL").withColumn("minute", time_bucket("ingest_ts", MINUTE))
+    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = timed.groupBy("minute").agg(F.max(F.max("date")).over(earlier_minutes).alias("reached"))
+    telling = timed.join(lookup_table(minutes), "minute").where("arrival = 'late' OR reached IS NULL OR date > reached")
+    instants = telling.groupBy("minute", "reached", "ingest_ts").agg(F.max("date").alias("latest"))
+    earlier = Window.partitionBy("minute").orderBy("ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
+    return instants.withColumn("seen_until", F.greatest("reached", F.max("latest").over(earlier)))
 
 
 @query

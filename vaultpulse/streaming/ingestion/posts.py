@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.csv_text import csv_field, csv_line
 from vaultpulse.functions.readings import any_empty, is_header
@@ -13,8 +12,8 @@ from vaultpulse.functions.text import DECIMAL, INT, parse_time, parse_whole
 from vaultpulse.operators.columns import computed_once
 from vaultpulse.operators.screening import OUTCOME, accepted, first_fault, quarantined, verdict
 from vaultpulse.schema import HOURS, RAW_COLUMNS, READING_COLUMNS, REQUIRED_COLUMNS, TEMPERATURE
-from vaultpulse.sources.storage import make_folder, work_folder
-from vaultpulse.sources.tables import NO_FILE_EXPIRY, stream_table
+from vaultpulse.sources.storage import work_folder
+from vaultpulse.sources.tables import stream_table
 from vaultpulse.streaming.ingestion.decoding import decode_readings
 from vaultpulse.streaming.job import AppendJob
 
@@ -58,10 +57,8 @@ class PostIngestJob(AppendJob):
         super().__init__("post_ingest", screen_posts(posts), folder, "input", partition_by=[OUTCOME])
 
     def payloads(self) -> DataFrame:
-        """The input channel as a stream. It shows only what this job has committed."""
-        make_folder(self.spark, f"{self.channel}/_spark_metadata")
-        reader = self.spark.readStream.schema(schema.ddl_of(self.source)).options(**NO_FILE_EXPIRY)
-        return accepted(reader.parquet(self.channel))
+        """The stream of the input channel."""
+        return accepted(self.published())
 
     def quarantine(self) -> DataFrame:
         return quarantined(super().results()).select("post_id", "received_ts", "reason", F.col("original").alias("body"))

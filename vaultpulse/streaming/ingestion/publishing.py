@@ -1,4 +1,4 @@
-"""Handing readings on: once each, as JSON messages, or to a Kafka topic."""
+"""Handing readings on: once each, as JSON messages, to a Kafka topic, or to the terminal."""
 
 from __future__ import annotations
 
@@ -6,30 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import is_finite
-from vaultpulse.functions.utc import millisecond_text
+from vaultpulse.functions.utc import millisecond_text, time_between
+from vaultpulse.operators.joins import lookup_table, null_safe_join
 from vaultpulse.schema import HOURS, READING_COLUMNS
+from vaultpulse.sources.storage import measured
+from vaultpulse.sources.tables import empty_table
 from vaultpulse.sources.topics import Topic
-from vaultpulse.streaming.job import AppendJob, StreamJob, run_on_readings
+from vaultpulse.streaming.job import AppendJob, BatchwiseJob, StreamJob, run_on_readings
 
 # Some readers take certain Unicode characters for line ends, so only ASCII is written unescaped.
 _JSON_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
 
-class DedupJob(AppendJob):
+class DedupJob(BatchwiseJob):
     """Writes each distinct reading once, however long after it a copy arrives.
 
-    That needs one state entry per distinct reading, for good. Copies are spread over the tasks that
-    hold the state by their content, so they are first thinned out within each task that reads them.
+    A streaming `dropDuplicates` would hold every reading in its state for good, and send all copies
+    of one to the same task. Here copies vanish in the tasks that read them, and the output itself is
+    the memory: a batch is compared with those written readings that have one of its dates.
     """
 
     def __init__(self, readings: DataFrame, folder: str, channel: str = "readings_once"):
-        # State keys are compared by their bytes, and both zero and NaN have several.
-        hours = F.nanvl(F.col(HOURS).cast("double") + 0.0, F.lit(float("nan")))
-        keyed = readings.select(*READING_COLUMNS, hours.alias("hours_key"))
-        distinct = keyed.dropDuplicates([name for name in keyed.columns if name != HOURS]).drop("hours_key")
-        super().__init__(f"dedup_{channel}", distinct, folder, channel)
+        # Undated readings get files of their own, so that all others can be skipped by their range of dates.
+        kind = F.expr("if(date IS NULL, 'undated', 'dated') AS kind")
+        super().__init__(f"dedup_{channel}", readings.select(*READING_COLUMNS, kind), folder)
+        self._written = self.output_table(channel, schema.ddl_of(self.source), partition_by=["kind"])
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        distinct = rows.distinct()
+        self._written.append(distinct if batch == 0 else self._unseen(distinct, batch), batch)
+
+    def results(self) -> DataFrame:
+        return self._written.read().drop("kind")
+
+    def _unseen(self, distinct: DataFrame, batch: int) -> DataFrame:
+        fresh, span = measured(distinct, first=F.min(F.unix_micros("date")), last=F.max(F.unix_micros("date")))
+        written = self._written.read(before=batch)
+        near = written.where((F.col("kind") == "dated") & time_between("date", span["first"], span["last"]))
+        same_dates = near.join(lookup_table(fresh.select("date").distinct()), "date", "semi")
+        return null_safe_join(fresh, same_dates.unionByName(written.where("kind = 'undated'")), READING_COLUMNS, "anti")
 
 
 def json_messages(readings: DataFrame) -> DataFrame:
@@ -49,12 +67,15 @@ class JsonJob(AppendJob):
     def __init__(self, readings: DataFrame, folder: str, channel: str = "readings_json"):
         super().__init__(f"json_{channel}", json_messages(readings), folder, channel)
 
+    def payloads(self) -> DataFrame:
+        return self.published().selectExpr("message AS payload")
+
 
 class KafkaJob(StreamJob):
-    """Sends the text `column` of a stream to a Kafka topic. After a failure, a message may be sent twice."""
+    """Sends each `payload` of a stream to a Kafka topic. After a failure, a message may be sent twice."""
 
-    def __init__(self, messages: DataFrame, column: str, folder: str, topic: Topic):
-        super().__init__(f"kafka_{topic.name}", messages.select(F.col(column).alias("value")), folder)
+    def __init__(self, messages: DataFrame, folder: str, topic: Topic):
+        super().__init__(f"kafka_{topic.name}", messages.selectExpr("payload AS value"), folder)
         self._topic = topic
 
     def writer(self) -> DataStreamWriter:
@@ -64,6 +85,16 @@ class KafkaJob(StreamJob):
         return self._topic.read(self.spark)
 
 
+class PrintJob(BatchwiseJob):
+    """Prints the first rows of each batch and keeps nothing. Spark's console sink would fetch whole batches."""
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        rows.show(truncate=False)
+
+    def results(self) -> DataFrame:
+        return empty_table(self.spark, schema.ddl_of(self.source))
+
+
 @query
 def readings_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Remove redelivered readings from the stream, so that counts and rankings see each reading once."""

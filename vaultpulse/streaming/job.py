@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vaultpulse import schema
-from vaultpulse.session import default_settings, runs_locally
+from vaultpulse.session import JOB_SETTINGS, default_settings, runs_locally
 from vaultpulse.sources import storage
 from vaultpulse.sources.batch_table import BatchTable
 from vaultpulse.sources.replay import Replay, replay_arrivals, slices_for
@@ -23,12 +23,10 @@ CONTINUOUSLY = "0 seconds"
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 # Jobs that accept readings however late never drop state, so it is kept on disk rather than on the heap.
-_SETTINGS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Beyond this many groups in a task, Spark sorts the rows to feed sketches; its default is 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 # A local file system renames atomically and keeps checksums of its own, so Spark's safeguards only cost time.
 _LOCAL_DISK_SETTINGS = {
@@ -106,7 +104,9 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.folder}/{name}", ddl, **options)
 
     def _settings(self) -> dict[str, str]:
-        settings = _SETTINGS | (_LOCAL_DISK_SETTINGS if storage.is_local(self.spark, self.folder) else {})
+        settings = JOB_SETTINGS | _STATE_SETTINGS
+        if storage.is_local(self.spark, self.folder):
+            settings |= _LOCAL_DISK_SETTINGS
         if runs_locally(self.spark):
             # Stateful queries do not merge small partitions, and each one costs a state store.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
@@ -158,6 +158,11 @@ class AppendJob(StreamJob):
     def results(self) -> DataFrame:
         return self.spark.read.schema(schema.ddl_of(self.source)).parquet(self.channel)
 
+    def published(self) -> DataFrame:
+        """The channel as a stream. It shows only what this job has committed."""
+        storage.make_folder(self.spark, f"{self.channel}/_spark_metadata")
+        return self.spark.readStream.schema(schema.ddl_of(self.source)).options(**NO_FILE_EXPIRY).parquet(self.channel)
+
 
 @contextmanager
 def running(jobs: Sequence[StreamJob], interval: str | None = CONTINUOUSLY) -> Iterator[None]:

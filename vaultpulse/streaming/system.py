@@ -16,7 +16,7 @@ from vaultpulse.sources.tables import stream_table
 from vaultpulse.streaming.ingestion.decoding import decode_readings
 from vaultpulse.streaming.ingestion.posts import PostIngestJob
 from vaultpulse.streaming.job import StreamJob, catch_up_together
-from vaultpulse.streaming.windows.questions import WindowJob
+from vaultpulse.streaming.windows.questions import WindowJob, window_job
 
 
 class System:
@@ -25,7 +25,7 @@ class System:
     def __init__(self, posts: DataFrame, folder: str, questions: Sequence[Question] = QUESTIONS):
         self.ingestion = PostIngestJob(posts, folder)
         readings = decode_readings(self.ingestion.payloads())
-        self.questions = [WindowJob(question, readings, folder) for question in questions]
+        self.questions = [window_job(question, readings, folder) for question in questions]
 
     @property
     def jobs(self) -> list[StreamJob]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure
-from vaultpulse.functions.utc import HOUR
+from vaultpulse.functions.utc import HOUR, time_between
 from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.lookback import lookback_stats
 from vaultpulse.schema import TEMPERATURE
@@ -46,8 +46,8 @@ class FailureContextJob(BatchwiseJob):
             return
         span = self._hours * HOUR
         log = self._log.read(before=batch + 1)
-        failures = log.where(all_present("reading_id") & _dated(first, last + span)).drop("value")
-        points = log.where(all_present("value") & _dated(first - span, last + span))
+        failures = log.where(all_present("reading_id") & time_between("date", first, last + span)).drop("value")
+        points = log.where(all_present("value") & time_between("date", first - span, last + span))
         self._contexts.upsert(self._with_context(checkpointed(failures), points), batch)
 
     def results(self) -> DataFrame:
@@ -64,10 +64,6 @@ class FailureContextJob(BatchwiseJob):
         return joined.fillna({"vault_n": 0})
 
 
-def _dated(first: int, last: int) -> Column:
-    return F.col("date").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-
-
 @query
 def failure_context_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Attach to each failure the temperatures of that disk and of its vault in the three days before."""

@@ -14,8 +14,8 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.readings import disk_label
 from vaultpulse.operators import moments
 from vaultpulse.operators.closing import day_arrivals, with_closing_time, with_lateness
-from vaultpulse.operators.ranking import top_vaults
-from vaultpulse.plans.vaults.questions import FailureRanking, Question, Temperature, failed_disks
+from vaultpulse.operators.ranking import failure_ranking
+from vaultpulse.plans.vaults.questions import FailureRanking, Question, Temperature
 from vaultpulse.schema import TEMPERATURE
 from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
 
@@ -115,10 +115,8 @@ class RankingExpiryJob(ExpiryJob):
         super().__init__(question, F.when(question.counts(), disk_label()), readings, folder, whole_instants)
 
     def summarise(self, tallies: DataFrame) -> DataFrame:
-        vaults = tallies.groupBy("window_start", "closed_ts", "vault_id")
-        totals = vaults.agg(F.sum("n").alias("failures"), failed_disks(F.col("value")))
-        ranked = top_vaults(totals, ["window_start"], length=self._length)
-        return ranked.select("window_start", "closed_ts", "rank", "vault_id", "failures", "failed_disks")
+        disks = tallies.withColumnsRenamed({"value": "disk", "n": "failures"})
+        return failure_ranking(disks, ["window_start", "closed_ts"], self._length)
 
 
 def _published(job_type: type[ExpiryJob], spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ from vaultpulse.sources.replay import replay_arrivals
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.streaming.job import follow
 from vaultpulse.streaming.progress import throughput
-from vaultpulse.streaming.windows.questions import WindowJob
+from vaultpulse.streaming.windows.questions import WindowJob, window_job
 
 
 def trial_run(spark: SparkSession, tables: str, folder: str, min_batches: int = 2) -> list[WindowJob]:
@@ -21,7 +21,7 @@ def trial_run(spark: SparkSession, tables: str, folder: str, min_batches: int =
     The first batch shows a job's cold start, and the later ones its pace with state to update.
     """
     replay = replay_arrivals(spark, tables, "disk_readings", folder, at_least=min_batches)
-    jobs = [WindowJob(question, replay.stream(), folder) for question in QUESTIONS]
+    jobs = [window_job(question, replay.stream(), folder) for question in QUESTIONS]
     follow(replay, jobs)
     return jobs
 

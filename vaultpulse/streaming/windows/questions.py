@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.utc import seconds_between
-from vaultpulse.operators.windows import GLOBAL, window_length
+from vaultpulse.operators.joins import null_safe_join
+from vaultpulse.operators.ranking import failure_ranking
+from vaultpulse.operators.windows import GLOBAL, WINDOW_KEYS, window_length
 from vaultpulse.plans.vaults.questions import (
     FailureRanking,
     HoursQuartiles,
@@ -18,11 +20,15 @@ from vaultpulse.plans.vaults.questions import (
     Question,
     Temperature,
 )
-from vaultpulse.sources.batch_table import UPSERTS_PER_REWRITE
+from vaultpulse.sources.batch_table import UPSERTS_PER_REWRITE, BatchTable
 from vaultpulse.streaming.job import UpsertJob, run_on_readings
 from vaultpulse.streaming.progress import watch_latency
 
-_ENTRY_TIMES = ("first_entered_ts", "last_entered_ts")
+_FIRST_ENTRY, _LAST_ENTRY = "first_entered_ts", "last_entered_ts"
+
+
+def _entry_times(first: str = _FIRST_ENTRY, last: str = _LAST_ENTRY) -> list[Column]:
+    return [F.min(first).alias(_FIRST_ENTRY), F.max(last).alias(_LAST_ENTRY)]
 
 
 class WindowJob(UpsertJob):
@@ -40,40 +46,66 @@ class WindowJob(UpsertJob):
             groups = question.groups(readings)
         else:
             groups = question.groups(readings.withWatermark("date", lateness), _expiring_window(question))
-        first, last = _ENTRY_TIMES
-        totals = groups.agg(*question.measures(), F.min("entered_ts").alias(first), F.max("entered_ts").alias(last))
+        totals = groups.agg(*question.measures(), *_entry_times("entered_ts", "entered_ts")).drop("window")
         sizes = "_".join(question.sizes)
-        super().__init__(f"{question.name}_{sizes}", watch_latency(totals, last), folder)
+        super().__init__(f"{question.name}_{sizes}", watch_latency(totals, _LAST_ENTRY), folder)
         self.question = question
-        layout = schema.ddl_of(question.finish(totals))
-        self.table = self.output_table(f"{question.channel}/{sizes}", layout, keys=question.revision_keys, csv=True)
+        self.table = self._result_table(f"{question.channel}/{sizes}")
         # The one window over all time is small, so its newest folder always holds the whole result.
         self._rewrite_after = 1 if sizes == GLOBAL else UPSERTS_PER_REWRITE
 
     def write(self, changed: DataFrame, batch: int) -> bool:
-        if batch == 0:
-            return self.table.replace(self.question.finish(changed), batch)
-        revised = self.question.revise(changed, self.table.read(before=batch))
-        return self.table.upsert(revised, batch, self._rewrite_after)
+        return self.table.upsert(changed, batch, self._rewrite_after)
 
     def results(self) -> DataFrame:
-        return self.table.read().drop(*_ENTRY_TIMES)
+        return self.table.read().drop(_FIRST_ENTRY, _LAST_ENTRY)
 
     def latency(self) -> DataFrame:
-        """For each stored version of each result, the seconds until its CSV file was complete.
+        """For each stored result that took in new readings, the seconds until its CSV file was complete.
 
         `latency_s` counts from the entry of the result's last reading, `oldest_wait_s` from its first.
         """
-        first, last = _ENTRY_TIMES
-        return self.table.history().select(
-            F.lit(self.question.name).alias("question"),
-            *self.question.keys,
-            "batch",
-            *_ENTRY_TIMES,
-            "written_ts",
-            seconds_between(last, "written_ts").alias("latency_s"),
-            seconds_between(first, "written_ts").alias("oldest_wait_s"),
-        )
+        question = F.lit(self.question.name).alias("question")
+        versions = self.table.history().groupBy(question, *self.question.keys, _FIRST_ENTRY, _LAST_ENTRY)
+        waits = {"latency_s": _LAST_ENTRY, "oldest_wait_s": _FIRST_ENTRY}
+        first_written = versions.agg(F.min("batch").alias("batch"), F.min("written_ts").alias("written_ts"))
+        return first_written.withColumns({name: seconds_between(since, "written_ts") for name, since in waits.items()})
+
+    def _result_table(self, name: str) -> BatchTable:
+        return self.output_table(name, schema.ddl_of(self.source), keys=self.question.keys, csv=True)
+
+
+class RankingJob(WindowJob):
+    """Stores the tallies of failed disks, and ranks those windows anew in which a batch has changed one."""
+
+    question: FailureRanking
+
+    @cached_property
+    def _tallies(self) -> BatchTable:
+        return self.state_table("tallies", schema.ddl_of(self.source), keys=[*self.question.keys, "disk"])
+
+    def write(self, changed: DataFrame, batch: int) -> bool:
+        is_written = self._tallies.upsert(changed, batch)
+        tallies = self._tallies.read(before=batch + 1)
+        if batch > 0:
+            # One row per window of the calendar.
+            windows = F.broadcast(self._tallies.written_in(batch).select(*WINDOW_KEYS).distinct())
+            tallies = null_safe_join(tallies, windows, WINDOW_KEYS, "semi")
+        super().write(self._ranked(tallies), batch)
+        return is_written
+
+    def _ranked(self, tallies: DataFrame) -> DataFrame:
+        return failure_ranking(tallies, WINDOW_KEYS, self.question.length, *_entry_times())
+
+    def _result_table(self, name: str) -> BatchTable:
+        layout = schema.ddl_of(self._ranked(self._tallies.read(before=0)))
+        return self.output_table(name, layout, keys=WINDOW_KEYS, csv=True)
+
+
+def window_job(question: Question, readings: DataFrame, folder: str, lateness: str | None = None) -> WindowJob:
+    """The job that answers `question`."""
+    job_type = RankingJob if isinstance(question, FailureRanking) else WindowJob
+    return job_type(question, readings, folder, lateness)
 
 
 def _expiring_window(question: Question) -> Column:
@@ -89,7 +121,7 @@ def _expiring_window(question: Question) -> Column:
 
 def _final_results(question: Question, spark: SparkSession, tables: str) -> DataFrame:
     """The results after all stored readings, without window columns that are the same in every row."""
-    results = run_on_readings(spark, tables, partial(WindowJob, question)).results()
+    results = run_on_readings(spark, tables, partial(window_job, question)).results()
     if len(question.sizes) > 1:
         return results
     return results.drop("window_size", *(["window_start"] if GLOBAL in question.sizes else []))
