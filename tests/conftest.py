@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.support.made_up import Fleet, write_tables
-from vaultpulse.session import build_session
+from tests.support.streams import Feed
+from vaultpulse.session import build_session, default_settings
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +56,16 @@ def tables(request):
 def folder(tmp_path):
     """Where a job may write."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """An empty stream of readings."""
+    return Feed(spark, tmp_path / "readings")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that applies session settings until the test ends."""
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(default_settings(spark, values))

@@ -88,6 +88,11 @@ def is_finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 
 
+def watched_hours(readings: Iterable[dict]) -> list[dict]:
+    """The readings whose power-on hours the quartile jobs cover."""
+    return [row for row in readings if row["date"] and row["vault_id"] in range(1090, 1121) and is_finite(row[HOURS])]
+
+
 def defined_result(name: str, tables: str) -> pa.Table:
     """What DuckDB makes of a query's SQL definition."""
     with duckdb.connect() as database:

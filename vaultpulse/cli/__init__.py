@@ -7,8 +7,6 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from vaultpulse.cli import batch, streams
 from vaultpulse.session import build_session
 
@@ -25,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vaultpulse").setLevel(logging.INFO)
     if "spark" in inspect.signature(run).parameters:
-        arguments["spark"] = SparkSession.getActiveSession() or build_session(master)
+        arguments["spark"] = build_session(master)
     try:
         run(**arguments)
     except ValueError as error:

@@ -12,8 +12,8 @@ from vaultpulse.plans.archive import upkeep
 from vaultpulse.plans.exports import audits, loading, sending
 from vaultpulse.plans.raw import cleaning, profiling
 from vaultpulse.plans.readings import exchange, ordering
-from vaultpulse.plans.vaults import backfill as backfilling
 from vaultpulse.plans.vaults import restatement
+from vaultpulse.plans.vaults.backfill import backfill_question
 from vaultpulse.plans.vaults.questions import QUESTIONS
 from vaultpulse.schema import RAW_COLUMNS
 from vaultpulse.sources import avro
@@ -108,7 +108,7 @@ def convert_raw(spark: SparkSession, raw: str, out: str, csv: bool) -> None:
 def backfill(spark: SparkSession, raw: str, out: str, csv: bool) -> None:
     """Answer the three questions from a raw export, as CSV in their channels."""
     for question in QUESTIONS:
-        backfilling.backfill(question, _open_raw(spark, raw, csv), out)
+        backfill_question(question, _open_raw(spark, raw, csv), out)
 
 
 @commands(option("archive", "the stored history; it may be the same folder as out"), RAW, OUT, RAW_IS_CSV)

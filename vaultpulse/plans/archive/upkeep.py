@@ -49,8 +49,8 @@ def merge_export(archive: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
     schema.require_columns(raw, dict.fromkeys(REQUIRED_COLUMNS, "string"))
     schema.require_columns(archive, {name: ARCHIVE_TYPES[name] for name in REQUIRED_COLUMNS})
     records = staged(daily_records(raw))
-    first_day, last_day = records.agg(F.min("date"), F.max("date")).first()
-    is_spanned = F.col("date").between(F.lit(first_day), F.lit(last_day))
+    span = records.selectExpr("unix_date(min(date))", "unix_date(max(date))").first()
+    is_spanned = F.col("date").between(*(F.date_from_unix_date(F.lit(day).cast("int")) for day in span))
 
     history = archive.select(*REQUIRED_COLUMNS)
     spanned = history.where(is_spanned)

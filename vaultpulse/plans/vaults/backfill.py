@@ -12,7 +12,7 @@ from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table
 
 
-def backfill(question: Question, raw: DataFrame, folder: str) -> DataFrame:
+def backfill_question(question: Question, raw: DataFrame, folder: str) -> DataFrame:
     """Write the answer to the question's channel below `folder`, in place of an earlier backfill.
 
     One pass over `raw` serves all window sizes, and each size gets a folder of CSV files.
@@ -22,7 +22,7 @@ def backfill(question: Question, raw: DataFrame, folder: str) -> DataFrame:
 
 
 def _from_tables(question: Question, spark: SparkSession, tables: str) -> DataFrame:
-    return backfill(question, read_table(spark, tables, "smart_raw"), work_folder(spark, "backfill"))
+    return backfill_question(question, read_table(spark, tables, "smart_raw"), work_folder(spark, "backfill"))
 
 
 @query

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 # No result depends on these. Skew handling relies on adaptive execution, Spark's default.
@@ -28,7 +29,9 @@ JOB_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session; without `master` it runs wherever `spark-submit` points."""
+    """The running session as it is, or else a new one; without `master` it runs wherever `spark-submit` points."""
+    with suppress(PySparkRuntimeError):
+        return SparkSession.active()
     builder = SparkSession.builder.appName("vaultpulse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

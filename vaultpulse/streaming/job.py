@@ -16,7 +16,7 @@ from vaultpulse.session import JOB_SETTINGS, default_settings, runs_locally
 from vaultpulse.sources import storage
 from vaultpulse.sources.batch_table import BatchTable
 from vaultpulse.sources.replay import Replay, replay_arrivals, slices_for
-from vaultpulse.sources.tables import stream_table, table_path
+from vaultpulse.sources.tables import NO_FILE_EXPIRY, stream_table, table_path
 from vaultpulse.streaming.progress import ProgressLog
 
 CONTINUOUSLY = "0 seconds"
