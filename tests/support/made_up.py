@@ -19,7 +19,7 @@ from vaultpulse.schema import HOURS, RAW_COLUMNS, READING_COLUMNS, REQUIRED_COLU
 from vaultpulse.sources.tables import TABLE_SCHEMAS, table_path
 
 ODD_TEXTS = (None, "", " ", " A ", "a", "A-1", "x,y", 'say "hi"', '""', "it's", "a;b|c", "back\\", "\\N", "null", "#1")
-UNRULY_TEXTS = ("é澜", "\U0001f4be", "～", "﻿A", "a\nb", "a\r\nb", "a\r", "\tA", "a\x00b", " ", "L" * 5000)
+UNRULY_TEXTS = ("é澜", "\U0001f4be", "\uff5e", "\ufeffA", "a\nb", "a\r\nb", "a\r", "\tA", "a\x00b", "\u2028", "L" * 5000)
 VAULTS = (999, 1000, 1000, 1010, 1020, 1021, 1089, 1090, 1104, 1104, 1120, 1121, *range(2000, 2006))
 HOURS_OF_DAY = (0, 0, 0, 0.5, 1, 12, 13, 24 - 1e-6 / 3600)
 ODD_TIMES = (
@@ -38,9 +38,10 @@ ODD_TIMES = (
     "date",
 )
 ODD_NUMBERS = (
-    *("+1", "01", "-0", " 1 ", "+1010", "01010", "1010.0", "31.00", "31.5", "0.5", "-1.25", "1.", ".5", "1e3", "1_010"),
-    *("999999999", "1000000000", "9" * 18, "9" * 19, "0." + "9" * 20, "１", "1\n", "\t1", "1d", "NaN", "true", "-", "--1"),
+    *"+1 01 -0 +1010 01010 1010.0 31.00 31.5 0.5 -1.25 1. .5 1e3 1_010 999999999 1000000000 1d NaN true - --1".split(),
+    *(" 1 ", "1\n", "\t1", "\uff11", "9" * 18, "9" * 19, "0." + "9" * 20),
 )
+ODD_HOURS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.5, -1, 1e6, 8760)
 
 
 class Fleet:
@@ -89,14 +90,15 @@ class Fleet:
             "model": self._pick([f"M{disk % 3}"], ODD_TEXTS + UNRULY_TEXTS, share=0.15),
             "failure": self._pick((0, 1) if disk % 2 else (0,), (None, 2, -1), int_limits),
             "vault_id": self._pick(VAULTS, (None, 0, -1), int_limits),
-            HOURS: self._pick(range(100, 140), (None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.5, -1, 1e6, 8760), (3e38, -3e38, 1e-45), 0.2),
+            HOURS: self._pick(range(100, 140), ODD_HOURS, (3e38, -3e38, 1e-45), 0.2),
             TEMPERATURE: self._pick(range(46, 53), (None, None, -40, -1, 0, 127, 255), int_limits, 0.15),
         }
 
     def _archived(self) -> dict:
         reading = self._reading(days=45)
         attributes = {name: self._pick(range(4), (None, -1, 2**40), (-(2**63), 2**63 - 1)) for name in SMART_ATTRIBUTES}
-        special = {"s1_read_error_rate": None, "s3_spin_up_time": 7, "s7_seek_error_rate": 10**15 + self._random.randrange(9)}
+        nearly_constant = 10**15 + self._random.randrange(9)
+        special = {"s1_read_error_rate": None, "s3_spin_up_time": 7, "s7_seek_error_rate": nearly_constant}
         return attributes | special | reading | {"date": reading["date"] and reading["date"].date()}
 
     def _raw(self) -> dict:

@@ -23,7 +23,8 @@ def textbook_estimate(values: list[float], p: float) -> float:
                 upper = (n[i] - n[i - 1] + d) * (q[i + 1] - q[i]) / (n[i + 1] - n[i])
                 lower = (n[i + 1] - n[i] - d) * (q[i] - q[i - 1]) / (n[i] - n[i - 1])
                 parabolic = q[i] + d / (n[i + 1] - n[i - 1]) * (upper + lower)
-                q[i] = parabolic if q[i - 1] < parabolic < q[i + 1] else q[i] + d * (q[i + d] - q[i]) / (n[i + d] - n[i])
+                linear = q[i] + d * (q[i + d] - q[i]) / (n[i + d] - n[i])
+                q[i] = parabolic if q[i - 1] < parabolic < q[i + 1] else linear
                 n[i] += d
     return q[2]
 

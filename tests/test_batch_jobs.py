@@ -66,7 +66,8 @@ def test_ties_go_to_the_lower_vault_and_a_disk_is_listed_once(spark):
     rows = [reading(vault_id=vault, failure=1) for vault in (*range(12), 11)]
     rows += [reading(vault_id=11, failure=1, model=None), reading(vault_id=10, failure=2)]
     expected = [(1, 11, 3, "M|A;|A"), *((vault + 2, vault, 1, "M|A") for vault in range(9))]
-    assert_rows(FailureRanking(["1d"]).answer(readings_frame(spark, rows)).drop("window_size", "window_start"), expected)
+    ranking = FailureRanking(["1d"]).answer(readings_frame(spark, rows))
+    assert_rows(ranking.drop("window_size", "window_start"), expected)
 
 
 def test_malformed_lines_are_quarantined_and_a_second_load_doubles_nothing(spark, folder):

@@ -34,7 +34,7 @@ def crowded_tables(spark, tmp_path_factory):
     """Groups far larger than any summary, with a long tail."""
     draw = random.Random(0)
     rows = [
-        reading(at(minutes=draw.randrange(1500)), hours=draw.lognormvariate(8, 2), vault_id=1100, serial_number=f"D{no}")
+        reading(at(minutes=no % 1500), hours=draw.lognormvariate(8, 2), vault_id=1100, serial_number=f"D{no}")
         for no in draw.choices(range(40_000), k=60_000)
     ]
     archive = [row | {"date": row["date"].date(), "s1_read_error_rate": no} for no, row in enumerate(rows)]

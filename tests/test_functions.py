@@ -20,7 +20,8 @@ def evaluated(spark, expression, values, kind="string"):
 def strict_fields(line):
     """The fields of a line, if quoting each in one of the two allowed ways gives the line back."""
     fields = next(csv.reader([line])) or [""]
-    spellings = ({'"' + field.replace('"', '""') + '"', *([] if set(field) & set('",') else [field])} for field in fields)
+    quoted = {field: '"' + field.replace('"', '""') + '"' for field in fields}
+    spellings = ([quoted[field]] if set(field) & set('",') else [quoted[field], field] for field in fields)
     return fields if line in map(",".join, itertools.product(*spellings)) else None
 
 
@@ -50,7 +51,7 @@ def test_a_post_loses_quoting_and_apostrophes(spark):
     ],
 )
 def test_numbers_are_parsed_strictly(spark, parse, expected):
-    expected = expected | dict.fromkeys([None, "", " ", "1e3", "1_0", "１", "1\n", "\t1", "1d", "NaN", "- 1"])
+    expected = expected | dict.fromkeys([None, "", " ", "1e3", "1_0", "\uff11", "1\n", "\t1", "1d", "NaN", "- 1"])
     assert evaluated(spark, parse, expected) == expected
 
 
@@ -69,7 +70,6 @@ def test_only_real_times_in_the_one_format_are_parsed(spark):
         (utc.utc_day, date(1969, 12, 31)),
         (lambda time: utc.floor_time(time, 3 * utc.DAY), datetime(1969, 12, 29)),
         (lambda time: utc.floor_time(time, utc.DAY, origin=6 * utc.HOUR), datetime(1969, 12, 31, 6)),
-        (utc.millisecond_text, "1969-12-31T23:59:59.999"),
     ],
 )
 def test_times_before_the_epoch_are_cut_downward(spark, expression, expected):

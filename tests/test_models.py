@@ -8,7 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_rows, at, frame, grouped, is_finite, keyed, reading, readings_frame, records, stored
+from tests.support.rows import (
+    assert_rows,
+    at,
+    frame,
+    grouped,
+    is_finite,
+    keyed,
+    reading,
+    readings_frame,
+    records,
+    stored,
+)
 from vaultpulse.plans.models.failure_risk import failure_risk_model, risk_quality, score_held_out_days
 from vaultpulse.plans.models.health_profiles import disk_health_clusters, health_profiles
 from vaultpulse.plans.models.imputation import impute_temperatures, temperature_imputation
@@ -81,7 +92,7 @@ def test_disks_are_nearest_to_the_mean_of_their_cluster(spark, request, name):
 
 @pytest.mark.parametrize("kinds", [0, 1, 3, 5, 6])
 def test_equal_disks_share_a_cluster_and_none_is_left_empty(spark, kinds):
-    rows = [{"serial_number": f"{kind}-{copy}", HOURS: 10.0**kind} for kind in range(kinds) for copy in range(40 - kind)]
+    rows = [{"serial_number": f"{kind}-{no}", HOURS: 10.0**kind} for kind in range(kinds) for no in range(40 - kind)]
     found = records(health_profiles(frame(spark, ARCHIVED_READING, rows)))
     assert len({(row["serial_number"][0], row["cluster_no"]) for row in found}) == kinds
     assert {row["cluster_no"] for row in found} == set(range(min(kinds, 5)))
@@ -118,7 +129,8 @@ def test_risk_does_not_depend_on_later_rows(spark, sample_tables):
     archive = read_table(spark, sample_tables, "smart_archive")
     first_scored = archive.agg(F.max("date")).first()[0] - timedelta(20)
     is_later = F.col("date") > F.lit(first_scored)
-    doomed = archive.withColumns({name: F.when(is_later, 1).otherwise(F.col(name)) for name in ("failure", *ERROR_COUNTERS)})
+    telling = ("failure", *ERROR_COUNTERS)
+    doomed = archive.withColumns({name: F.when(is_later, 1).otherwise(F.col(name)) for name in telling})
     actual, altered = (score_held_out_days(rows).where(~is_later).drop("label") for rows in (archive, doomed))
     assert_rows(altered, map(tuple, actual.collect()))
 
@@ -157,4 +169,5 @@ def test_estimates_beat_the_median_without_seeing_held_out_temperatures(spark, s
 @pytest.mark.parametrize(("known", "estimate"), [(None, None), (255, 255.0)])
 def test_estimates_without_a_plausible_temperature_to_learn_from(spark, known, estimate):
     rows = [reading(degrees=None, serial_number=None), reading(degrees=known), reading(reading_id=10)]
-    assert {row["estimate_s194"] for row in records(impute_temperatures(readings_frame(spark, rows)).estimates)} == {estimate}
+    found = records(impute_temperatures(readings_frame(spark, rows)).estimates)
+    assert {row["estimate_s194"] for row in found} == {estimate}

@@ -15,11 +15,9 @@ def assert_as_defined(spark, name, tables):
     assert_same_table(all_queries()[name](spark, tables), defined_result(name, tables))
 
 
-@pytest.mark.parametrize("listed", [1_000, 1])
 @pytest.mark.parametrize("name", ["disk_vault_history", "disk_hours_anomalies", "overheat_episodes_stream"])
-def test_heavy_disks_are_cut_into_blocks(spark, awkward_tables, monkeypatch, name, listed):
-    monkeypatch.setattr(sequences, "HEAVY_KEY_ROWS", 12)
-    monkeypatch.setattr(sequences, "MAX_LISTED_KEYS", listed)
+def test_heavy_disks_are_cut_into_blocks(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(sequences, "HEAVY_ROWS", 12)
     assert_as_defined(spark, name, awkward_tables)
 
 

@@ -56,7 +56,7 @@ def test_only_its_own_outdated_versions_are_removed(spark, folder):
 
 
 def test_csv_gives_back_any_text(spark, folder):
-    characters = 'a",\n\r\\ #\x00﻿'
+    characters = 'a",\n\r\\ #\x00\ufeff'
     texts = [None, *("".join(some) for length in range(4) for some in itertools.product(characters, repeat=length))]
     rows = frame(spark, "first string, last string", [*zip(texts, reversed(texts)), ("first", "last"), (None, None)])
     assert_same_table(publish(rows, folder, csv=True), rows)
@@ -96,7 +96,7 @@ def test_plain_csv_is_read_by_its_header_and_never_by_another(spark, tmp_path):
 @pytest.mark.parametrize("slices", [3, 10])
 def test_a_replay_delivers_all_rows_in_order_and_keeps_ties_together(spark, folder, slices):
     positions = [None, *range(60), *[30] * 20]
-    replay = Replay(frame(spark, "position bigint", zip(positions)), F.col("position"), folder, slices)
+    replay = Replay.in_equal_slices(frame(spark, "position bigint", zip(positions)), F.col("position"), folder, slices)
     sizes = []
     for _ in replay.deliveries():
         reached = replay.delivered().agg(F.max("position")).first()[0]
@@ -132,7 +132,8 @@ def test_a_topic_hands_its_settings_to_the_kafka_source():
 
 
 def test_kafka_records_become_messages(spark):
-    kafka = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", [(1, 2, at(), "é".encode())])
+    layout = "partition int, offset bigint, timestamp timestamp, value binary"
+    kafka = frame(spark, layout, [(1, 2, at(), "é".encode())])
     assert_rows(kafka_messages(kafka), [(1, 2, at(), "é", at())])
 
 

@@ -35,11 +35,13 @@ def after(feed):
     return results
 
 
-def message(offset):
-    return {"partition_no": 0, "offset_no": offset, "ingest_ts": at(), "payload": "2024-03-01T00:00:00.0,A,M,0,1000,5,30"}
+def message(offset, payload="2024-03-01T00:00:00.0,A,M,0,1000,5,30"):
+    return {"partition_no": 0, "offset_no": offset, "ingest_ts": at(), "payload": payload}
 
 
-@pytest.mark.parametrize(("question", "count"), [(Temperature(["1d"]), "n_events"), (FailureRanking(["1d"]), "failures")])
+@pytest.mark.parametrize(
+    ("question", "count"), [(Temperature(["1d"]), "n_events"), (FailureRanking(["1d"]), "failures")]
+)
 def test_a_lateness_forgets_old_windows_but_keeps_their_results(feed, folder, after, question, count):
     job = window_job(question, feed.stream(), folder, lateness="2 days")
     after(job, reading(at(0), failure=1), reading(at(4), failure=1), reading(at(5), failure=1))
@@ -111,7 +113,7 @@ def test_a_consumer_jumps_to_the_latest_offsets_only_once(spark, tmp_path, folde
 
 def test_a_question_can_read_the_decoded_topic_by_its_name(spark, tmp_path, folder):
     feed = Feed(spark, tmp_path / "topic", schema.TOPIC_MESSAGE)
-    feed.deliver([message(1), message(2) | {"payload": None}])
+    feed.deliver([message(1), message(2, payload=None)])
     DecodeJob(spark, Topic(str(feed.folder)), folder, view="named_readings")
     job = window_job(Temperature(["global"]), spark.table("named_readings"), folder).catch_up()
     assert_rows(job.results().select("vault_id", "n_events"), [(1000, 1)])

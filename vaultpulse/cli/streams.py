@@ -179,7 +179,7 @@ def report(spark: SparkSession, folder: str, save: str | None, rows: int) -> Non
 )
 def replay(spark: SparkSession, readings: str, out: str, by: str, slices: int, pause: float) -> None:
     """Deliver stored readings in order and bit by bit to a folder that stream jobs read."""
-    stream = Replay(open_table(spark, readings), F.unix_micros(by), out, slices)
+    stream = Replay.in_equal_slices(open_table(spark, readings), F.unix_micros(by), out, slices)
     for number in stream.deliveries():
         log.info("delivered slice %d to %s", number, stream.inbox)
         time.sleep(pause)

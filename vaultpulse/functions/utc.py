@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lengths of time in microseconds.
-MILLISECOND = 1_000
-SECOND = 1_000 * MILLISECOND
+SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -28,7 +27,7 @@ def time_bucket(time: Column | str, width: int) -> Column:
     return F.call_function("div", _floor_micros(time, width), F.lit(width))
 
 
-def shift_time(time: Column | str, length: int) -> Column:
+def shift_time(time: Column | str, length: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + length)
 
 
@@ -57,14 +56,3 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def replay_delay(earlier: Column | str, later: Column | str) -> Column:
     """The seconds between two times on the clock of a replay, where a day takes one second."""
     return seconds_between(earlier, later) / (DAY // SECOND)
-
-
-def millisecond_text(time: Column | str) -> Column:
-    """`time` as yyyy-MM-ddTHH:mm:ss.SSS."""
-    in_day = F.pmod(F.unix_micros(time), F.lit(DAY))
-
-    def part(unit: int, next_unit: int, digits: int) -> Column:
-        return F.lpad(F.call_function("div", in_day % next_unit, F.lit(unit)).cast("string"), digits, "0")
-
-    clock = F.concat_ws(":", part(HOUR, DAY, 2), part(MINUTE, HOUR, 2), part(SECOND, MINUTE, 2))
-    return F.concat(utc_day(time).cast("string"), F.lit("T"), clock, F.lit("."), part(MILLISECOND, SECOND, 3))

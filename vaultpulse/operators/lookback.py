@@ -27,7 +27,8 @@ def lookback_stats(points: DataFrame, instants: DataFrame, key: str, hours: int)
     joined = _edges(events, key, hours).join(_whole_hours(events, key, hours), [key, "hour"])
     count = F.expr("zeroifnull(n) + zeroifnull(edge_n)")
     mean = F.try_divide(F.expr("zeroifnull(total) + zeroifnull(edge_total)"), count)
-    return joined.select(key, "date", count.alias("n"), mean.alias("mean"), F.greatest("peak", "edge_peak").alias("peak"))
+    peak = F.greatest("peak", "edge_peak")
+    return joined.select(key, "date", count.alias("n"), mean.alias("mean"), peak.alias("peak"))
 
 
 def _totals(events: DataFrame, *keys: str) -> DataFrame:

@@ -16,12 +16,14 @@ RANKING_LENGTH = 10
 _BLOCK_BITS = 14
 
 
-def top_vaults(totals: DataFrame, window: Sequence[str], length: int = RANKING_LENGTH) -> DataFrame:
-    """The `length` vaults of each window that have the most `failures`, with their `rank`.
+def top_vaults(
+    totals: DataFrame, window: Sequence[str], by: str = "failures", length: int = RANKING_LENGTH
+) -> DataFrame:
+    """The first `length` vaults of each window, with their `rank`.
 
     Spark trims each task's rows to `length` per window before the shuffle.
     """
-    rank = F.row_number().over(Window.partitionBy(*window).orderBy(F.desc("failures"), "vault_id"))
+    rank = F.row_number().over(Window.partitionBy(*window).orderBy(F.desc(by), "vault_id"))
     return totals.withColumn("rank", rank).where(F.col("rank") <= length)
 
 

@@ -7,6 +7,8 @@ from the other blocks comes from a second window over one summary row per block.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 
 from vaultpulse.operators.joins import lookup_table
 
-# A key with more rows than this is cut into blocks.
-HEAVY_KEY_ROWS = 10_000
-# With more heavy keys than this, they are not listed, and all keys are cut.
-MAX_LISTED_KEYS = 1_000
+# Keys are counted in this many hash buckets. A bucket is heavy if it has so many times the rows of an even
+# share, and at least so many rows. A key that goes unnoticed thus holds at most an 8,192nd of a large table.
+BUCKETS = 2**16
+HEAVY_FACTOR = 8
+HEAVY_ROWS = 10_000
 
 _BLOCK = "_block"
 
@@ -64,7 +67,7 @@ def next_row(*names: str) -> Fold:
 
 @dataclass(frozen=True)
 class Sequences:
-    """One sequence of rows per key. Keys are not null, and `order` is unique within a key."""
+    """One sequence of rows per key. Neither keys nor order columns are null."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -72,26 +75,39 @@ class Sequences:
     block: Column | None = None
 
     def split(self, block: Column) -> Sequences:
-        """Cut the sequences wherever `block` changes, which must never decrease along the order.
-
-        A key whose `block` is null stays in one piece.
-        """
+        """Cut the sequences wherever `block` changes, which is not null and never decreases along the order."""
         return replace(self, block=block)
 
+    def thinned(self, *merges: Column) -> Sequences:
+        """Where sequences are cut, aggregate the rows that tie in the order, since no cut can part them."""
+        if self.block is None:
+            return self
+        return replace(self, rows=self.rows.groupBy(*self.keys, *self.order).agg(*merges))
+
+    def greatest(self, value: str) -> Sequences:
+        """Of rows that tie in the order, only one with the greatest `value`."""
+        if self.block is not None:
+            return self.thinned(F.max(value).alias(value))
+        # This shares its shuffle and sort with the windows that follow, which an aggregation would not.
+        in_order = Window.partitionBy(*self.keys).orderBy(*self.order, value)
+        changes = (~F.lead(name).over(in_order).eqNullSafe(F.col(name)) for name in self.order)
+        marked = self.rows.withColumn("_is_last", functools.reduce(operator.or_, changes))
+        return replace(self, rows=marked.where("_is_last").select(*self.keys, *self.order, value))
+
     def scan(self, **folds: Fold) -> DataFrame:
         """The rows with one more column for each fold."""
         return self._scan(self._blocked(), folds).drop(_BLOCK)
 
-    def runs(self, state: str) -> DataFrame:
-        """Number the longest runs of rows that agree in the non-null column `state`, from 1.
+    def runs(self, state: Column) -> DataFrame:
+        """Number the longest runs of rows that agree in `state`, from 1. Rows that tie must agree in it.
 
         Besides `run_no`, adds `next_run`: on a run's last row, the first order column of the next.
         """
-        linked = self._scan(self._blocked(), {"_next": next_row(*dict.fromkeys([*self.order, state]))})
-        ends_run = ~F.col(state).eqNullSafe(F.col("_next")[state])
+        linked = self._scan(self._blocked().withColumn("_state", state), {"_next": next_row(*self.order, "_state")})
+        ends_run = ~F.col("_state").eqNullSafe(F.col("_next._state"))
         rows = self._scan(linked, {"_ended": sum_before(ends_run.cast("bigint"))})
         numbered = {"run_no": F.col("_ended") + 1, "next_run": F.when(ends_run, F.col("_next")[self.order[0]])}
-        return rows.withColumns(numbered).drop("_next", "_ended", _BLOCK)
+        return rows.withColumns(numbered).drop("_state", "_next", "_ended", _BLOCK)
 
     def _blocked(self) -> DataFrame:
         return self.rows if self.block is None else self.rows.withColumn(_BLOCK, self.block)
@@ -104,7 +120,7 @@ class Sequences:
         block_keys = [*self.keys, _BLOCK]
         within = Window.partitionBy(*block_keys).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        blocks = rows.where(F.col(_BLOCK).isNotNull()).groupBy(*block_keys)
+        blocks = rows.groupBy(*block_keys)
         summaries = blocks.agg(*(fold.of_block(fold.value).alias(name) for name, fold in folds.items()))
         far = F.struct(*(fold.along(F.col(name), across).alias(name) for name, fold in folds.items()))
         joined = rows.join(summaries.select(*block_keys, far.alias("_far")), block_keys, "left")
@@ -112,21 +128,28 @@ class Sequences:
         return joined.withColumns(added).drop("_far")
 
 
-def sequences_of_points(
-    rows: DataFrame, key: str, order: Sequence[str], measures: Sequence[Column], block: Column
-) -> Sequences:
-    """Aggregate `rows` to one point per key and order, and cut the keys with many rows at `block`.
+def along_keys(
+    rows: DataFrame, key: str, order: Sequence[str], block: Column, work: Callable[[Sequences], DataFrame]
+) -> DataFrame:
+    """Do `work` on the sequence of each key, where those of heavy keys are cut at `block`.
 
-    With many short sequences, such as one per disk, cutting all would double the work, so a pass
-    over the key column finds the heavy ones first. Without any, one shuffle by key serves both the
-    aggregation and the windows that follow.
+    With many short sequences, such as one per disk, cutting all would double the effort. So a pass
+    over the key column finds the heavy ones first, and all others get a single shuffle by key.
     """
-    counts = rows.groupBy(key).count()
-    heavy = [row[key] for row in counts.where(F.col("count") > HEAVY_KEY_ROWS).take(MAX_LISTED_KEYS + 1)]
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    heavy = _heavy_buckets(rows, bucket)
     if not heavy:
-        return Sequences(rows.repartition(key).groupBy(key, *order).agg(*measures), [key], order)
-    points = Sequences(rows.groupBy(key, *order).agg(*measures), [key], order)
-    return points.split(block if len(heavy) > MAX_LISTED_KEYS else F.when(F.col(key).isin(heavy), block))
+        return work(Sequences(rows, [key], order))
+    of_light_keys = work(Sequences(rows.where(~bucket.isin(heavy)), [key], order))
+    return of_light_keys.unionByName(work(Sequences(rows.where(bucket.isin(heavy)), [key], order).split(block)))
+
+
+def _heavy_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """At most `BUCKETS` / `HEAVY_FACTOR` numbers, however many rows there are."""
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    large = F.collect_list(F.when(F.col("count") > HEAVY_ROWS, F.struct("bucket", "count")))
+    buckets, total = sizes.agg(large, F.sum("count")).first()
+    return [number for number, size in buckets if size > HEAVY_FACTOR * total / BUCKETS]
 
 
 def number_stored_rows(rows: DataFrame, parts: Sequence[str], position: str, **numbers: Sequence[str]) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH winners AS (
-    SELECT v.date::date AS date, serial_number, model, failure, vault_id, v.s9_power_on_hours::float AS s9_power_on_hours
+    SELECT v.date::date AS date, serial_number, model, failure, vault_id, s9_power_on_hours::float AS s9_power_on_hours
     FROM (${valid_raw}) AS v
     QUALIFY 1 = row_number() OVER (
         PARTITION BY v.date::date, serial_number

@@ -1,5 +1,6 @@
 WITH disk_days AS (
-    SELECT floor((max(s9_power_on_hours) FILTER (s9_power_on_hours BETWEEN 0 AND 1000000))::double / 8760)::int AS age_years,
+    SELECT max(s9_power_on_hours::double) FILTER (s9_power_on_hours BETWEEN 0 AND 1000000) AS hours,
+           floor(hours / 8760)::int AS age_years,
            5 * floor(max(s194_temperature_celsius) / 5)::bigint AS temp_band,
            bool_or(failure = 1) AS failed
     FROM (${utc_readings})

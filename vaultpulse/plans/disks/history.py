@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure, is_finite
 from vaultpulse.functions.utc import HOUR, MINUTE, micros_between, time_bucket
 from vaultpulse.operators.screening import first_fault
-from vaultpulse.operators.sequences import Sequences, previous_row, sequences_of_points
+from vaultpulse.operators.sequences import Sequences, along_keys, previous_row
 from vaultpulse.schema import HOURS
 from vaultpulse.sources.tables import read_table
 
@@ -20,30 +20,37 @@ STUCK_HOURS = 12
 JUMP_HOURS = 2
 
 
-def disk_timelines(readings: DataFrame, measures: Sequence[Column], *tie_breakers: str) -> Sequences:
-    """Each disk's points in time. A serial number that very many rows share is cut into minutes."""
+def along_disks(readings: DataFrame, work: Callable[[Sequences], DataFrame], *tie_breakers: str) -> DataFrame:
+    """Do `work` on each disk's readings by date. A serial number that very many rows share is cut into minutes."""
     order = ["date", *tie_breakers]
     rows = readings.where(all_present("serial_number", *order))
-    return sequences_of_points(rows, "serial_number", order, measures, time_bucket("date", MINUTE))
+    return along_keys(rows, "serial_number", order, time_bucket("date", MINUTE), work)
 
 
 def vault_stays(readings: DataFrame) -> DataFrame:
     """One row for each unbroken stay of a disk in a vault; `valid_to` is null while it lasts."""
-    measures = F.count("*").alias("n_readings"), F.bool_or(is_failure().eqNullSafe(True)).alias("failed")
-    points = disk_timelines(readings, measures, "vault_id").runs("vault_id")
+    counted = readings.withColumns({"n_readings": F.lit(1), "failed": is_failure().eqNullSafe(True)})
+    return along_disks(counted, _stays, "vault_id")
+
+
+def _stays(disks: Sequences) -> DataFrame:
+    totals = F.sum("n_readings").alias("n_readings"), F.bool_or("failed").alias("failed")
+    points = disks.thinned(*totals).runs(F.col("vault_id"))
     return points.groupBy("serial_number", F.col("run_no").cast("int").alias("stay_no"), "vault_id").agg(
         F.min("date").alias("valid_from"),
         F.max("date").alias("last_ts"),
         F.max("next_run").alias("valid_to"),
-        F.sum("n_readings").alias("n_readings"),
-        F.bool_or("failed").alias("failed"),
+        *totals,
     )
 
 
 def hours_anomalies(readings: DataFrame) -> DataFrame:
     """The points at which a disk's power-on counter ran backwards, stood still or jumped."""
-    timelines = disk_timelines(readings.where(is_finite(HOURS)), [F.max(HOURS).cast("double").alias("hours")])
-    steps = timelines.scan(previous=previous_row("date", "hours"))
+    return along_disks(readings.where(is_finite(HOURS)).withColumn("hours", F.col(HOURS).cast("double")), _anomalies)
+
+
+def _anomalies(disks: Sequences) -> DataFrame:
+    steps = disks.greatest("hours").scan(previous=previous_row("date", "hours"))
     elapsed = micros_between("previous.date", "date") / HOUR
     gain = F.col("hours") - F.col("previous.hours")
     kind = first_fault(

@@ -20,7 +20,8 @@ SELECT file_name,
        nullif(fields[list_position(names, 's173_wear_leveling_count')], '') AS s173_wear_leveling_count,
        nullif(fields[list_position(names, 's174_unexpected_power_loss_count')], '') AS s174_unexpected_power_loss_count,
        nullif(fields[list_position(names, 's183_sata_downshift_count')], '') AS s183_sata_downshift_count,
-       nullif(fields[list_position(names, 's187_reported_uncorrectable_errors')], '') AS s187_reported_uncorrectable_errors,
+       nullif(fields[list_position(names, 's187_reported_uncorrectable_errors')], '')
+           AS s187_reported_uncorrectable_errors,
        nullif(fields[list_position(names, 's188_command_timeout')], '') AS s188_command_timeout,
        nullif(fields[list_position(names, 's189_high_fly_write_')], '') AS s189_high_fly_write_,
        nullif(fields[list_position(names, 's190_airflow_temperature_cel')], '') AS s190_airflow_temperature_cel,

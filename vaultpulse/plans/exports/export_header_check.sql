@@ -1,4 +1,6 @@
-WITH files AS (SELECT file_name, arg_min(line_text, line_no) AS header, count(*) - 1 AS n_lines FROM export_lines GROUP BY ALL),
+WITH files AS (
+    SELECT file_name, arg_min(line_text, line_no) AS header, count(*) - 1 AS n_lines FROM export_lines GROUP BY ALL
+),
 named AS (
     SELECT *,
            string_split(replace(header, ' ', '_'), ',') AS names,
@@ -12,5 +14,6 @@ SELECT file_name,
        array_to_string([name FOR name IN names IF NOT list_contains(declared, name)], ',') AS unknown_columns,
        names = declared AS matches_schema,
        n_lines,
-       (SELECT count(*) - 1 FROM export_lines l WHERE l.file_name = named.file_name AND line_text = header) AS n_repeated_headers
+       (SELECT count(*) - 1 FROM export_lines l WHERE l.file_name = named.file_name AND line_text = header)
+           AS n_repeated_headers
 FROM named

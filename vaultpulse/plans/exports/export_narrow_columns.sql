@@ -2,7 +2,8 @@ WITH lines AS (${split_export_lines}),
 headers AS (
     SELECT file_name, fields AS names
     FROM lines
-    WHERE is_header AND list_has_all(fields, ['date', 'serial_number', 'model', 'failure', 'vault_id', 's9_power_on_hours'])
+    WHERE is_header
+      AND list_has_all(fields, ['date', 'serial_number', 'model', 'failure', 'vault_id', 's9_power_on_hours'])
 )
 SELECT file_name,
        line_no,

@@ -1,7 +1,8 @@
 WITH lines AS (SELECT *, if(is_header, NULL, split_part(line_text, ',', 1)) AS time_text FROM (${split_export_lines})),
 timed AS (SELECT file_name, line_no, ${parsed_time} AS ts FROM lines),
 lags AS (
-    SELECT *, (epoch_us(max(ts) OVER (PARTITION BY file_name ORDER BY line_no)) - epoch_us(ts)) / 1e6 AS lag_s FROM timed
+    SELECT *, (epoch_us(max(ts) OVER (PARTITION BY file_name ORDER BY line_no)) - epoch_us(ts)) / 1e6 AS lag_s
+    FROM timed
 )
 SELECT file_name,
        count(ts) AS n_dated,

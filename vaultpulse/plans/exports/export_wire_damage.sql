@@ -1,5 +1,7 @@
 WITH sent AS (
-    SELECT *, [trim(field, ' ') FOR field IN string_split(replace(array_to_string(fields, ', '), '''', ''), ',')] AS received
+    SELECT *,
+           replace(array_to_string(fields, ', '), '''', '') AS body,
+           [trim(field, ' ') FOR field IN string_split(body, ',')] AS received
     FROM (${split_export_lines})
     WHERE NOT is_header AND fields IS NOT NULL
 )

@@ -40,7 +40,7 @@ def send_exports(lines: DataFrame, folder: str, slices: int = 1) -> DataFrame:
     They appear in `slices` deliveries, each file's in ascending `tuple_no`. Nothing waits for a delay.
     """
     envelope = {"post_id": F.monotonically_increasing_id(), "received_ts": F.current_timestamp()}
-    replay = Replay(export_messages(lines).withColumns(envelope), F.col("tuple_no"), folder, slices)
+    replay = Replay.in_equal_slices(export_messages(lines).withColumns(envelope), F.col("tuple_no"), folder, slices)
     deliveries = list(replay.deliveries())
     sent = replay.delivered().drop(*envelope)
     log.info("%d tuples are in %s after %d deliveries", sent.count(), replay.inbox, len(deliveries))

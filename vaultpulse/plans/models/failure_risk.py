@@ -10,7 +10,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +24,10 @@ log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 7
 HELD_OUT_DAYS = 14
-# A counter's growth is measured over each of these numbers of days.
+# A counter's growth is measured over each of these numbers of reported days.
 GROWTH_DAYS = (2, 7)
+# For the ROC curve, risks count as equal if they agree in this many decimals.
+RISK_DECIMALS = 5
 
 
 class RiskQuality(NamedTuple):
@@ -38,11 +39,11 @@ class RiskQuality(NamedTuple):
 
 def risk_cases(archive: DataFrame) -> DataFrame:
     """One row per disk and day: `features` from that day and earlier ones, its `label`, and `is_case`."""
-    disk = Window.partitionBy("serial_number").orderBy("day_no")
+    disk = Window.partitionBy("serial_number").orderBy("date")
     features = []
     for name in ERROR_COUNTERS:
         level = F.col(name).cast("double")
-        growths = (level - F.min(level).over(disk.rangeBetween(-days, 0)) for days in GROWTH_DAYS)
+        growths = (level - F.lag(name, days).over(disk) for days in GROWTH_DAYS)
         features += [F.log1p(F.greatest(amount, F.lit(0.0))) for amount in (level, *growths)]
     failure = F.min("failed_date").over(disk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     days_left = F.datediff(failure, "date")
@@ -82,11 +83,20 @@ def score_held_out_days(archive: DataFrame) -> DataFrame:
 
 def risk_quality(scored: DataFrame) -> RiskQuality:
     """How well risks match labels. The area under the ROC curve needs cases of both labels."""
-    cases, failing, brier = scored.selectExpr("count(*)", "count_if(label)", "avg(pow(risk - int(label), 2))").first()
-    if not 0 < failing < cases:
-        return RiskQuality(cases, failing, brier, None)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    return RiskQuality(cases, failing, brier, evaluator.evaluate(scored.selectExpr("risk", "double(label) AS label")))
+    levels = scored.groupBy(F.floor(F.col("risk") * 10**RISK_DECIMALS).alias("level")).agg(
+        F.count_if("label").alias("failing"),
+        F.count_if(~F.col("label")).alias("sound"),
+        F.expr("sum(pow(risk - int(label), 2)) AS squared_error"),
+    )
+    # A failing case outranks the sound ones of lower levels, and half of those of its own.
+    outranked = F.sum("sound").over(Window.orderBy("level")) - F.col("sound") / 2
+    figures = levels.withColumn("outranked", outranked).selectExpr(
+        "zeroifnull(sum(failing + sound))",
+        "zeroifnull(sum(failing))",
+        "sum(squared_error) / sum(failing + sound)",
+        "try_divide(sum(failing * outranked), double(sum(failing)) * sum(sound))",
+    )
+    return RiskQuality(*figures.first())
 
 
 @query

@@ -4,7 +4,9 @@ staged AS (
     UNION ALL
     SELECT 'after', * FROM six WHERE COLUMNS(*) IS NOT NULL AND vault_id != 'vault_id'
 ),
-parted AS (SELECT *, regexp_extract(hours, '^([+-]?[0-9]{1,9})(\.[0-9]+)?$', ['whole', 'fraction']) AS parts FROM staged)
+parted AS (
+    SELECT *, regexp_extract(hours, '^([+-]?[0-9]{1,9})(\.[0-9]+)?$', ['whole', 'fraction']) AS parts FROM staged
+)
 SELECT stage,
        count(in_stage) AS n_rows,
        6 * count(in_stage) AS n_cells,

@@ -3,7 +3,8 @@ SELECT * EXCLUDE (time_text) REPLACE (
            try_cast(failure AS int) AS failure,
            try_cast(vault_id AS int) AS vault_id,
            try_cast(s9_power_on_hours AS double) AS s9_power_on_hours,
-           try_cast(regexp_extract(s194_temperature_celsius, '^([+-]?[0-9]{1,9})(\.0+)?$', 1) AS int) AS s194_temperature_celsius
+           try_cast(regexp_extract(s194_temperature_celsius, '^([+-]?[0-9]{1,9})(\.0+)?$', 1) AS int)
+               AS s194_temperature_celsius
        )
 FROM (SELECT *, date AS time_text, s9_power_on_hours AS hours_text FROM (${trimmed_raw})) AS written
 WHERE ${parsed_time} IS NOT NULL

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultpulse.catalog import query
-from vaultpulse.functions.readings import all_present
-from vaultpulse.functions.utc import HOUR, MINUTE, SECOND, floor_time, seconds_between, time_bucket
+from vaultpulse.functions.readings import all_present, is_failure
+from vaultpulse.functions.utc import HOUR, MINUTE, SECOND, floor_time, seconds_between, shift_time, time_bucket
+from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.quantiles import estimated_quantiles
-from vaultpulse.operators.windows import into_trailing_windows
+from vaultpulse.operators.windows import into_trailing_windows, window_length
+from vaultpulse.sources.storage import checkpointed
 from vaultpulse.sources.tables import read_table
 
 DELAY_QUANTILES = {"p50_delay_s": 0.5, "p95_delay_s": 0.95, "p99_delay_s": 0.99}
@@ -49,6 +54,40 @@ def delay_quantiles(readings: DataFrame) -> DataFrame:
     )
 
 
+def lateness_tradeoff(
+    readings: DataFrame, sizes: Sequence[str] = ("30m", "1h", "1d", "3d"), waits: Sequence[int] = (0, 1, 6, 24, 72)
+) -> DataFrame:
+    """For each window size and each of `waits` in hours: the readings that such windows would drop.
+
+    A window closes when the first reading arrives that is dated at least the wait after its end. All
+    readings in a slot of the calendar share their windows, so closing times are found per slot.
+    """
+    slot = floor_time("date", math.gcd(HOUR, *map(window_length, sizes)))
+    dated = readings.where(all_present("date")).withColumn("slot", slot)
+    slots = dated.groupBy("slot").agg(F.count("*").alias("n_readings"), F.min("ingest_ts").alias("first_arrival"))
+    closes = lookup_table(_closing_times(checkpointed(slots), sizes, waits))
+
+    keys = ["window_size", "wait_hours"]
+    dropped = dated.join(closes, "slot").where("ingest_ts > closed_ts")
+    marked = dropped.select(*keys, is_failure().eqNullSafe(True).alias("failed"))
+    counts = F.count("failed").alias("n_dropped"), F.count_if("failed").alias("dropped_failures")
+    both = marked.unionByName(closes, allowMissingColumns=True).groupBy(*keys)
+    totals = both.agg(F.sum("n_readings").alias("n_readings"), *counts)
+    return totals.withColumn("dropped_share", F.col("n_dropped") / F.col("n_readings"))
+
+
+def _closing_times(slots: DataFrame, sizes: Sequence[str], waits: Sequence[int]) -> DataFrame:
+    """Each slot with its `closed_ts` under every size and wait. The calendar bounds these rows."""
+    lengths = {size: window_length(size) for size in sizes}
+    ends = (F.struct(F.lit(size), shift_time(floor_time("slot", length), length)) for size, length in lengths.items())
+    windows = slots.select("slot", "n_readings", F.inline(F.array(*ends)).alias("window_size", "end"))
+    choices = windows.withColumn("wait_hours", F.explode(F.lit(list(waits))))
+    due = choices.withColumn("time", shift_time("end", F.col("wait_hours") * HOUR))
+    timeline = due.unionByName(slots.selectExpr("slot AS time", "first_arrival"), allowMissingColumns=True)
+    closed = F.min("first_arrival").over(Window.orderBy(F.desc("time"))).alias("closed_ts")
+    return timeline.select("slot", "n_readings", "window_size", "wait_hours", closed).where(all_present("slot"))
+
+
 @query
 def ingest_rate_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     """Show the messages and bytes that enter the system per minute, which the jobs must sustain."""
@@ -59,3 +98,9 @@ def ingest_rate_per_minute(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate per vault how long readings take to arrive, to choose how long windows should wait."""
     return delay_quantiles(read_table(spark, tables, "disk_readings"))
+
+
+@query
+def window_lateness_tradeoff(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how many readings and failures each window size would lose, for several lengths of waiting."""
+    return lateness_tradeoff(read_table(spark, tables, "disk_readings"))

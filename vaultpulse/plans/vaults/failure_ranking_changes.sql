@@ -7,7 +7,9 @@ WITH ranked AS (
     GROUP BY event_day, vault_id
     QUALIFY rank <= 10
 ),
-islands AS (SELECT *, event_day - (row_number() OVER (PARTITION BY vault_id ORDER BY event_day))::int AS island FROM ranked),
+islands AS (
+    SELECT *, event_day - (row_number() OVER (PARTITION BY vault_id ORDER BY event_day))::int AS island FROM ranked
+),
 today AS (SELECT *, row_number() OVER (PARTITION BY vault_id, island ORDER BY event_day) AS streak FROM islands),
 yesterday AS (SELECT event_day + 1 AS event_day, vault_id, rank AS previous_rank FROM ranked)
 SELECT event_day,

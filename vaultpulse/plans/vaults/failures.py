@@ -1,4 +1,4 @@
-"""Rankings of failing vaults beyond the windowed question: by worst day, over all time, and day to day."""
+"""Rankings of failing vaults beyond the windowed question: by worst day, by rate, over time, and day to day."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ from vaultpulse.plans.vaults.questions import FailureRanking
 from vaultpulse.sources.storage import checkpointed
 from vaultpulse.sources.tables import read_table
 
+# The number of standard deviations that gives a confidence of 95%.
+CONFIDENCE_Z = 1.96
+
 
 def peak_day_ranking(readings: DataFrame, sizes: Sequence[str] = ("3d", GLOBAL)) -> DataFrame:
     """Per window of whole days, the vaults with the most failures on a single day, and that day's disks."""
@@ -32,6 +35,21 @@ def peak_day_ranking(readings: DataFrame, sizes: Sequence[str] = ("3d", GLOBAL))
     return listed.select(*WINDOW_KEYS, "rank", "vault_id", *peak, "failed_disks", "window_failures")
 
 
+def rate_ranking(readings: DataFrame, z: float = CONFIDENCE_Z) -> DataFrame:
+    """The vaults in which the greatest share of disks has failed; by count, the fullest vault always leads.
+
+    They are ranked by `least_share`, the lower end of Wilson's (1927) interval, so that one failure
+    among two disks does not lead either.
+    """
+    disks = readings.where(all_present("vault_id", "serial_number")).groupBy("vault_id", "serial_number")
+    vaults = disks.agg(F.bool_or(is_failure()).alias("failed")).groupBy("vault_id")
+    counts = vaults.agg(F.count("*").alias("n_disks"), F.count_if("failed").alias("n_failed")).where("n_failed > 0")
+    n, failed = F.col("n_disks"), F.col("n_failed")
+    margin = z * F.sqrt(failed * (1 - failed / n) + z**2 / 4)
+    shares = counts.withColumns({"failed_share": failed / n, "least_share": (failed + z**2 / 2 - margin) / (n + z**2)})
+    return top_vaults(shares, [], by="least_share").select("rank", *shares.columns)
+
+
 def _daily_failures(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one pass: the `failures` of each vault per `day`, and all days that have any reading."""
     failed_vault = F.when(is_failure(), F.col("vault_id")).alias("vault_id")
@@ -109,3 +127,9 @@ def failure_ranking_running(spark: SparkSession, tables: str) -> DataFrame:
 def failure_ranking_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Tell which vaults enter, leave, rise or fall in the daily failure ranking."""
     return ranking_changes(read_table(spark, tables, "disk_readings"))
+
+
+@query
+def failure_ranking_by_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank vaults by the share of their disks that failed, so that size alone puts none on top."""
+    return rate_ranking(read_table(spark, tables, "disk_readings"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
@@ -15,8 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Jobs that write apply these for their own duration, in whatever session they run.
-JOB_SETTINGS = {
+_JOB_SETTINGS = {
     # A task writes to a few partition folders at once instead of sorting its rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The JVM only interprets longer methods, which the 39 columns of an export easily lead to.
@@ -26,6 +25,8 @@ JOB_SETTINGS = {
     # Unlike Spark's default, this type has statistics, so that a filter on time skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On one machine a file is cheap to open, so even a small one is worth sharing among the cores.
+_LOCAL_JOB_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,3 +52,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager[None]:
+    """The defaults under which jobs write, in whatever session they run. They affect speed only."""
+    local = _LOCAL_JOB_SETTINGS if runs_locally(spark) else {}
+    return default_settings(spark, {**_JOB_SETTINGS, **local, **(more or {})})

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from vaultpulse import schema
 from vaultpulse.operators.joins import null_safe_join
-from vaultpulse.session import JOB_SETTINGS, default_settings
+from vaultpulse.session import job_settings
 from vaultpulse.sources import storage
 from vaultpulse.sources.csv_files import csv_read_options, csv_write_options
 from vaultpulse.sources.tables import empty_table, open_parquet
@@ -153,7 +153,7 @@ def publish(rows: DataFrame, folder: str, *, split_by: str | None = None, csv: b
     """
     spark = rows.sparkSession
     table = BatchTable(spark, folder, schema.ddl_of(rows), partition_by=[split_by] if split_by else [], csv=csv)
-    with default_settings(spark, JOB_SETTINGS):
+    with job_settings(spark):
         table.replace(rows, table.next_batch())
     return table.read()
 

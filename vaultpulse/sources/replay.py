@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
-from vaultpulse.session import JOB_SETTINGS, default_settings
+from vaultpulse.session import job_settings
 from vaultpulse.sources import storage
 from vaultpulse.sources.tables import BATCH_BYTES, NO_FILE_EXPIRY, read_table, table_path
 
@@ -20,30 +20,32 @@ _UNSHUFFLED_SLICES = 8
 
 
 class Replay:
-    """Cuts `rows` into slices of ascending `position` and moves them into the folder `inbox` one by one.
+    """Stores `rows` by their whole-number column `slice`, and moves the slices into the folder `inbox` in order.
 
-    Slices hold about equally many rows, and rows of equal position share a slice. A job that catches
-    up after each delivery thus gets one micro-batch per slice, in order. Rows without a position
-    come first.
+    A job that catches up after each delivery gets one micro-batch per slice.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, folder: str, slices: int):
+    def __init__(self, rows: DataFrame, folder: str):
         self.inbox = f"{folder}/inbox"
         self._spark = rows.sparkSession
-        self._ddl = f"{schema.ddl_of(rows)}, delivered_ms bigint"
+        self._ddl = f"{schema.ddl_of(rows.drop('slice'))}, delivered_ms bigint"
         self._waiting = f"{folder}/waiting-{uuid.uuid4().hex}"
-        sliced = rows.withColumn("slice", _slice_number(position, _cuts(rows, position, slices)))
-        if slices > _UNSHUFFLED_SLICES:
-            sliced = sliced.hint("rebalance", "slice").sortWithinPartitions("slice", position)
-        with default_settings(self._spark, JOB_SETTINGS if slices <= _UNSHUFFLED_SLICES else {}):
-            sliced.write.partitionBy("slice").parquet(self._waiting)
+        with job_settings(self._spark):
+            rows.write.partitionBy("slice").parquet(self._waiting)
         storage.make_folder(self._spark, self.inbox)
+        stored = storage.matching(self._spark, self._waiting, "slice=*")
+        self.slices = sorted(int(path.rpartition("=")[2]) for path in stored)
+
+    @classmethod
+    def in_equal_slices(cls, rows: DataFrame, position: Column, folder: str, slices: int) -> Replay:
+        """Slices of ascending `position`. Rows of equal position share one, and those without come first."""
+        sliced = rows.withColumn("slice", _slice_number(position, _cuts(rows, position, slices)))
+        return cls(sliced.hint("rebalance", "slice") if slices > _UNSHUFFLED_SLICES else sliced, folder)
 
     def deliveries(self) -> Iterator[int]:
         """Move the next slice into the inbox at each step, and yield its number."""
-        folders = storage.matching(self._spark, self._waiting, "slice=*")
         delivered_ms = 0
-        for number in sorted(int(folder.rpartition("=")[2]) for folder in folders):
+        for number in self.slices:
             delivered_ms = max(delivered_ms + 1, time.time_ns() // 1_000_000)
             storage.move(self._spark, f"{self._waiting}/slice={number}", f"{self.inbox}/delivered_ms={delivered_ms}")
             yield number
@@ -66,7 +68,8 @@ def slices_for(spark: SparkSession, path: str, at_least: int = 1) -> int:
 def replay_arrivals(spark: SparkSession, tables: str, name: str, folder: str, at_least: int = 1) -> Replay:
     """A replay of one of the stored streams in the order of `ingest_ts`."""
     slices = slices_for(spark, table_path(tables, name), at_least)
-    return Replay(read_table(spark, tables, name), F.unix_micros("ingest_ts"), f"{folder}/replay", slices)
+    rows = read_table(spark, tables, name)
+    return Replay.in_equal_slices(rows, F.unix_micros("ingest_ts"), f"{folder}/replay", slices)
 
 
 def _cuts(rows: DataFrame, position: Column, slices: int) -> Sequence[int]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +35,18 @@ class TupleCountJob(UpsertJob):
         )
 
 
-def replay_history(archive: DataFrame, folder: str, slices: int) -> Replay:
-    """A replay of the dated readings in `slices` deliveries of whole days, the earliest first."""
-    readings = archive.where(all_present("date")).select(*schema.READING_COLUMNS)
-    return Replay(readings, F.unix_date("date"), f"{folder}/replay", slices)
+def replay_history(archive: DataFrame, folder: str) -> Replay:
+    """A replay of the dated readings day by day. Rebalancing gives a day as many files as its size calls for."""
+    days = archive.where(all_present("date")).select(*schema.READING_COLUMNS, F.unix_date("date").alias("slice"))
+    return Replay(days.hint("rebalance", "slice"), f"{folder}/replay")
 
 
 @query
 def replay_running_count_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the stored history in the order of its days, and report how many tuples have been delivered."""
+    """Replay the stored history day by day, and report how many tuples have been delivered."""
     folder = work_folder(spark, "history")
-    slices = slices_for(spark, table_path(tables, "smart_archive"), at_least=2)
-    replay = replay_history(read_table(spark, tables, "smart_archive"), folder, slices)
+    replay = replay_history(read_table(spark, tables, "smart_archive"), folder)
     job = TupleCountJob(replay.stream(), folder)
-    follow(replay, [job])
+    batches = slices_for(spark, table_path(tables, "smart_archive"))
+    follow(replay, [job], ahead=math.ceil(len(replay.slices) / batches))
     return job.results()

@@ -64,18 +64,25 @@ class LateReadingsJob(BatchwiseJob):
 
 
 def _clock(readings: DataFrame) -> DataFrame:
-    """The instants that bring a late reading or a new `latest` date, with the latest date seen before them.
+    """The instants that bring a late reading or their minute's `latest` date, with the latest seen before them.
 
-    Most readings are no newer than what earlier minutes brought. They drop out before the shuffle,
-    and each minute orders only the rest.
+    Any other reading matters only if it is newer than all of earlier minutes, and a late one follows it
+    in its own. The rest drop out before the shuffle, and each minute is then ordered on its own.
     """
     timed = readings.where("date IS NOT NULL").withColumn("minute", time_bucket("ingest_ts", MINUTE))
     earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = timed.groupBy("minute").agg(F.max(F.max("date")).over(earlier_minutes).alias("reached"))
-    telling = timed.join(lookup_table(minutes), "minute").where("arrival = 'late' OR reached IS NULL OR date > reached")
-    instants = telling.groupBy("minute", "reached", "ingest_ts").agg(F.max("date").alias("latest"))
+    minutes = timed.groupBy("minute").agg(
+        F.max("date").alias("peak"),
+        F.max(F.max("date")).over(earlier_minutes).alias("reached"),
+        F.expr("max(ingest_ts) FILTER (WHERE arrival = 'late') AS last_late"),
+    )
+    advances = F.expr("reached IS NULL OR date > reached")
+    is_wanted = F.expr("arrival = 'late'") | (advances & F.expr("date = peak"))
+    matters = is_wanted | (advances & F.expr("ingest_ts < last_late"))
+    instants = timed.join(lookup_table(minutes), "minute").where(matters).groupBy("minute", "reached", "ingest_ts")
+    marked = instants.agg(F.max("date").alias("latest"), F.bool_or(is_wanted).alias("is_wanted"))
     earlier = Window.partitionBy("minute").orderBy("ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
-    return instants.withColumn("seen_until", F.greatest("reached", F.max("latest").over(earlier)))
+    return marked.withColumn("seen_until", F.greatest("reached", F.max("latest").over(earlier))).where("is_wanted")
 
 
 @query

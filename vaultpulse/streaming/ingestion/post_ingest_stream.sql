@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT post_id, [trim(part, ' ') FOR part IN string_split(body, ',')] AS parts, parts[1] AS time_text FROM listener_posts
+    SELECT post_id, [trim(part, ' ') FOR part IN string_split(body, ',')] AS parts, parts[1] AS time_text
+    FROM listener_posts
 ),
 judged AS (
     SELECT *,

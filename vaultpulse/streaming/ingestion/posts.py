@@ -61,7 +61,7 @@ class PostIngestJob(AppendJob):
         return accepted(self.published())
 
     def quarantine(self) -> DataFrame:
-        return quarantined(super().results()).select("post_id", "received_ts", "reason", F.col("original").alias("body"))
+        return quarantined(super().results()).selectExpr("post_id", "received_ts", "reason", "original AS body")
 
     def results(self) -> DataFrame:
         """Every post with its `status`, and if that is 'ok' with the reading that consumers get from it."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import is_finite
-from vaultpulse.functions.utc import millisecond_text, time_between
+from vaultpulse.functions.utc import time_between
 from vaultpulse.operators.joins import lookup_table, null_safe_join
 from vaultpulse.schema import HOURS, READING_COLUMNS
 from vaultpulse.sources.storage import measured
@@ -18,7 +18,12 @@ from vaultpulse.sources.topics import Topic
 from vaultpulse.streaming.job import AppendJob, BatchwiseJob, StreamJob, run_on_readings
 
 # Some readers take certain Unicode characters for line ends, so only ASCII is written unescaped.
-_JSON_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
+_JSON_OPTIONS = {
+    "writeNonAsciiCharacterAsCodePoint": "true",
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS",
+    "timeZone": "UTC",
+}
 
 
 class DedupJob(BatchwiseJob):
@@ -52,11 +57,12 @@ class DedupJob(BatchwiseJob):
 
 def json_messages(readings: DataFrame) -> DataFrame:
     """Each reading as a one-line JSON object that has all seven keys; hours that JSON cannot spell are null."""
-    fields = readings.withColumns({"date": millisecond_text("date"), HOURS: F.when(is_finite(HOURS), F.col(HOURS))})
-    return fields.select(
+    fields = readings.withColumn(HOURS, F.when(is_finite(HOURS), F.col(HOURS)))
+    first_text = F.substring_index(F.substring_index("message", '"', 4), '"', -1)
+    return fields.withColumn("message", F.to_json(F.struct(*READING_COLUMNS), _JSON_OPTIONS)).select(
         "reading_id",
-        F.to_json(F.struct(*READING_COLUMNS), _JSON_OPTIONS).alias("message"),
-        F.col("date").alias("date_text"),
+        "message",
+        F.when(F.col("date").isNotNull(), first_text).alias("date_text"),
         F.expr(" + ".join(f"int({name} IS NULL)" for name in READING_COLUMNS)).alias("n_null_fields"),
     )
 

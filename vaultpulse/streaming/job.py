@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vaultpulse import schema
-from vaultpulse.session import JOB_SETTINGS, default_settings, runs_locally
+from vaultpulse.session import job_settings, runs_locally
 from vaultpulse.sources import storage
 from vaultpulse.sources.batch_table import BatchTable
 from vaultpulse.sources.replay import Replay, replay_arrivals, slices_for
@@ -64,7 +65,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = CONTINUOUSLY) -> Self:
         """Run in the background with a batch per `interval`; with None, end once the input at hand is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        with default_settings(self.spark, self._settings()):
+        with job_settings(self.spark, self._settings()):
             writer = self.writer().option("checkpointLocation", f"{self.home}/checkpoint")
             self._query = writer.trigger(**trigger).start()
         return self
@@ -104,7 +105,7 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.folder}/{name}", ddl, **options)
 
     def _settings(self) -> dict[str, str]:
-        settings = JOB_SETTINGS | _STATE_SETTINGS
+        settings = dict(_STATE_SETTINGS)
         if storage.is_local(self.spark, self.folder):
             settings |= _LOCAL_DISK_SETTINGS
         if runs_locally(self.spark):
@@ -179,10 +180,11 @@ def catch_up_together(jobs: Sequence[StreamJob]) -> None:
             job.wait()
 
 
-def follow(replay: Replay, jobs: Sequence[StreamJob]) -> None:
-    """Deliver a replay to the jobs that read it, each slice once they have finished the one before."""
+def follow(replay: Replay, jobs: Sequence[StreamJob], ahead: int = 1) -> None:
+    """Deliver a replay to the jobs that read it, and let them catch up after every `ahead` slices."""
+    deliveries = replay.deliveries()
     with running(jobs):
-        for _ in replay.deliveries():
+        while list(itertools.islice(deliveries, ahead)):
             for job in jobs:
                 job.drain()
 

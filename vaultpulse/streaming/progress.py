@@ -43,9 +43,9 @@ class ProgressLog:
         reports = (json.loads(progress.json) for progress in query.recentProgress)
         entries = [self._entry(report) for report in reports if self._is_new_batch(report)]
         for entry in entries:
-            rate = entry["n_tuples"] / entry["seconds"]
+            pace = f"{entry['n_tuples']} tuples, {entry['n_tuples'] / entry['seconds']:.0f} per s"
             latency = "" if entry["latency_s"] is None else f", latency {entry['latency_s']:.3f} s"
-            log.info("%s batch %d: %d tuples, %.0f per s%s", self._job, entry["batch"], entry["n_tuples"], rate, latency)
+            log.info("%s batch %d: %s%s", self._job, entry["batch"], pace, latency)
         if entries:
             storage.write_note(self._spark, self._folder, "\n".join(map(json.dumps, entries)))
             self._next_batch = entries[-1]["batch"] + 1

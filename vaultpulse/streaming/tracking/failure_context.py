@@ -55,7 +55,8 @@ class FailureContextJob(BatchwiseJob):
 
     def _with_context(self, failures: DataFrame, points: DataFrame) -> DataFrame:
         failed_disks = lookup_table(failures.select("serial_number").distinct())
-        disks = lookback_stats(points.join(failed_disks, "serial_number", "semi"), failures, "serial_number", self._hours)
+        of_failed_disks = points.join(failed_disks, "serial_number", "semi")
+        disks = lookback_stats(of_failed_disks, failures, "serial_number", self._hours)
         has_vault = all_present("vault_id")
         vaults = lookback_stats(points.where(has_vault), failures.where(has_vault), "vault_id", self._hours)
         disks = disks.withColumnsRenamed({"n": "disk_n", "mean": "disk_mean_s194", "peak": "disk_max_s194"})

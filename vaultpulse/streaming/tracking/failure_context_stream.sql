@@ -10,9 +10,11 @@ SELECT reading_id,
        if(vault_id IS NULL, NULL, avg(s194_temperature_celsius) OVER vault) AS vault_mean_s194
 FROM readings
 WINDOW disk AS (
-           PARTITION BY serial_number ORDER BY date RANGE BETWEEN INTERVAL 72 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+           PARTITION BY serial_number
+           ORDER BY date RANGE BETWEEN INTERVAL 72 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
        ),
        vault AS (
-           PARTITION BY vault_id ORDER BY date RANGE BETWEEN INTERVAL 72 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+           PARTITION BY vault_id
+           ORDER BY date RANGE BETWEEN INTERVAL 72 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
        )
 QUALIFY failure = 1 AND serial_number IS NOT NULL

@@ -5,9 +5,15 @@ WITH points AS (
     GROUP BY ALL
 ),
 linked AS (
-    SELECT *, min(date) FILTER (degrees < 50) OVER (PARTITION BY serial_number ORDER BY date DESC) AS cooled_ts FROM points
+    SELECT *, min(date) FILTER (degrees < 50) OVER (PARTITION BY serial_number ORDER BY date DESC) AS cooled_ts
+    FROM points
 )
-SELECT serial_number, min(date) AS start_ts, max(date) AS end_ts, count(*) AS n_points, max(degrees) AS peak_s194, cooled_ts
+SELECT serial_number,
+       min(date) AS start_ts,
+       max(date) AS end_ts,
+       count(*) AS n_points,
+       max(degrees) AS peak_s194,
+       cooled_ts
 FROM linked
 WHERE degrees >= 50
 GROUP BY serial_number, cooled_ts

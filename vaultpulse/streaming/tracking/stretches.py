@@ -12,8 +12,9 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure
 from vaultpulse.functions.utc import HOUR, shift_time, time_bucket
 from vaultpulse.operators.joins import lookup_table
+from vaultpulse.operators.sequences import Sequences
 from vaultpulse.operators.spans import with_session_no
-from vaultpulse.plans.disks.history import disk_timelines
+from vaultpulse.plans.disks.history import along_disks
 from vaultpulse.schema import TEMPERATURE
 from vaultpulse.streaming.job import BatchwiseJob, run_on_readings
 
@@ -93,10 +94,11 @@ class OverheatJob(StretchJob):
 
     def find(self, points: DataFrame) -> DataFrame:
         hot_disks = lookup_table(points.where(self.is_inside()).select(self.key).distinct())
-        measures = F.max(TEMPERATURE).alias(TEMPERATURE), F.bool_or(self.is_inside()).alias("is_hot")
-        runs = disk_timelines(points.join(hot_disks, self.key, "semi"), measures).runs("is_hot")
-        episodes = runs.where("is_hot").groupBy(self.key, "run_no")
-        return episodes.agg(
+        return along_disks(points.join(hot_disks, self.key, "semi"), self._episodes)
+
+    def _episodes(self, disks: Sequences) -> DataFrame:
+        hot = disks.greatest(TEMPERATURE).runs(self.is_inside()).where(self.is_inside())
+        return hot.groupBy(self.key, "run_no").agg(
             F.min("date").alias("start_ts"),
             F.max("date").alias("end_ts"),
             F.count("*").alias("n_points"),

@@ -77,8 +77,8 @@ class ExpiryJob(BatchwiseJob):
     def _tallied(self, rows: DataFrame, batch: int) -> DataFrame:
         days = self._days.written_in(batch).select("window_start", "closed_ts", "due_in")
         fresh = rows.where("vault_id IS NOT NULL").withColumn("n", F.lit(1))
-        held = self._tallies.written_in(batch - 1).where("fate = 'held'")
-        both = fresh.unionByName(held.selectExpr("first_ts AS date", "vault_id", "value", "n"), allowMissingColumns=True)
+        held = self._tallies.written_in(batch - 1).where("fate = 'held'").withColumnRenamed("first_ts", "date")
+        both = fresh.unionByName(held.select("date", "vault_id", "value", "n"), allowMissingColumns=True)
         due_in = F.col("due_in")
         fate = F.when(F.col("is_late") | (due_in < batch), "dropped").when(due_in == batch, "due").otherwise("held")
         groups = with_lateness(both, days).groupBy("window_start", "closed_ts", "vault_id", "value", fate.alias("fate"))
