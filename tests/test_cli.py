@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -13,6 +14,7 @@ from vaultpulse.cli import main
 from vaultpulse.schema import HOURS, RAW_COLUMNS, TEMPERATURE
 from vaultpulse.sources.batch_table import open_table
 from vaultpulse.sources.tables import table_path
+from vaultpulse.sources.topics import Topic
 
 
 def export_line(day, vault, failure=0):
@@ -70,6 +72,15 @@ def test_from_export_files_through_the_whole_system(exports, folder):
     assert sum(row["scope"] == "run" for row in csv_rows(f"{folder}/report")) == 4
 
 
+def test_the_system_forwards_each_channel_to_its_topic(exports, folder, monkeypatch):
+    sent = {}
+    monkeypatch.setattr(Topic, "send", lambda topic, messages: sent.setdefault(topic.name, messages.collect()))
+    main(["send-exports", exports, folder])
+    main(["start", "system", f"{folder}/inbox", folder, "--once", "--forward", "broker:9092"])
+    assert {name: len(rows) for name, rows in sent.items()} == dict(input=3, query1_out=4, query2_out=3, query3_out=3)
+    assert json.loads(sent["query2_out"][0]["payload"])["failed_disks"] == "M|D1100"
+
+
 def test_any_job_can_read_a_topic(spark, awkward_tables, folder, capsys):
     job = ["disk_state", table_path(awkward_tables, "topic_messages"), folder, "--topic"]
     main(["start", *job, "--once", "--show", "vault_id + 1 AS next_vault"])

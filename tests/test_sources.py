@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import assert_rows, assert_same_table, at, frame, records
+from vaultpulse.session import default_settings
 from vaultpulse.sources import storage
 from vaultpulse.sources.avro import avro_schema
 from vaultpulse.sources.batch_table import REPLACEMENTS_KEPT, BatchTable, open_table, publish
@@ -106,6 +108,16 @@ def test_a_replay_delivers_all_rows_in_order_and_keeps_ties_together(spark, fold
     assert sizes[-1] == len(positions)
 
 
+def test_default_settings_yield_to_the_user_and_outlast_overlapping_blocks(spark):
+    unset, users = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(default_settings(spark, {unset: "5", users: "5"}))
+        first.close()
+        assert (spark.conf.get(unset), spark.conf.get(users)) == ("5", "8")
+    assert spark.conf.get(unset, None) is None
+
+
 def test_work_lies_in_the_shared_folder(spark):
     assert storage.work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

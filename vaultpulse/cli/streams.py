@@ -32,7 +32,7 @@ from vaultpulse.streaming.tracking.stretches import BurstJob, OverheatJob
 from vaultpulse.streaming.windows.active_disks import ActiveDisksJob
 from vaultpulse.streaming.windows.expiry import RankingExpiryJob, TemperatureExpiryJob
 from vaultpulse.streaming.windows.p_square import PSquareJob
-from vaultpulse.streaming.windows.questions import window_job
+from vaultpulse.streaming.windows.questions import WindowJob, window_job
 
 log = logging.getLogger(__name__)
 commands = Commands()
@@ -124,12 +124,23 @@ class Request:
         return stream_folder(self.spark, self.source, ddl, nested=True)
 
 
+def _forwarded(jobs: list[StreamJob], brokers: str) -> list[StreamJob]:
+    """Have the questions send their answers, and return the jobs that send the messages of the others."""
+    questions = [job for job in jobs if isinstance(job, WindowJob)]
+    publishers = [job for job in jobs if isinstance(job, PostIngestJob | JsonJob)]
+    if not questions and not publishers:
+        raise ValueError(f"{jobs[0].name} has nothing to forward")
+    for job in questions:
+        job.topic = Topic(job.question.channel, brokers)
+    return [KafkaJob(job.payloads(), job.folder, Topic(job.channel, brokers)) for job in publishers]
+
+
 @commands(
     *REQUEST,
     option("--interval", "the time from one batch to the next", default="10 seconds"),
     option("--once", "process the input at hand, and end", action="store_true"),
     option("--show", "also print these columns or SQL expressions of the readings", nargs="+", metavar="COLUMN"),
-    option("--forward", "also send what 'ingest' or 'json' publishes to Kafka", nargs=2, metavar=("TOPIC", "BROKERS")),
+    option("--forward", "also send messages and answers to Kafka topics named like their channels", metavar="BROKERS"),
 )
 def start(
     spark: SparkSession, interval: str, once: bool, show: list[str] | None, forward: list[str] | None, **named
@@ -140,9 +151,7 @@ def start(
     if show:
         jobs.append(PrintJob(f"show_{jobs[0].name}", request.readings().selectExpr(*show), request.folder))
     if forward:
-        if not isinstance(jobs[0], PostIngestJob | JsonJob):
-            raise ValueError(f"{request.job} publishes no messages to forward")
-        jobs.append(KafkaJob(jobs[0].payloads(), request.folder, Topic(*forward)))
+        jobs += _forwarded(jobs, forward)
     if once:
         for job in jobs:
             job.catch_up()

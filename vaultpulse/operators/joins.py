@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultpulse.sources.storage import measured
+from vaultpulse.sources.storage import checkpointed, measured
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -18,7 +18,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A broadcast spares the other side its shuffle, and with it any skew. A larger table is joined by
     shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    stored, size = measured(rows, bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
+    stored, size = measured(rows, checkpointed, bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
     return F.broadcast(stored) if (size["bytes"] or 0) <= BROADCAST_BYTES else stored
 
 

@@ -1,9 +1,9 @@
 """Statistics of the hours before given instants, without a range join.
 
 Joining each instant to the points in its span would pair every failure of a vault with days of
-that vault's readings. Instead a span is split into the rest of its first clock hour, whole hours,
-and the beginning of its last hour. The two ends are running totals within one hour; the middle
-is a sliding window over hourly totals. No step holds more than one hour of a key in a task.
+that vault's readings. Instead a sliding window over hourly totals covers the whole clock hours of a
+span, and running totals within its first and its last hour correct the two ends. No task holds more
+than one hour of a key's points.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vaultpulse.catalog import query
 from vaultpulse.plans.archive.attributes import counter_days
 from vaultpulse.schema import ERROR_COUNTERS
-from vaultpulse.sources.storage import measured
+from vaultpulse.sources.storage import checkpointed, measured, staged
 from vaultpulse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,9 @@ GROWTH_DAYS = (2, 7)
 # For the ROC curve, risks count as equal if they agree in this many decimals.
 RISK_DECIMALS = 5
 
+_GROWTHS = {f"{name}_growth_{days}": (name, days) for name in ERROR_COUNTERS for days in GROWTH_DAYS}
+FEATURES = (*ERROR_COUNTERS, *_GROWTHS)
+
 
 class RiskQuality(NamedTuple):
     n_cases: int
@@ -38,45 +41,42 @@ class RiskQuality(NamedTuple):
 
 
 def risk_cases(archive: DataFrame) -> DataFrame:
-    """One row per disk and day: `features` from that day and earlier ones, its `label`, and `is_case`."""
+    """One row per disk and day: `FEATURES` from that day and earlier ones, its `label`, and `is_case`."""
     disk = Window.partitionBy("serial_number").orderBy("date")
-    features = []
-    for name in ERROR_COUNTERS:
-        level = F.col(name).cast("double")
-        growths = (level - F.lag(name, days).over(disk) for days in GROWTH_DAYS)
-        features += [F.log1p(F.greatest(amount, F.lit(0.0))) for amount in (level, *growths)]
+    growths = {
+        feature: F.col(name).cast("double") - F.lag(name, days).over(disk) for feature, (name, days) in _GROWTHS.items()
+    }
     failure = F.min("failed_date").over(disk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    days_left = F.datediff(failure, "date")
-    days = counter_days(archive).withColumn("day_no", F.unix_date("date").cast("bigint"))
-    return days.select(
+    days = counter_days(archive).withColumns({**growths, "days_left": F.datediff(failure, "date")})
+    return days.selectExpr(
         "serial_number",
         "date",
-        "day_no",
-        F.array(*features).alias("features"),
-        F.coalesce(days_left <= HORIZON_DAYS, F.lit(False)).alias("label"),
-        F.coalesce(days_left > 0, F.lit(True)).alias("is_case"),
+        "bigint(unix_date(date)) AS day_no",
+        *(f"log1p(greatest({name}, 0)) AS {name}" for name in FEATURES),
+        f"(days_left <= {HORIZON_DAYS}) IS TRUE AS label",
+        "(days_left > 0) IS NOT FALSE AS is_case",
     )
 
 
 def _learn(cases: DataFrame) -> Column:
-    """The risk as an expression of `features`. Most cases are alike, so equal ones are fitted as one."""
-    distinct = cases.groupBy("features", "label").count()
-    distinct, seen = measured(distinct, cases=F.sum("count"), failing=F.expr("sum(if(label, count, 0))"))
+    """The risk as an expression of the features. Most cases are alike, so equal ones are fitted as one."""
+    counts = {"cases": F.sum("count"), "failing": F.expr("sum(if(label, count, 0))")}
+    distinct, seen = measured(cases.groupBy(*FEATURES, "label").count(), checkpointed, **counts)
     if not seen["failing"] or seen["failing"] == seen["cases"]:
         return F.lit(1.0 if seen["failing"] else 0.0)
-    examples = distinct.withColumns({"features": array_to_vector("features"), "label": F.col("label").cast("double")})
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
-    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    columns = {"features": array_to_vector(F.array(*FEATURES)), "label": F.col("label").cast("double")}
+    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(distinct.withColumns(columns))
+    terms = " + ".join(f"{name} * {weight!r}D" for name, weight in zip(FEATURES, model.coefficients.tolist()))
+    return F.expr(f"1 / (1 + exp(-({terms} + {model.intercept!r}D)))")
 
 
 def score_held_out_days(archive: DataFrame) -> DataFrame:
     """Train on the early days, and give the `risk` and true `label` of the latest cases that have one."""
-    days, history = measured(risk_cases(archive), last_day=F.max("day_no"))
+    days, history = measured(risk_cases(archive), staged, last_day=F.max("day_no"))
     cases = days.where("is_case")
     last_scored = (history["last_day"] or 0) - HORIZON_DAYS
     first_scored = last_scored - HELD_OUT_DAYS + 1
-    risk = _learn(cases.where(F.col("day_no") + HORIZON_DAYS < first_scored))
+    risk = _learn(cases.where(F.col("day_no") < first_scored - HORIZON_DAYS))
     held_out = cases.where(F.col("day_no").between(first_scored, last_scored))
     return held_out.select("serial_number", "date", "label", risk.alias("risk"))
 

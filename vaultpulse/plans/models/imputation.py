@@ -9,13 +9,15 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse.catalog import query
+from vaultpulse.functions.readings import all_present
 from vaultpulse.operators.joins import lookup_table
+from vaultpulse.operators.quantiles import ACCURACY
 from vaultpulse.schema import TEMPERATURE
-from vaultpulse.sources.storage import checkpointed, measured
+from vaultpulse.sources.storage import checkpointed, measured, staged
 from vaultpulse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -40,10 +42,8 @@ def _add_effect(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
     return joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
 
 
-def _learn_effects(training: DataFrame, base: Column) -> dict[str, DataFrame]:
-    """One table of effects per factor, fitted on totals per disk rather than on the readings."""
-    totals = training.groupBy(*FACTORS).agg(F.count("*").alias("n"), F.sum(TEMPERATURE).alias("total"))
-    cells = checkpointed(totals).withColumn("estimate", base)
+def _learn_effects(cells: DataFrame) -> dict[str, DataFrame]:
+    """One table of effects per factor, from cells that hold a first `estimate`."""
     effect = F.sum(F.expr("total - n * estimate")) / (F.sum("n") + SHRINKAGE)
     effects = {}
     for factor in FACTORS:
@@ -52,6 +52,13 @@ def _learn_effects(training: DataFrame, base: Column) -> dict[str, DataFrame]:
     return effects
 
 
+def _cells(training: DataFrame) -> DataFrame:
+    """All that the model needs of the readings: per combination of factors, the plausible sums and the extremes."""
+    plausible = F.when(F.col(TEMPERATURE).between(*PLAUSIBLE), F.col(TEMPERATURE))
+    extremes = F.min(TEMPERATURE).alias("least"), F.max(TEMPERATURE).alias("greatest")
+    return training.groupBy(*FACTORS).agg(F.count(plausible).alias("n"), F.sum(plausible).alias("total"), *extremes)
+
+
 def impute_temperatures(readings: DataFrame) -> Imputation:
     """Estimate the missing and the held-out temperatures.
 
@@ -59,30 +66,26 @@ def impute_temperatures(readings: DataFrame) -> Imputation:
     """
     temperature = F.col(TEMPERATURE)
     is_training = temperature.isNotNull() & (F.col("reading_id") % HOLD_OUT_EVERY != 0)
-    is_plausible = temperature.between(*PLAUSIBLE)
-    training = readings.where(is_training)
-    least, greatest, median, mean = training.agg(
-        F.min(temperature),
-        F.max(temperature),
-        F.percentile_approx(temperature, 0.5),
-        F.coalesce(F.avg(F.when(is_plausible, temperature)), F.avg(temperature)),
-    ).first()
-
-    base = F.lit(mean).cast("double")
-    wanted = readings.where(~is_training).withColumn("estimate", base)
-    for factor, effects in _learn_effects(training.where(is_plausible), base).items():
+    # Names may be long, and only their identity matters.
+    rows = readings.withColumns({name: F.when(all_present(name), F.xxhash64(name)) for name in FACTORS})
+    overall = {"least": F.min("least"), "greatest": F.max("greatest"), "mean": F.try_divide(F.sum("total"), F.sum("n"))}
+    cells, fleet = measured(_cells(rows.where(is_training)), checkpointed, **overall)
+    least, greatest, mean = (F.lit(fleet[name]).cast("double") for name in overall)
+
+    wanted = rows.where(~is_training).withColumn("estimate", mean)
+    for factor, effects in _learn_effects(cells.withColumn("estimate", mean)).items():
         wanted = _add_effect(wanted, factor, effects)
-    estimates, errors = measured(
-        wanted.select(
-            "reading_id",
-            temperature.isNotNull().alias("held_out"),
-            temperature.alias("actual_s194"),
-            F.least(F.greatest("estimate", F.lit(least)), F.lit(greatest)).alias("estimate_s194"),
-        ),
-        held_out_error=F.expr("avg(abs(actual_s194 - estimate_s194))"),
-        median_error=F.avg(F.abs(F.col("actual_s194").cast("double") - F.lit(median))),
+    estimates = wanted.select(
+        "reading_id",
+        temperature.isNotNull().alias("held_out"),
+        temperature.alias("actual_s194"),
+        F.least(F.greatest("estimate", least), greatest).alias("estimate_s194"),
     )
-    return Imputation(estimates, **errors)
+    median = rows.where(is_training).agg(F.percentile_approx(temperature, 0.5, ACCURACY)).first()[0]
+    errors = {"held_out_error": F.col("estimate_s194"), "median_error": F.lit(median).cast("double")}
+    means = {name: F.avg(F.abs(F.col("actual_s194") - answer)) for name, answer in errors.items()}
+    stored, found = measured(estimates, staged, **means)
+    return Imputation(stored, **found)
 
 
 @query

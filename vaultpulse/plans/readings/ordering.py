@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present
 from vaultpulse.functions.utc import MINUTE, replay_delay, seconds_between, time_bucket, utc_day
 from vaultpulse.operators.sequences import Sequences, max_before, number_stored_rows
-from vaultpulse.sources.batch_table import BatchTable
+from vaultpulse.session import default_settings
+from vaultpulse.sources.batch_table import publish
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table
 
@@ -26,9 +26,10 @@ def lay_out_by_day(readings: DataFrame, folder: str) -> DataFrame:
     dated = readings.where(all_present("date")).withColumn("event_day", utc_day("date"))
     placed = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(placed)
-    table = BatchTable(readings.sparkSession, folder, schema.ddl_of(ordered), partition_by=["event_day"])
-    table.replace(ordered, table.next_batch())
-    numbered = number_stored_rows(table.read(), ["event_day", "part"], "position", replay_no=[], day_no=["event_day"])
+    # Only a task that writes one folder at a time is sure to keep the order of its rows.
+    with default_settings(readings.sparkSession, {CONCURRENT_WRITERS: "0"}):
+        stored = publish(ordered, folder, split_by="event_day")
+    numbered = number_stored_rows(stored, ["event_day", "part"], "position", replay_no=[], day_no=["event_day"])
     return numbered.drop(*placed)
 
 

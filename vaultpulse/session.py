@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, suppress
 
@@ -15,9 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _JOB_SETTINGS = {
     # A task writes to a few partition folders at once instead of sorting its rows by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    CONCURRENT_WRITERS: "8",
     # The JVM only interprets longer methods, which the 39 columns of an export easily lead to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Beyond this many groups in a task, Spark sorts the rows to feed sketches; its default is 128.
@@ -28,6 +32,9 @@ _JOB_SETTINGS = {
 # On one machine a file is cheap to open, so even a small one is worth sharing among the cores.
 _LOCAL_JOB_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session as it is, or else a new one; without `master` it runs wherever `spark-submit` points."""
@@ -43,15 +50,25 @@ def runs_locally(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the user has not set."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+    """Within the block, apply those of `settings` that neither the user nor an outer block has set.
+
+    Threads may share a session, so a setting is withdrawn only when the last block that uses it ends.
+    """
+    with _users_lock:
+        applied = [key for key in settings if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            if not _users[spark, key]:
+                spark.conf.set(key, settings[key])
+            _users[spark, key] += 1
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _users_lock:
+            for key in applied:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)
 
 
 def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager[None]:

@@ -120,7 +120,8 @@ class BatchTable:
         folder = self._own.new(f"{self.folder}/version={batch:010d}-{kind}-")
         writer = rows.to(self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.format("csv").options(**csv_write_options()) if self._csv else writer.format("parquet")
-        writer.save(folder, partitionBy=list(self._partition_by) or None)
+        with job_settings(rows.sparkSession):
+            writer.save(folder, partitionBy=list(self._partition_by) or None)
 
     def _remove_superseded(self) -> None:
         """Free the space of outdated batches that this object wrote; those of other runs stay."""
@@ -149,12 +150,11 @@ def _current(spark: SparkSession, folder: str, before: int | None = None) -> lis
 def publish(rows: DataFrame, folder: str, *, split_by: str | None = None, csv: bool = False) -> DataFrame:
     """Make `rows` the content of the table in `folder`, and return them as read from there.
 
-    `split_by` names a column with a few values, each of which gets a folder of its own.
+    `split_by` names a column each of whose values gets a folder of its own.
     """
-    spark = rows.sparkSession
-    table = BatchTable(spark, folder, schema.ddl_of(rows), partition_by=[split_by] if split_by else [], csv=csv)
-    with job_settings(spark):
-        table.replace(rows, table.next_batch())
+    partition_by = [split_by] if split_by else []
+    table = BatchTable(rows.sparkSession, folder, schema.ddl_of(rows), partition_by=partition_by, csv=csv)
+    table.replace(rows, table.next_batch())
     return table.read()
 
 

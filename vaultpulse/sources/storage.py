@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from vaultpulse.session import runs_locally
+from vaultpulse.session import job_settings, runs_locally
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
@@ -115,15 +116,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpointed`, and also the values of some aggregates, which are taken in the same pass."""
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, which is far smaller and can be read in part: for large data."""
+    spark = rows.sparkSession
+    folder = f"{work_folder(spark, 'staged')}/rows"
+    with job_settings(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows, `checkpointed` or `staged`, and the values of some aggregates that are taken in the same pass."""
     observation = Observation()
-    stored = checkpointed(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: for large data whose readers need only part of it."""
-    folder = f"{work_folder(rows.sparkSession, 'staged')}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -47,6 +47,10 @@ class Topic:
     def producer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
 
+    def send(self, messages: DataFrame) -> None:
+        """Add each `payload` of a table to a Kafka topic."""
+        messages.selectExpr("payload AS value").write.format("kafka").options(**self.producer_options()).save()
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now, as a table."""
         if not self.brokers:

@@ -4,26 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from vaultpulse import schema
 from vaultpulse.catalog import query
+from vaultpulse.functions.json_text import json_object
 from vaultpulse.functions.readings import is_finite
 from vaultpulse.functions.utc import time_between
 from vaultpulse.operators.joins import lookup_table, null_safe_join
 from vaultpulse.schema import HOURS, READING_COLUMNS
-from vaultpulse.sources.storage import measured
+from vaultpulse.sources.storage import measured, staged
 from vaultpulse.sources.tables import empty_table
 from vaultpulse.sources.topics import Topic
-from vaultpulse.streaming.job import AppendJob, BatchwiseJob, StreamJob, run_on_readings
-
-# Some readers take certain Unicode characters for line ends, so only ASCII is written unescaped.
-_JSON_OPTIONS = {
-    "writeNonAsciiCharacterAsCodePoint": "true",
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS",
-    "timeZone": "UTC",
-}
+from vaultpulse.streaming.job import AppendJob, BatchwiseJob, run_on_readings
 
 
 class DedupJob(BatchwiseJob):
@@ -48,7 +40,7 @@ class DedupJob(BatchwiseJob):
         return self._written.read().drop("kind")
 
     def _unseen(self, distinct: DataFrame, batch: int) -> DataFrame:
-        fresh, span = measured(distinct, first=F.min(F.unix_micros("date")), last=F.max(F.unix_micros("date")))
+        fresh, span = measured(distinct, staged, first=F.min(F.unix_micros("date")), last=F.max(F.unix_micros("date")))
         written = self._written.read(before=batch)
         near = written.where((F.col("kind") == "dated") & time_between("date", span["first"], span["last"]))
         same_dates = near.join(lookup_table(fresh.select("date").distinct()), "date", "semi")
@@ -59,7 +51,7 @@ def json_messages(readings: DataFrame) -> DataFrame:
     """Each reading as a one-line JSON object that has all seven keys; hours that JSON cannot spell are null."""
     fields = readings.withColumn(HOURS, F.when(is_finite(HOURS), F.col(HOURS)))
     first_text = F.substring_index(F.substring_index("message", '"', 4), '"', -1)
-    return fields.withColumn("message", F.to_json(F.struct(*READING_COLUMNS), _JSON_OPTIONS)).select(
+    return fields.withColumn("message", json_object(*READING_COLUMNS)).select(
         "reading_id",
         "message",
         F.when(F.col("date").isNotNull(), first_text).alias("date_text"),
@@ -77,15 +69,15 @@ class JsonJob(AppendJob):
         return self.published().selectExpr("message AS payload")
 
 
-class KafkaJob(StreamJob):
+class KafkaJob(BatchwiseJob):
     """Sends each `payload` of a stream to a Kafka topic. After a failure, a message may be sent twice."""
 
     def __init__(self, messages: DataFrame, folder: str, topic: Topic):
-        super().__init__(f"kafka_{topic.name}", messages.selectExpr("payload AS value"), folder)
+        super().__init__(f"kafka_{topic.name}", messages.select("payload"), folder)
         self._topic = topic
 
-    def writer(self) -> DataStreamWriter:
-        return self.source.writeStream.format("kafka").options(**self._topic.producer_options())
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._topic.send(rows)
 
     def results(self) -> DataFrame:
         return self._topic.read(self.spark)

@@ -21,6 +21,7 @@ from vaultpulse.sources.tables import NO_FILE_EXPIRY, stream_table, table_path
 from vaultpulse.streaming.progress import ProgressLog
 
 CONTINUOUSLY = "0 seconds"
+POLL_SECONDS = 2
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 # Jobs that accept readings however late never drop state, so it is kept on disk rather than on the heap.
@@ -95,7 +96,9 @@ class StreamJob(ABC):
         return self
 
     def wait(self) -> None:
-        self._query.awaitTermination()
+        """Wait until the job ends by itself, and raise the error if it fails."""
+        while not self._query.awaitTermination(POLL_SECONDS):
+            self.progress.record(self._query)
 
     def state_table(self, name: str, ddl: str, **options) -> BatchTable:
         """A table that only this job reads."""
@@ -150,19 +153,20 @@ class AppendJob(StreamJob):
 
     def __init__(self, name: str, source: DataFrame, folder: str, channel: str, partition_by: Sequence[str] = ()):
         super().__init__(name, source, folder)
-        self.channel = f"{self.folder}/{channel}"
+        self.channel = channel
+        self._path = f"{self.folder}/{channel}"
         self._partition_by = list(partition_by)
 
     def writer(self) -> DataStreamWriter:
-        return self.source.writeStream.format("parquet").partitionBy(self._partition_by).option("path", self.channel)
+        return self.source.writeStream.format("parquet").partitionBy(self._partition_by).option("path", self._path)
 
     def results(self) -> DataFrame:
-        return self.spark.read.schema(schema.ddl_of(self.source)).parquet(self.channel)
+        return self.spark.read.schema(schema.ddl_of(self.source)).parquet(self._path)
 
     def published(self) -> DataFrame:
         """The channel as a stream. It shows only what this job has committed."""
-        storage.make_folder(self.spark, f"{self.channel}/_spark_metadata")
-        return self.spark.readStream.schema(schema.ddl_of(self.source)).options(**NO_FILE_EXPIRY).parquet(self.channel)
+        storage.make_folder(self.spark, f"{self._path}/_spark_metadata")
+        return self.spark.readStream.schema(schema.ddl_of(self.source)).options(**NO_FILE_EXPIRY).parquet(self._path)
 
 
 @contextmanager
@@ -189,13 +193,13 @@ def follow(replay: Replay, jobs: Sequence[StreamJob], ahead: int = 1) -> None:
                 job.drain()
 
 
-def serve(jobs: Sequence[StreamJob], interval: str, poll_seconds: float = 1.0) -> None:
+def serve(jobs: Sequence[StreamJob], interval: str) -> None:
     """Run jobs that share a folder until one fails or `request_stop` is called for that folder."""
     spark, requests = jobs[0].spark, _stop_requests(jobs[0].folder)
     earlier = storage.matching(spark, requests, "*.txt")
     with running(jobs, interval):
         while all(job.is_running() for job in jobs) and storage.matching(spark, requests, "*.txt") == earlier:
-            time.sleep(poll_seconds)
+            time.sleep(POLL_SECONDS)
 
 
 def request_stop(spark: SparkSession, folder: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultpulse import schema
 from vaultpulse.catalog import query
+from vaultpulse.functions.json_text import json_object
 from vaultpulse.functions.utc import seconds_between
 from vaultpulse.operators.joins import null_safe_join
 from vaultpulse.operators.ranking import failure_ranking
@@ -21,6 +22,7 @@ from vaultpulse.plans.vaults.questions import (
     Temperature,
 )
 from vaultpulse.sources.batch_table import UPSERTS_PER_REWRITE, BatchTable
+from vaultpulse.sources.topics import Topic
 from vaultpulse.streaming.job import UpsertJob, run_on_readings
 from vaultpulse.streaming.progress import watch_latency
 
@@ -38,9 +40,12 @@ class WindowJob(UpsertJob):
     `lateness` such as '2 days', windows that far behind the newest reading are dropped from the
     state, and later readings for them are ignored.
 
-    Every CSV row also tells when its first and its last reading entered the system.
+    Every CSV row also tells when its first and its last reading entered the system. If `topic` is set,
+    the rows are also sent there as JSON, at least once each.
     """
 
+    topic: Topic | None = None
+
     def __init__(self, question: Question, readings: DataFrame, folder: str, lateness: str | None = None):
         if lateness is None:
             groups = question.groups(readings)
@@ -54,6 +59,11 @@ class WindowJob(UpsertJob):
         # The one window over all time is small, so its newest folder always holds the whole result.
         self._rewrite_after = 1 if sizes == GLOBAL else UPSERTS_PER_REWRITE
 
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        super().apply(rows, batch)
+        if self.topic is not None:
+            self.topic.send(self.table.written_in(batch).select(json_object("*").alias("payload")))
+
     def write(self, changed: DataFrame, batch: int) -> bool:
         return self.table.upsert(changed, batch, self._rewrite_after)
 
