@@ -9,7 +9,7 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present
 from vaultpulse.functions.utc import MINUTE, replay_delay, seconds_between, time_bucket, utc_day
 from vaultpulse.operators.sequences import Sequences, max_before, number_stored_rows
-from vaultpulse.session import default_settings
+from vaultpulse.session import CONCURRENT_WRITERS, default_settings
 from vaultpulse.sources.batch_table import publish
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table
