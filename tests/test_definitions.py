@@ -1,11 +1,20 @@
 """Every query that SQL can state exactly gives the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.rows import assert_same_table, defined_result
 from vaultpulse.catalog import all_queries, sql_definition
 
+QUERIES = all_queries()
+
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if sql_definition(name)])
-def test_query_equals_its_definition(spark, tables, name):
-    assert_same_table(all_queries()[name](spark, tables), defined_result(name, tables))
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_definition(name)])
+def test_query_equals_its_definition(spark, request, subtests, name):
+    fleets = {kind: request.getfixturevalue(f"{kind}_tables") for kind in ("sample", "awkward", "extreme", "empty")}
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda tables: QUERIES[name](spark, tables).toArrow(), fleets.values())
+        for (kind, tables), found in zip(fleets.items(), results):
+            with subtests.test(kind):
+                assert_same_table(found, defined_result(name, tables))

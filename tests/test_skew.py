@@ -3,9 +3,20 @@
 import pytest
 
 from tests.support.made_up import write_tables
-from tests.support.rows import assert_same_table, at, defined_result, keyed, numbered, reading
+from tests.support.p_square import expected_quartiles
+from tests.support.rows import (
+    assert_rows,
+    assert_same_table,
+    at,
+    defined_result,
+    keyed,
+    numbered,
+    reading,
+    readings_frame,
+    stored,
+)
 from vaultpulse.catalog import all_queries
-from vaultpulse.operators import clipping, joins, sequences
+from vaultpulse.operators import clipping, joins, periods, sequences
 from vaultpulse.sources import replay
 from vaultpulse.sources.storage import size_in_bytes
 from vaultpulse.sources.tables import table_path
@@ -30,10 +41,31 @@ def test_lookups_too_large_to_broadcast(spark, awkward_tables, monkeypatch, sett
     assert_as_defined(spark, name, awkward_tables)
 
 
-@pytest.mark.parametrize("name", ["temperature_at_expiry_stream", "late_readings_stream"])
-def test_a_backlog_larger_than_one_batch(spark, awkward_tables, monkeypatch, name):
-    monkeypatch.setattr(replay, "BATCH_BYTES", size_in_bytes(spark, table_path(awkward_tables, "disk_readings")) // 3)
-    assert_as_defined(spark, name, awkward_tables)
+@pytest.fixture
+def backlog(spark, awkward_tables, monkeypatch):
+    """Tables whose readings take several batches."""
+    monkeypatch.setattr(replay, "BATCH_BYTES", size_in_bytes(spark, table_path(awkward_tables, "disk_readings")) // 2)
+    return awkward_tables
+
+
+@pytest.mark.parametrize(
+    "name", ["temperature_at_expiry_stream", "failure_ranking_at_expiry_stream", "late_readings_stream"]
+)
+def test_days_close_alike_in_a_long_backlog(spark, backlog, name):
+    assert_as_defined(spark, name, backlog)
+
+
+def test_p_square_keeps_the_order_of_a_long_backlog(spark, backlog):
+    found = all_queries()["hours_p_square_stream"](spark, backlog)
+    assert_rows(found, expected_quartiles(stored(backlog, "disk_readings")))
+
+
+@pytest.mark.parametrize(("most", "expected"), [(16, [-900, 0, 1, 4]), (2, [-900, 0, 1, 2, 3, 4])])
+def test_a_stray_old_reading_does_not_reopen_the_whole_history(spark, monkeypatch, most, expected):
+    monkeypatch.setattr(periods, "MAX_PERIODS", most)
+    batch = readings_frame(spark, [reading(None), *(reading(at(day + 0.5)) for day in (-900, 0, 1, 4))])
+    history = readings_frame(spark, [reading(at(day)) for day in range(-1000, 10)])
+    assert_rows(history.where(periods.Periods.of(batch).hold_date()).select("date"), [(at(day),) for day in expected])
 
 
 @pytest.mark.parametrize("short", [10_000, 2])

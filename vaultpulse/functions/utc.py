@@ -31,11 +31,6 @@ def shift_time(time: Column | str, length: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + length)
 
 
-def time_between(time: str, first: int | None, last: int | None) -> Column:
-    """Whether a time lies in a range of epoch microseconds, in a form that reaches the Parquet scan."""
-    return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first, last)))
-
-
 def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_bucket(time, DAY).cast("int"))
 

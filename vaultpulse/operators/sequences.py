@@ -123,7 +123,7 @@ class Sequences:
         blocks = rows.groupBy(*block_keys)
         summaries = blocks.agg(*(fold.of_block(fold.value).alias(name) for name, fold in folds.items()))
         far = F.struct(*(fold.along(F.col(name), across).alias(name) for name, fold in folds.items()))
-        joined = rows.join(summaries.select(*block_keys, far.alias("_far")), block_keys, "left")
+        joined = rows.join(summaries.select(*block_keys, far.alias("_far")), block_keys)
         added = {name: fold.merge(fold.along(fold.value, within), F.col("_far")[name]) for name, fold in folds.items()}
         return joined.withColumns(added).drop("_far")
 

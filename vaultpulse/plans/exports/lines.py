@@ -12,15 +12,23 @@ from vaultpulse.operators.sequences import Sequences
 _BLOCK_BITS = 14
 
 
+def _first_line_numbers(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
-    """One row per file: `header_no` and `header_text` of its first line."""
+    """One row per file: `header_no` and `header_text` of its first line.
+
+    The numbers alone show how far down a header can be, so that the scan skips nearly all text.
+    """
+    furthest = _first_line_numbers(lines).agg(F.max("header_no")).first()[0]
     first_line = F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
-    return lines.groupBy("file_name").agg(*first_line)
+    return lines.where(F.col("line_no") <= F.lit(furthest)).groupBy("file_name").agg(*first_line)
 
 
 def header_numbers(lines: DataFrame) -> DataFrame:
-    """Only the `header_no` of each file, ready to be joined; the text of the lines is not read."""
-    return lookup_table(header_lines(lines).drop("header_text"))
+    """Only the `header_no` of each file, ready to be joined."""
+    return lookup_table(_first_line_numbers(lines))
 
 
 def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultpulse import schema
 from vaultpulse.session import job_settings
 from vaultpulse.sources import storage
-from vaultpulse.sources.tables import BATCH_BYTES, NO_FILE_EXPIRY, read_table, table_path
+from vaultpulse.sources.tables import BATCH_BYTES, NO_FILE_EXPIRY
 
 # With more slices than this, rows are shuffled first, or each task would write a file to each slice.
 _UNSHUFFLED_SLICES = 8
@@ -65,10 +65,8 @@ def slices_for(spark: SparkSession, path: str, at_least: int = 1) -> int:
     return max(at_least, math.ceil(storage.size_in_bytes(spark, path) / BATCH_BYTES))
 
 
-def replay_arrivals(spark: SparkSession, tables: str, name: str, folder: str, at_least: int = 1) -> Replay:
-    """A replay of one of the stored streams in the order of `ingest_ts`."""
-    slices = slices_for(spark, table_path(tables, name), at_least)
-    rows = read_table(spark, tables, name)
+def replay_arrivals(rows: DataFrame, folder: str, slices: int) -> Replay:
+    """A replay of a stored stream in the order of `ingest_ts`."""
     return Replay.in_equal_slices(rows, F.unix_micros("ingest_ts"), f"{folder}/replay", slices)
 
 

@@ -9,10 +9,10 @@ from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.json_text import json_object
 from vaultpulse.functions.readings import is_finite
-from vaultpulse.functions.utc import time_between
 from vaultpulse.operators.joins import lookup_table, null_safe_join
+from vaultpulse.operators.periods import Periods
 from vaultpulse.schema import HOURS, READING_COLUMNS
-from vaultpulse.sources.storage import measured, staged
+from vaultpulse.sources.storage import staged
 from vaultpulse.sources.tables import empty_table
 from vaultpulse.sources.topics import Topic
 from vaultpulse.streaming.job import AppendJob, BatchwiseJob, run_on_readings
@@ -34,15 +34,14 @@ class DedupJob(BatchwiseJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         distinct = rows.distinct()
-        self._written.append(distinct if batch == 0 else self._unseen(distinct, batch), batch)
+        self._written.append(distinct if batch == 0 else self._unseen(staged(distinct), batch), batch)
 
     def results(self) -> DataFrame:
         return self._written.read().drop("kind")
 
-    def _unseen(self, distinct: DataFrame, batch: int) -> DataFrame:
-        fresh, span = measured(distinct, staged, first=F.min(F.unix_micros("date")), last=F.max(F.unix_micros("date")))
+    def _unseen(self, fresh: DataFrame, batch: int) -> DataFrame:
         written = self._written.read(before=batch)
-        near = written.where((F.col("kind") == "dated") & time_between("date", span["first"], span["last"]))
+        near = written.where((F.col("kind") == "dated") & Periods.of(fresh).hold_date())
         same_dates = near.join(lookup_table(fresh.select("date").distinct()), "date", "semi")
         return null_safe_join(fresh, same_dates.unionByName(written.where("kind = 'undated'")), READING_COLUMNS, "anti")
 

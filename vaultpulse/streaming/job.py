@@ -17,7 +17,7 @@ from vaultpulse.session import job_settings, runs_locally
 from vaultpulse.sources import storage
 from vaultpulse.sources.batch_table import BatchTable
 from vaultpulse.sources.replay import Replay, replay_arrivals, slices_for
-from vaultpulse.sources.tables import NO_FILE_EXPIRY, stream_table, table_path
+from vaultpulse.sources.tables import NO_FILE_EXPIRY, read_table, stream_table, table_path
 from vaultpulse.streaming.progress import ProgressLog
 
 CONTINUOUSLY = "0 seconds"
@@ -216,15 +216,19 @@ def run_on_readings(spark: SparkSession, tables: str, make_job: Callable[[DataFr
     return make_job(stream_table(spark, tables, "disk_readings"), storage.work_folder(spark, "stream")).catch_up()
 
 
-def run_in_arrival_order(spark: SparkSession, tables: str, make_job: Callable[[DataFrame, str], Job]) -> Job:
+def run_in_arrival_order(
+    spark: SparkSession, tables: str, make_job: Callable[[DataFrame, str], Job], unused: Sequence[str] = ()
+) -> Job:
     """Like `run_on_readings`, but no batch holds a reading that arrived before or with those of an earlier one.
 
-    Files are in no particular order, so a table that does not fit one batch is replayed in slices.
+    Files are in no particular order, so a table that does not fit one batch is replayed in slices,
+    without the columns that the job leaves `unused`.
     """
-    if slices_for(spark, table_path(tables, "disk_readings")) == 1:
+    slices = slices_for(spark, table_path(tables, "disk_readings"))
+    if slices == 1:
         return run_on_readings(spark, tables, make_job)
     folder = storage.work_folder(spark, "stream")
-    replay = replay_arrivals(spark, tables, "disk_readings", folder)
+    replay = replay_arrivals(read_table(spark, tables, "disk_readings").drop(*unused), folder, slices)
     job = make_job(replay.stream(), folder)
     follow(replay, [job])
     return job

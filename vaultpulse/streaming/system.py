@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from vaultpulse.catalog import query
 from vaultpulse.plans.vaults.questions import QUESTIONS, Question, Temperature
-from vaultpulse.sources.replay import replay_arrivals
+from vaultpulse.sources.replay import replay_arrivals, slices_for
 from vaultpulse.sources.storage import work_folder
-from vaultpulse.sources.tables import stream_table
+from vaultpulse.sources.tables import read_table, stream_table, table_path
 from vaultpulse.streaming.ingestion.decoding import decode_readings
 from vaultpulse.streaming.ingestion.posts import PostIngestJob
 from vaultpulse.streaming.job import StreamJob, catch_up_together
@@ -59,7 +59,8 @@ def posts_to_results_job(spark: SparkSession, tables: str) -> DataFrame:
 def topic_temperature_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the daily temperature job from topic messages to CSV files, with a stop and a restart on the way."""
     folder = work_folder(spark, "topic")
-    replay = replay_arrivals(spark, tables, "topic_messages", folder, at_least=2)
+    slices = slices_for(spark, table_path(tables, "topic_messages"), at_least=2)
+    replay = replay_arrivals(read_table(spark, tables, "topic_messages"), folder, slices)
     job = WindowJob(Temperature(["1d"]), decode_readings(replay.stream()), folder)
     for _ in replay.deliveries():
         # Each run is a new query, which knows of the earlier messages only through the checkpoint.

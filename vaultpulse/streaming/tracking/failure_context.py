@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure
-from vaultpulse.functions.utc import HOUR, time_between
+from vaultpulse.functions.utc import HOUR
 from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.lookback import lookback_stats
+from vaultpulse.operators.periods import Periods
 from vaultpulse.schema import TEMPERATURE
 from vaultpulse.sources.storage import checkpointed
 from vaultpulse.streaming.job import BatchwiseJob, run_on_readings
@@ -25,7 +26,7 @@ class FailureContextJob(BatchwiseJob):
     """Keeps each failure with the temperatures of its disk and its vault in the `hours` before it.
 
     Readings that arrive after a failure still count for it. So the job logs the fields that it needs,
-    and each batch revises the failures from its earliest date to `hours` after its latest.
+    and each batch revises the failures of the days that it touches and of the `hours` after them.
     """
 
     def __init__(self, readings: DataFrame, folder: str, hours: int = 72):
@@ -40,14 +41,10 @@ class FailureContextJob(BatchwiseJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._log.append(rows, batch)
-        micros = F.unix_micros("date")
-        first, last = self._log.written_in(batch).agg(F.min(micros), F.max(micros)).first()
-        if first is None:
-            return
-        span = self._hours * HOUR
+        touched, span = Periods.of(self._log.written_in(batch)), self._hours * HOUR
         log = self._log.read(before=batch + 1)
-        failures = log.where(all_present("reading_id") & time_between("date", first, last + span)).drop("value")
-        points = log.where(all_present("value") & time_between("date", first - span, last + span))
+        failures = log.where(all_present("reading_id") & touched.hold_date(after=span)).drop("value")
+        points = log.where(all_present("value") & touched.hold_date(before=span, after=span))
         self._contexts.upsert(self._with_context(checkpointed(failures), points), batch)
 
     def results(self) -> DataFrame:

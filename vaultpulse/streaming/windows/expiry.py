@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from vaultpulse.operators import moments
 from vaultpulse.operators.closing import day_arrivals, with_closing_time, with_lateness
 from vaultpulse.operators.ranking import failure_ranking
 from vaultpulse.plans.vaults.questions import FailureRanking, Question, Temperature
-from vaultpulse.schema import TEMPERATURE
+from vaultpulse.schema import HOURS, TEMPERATURE
 from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
 
 log = logging.getLogger(__name__)
@@ -119,8 +120,8 @@ class RankingExpiryJob(ExpiryJob):
         return failure_ranking(disks, ["window_start", "closed_ts"], self._length)
 
 
-def _published(job_type: type[ExpiryJob], spark: SparkSession, tables: str) -> DataFrame:
-    job = run_in_arrival_order(spark, tables, partial(job_type, whole_instants=True))
+def _published(job_type: type[ExpiryJob], spark: SparkSession, tables: str, unused: Sequence[str]) -> DataFrame:
+    job = run_in_arrival_order(spark, tables, partial(job_type, whole_instants=True), unused)
     log.info("%s dropped %d readings that came after their day had closed", job.name, job.dropped())
     return job.results()
 
@@ -128,10 +129,10 @@ def _published(job_type: type[ExpiryJob], spark: SparkSession, tables: str) -> D
 @query
 def temperature_at_expiry_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each day's vault temperature statistics once, when the day closes."""
-    return _published(TemperatureExpiryJob, spark, tables)
+    return _published(TemperatureExpiryJob, spark, tables, unused=("serial_number", "model", "failure", HOURS))
 
 
 @query
 def failure_ranking_at_expiry_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each day's ten most failing vaults once, when the day closes."""
-    return _published(RankingExpiryJob, spark, tables)
+    return _published(RankingExpiryJob, spark, tables, unused=(HOURS, TEMPERATURE))

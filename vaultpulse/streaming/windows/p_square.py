@@ -10,7 +10,7 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.utc import DAY, time_bucket
 from vaultpulse.operators import p_square
 from vaultpulse.plans.vaults.questions import QUARTILES, HoursQuartiles
-from vaultpulse.schema import HOURS
+from vaultpulse.schema import HOURS, TEMPERATURE
 from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
 
 _KEYS = ("day_no", "vault_id")
@@ -55,4 +55,5 @@ def _quartiles(markers: DataFrame) -> DataFrame:
 @query
 def hours_p_square_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Track daily quartiles of power-on hours for vaults 1090 to 1120 with the P-square estimator."""
-    return run_in_arrival_order(spark, tables, PSquareJob).results()
+    unused = ("serial_number", "model", "failure", TEMPERATURE)
+    return run_in_arrival_order(spark, tables, PSquareJob, unused).results()

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultpulse.catalog import query
 from vaultpulse.plans.vaults.questions import QUESTIONS
-from vaultpulse.sources.replay import replay_arrivals
+from vaultpulse.sources.replay import replay_arrivals, slices_for
 from vaultpulse.sources.storage import work_folder
+from vaultpulse.sources.tables import read_table, table_path
 from vaultpulse.streaming.job import follow
 from vaultpulse.streaming.progress import throughput
 from vaultpulse.streaming.windows.questions import WindowJob, window_job
@@ -20,7 +21,8 @@ def trial_run(spark: SparkSession, tables: str, folder: str, min_batches: int =
 
     The first batch shows a job's cold start, and the later ones its pace with state to update.
     """
-    replay = replay_arrivals(spark, tables, "disk_readings", folder, at_least=min_batches)
+    slices = slices_for(spark, table_path(tables, "disk_readings"), at_least=min_batches)
+    replay = replay_arrivals(read_table(spark, tables, "disk_readings").drop("reading_id"), folder, slices)
     jobs = [window_job(question, replay.stream(), folder) for question in QUESTIONS]
     follow(replay, jobs)
     return jobs
