@@ -118,7 +118,17 @@ def test_named_queries_are_listed_and_run(spark, sample_tables, folder, capsys):
     assert [row["column_name"] for row in csv_rows(folder)] == list(RAW_COLUMNS)
 
 
-def test_a_wrong_input_ends_with_a_plain_message(exports, capsys):
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("preview {exports}", "export.csv is not a Parquet file"),
+        ("clean-raw {tables}/disk_readings.parquet {folder}", "date must be string but is timestamp"),
+        ("start dedup {folder}/nothing {folder} --once", "Path does not exist"),
+        ("start dedup {tables} {folder} --sizes 1d", "--sizes and --lateness apply only to"),
+        ("query nothing {tables}", "there is no query 'nothing'"),
+    ],
+)
+def test_a_wrong_input_ends_with_a_plain_message(exports, empty_tables, folder, capsys, command, message):
     with pytest.raises(SystemExit, match="1"):
-        main(["preview", exports])
-    assert "export.csv is not a Parquet file" in capsys.readouterr().err
+        main([word.format(exports=exports, tables=empty_tables, folder=folder) for word in command.split()])
+    assert message in capsys.readouterr().err

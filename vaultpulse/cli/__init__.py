@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from vaultpulse.cli import batch, streams
 from vaultpulse.session import build_session
 
@@ -26,5 +28,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["spark"] = build_session(master)
     try:
         run(**arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -15,7 +15,7 @@ from vaultpulse.plans.readings import exchange, ordering
 from vaultpulse.plans.vaults import restatement
 from vaultpulse.plans.vaults.backfill import backfill_question
 from vaultpulse.plans.vaults.questions import QUESTIONS
-from vaultpulse.schema import RAW_COLUMNS
+from vaultpulse.schema import RAW_COLUMNS, REQUIRED_COLUMNS, require_columns
 from vaultpulse.sources import avro
 from vaultpulse.sources.batch_table import open_table, publish
 from vaultpulse.sources.export_files import read_export_csv, read_export_lines
@@ -32,6 +32,7 @@ OUT = option("out", "the folder to write to; a later run takes the place of an e
 
 def _open_raw(spark: SparkSession, path: str, csv: bool) -> DataFrame:
     raw = read_export_csv(spark, path) if csv else open_table(spark, path)
+    require_columns(raw, dict.fromkeys(REQUIRED_COLUMNS, "string"))
     return accepted(raw) if OUTCOME in raw.columns else raw
 
 
