@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.rows import assert_rows, at, defined_result, numbered, reading
+from vaultpulse.catalog import all_queries
 from vaultpulse.cli import main
 from vaultpulse.schema import HOURS, RAW_COLUMNS, TEMPERATURE
 from vaultpulse.sources.batch_table import open_table
@@ -132,3 +134,10 @@ def test_a_wrong_input_ends_with_a_plain_message(exports, empty_tables, folder,
     with pytest.raises(SystemExit, match="1"):
         main([word.format(exports=exports, tables=empty_tables, folder=folder) for word in command.split()])
     assert message in capsys.readouterr().err
+
+
+def test_the_guide_lists_every_query_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert dict(re.findall(r"\[`(\w+)`]\S+ \| (.*?) \|", guide)) == {
+        name: function.__doc__ for name, function in all_queries().items()
+    }

@@ -130,9 +130,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_topic_hands_its_settings_to_the_kafka_source():
-    latest = Topic("readings", "broker:9092", "night", "latest").consumer_options()
+    latest = Topic("readings", "broker:9092", "night", "latest", {"kafka.security.protocol": "SSL"}).consumer_options()
     assert latest == {
         "kafka.bootstrap.servers": "broker:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "readings",
         "groupIdPrefix": "night",
         "startingOffsets": "latest",

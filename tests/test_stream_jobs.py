@@ -11,6 +11,7 @@ from tests.support.streams import Feed
 from vaultpulse import schema
 from vaultpulse.plans.vaults.questions import QUESTIONS, FailureRanking, Temperature
 from vaultpulse.schema import HOURS, READING_COLUMNS
+from vaultpulse.sources.batch_table import BatchTable
 from vaultpulse.sources.tables import read_table
 from vaultpulse.sources.topics import Topic
 from vaultpulse.streaming.ingestion.consumers import DecodeJob, PositionJob
@@ -135,6 +136,13 @@ def test_json_messages_parse_back(spark, tables):
         assert (row["date_text"], row["n_null_fields"]) == (expected["date"], list(expected.values()).count(None))
 
 
+def test_a_job_does_not_start_over_on_top_of_old_output(spark, feed, folder):
+    job = BurstJob(feed.stream(), folder)
+    BatchTable(spark, f"{folder}/failure_bursts", job.layout).append(job.results(), 0)
+    with pytest.raises(ValueError, match="has output but no checkpoint"):
+        job.catch_up()
+
+
 def test_progress_is_kept_across_runs(spark, feed, folder, after):
     for rows in ([reading()], [reading(), reading()]):
         after(window_job(Temperature(["1d"]), feed.stream(), folder), *rows)

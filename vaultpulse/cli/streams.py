@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from vaultpulse import schema
 from vaultpulse.cli.commands import Commands, option
 from vaultpulse.cli.output import OUTPUT, deliver
+from vaultpulse.functions.utc import MINUTE, time_bucket
 from vaultpulse.plans.vaults.questions import FailureRanking, HoursQuartiles, PooledHoursQuartiles, Temperature
 from vaultpulse.sources.batch_table import open_table
 from vaultpulse.sources.replay import Replay
@@ -67,6 +70,7 @@ REQUEST = (
     FOLDER,
     option("--topic", "the source holds the CSV messages of a topic", action="store_true"),
     option("--brokers", "Kafka servers; the source is then the name of a topic"),
+    option("--kafka", "an option of the Kafka connector", nargs=2, action="append", metavar=("KEY", "VALUE")),
     option("--group", "the consumer group", default=Topic.group),
     option("--start", "where a new group begins: earliest, latest or a time", type=_start_position, default=EARLIEST),
     option("--sizes", "the window sizes of a question, such as 30m 1d global", nargs="+"),
@@ -85,6 +89,7 @@ class Request:
     folder: str
     topic: bool
     brokers: str | None
+    kafka: list[list[str]] | None
     group: str
     start: str | datetime
     sizes: list[str] | None
@@ -118,21 +123,21 @@ class Request:
         return self._files(schema.DELIVERED_READING)
 
     def _topic(self) -> Topic:
-        return Topic(self.source, self.brokers, self.group, self.start)
+        return Topic(self.source, self.brokers, self.group, self.start, dict(self.kafka or ()))
 
     def _files(self, ddl: str) -> DataFrame:
         return stream_folder(self.spark, self.source, ddl, nested=True)
 
 
-def _forwarded(jobs: list[StreamJob], brokers: str) -> list[StreamJob]:
+def _forwarded(jobs: list[StreamJob], topic_of: Callable[[str], Topic]) -> list[StreamJob]:
     """Have the questions send their answers, and return the jobs that send the messages of the others."""
     questions = [job for job in jobs if isinstance(job, WindowJob)]
     publishers = [job for job in jobs if isinstance(job, PostIngestJob | JsonJob)]
     if not questions and not publishers:
         raise ValueError(f"{jobs[0].name} has nothing to forward")
     for job in questions:
-        job.topic = Topic(job.question.channel, brokers)
-    return [KafkaJob(job.payloads(), job.folder, Topic(job.channel, brokers)) for job in publishers]
+        job.topic = topic_of(job.question.channel)
+    return [KafkaJob(job.payloads(), job.folder, topic_of(job.channel)) for job in publishers]
 
 
 @commands(
@@ -142,16 +147,14 @@ def _forwarded(jobs: list[StreamJob], brokers: str) -> list[StreamJob]:
     option("--show", "also print these columns or SQL expressions of the readings", nargs="+", metavar="COLUMN"),
     option("--forward", "also send messages and answers to Kafka topics named like their channels", metavar="BROKERS"),
 )
-def start(
-    spark: SparkSession, interval: str, once: bool, show: list[str] | None, forward: list[str] | None, **named
-) -> None:
+def start(spark: SparkSession, interval: str, once: bool, show: list[str] | None, forward: str | None, **named) -> None:
     """Run a stream job until it is stopped."""
     request = Request(spark, **named)
     jobs = request.make_jobs()
     if show:
         jobs.append(PrintJob(f"show_{jobs[0].name}", request.readings().selectExpr(*show), request.folder))
     if forward:
-        jobs += _forwarded(jobs, forward)
+        jobs += _forwarded(jobs, partial(Topic, brokers=forward, options=dict(request.kafka or ())))
     if once:
         for job in jobs:
             job.catch_up()
@@ -188,7 +191,7 @@ def report(spark: SparkSession, folder: str, save: str | None, rows: int) -> Non
 )
 def replay(spark: SparkSession, readings: str, out: str, by: str, slices: int, pause: float) -> None:
     """Deliver stored readings in order and bit by bit to a folder that stream jobs read."""
-    stream = Replay.in_equal_slices(open_table(spark, readings), F.unix_micros(by), out, slices)
+    stream = Replay.in_equal_slices(open_table(spark, readings), time_bucket(by, MINUTE), out, slices)
     for number in stream.deliveries():
         log.info("delivered slice %d to %s", number, stream.inbox)
         time.sleep(pause)

@@ -30,4 +30,4 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     magnitude = F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * _BLOCKS_PER_DOUBLING)
     histograms = Sequences(rows.groupBy(*keys, value).count(), keys, [value])
-    return histograms.split(magnitude.cast("int")).scan(n_below=sum_before(F.col("count")))
+    return histograms.split(F.zeroifnull(magnitude.cast("int"))).scan(n_below=sum_before(F.col("count")))

@@ -13,6 +13,8 @@ from vaultpulse.schema import ERROR_COUNTERS, HOURS, SMART_ATTRIBUTES
 from vaultpulse.sources.tables import read_table
 
 USUAL_RANGE = {"min_value": 0.0, "p50": 0.5, "p90": 0.9, "p99": 0.99, "max_value": 1.0}
+# The first step of merging a model's sketches is shared among this many tasks.
+MERGE_SHARES = 256
 
 
 def _as_doubles(archive: DataFrame, key: str) -> DataFrame:
@@ -24,15 +26,19 @@ def _as_doubles(archive: DataFrame, key: str) -> DataFrame:
 def attribute_quantiles(archive: DataFrame) -> DataFrame:
     """Per model and attribute: counts, exact extremes, and estimates of the median and the upper tail.
 
-    A sketch knows its count and its extremes exactly, so only the zeros are counted beside it.
+    A sketch knows its count and its extremes exactly, so only the zeros are counted beside it. Models
+    are few and every task has sketches of each, so these are merged in two steps.
     """
-    sketches = aggregate_each(
-        _as_doubles(archive.where(all_present("model")), "model").groupBy("model"),
+    rows = _as_doubles(archive.where(all_present("model")), "model")
+    shares = aggregate_each(
+        rows.withColumn("share", F.spark_partition_id() % MERGE_SHARES).groupBy("model", "share"),
         SMART_ATTRIBUTES,
         "attribute",
         sketch=f"kll_sketch_agg_double({{0}}, {SKETCH_SIZE})",
         n_zero="count_if({0} = 0)",
     )
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"), F.sum("n_zero").alias("n_zero")
+    sketches = shares.groupBy("model", "attribute").agg(*merged)
     filled = sketches.withColumn("n_values", F.kll_sketch_get_n_double("sketch")).where("n_values > 0")
     points = F.kll_sketch_get_quantile_double("sketch", F.lit(list(USUAL_RANGE.values())))
     named = (points[place].alias(name) for place, name in enumerate(USUAL_RANGE))

@@ -13,7 +13,7 @@ from vaultpulse.functions.text import parse_time
 from vaultpulse.functions.utc import replay_delay
 from vaultpulse.operators.columns import computed_once
 from vaultpulse.operators.sequences import previous_row, sum_before
-from vaultpulse.plans.exports.lines import below_headers, header_numbers, in_file_order
+from vaultpulse.plans.exports.lines import below_headers, header_numbers, in_file_order, line_block
 from vaultpulse.sources.replay import Replay, slices_for
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table, table_path
@@ -40,7 +40,7 @@ def send_exports(lines: DataFrame, folder: str, slices: int = 1) -> DataFrame:
     They appear in `slices` deliveries, each file's in ascending `tuple_no`. Nothing waits for a delay.
     """
     envelope = {"post_id": F.monotonically_increasing_id(), "received_ts": F.current_timestamp()}
-    replay = Replay.in_equal_slices(export_messages(lines).withColumns(envelope), F.col("tuple_no"), folder, slices)
+    replay = Replay.in_equal_slices(export_messages(lines).withColumns(envelope), line_block(), folder, slices)
     deliveries = list(replay.deliveries())
     sent = replay.delivered().drop(*envelope)
     log.info("%d tuples are in %s after %d deliveries", sent.count(), replay.inbox, len(deliveries))

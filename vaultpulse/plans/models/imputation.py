@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present
 from vaultpulse.operators.joins import lookup_table
-from vaultpulse.operators.quantiles import ACCURACY
 from vaultpulse.schema import TEMPERATURE
 from vaultpulse.sources.storage import checkpointed, measured, staged
 from vaultpulse.sources.tables import read_table
@@ -59,6 +58,13 @@ def _cells(training: DataFrame) -> DataFrame:
     return training.groupBy(*FACTORS).agg(F.count(plausible).alias("n"), F.sum(plausible).alias("total"), *extremes)
 
 
+def _median(training: DataFrame) -> float | None:
+    """From a histogram in which sensor faults count as the nearest plausible temperature."""
+    degrees = F.least(F.greatest(TEMPERATURE, F.lit(PLAUSIBLE[0])), F.lit(PLAUSIBLE[1]))
+    histogram = training.groupBy(degrees.alias("degrees")).count()
+    return histogram.agg(F.percentile("degrees", 0.5, F.col("count"))).first()[0]
+
+
 def impute_temperatures(readings: DataFrame) -> Imputation:
     """Estimate the missing and the held-out temperatures.
 
@@ -81,7 +87,7 @@ def impute_temperatures(readings: DataFrame) -> Imputation:
         temperature.alias("actual_s194"),
         F.least(F.greatest("estimate", least), greatest).alias("estimate_s194"),
     )
-    median = rows.where(is_training).agg(F.percentile_approx(temperature, 0.5, ACCURACY)).first()[0]
+    median = _median(rows.where(is_training))
     errors = {"held_out_error": F.col("estimate_s194"), "median_error": F.lit(median).cast("double")}
     means = {name: F.avg(F.abs(F.col("actual_s194") - answer)) for name, answer in errors.items()}
     stored, found = measured(estimates, staged, **means)

@@ -29,15 +29,14 @@ def is_complete() -> Column:
 
 
 def cast_required(text: DataFrame) -> DataFrame:
-    """Cast the required fields of trimmed rows, and add the `reason` for the first one that fails."""
-    casts = {
-        "date": parse_time(F.col("date")),
-        "failure": parse_int(F.col("failure")),
-        "vault_id": parse_int(F.col("vault_id")),
-        HOURS: parse_decimal(F.col(HOURS)),
-    }
-    reason = first_fault(**{f"bad_{name}": F.col(name).isNull() for name in casts})
-    return computed_once(text, **casts).withColumn("reason", reason)
+    """Cast the required fields of trimmed rows, and add the `reason` for the first one that fails.
+
+    The integers come first, so that a filter on vault or failure spares most rows the other casts.
+    """
+    integers = computed_once(text, failure=parse_int(F.col("failure")), vault_id=parse_int(F.col("vault_id")))
+    typed = computed_once(integers, date=parse_time(F.col("date")), s9_power_on_hours=parse_decimal(F.col(HOURS)))
+    faults = {f"bad_{name}": F.col(name).isNull() for name in ("date", "failure", "vault_id", HOURS)}
+    return typed.withColumn("reason", first_fault(**faults))
 
 
 def typed_readings(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
+from vaultpulse.functions.utc import MINUTE, time_bucket
 from vaultpulse.session import job_settings
 from vaultpulse.sources import storage
 from vaultpulse.sources.tables import BATCH_BYTES, NO_FILE_EXPIRY
@@ -38,7 +39,10 @@ class Replay:
 
     @classmethod
     def in_equal_slices(cls, rows: DataFrame, position: Column, folder: str, slices: int) -> Replay:
-        """Slices of ascending `position`. Rows of equal position share one, and those without come first."""
+        """Slices of ascending `position`. Rows of equal position share one, and those without come first.
+
+        The rows of each position are counted, so it should be coarse, such as the number of a minute.
+        """
         sliced = rows.withColumn("slice", _slice_number(position, _cuts(rows, position, slices)))
         return cls(sliced.hint("rebalance", "slice") if slices > _UNSHUFFLED_SLICES else sliced, folder)
 
@@ -67,15 +71,16 @@ def slices_for(spark: SparkSession, path: str, at_least: int = 1) -> int:
 
 def replay_arrivals(rows: DataFrame, folder: str, slices: int) -> Replay:
     """A replay of a stored stream in the order of `ingest_ts`."""
-    return Replay.in_equal_slices(rows, F.unix_micros("ingest_ts"), f"{folder}/replay", slices)
+    return Replay.in_equal_slices(rows, time_bucket("ingest_ts", MINUTE), f"{folder}/replay", slices)
 
 
 def _cuts(rows: DataFrame, position: Column, slices: int) -> Sequence[int]:
     if slices < 2:
         return []
     shares = [number / slices for number in range(1, slices)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100 * slices)).first()[0]
-    return sorted(set(cuts or ()))
+    counts = rows.groupBy(position.alias("position")).count()
+    cuts = counts.agg(F.percentile("position", shares, F.col("count"))).first()[0]
+    return sorted(set(map(math.floor, cuts or ())))
 
 
 def _slice_number(position: Column, cuts: Sequence[int], first: int = 0) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,15 @@ class Topic:
     With `brokers`, `name` is a Kafka topic, which needs Spark's Kafka connector package. Without,
     it is the path of the folder. `start` is 'earliest', 'latest', or an instant with a time zone,
     meaning the latest offsets as of then. It applies to a group's first run only: later runs
-    continue from where the group stopped.
+    continue from where the group stopped. `options` go to the connector as they are, such as
+    'kafka.security.protocol' or 'maxOffsetsPerTrigger'.
     """
 
     name: str
     brokers: str | None = None
     group: str = "vaultpulse"
     start: str | datetime = EARLIEST
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         has_zone = isinstance(self.start, datetime) and self.start.tzinfo is not None
@@ -38,18 +41,16 @@ class Topic:
             raise ValueError(f"start must be {EARLIEST!r}, {LATEST!r} or a time with a zone, not {self.start!r}")
 
     def consumer_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "groupIdPrefix": self.group}
+        options = self._connection() | {"subscribe": self.name, "groupIdPrefix": self.group}
         if isinstance(self.start, str):
             return options | {"startingOffsets": self.start}
         just_after = (self.start - EPOCH) // timedelta(milliseconds=1) + 1
         return options | {"startingTimestamp": str(just_after), "startingOffsetsByTimestampStrategy": LATEST}
 
-    def producer_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-
     def send(self, messages: DataFrame) -> None:
         """Add each `payload` of a table to a Kafka topic."""
-        messages.selectExpr("payload AS value").write.format("kafka").options(**self.producer_options()).save()
+        writer = messages.selectExpr("payload AS value").write.format("kafka")
+        writer.options(**self._connection(), topic=self.name).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now, as a table."""
@@ -75,6 +76,9 @@ class Topic:
             messages = messages.join(F.broadcast(self._start_offsets(spark, folder)), "partition_no", "left")
         return messages.withColumn("is_consumed", F.expr("start_offset IS NULL OR offset_no > start_offset"))
 
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, **self.options}
+
     def _start_offsets(self, spark: SparkSession, folder: str) -> DataFrame:
         """The last offset to skip in each partition, saved on the first run and never moved."""
         saved = BatchTable(spark, f"{folder}/start_offsets/{self.group}", "partition_no bigint, start_offset bigint")

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultpulse.functions.csv_text import csv_fields, unescaped
 from vaultpulse.functions.text import empty_as_null, parse_decimal, parse_int, parse_time
 from vaultpulse.operators.columns import computed_once
 from vaultpulse.operators.screening import accepted, first_fault, verdict
-from vaultpulse.schema import READING_COLUMNS, READING_TYPES
+from vaultpulse.schema import HOURS, READING_COLUMNS, TEMPERATURE
 
-_PARSERS = {
-    "timestamp": parse_time,
-    "string": lambda text: unescaped(empty_as_null(text)),
-    "int": parse_int,
-    "float": lambda text: parse_decimal(text, "float"),
-}
+
+def _field(name: str) -> Column:
+    return F.trim(F.get("fields", READING_COLUMNS.index(name)))
+
+
+def _typed(split: DataFrame) -> DataFrame:
+    """The fields by which jobs choose readings are parsed first, and the others only for jobs that use them."""
+    chosen_by = computed_once(split, failure=parse_int(_field("failure")), vault_id=parse_int(_field("vault_id")))
+    return computed_once(chosen_by, date=parse_time(_field("date"))).withColumns(
+        {
+            "serial_number": unescaped(empty_as_null(_field("serial_number"))),
+            "model": unescaped(empty_as_null(_field("model"))),
+            HOURS: parse_decimal(_field(HOURS), "float"),
+            TEMPERATURE: parse_int(_field(TEMPERATURE)),
+        }
+    )
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:
@@ -24,10 +34,6 @@ def screen_messages(messages: DataFrame) -> DataFrame:
 
     Only the date is indispensable; any other field that is empty or unreadable becomes null.
     """
-    split = computed_once(messages, fields=csv_fields(F.col("payload")))
-    typed = {
-        name: _PARSERS[kind](F.trim(F.get("fields", place))) for place, (name, kind) in enumerate(READING_TYPES.items())
-    }
     reason = first_fault(
         no_payload=F.col("payload").isNull(),
         broken_quoting=F.col("fields").isNull(),
@@ -35,7 +41,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
         bad_date=F.col("date").isNull(),
     )
     envelope = [name for name in messages.columns if name != "payload"]
-    judged = computed_once(split, **typed).withColumn("reason", reason)
+    judged = _typed(computed_once(messages, fields=csv_fields(F.col("payload")))).withColumn("reason", reason)
     return judged.select(*envelope, *READING_COLUMNS, *verdict(F.col("payload")))
 
 

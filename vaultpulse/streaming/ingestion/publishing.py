@@ -12,7 +12,6 @@ from vaultpulse.functions.readings import is_finite
 from vaultpulse.operators.joins import lookup_table, null_safe_join
 from vaultpulse.operators.periods import Periods
 from vaultpulse.schema import HOURS, READING_COLUMNS
-from vaultpulse.sources.storage import staged
 from vaultpulse.sources.tables import empty_table
 from vaultpulse.sources.topics import Topic
 from vaultpulse.streaming.job import AppendJob, BatchwiseJob, run_on_readings
@@ -30,11 +29,15 @@ class DedupJob(BatchwiseJob):
         # Undated readings get files of their own, so that all others can be skipped by their range of dates.
         kind = F.expr("if(date IS NULL, 'undated', 'dated') AS kind")
         super().__init__(f"dedup_{channel}", readings.select(*READING_COLUMNS, kind), folder)
+        self._fresh = self.state_table("fresh", schema.ddl_of(self.source))
         self._written = self.output_table(channel, schema.ddl_of(self.source), partition_by=["kind"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         distinct = rows.distinct()
-        self._written.append(distinct if batch == 0 else self._unseen(staged(distinct), batch), batch)
+        if batch > 0:
+            self._fresh.replace(distinct, batch)
+            distinct = self._unseen(self._fresh.written_in(batch), batch)
+        self._written.append(distinct, batch)
 
     def results(self) -> DataFrame:
         return self._written.read().drop("kind")

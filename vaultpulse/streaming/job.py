@@ -54,6 +54,7 @@ class StreamJob(ABC):
         self.home = f"{self.folder}/jobs/{name}"
         self.progress = ProgressLog(self.spark, f"{self.home}/progress", name)
         self._query: StreamingQuery | None = None
+        self._outputs: list[BatchTable] = []
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -65,6 +66,9 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = CONTINUOUSLY) -> Self:
         """Run in the background with a batch per `interval`; with None, end once the input at hand is done."""
+        if self.has_output() and not storage.matching(self.spark, self.home, "checkpoint/offsets/*"):
+            # Batches would be numbered from 0 again, and be taken for repeats of those in the output.
+            raise ValueError(f"{self.name} has output but no checkpoint in {self.folder}; start it in a new folder")
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         with job_settings(self.spark, self._settings()):
             writer = self.writer().option("checkpointLocation", f"{self.home}/checkpoint")
@@ -105,7 +109,13 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.home}/{name}", ddl, **options)
 
     def output_table(self, name: str, ddl: str, **options) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", ddl, **options)
+        table = BatchTable(self.spark, f"{self.folder}/{name}", ddl, **options)
+        self._outputs.append(table)
+        return table
+
+    def has_output(self) -> bool:
+        """Whether any batch has been written."""
+        return any(table.next_batch() > 0 for table in self._outputs)
 
     def _settings(self) -> dict[str, str]:
         settings = dict(_STATE_SETTINGS)

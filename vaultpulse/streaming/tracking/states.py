@@ -43,7 +43,10 @@ class DiskStateJob(UpsertJob):
 
 
 class TemperatureStateJob(BatchwiseJob):
-    """Merges the stream into one stored state per vault. The history is read once, by `seed`."""
+    """Merges the stream into one stored state per vault. The history is read once, by `seed`.
+
+    It becomes the table's batch 0, so the batches of the stream are stored from 1.
+    """
 
     def __init__(self, readings: DataFrame, folder: str, question: Temperature = Temperature()):
         self._question = question
@@ -57,8 +60,10 @@ class TemperatureStateJob(BatchwiseJob):
             self._states.replace(_vault_states(history, "n_archive", "n_stream"), 0)
         return self
 
+    def has_output(self) -> bool:
+        return self._states.next_batch() > 1
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # The table's batch 0 is the history.
         version = batch + 1
         fresh = _vault_states(rows, "n_stream", "n_archive").withColumn("is_fresh", F.lit(True))
         merged = moments.merge_moments(
