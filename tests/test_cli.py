@@ -92,6 +92,17 @@ def test_any_job_can_read_a_topic(spark, awkward_tables, folder, capsys):
     assert sum(int(row["n_readings"]) for row in csv_rows(f"{folder}/saved")) == len(decoded)
 
 
+def test_commands_on_stored_readings(spark, feed, folder, capsys):
+    late = reading(ingest_ts=at(2), failure=2)
+    feed.deliver(numbered([reading(vault_id=1100), reading(at(1), vault_id=1100), late]))
+    for command in ("validate-readings", "export-readings", "order-readings", "restate", "summarise-hours"):
+        main([command, str(feed.folder), f"{folder}/{command}"])
+    assert re.search(r"\|failure +\|1 .*inserted", capsys.readouterr().out, re.DOTALL)
+    assert len(csv_rows(f"{folder}/export-readings")) == open_table(spark, f"{folder}/order-readings").count() == 3
+    main(["roll-up-hours", f"{folder}/summarise-hours", "--save", f"{folder}/rolled"])
+    assert [row["n_summaries"] for row in csv_rows(f"{folder}/rolled") if row["window_size"] == "global"] == ["2"]
+
+
 def test_a_replay_feeds_a_job(spark, feed, folder):
     feed.deliver(numbered(reading(at(day)) for day in range(6)))
     main(["replay", str(feed.folder), folder, "--slices", "3", "--pause", "0"])

@@ -2,11 +2,24 @@
 
 import json
 import time
+from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
 
-from tests.support.rows import assert_rows, at, grouped, is_finite, keyed, numbered, reading, records, stored
+from tests.support.rows import (
+    assert_rows,
+    at,
+    grouped,
+    is_finite,
+    keyed,
+    numbered,
+    reading,
+    records,
+    stored,
+    window_start,
+)
 from tests.support.streams import Feed
 from vaultpulse import schema
 from vaultpulse.plans.vaults.questions import QUESTIONS, FailureRanking, Temperature
@@ -22,7 +35,7 @@ from vaultpulse.streaming.tracking.silence import SilenceJob
 from vaultpulse.streaming.tracking.stretches import BurstJob, OverheatJob
 from vaultpulse.streaming.windows.expiry import TemperatureExpiryJob
 from vaultpulse.streaming.windows.performance import stream_latency_report, stream_throughput_report
-from vaultpulse.streaming.windows.questions import window_job
+from vaultpulse.streaming.windows.questions import temperature_watermark_stream, window_job
 
 
 @pytest.fixture
@@ -50,6 +63,17 @@ def test_a_lateness_forgets_old_windows_but_keeps_their_results(feed, folder, af
     assert_rows(results.select("window_start", count), [(at(0), 1), (at(4), 2), (at(5), 1)])
 
 
+def test_a_watermark_drops_no_reading_within_its_lateness(spark, tables):
+    found = keyed(temperature_watermark_stream(spark, tables), "window_start", "vault_id")
+    counted = (row for row in stored(tables, "disk_readings") if row["date"] and row["vault_id"] in range(1000, 1021))
+    newest, arrived, timely = datetime.min, Counter(), Counter()
+    for row in sorted(counted, key=lambda row: (row["ingest_ts"], row["date"])):
+        newest, day = max(newest, row["date"]), window_start(row["date"], "1d")
+        arrived[day, row["vault_id"]] += 1
+        timely[day, row["vault_id"]] += (newest - day).days < 3
+    assert timely <= Counter({key: row["n_events"] for key, row in found.items()}) <= arrived
+
+
 @pytest.mark.parametrize("sizes", [["global"], ["2d", "3d"], ["1 day"]])
 def test_windows_that_cannot_expire_are_refused(feed, folder, sizes):
     with pytest.raises(ValueError):

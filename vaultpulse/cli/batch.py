@@ -12,7 +12,7 @@ from vaultpulse.plans.archive import upkeep
 from vaultpulse.plans.exports import audits, loading, sending
 from vaultpulse.plans.raw import cleaning, profiling
 from vaultpulse.plans.readings import exchange, ordering
-from vaultpulse.plans.vaults import restatement
+from vaultpulse.plans.vaults import hours, restatement
 from vaultpulse.plans.vaults.backfill import backfill_question
 from vaultpulse.plans.vaults.questions import QUESTIONS
 from vaultpulse.schema import RAW_COLUMNS, REQUIRED_COLUMNS, require_columns
@@ -89,8 +89,10 @@ def send_exports(spark: SparkSession, exports: str, out: str) -> None:
 @commands(RAW, RAW_IS_CSV)
 def profile_raw(spark: SparkSession, raw: str, csv: bool) -> None:
     """Print the quality of a raw export, and the missing values and types of its columns."""
+    rows = _open_raw(spark, raw, csv)
+    profiling.log_stage_types(rows)
     for profile in (profiling.quality_report, profiling.null_counts, profiling.infer_column_types):
-        profile(_open_raw(spark, raw, csv)).show(len(RAW_COLUMNS), truncate=False)
+        profile(rows).show(len(RAW_COLUMNS), truncate=False)
 
 
 @commands(RAW, OUT, RAW_IS_CSV)
@@ -148,6 +150,18 @@ def restate(spark: SparkSession, readings: str, out: str) -> None:
     restatement.restate_days(open_table(spark, readings), restatement.daily_table(spark, out)).show()
 
 
+@commands(READINGS, OUT)
+def summarise_hours(spark: SparkSession, readings: str, out: str) -> None:
+    """Store a small summary of power-on hours for each vault and half hour."""
+    publish(hours.summarise_hours(open_table(spark, readings)), out)
+
+
+@commands(option("summaries", "the output of summarise-hours"), *OUTPUT)
+def roll_up_hours(spark: SparkSession, summaries: str, save: str | None, rows: int) -> None:
+    """Give hourly, daily and all-time quartiles of power-on hours from the stored summaries alone."""
+    deliver(hours.roll_up_summaries(open_table(spark, summaries)), save, rows)
+
+
 @commands(option("record", "the record to describe", choices=list(avro.RECORDS)))
 def avro_schema(record: str) -> None:
     """Print the Avro schema of a record, for a schema registry or an ingestion tool."""

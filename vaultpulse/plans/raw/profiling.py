@@ -46,9 +46,10 @@ def quality_report(raw: DataFrame) -> DataFrame:
     return flags.selectExpr(f"inline(array({stage('before', 'true')}, {stage('after', 'is_complete')}))")
 
 
-def stage_types(raw: DataFrame) -> dict[str, str]:
-    """The names and types of the required columns, before and after cleaning."""
-    return {"before": schema.ddl_of(raw.select(*REQUIRED_COLUMNS)), "after": schema.ddl_of(accepted(screen_raw(raw)))}
+def log_stage_types(raw: DataFrame) -> None:
+    """Report the names and types of the required columns, before and after cleaning."""
+    log.info("columns before cleaning: %s", schema.ddl_of(raw.select(*REQUIRED_COLUMNS)))
+    log.info("columns after cleaning: %s", schema.ddl_of(accepted(screen_raw(raw))))
 
 
 def null_counts(raw: DataFrame) -> DataFrame:
@@ -95,8 +96,7 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
 def raw_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report the quality of the raw export before and after incomplete rows and headers are dropped."""
     raw = read_table(spark, tables, "smart_raw")
-    for stage, columns in stage_types(raw).items():
-        log.info("columns %s cleaning: %s", stage, columns)
+    log_stage_types(raw)
     return quality_report(raw)
 
 

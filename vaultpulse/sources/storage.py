@@ -97,17 +97,20 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if configured is None and not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vaultpulse-"))
+        context.setCheckpointDir(configured or _until_exit(spark, tempfile.mkdtemp(prefix="vaultpulse-")))
     return configured or context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder on shared storage that lasts until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+    return _until_exit(spark, f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = _locate(spark, new_folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return folder
+    return new_folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

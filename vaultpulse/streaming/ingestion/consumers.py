@@ -45,10 +45,6 @@ class DecodeJob(AppendJob):
         rejected = quarantined(super().results())
         return rejected.selectExpr("partition_no", "offset_no", "ingest_ts", "reason", "original AS payload")
 
-    def show(self, *projection: str, rows: int = 20) -> None:
-        """Print SQL expressions of the decoded readings."""
-        self.results().selectExpr(*projection).show(rows, truncate=False)
-
 
 class PositionJob(UpsertJob):
     """Accounts for what a consumer group has skipped and consumed, and saves its position in each partition."""

@@ -240,5 +240,7 @@ def run_in_arrival_order(
     folder = storage.work_folder(spark, "stream")
     replay = replay_arrivals(read_table(spark, tables, "disk_readings").drop(*unused), folder, slices)
     job = make_job(replay.stream(), folder)
-    follow(replay, [job])
+    # The job rests during a delivery, since on an object store a folder is not moved at once.
+    for _ in replay.deliveries():
+        job.catch_up()
     return job

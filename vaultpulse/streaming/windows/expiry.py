@@ -54,14 +54,16 @@ class ExpiryJob(BatchwiseJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._days.replace(self._advanced_days(rows, batch), batch)
         self._tallies.append(self._tallied(rows, batch), batch)
-        self._published.append(self.summarise(self._tallies.written_in(batch).where("fate = 'due'")), batch)
+        tallies = self._tallies.written_in(batch)
+        self._published.append(self.summarise(tallies.where("fate = 'due'")), batch)
+        log.info("%s batch %d: %d readings dropped, since their day had closed", self.name, batch, _dropped(tallies))
 
     def results(self) -> DataFrame:
         return self._published.read()
 
     def dropped(self) -> int:
         """How many readings would have counted, had they come before their day closed."""
-        return self._tallies.read().where("fate = 'dropped'").agg(F.sum("n")).first()[0] or 0
+        return _dropped(self._tallies.read())
 
     def _advanced_days(self, rows: DataFrame, batch: int) -> DataFrame:
         """All days seen so far, with their close and the batch that they are `due_in`."""
@@ -86,6 +88,10 @@ class ExpiryJob(BatchwiseJob):
         return groups.agg(F.sum("n").alias("n"), F.min("date").alias("first_ts"))
 
 
+def _dropped(tallies: DataFrame) -> int:
+    return tallies.where("fate = 'dropped'").agg(F.sum("n")).first()[0] or 0
+
+
 class TemperatureExpiryJob(ExpiryJob):
     """Each vault's temperature statistics of a day, as they stood when it closed."""
 
@@ -121,9 +127,7 @@ class RankingExpiryJob(ExpiryJob):
 
 
 def _published(job_type: type[ExpiryJob], spark: SparkSession, tables: str, unused: Sequence[str]) -> DataFrame:
-    job = run_in_arrival_order(spark, tables, partial(job_type, whole_instants=True), unused)
-    log.info("%s dropped %d readings that came after their day had closed", job.name, job.dropped())
-    return job.results()
+    return run_in_arrival_order(spark, tables, partial(job_type, whole_instants=True), unused).results()
 
 
 @query

@@ -21,9 +21,13 @@ from vaultpulse.plans.vaults.questions import (
     Question,
     Temperature,
 )
+from vaultpulse.schema import TEMPERATURE
 from vaultpulse.sources.batch_table import UPSERTS_PER_REWRITE, BatchTable
+from vaultpulse.sources.replay import replay_arrivals, slices_for
+from vaultpulse.sources.storage import work_folder
+from vaultpulse.sources.tables import read_table, table_path
 from vaultpulse.sources.topics import Topic
-from vaultpulse.streaming.job import UpsertJob, run_on_readings
+from vaultpulse.streaming.job import UpsertJob, follow, run_on_readings
 from vaultpulse.streaming.progress import watch_latency
 
 _FIRST_ENTRY, _LAST_ENTRY = "first_entered_ts", "last_entered_ts"
@@ -155,6 +159,19 @@ def temperature_global_stream(spark: SparkSession, tables: str) -> DataFrame:
     return _final_results(Temperature([GLOBAL]), spark, tables)
 
 
+@query
+def temperature_watermark_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Track the daily vault temperatures in a state of bounded size, by forgetting days two behind the newest."""
+    folder = work_folder(spark, "watermark")
+    slices = slices_for(spark, table_path(tables, "disk_readings"), at_least=2)
+    readings = read_table(spark, tables, "disk_readings").select("ingest_ts", "date", "vault_id", TEMPERATURE)
+    question = Temperature(["1d"])
+    replay = replay_arrivals(readings.where(question.counts()), folder, slices)
+    job = window_job(question, replay.stream(), folder, lateness="2 days")
+    follow(replay, [job])
+    return job.results().drop("window_size")
+
+
 @query
 def failure_ranking_1d_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Rank the ten vaults with the most failures per day, with their failed disks."""
