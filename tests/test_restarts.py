@@ -1,6 +1,7 @@
 """Batching, stops and crashes change no result of a stream job."""
 
 import random
+import time
 from functools import partial
 
 import pytest
@@ -15,7 +16,8 @@ from vaultpulse.sources.tables import read_table
 from vaultpulse.sources.topics import Topic
 from vaultpulse.streaming.ingestion.consumers import DecodeJob
 from vaultpulse.streaming.ingestion.late import LateReadingsJob
-from vaultpulse.streaming.ingestion.publishing import DedupJob
+from vaultpulse.streaming.ingestion.publishing import DedupJob, JsonJob
+from vaultpulse.streaming.job import running
 from vaultpulse.streaming.system import System
 from vaultpulse.streaming.tracking.failure_context import FailureContextJob
 from vaultpulse.streaming.tracking.silence import SilenceJob
@@ -115,3 +117,13 @@ def test_the_whole_system_resumes(spark, tmp_path, folder, fleet):
     system = run_in_thirds(feed, stored(fleet, "listener_posts"), lambda: System(feed.stream(), folder))
     assert_same_table(system.ingestion.results(), defined_result("post_ingest_stream", fleet))
     assert_same_table(system.summary(), defined_result("posts_to_results_job", fleet))
+
+
+@pytest.mark.parametrize("job_type", [partial(window_job, FailureRanking()), JsonJob], ids=["ranking", "json"])
+def test_a_stop_in_the_middle_of_a_batch(spark, feed, tmp_path, fleet, job_type):
+    for part, pause in enumerate((0.1, 0.3, 0.6, 1.0)):
+        feed.deliver(by_arrival(fleet)[part::4])
+        with running([job_type(feed.stream(), str(tmp_path / "stopped"))]):
+            time.sleep(pause)
+    stopped, undisturbed = (job_type(feed.stream(), str(tmp_path / name)) for name in ("stopped", "undisturbed"))
+    assert_same_table(stopped.catch_up().results(), undisturbed.catch_up().results())

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vaultpulse.operators.joins import lookup_table
+from vaultpulse.sources.storage import staged
 
 # Keys are counted in this many hash buckets. A bucket is heavy if it has so many times the rows of an even
 # share, and at least so many rows. A key that goes unnoticed thus holds at most an 8,192nd of a large table.
@@ -79,10 +80,13 @@ class Sequences:
         return replace(self, block=block)
 
     def thinned(self, *merges: Column) -> Sequences:
-        """Where sequences are cut, aggregate the rows that tie in the order, since no cut can part them."""
+        """Where sequences are cut, aggregate the rows that tie in the order, since no cut can part them.
+
+        The result is stored, because every scan of cut sequences reads them twice.
+        """
         if self.block is None:
             return self
-        return replace(self, rows=self.rows.groupBy(*self.keys, *self.order).agg(*merges))
+        return replace(self, rows=staged(self.rows.groupBy(*self.keys, *self.order).agg(*merges)))
 
     def greatest(self, value: str) -> Sequences:
         """Of rows that tie in the order, only one with the greatest `value`."""

@@ -118,13 +118,12 @@ class StreamJob(ABC):
         return any(table.next_batch() > 0 for table in self._outputs)
 
     def _settings(self) -> dict[str, str]:
-        settings = dict(_STATE_SETTINGS)
-        if storage.is_local(self.spark, self.folder):
-            settings |= _LOCAL_DISK_SETTINGS
-        if runs_locally(self.spark):
-            # Stateful queries do not merge small partitions, and each one costs a state store.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return settings
+        if not runs_locally(self.spark):
+            return _STATE_SETTINGS
+        # Stateful queries do not merge small partitions, and each one costs a state store.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        disk = _LOCAL_DISK_SETTINGS if storage.is_local(self.spark, self.folder) else {}
+        return _STATE_SETTINGS | partitions | disk
 
 
 class BatchwiseJob(StreamJob):

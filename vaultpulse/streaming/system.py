@@ -61,7 +61,7 @@ def topic_temperature_job(spark: SparkSession, tables: str) -> DataFrame:
     folder = work_folder(spark, "topic")
     slices = slices_for(spark, table_path(tables, "topic_messages"), at_least=2)
     replay = replay_arrivals(read_table(spark, tables, "topic_messages"), folder, slices)
-    job = WindowJob(Temperature(["1d"]), decode_readings(replay.stream()), folder)
+    job = window_job(Temperature(["1d"]), decode_readings(replay.stream()), folder)
     for _ in replay.deliveries():
         # Each run is a new query, which knows of the earlier messages only through the checkpoint.
         job.catch_up()

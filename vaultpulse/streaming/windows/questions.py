@@ -42,7 +42,8 @@ class WindowJob(UpsertJob):
 
     By default a reading counts however late it comes, and no window is ever forgotten. With a
     `lateness` such as '2 days', windows that far behind the newest reading are dropped from the
-    state, and later readings for them are ignored.
+    state, and later readings for them are ignored. That trusts the clocks of the disks: a single
+    reading dated far ahead makes all others late.
 
     Every CSV row also tells when its first and its last reading entered the system. If `topic` is set,
     the rows are also sent there as JSON, at least once each.
