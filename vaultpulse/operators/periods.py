@@ -25,8 +25,8 @@ class Periods:
     @classmethod
     def of(cls, rows: DataFrame) -> Periods:
         """Periods that hold every `date` of the rows. One stray old reading adds a day, not all time since."""
-        numbers = rows.where("date IS NOT NULL").agg(F.collect_set(time_bucket("date", DAY)))
-        days = sorted(numbers.first()[0])
+        calendar = rows.where("date IS NOT NULL").select(time_bucket("date", DAY)).distinct()
+        days = sorted(number for (number,) in calendar.collect())
         gaps = [(earlier, later) for earlier, later in itertools.pairwise(days) if later - earlier > 1]
         longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PERIODS - 1]
         ends = sorted(itertools.chain(days[:1], *longest, days[-1:]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultpulse.catalog import query
@@ -10,11 +10,14 @@ from vaultpulse.functions.readings import all_present, failure_time, finite
 from vaultpulse.operators.columns import aggregate_each, cells, per_column
 from vaultpulse.operators.quantiles import SKETCH_SIZE
 from vaultpulse.schema import ERROR_COUNTERS, HOURS, SMART_ATTRIBUTES
+from vaultpulse.sources.storage import checkpointed
 from vaultpulse.sources.tables import read_table
 
 USUAL_RANGE = {"min_value": 0.0, "p50": 0.5, "p90": 0.9, "p99": 0.99, "max_value": 1.0}
 # The first step of merging a model's sketches is shared among this many tasks.
 MERGE_SHARES = 256
+# Up to this size, an offset leaves a double ten digits for the variation on top of it.
+HUGE = 1e6
 
 
 def _as_doubles(archive: DataFrame, key: str) -> DataFrame:
@@ -45,22 +48,30 @@ def attribute_quantiles(archive: DataFrame) -> DataFrame:
     return filled.select("model", "attribute", "n_values", "n_zero", *named)
 
 
-def failure_correlation(archive: DataFrame) -> DataFrame:
-    """Per attribute: its means over failed and sound readings, and its Pearson correlation with failure.
-
-    Some counters are huge and vary little, and sums of them would lose that variation. So a first
-    pass finds each attribute's minimum, and the correlation is computed from the excess over it.
-    """
-    values = cells(_as_doubles(archive.where("failure IN (0, 1)"), "failure"), SMART_ATTRIBUTES, "failure")
-    minima = dict(values.groupBy("place").min("value").collect())
-    floors = F.lit([minima.get(place, 0.0) for place in range(len(SMART_ATTRIBUTES))])
-    shifted = values.withColumn("excess", F.col("value") - F.get(floors, "place"))
-    classes = shifted.groupBy("place", "failure").agg(
+def _class_moments(values: DataFrame, floor: Column) -> DataFrame:
+    """Per attribute, one row for the failed and one for the sound readings."""
+    classes = values.withColumn("excess", F.col("value") - floor).groupBy("place", "failure")
+    return classes.agg(
         F.count("*").alias("n"),
+        F.min("value").alias("least"),
         F.avg("value").alias("mean"),
         F.avg("excess").alias("excess"),
         F.expr("var_pop(excess) * count(*) AS m2"),
     )
+
+
+def failure_correlation(archive: DataFrame) -> DataFrame:
+    """Per attribute: its means over failed and sound readings, and its Pearson correlation with failure.
+
+    If a counter is huge and varies little, sums of it lose that variation. So where the first pass
+    finds a huge minimum, a second one works with each attribute's excess over its minimum.
+    """
+    values = cells(_as_doubles(archive.where("failure IN (0, 1)"), "failure"), SMART_ATTRIBUTES, "failure")
+    classes = checkpointed(_class_moments(values, F.lit(0.0)))
+    minima = dict(classes.groupBy("place").min("least").collect())
+    if any(abs(least) > HUGE for least in minima.values()):
+        floors = F.lit([minima.get(place, 0.0) for place in range(len(SMART_ATTRIBUTES))])
+        classes = _class_moments(values, F.get(floors, "place"))
     attributes = per_column(classes, SMART_ATTRIBUTES, "attribute").agg(
         F.expr("sum(if(failure = 1, n, 0)) AS n_failed"),
         F.expr("sum(if(failure = 0, n, 0)) AS n_sound"),
@@ -68,12 +79,13 @@ def failure_correlation(archive: DataFrame) -> DataFrame:
         F.expr("max(mean) FILTER (WHERE failure = 0) AS mean_sound"),
         F.expr("sum(if(failure = 1, excess, -excess)) AS gap"),
         F.expr("sum(m2) AS within"),
+        F.expr("count(n) = 2 AND (sum(m2) > 0 OR min(least) < max(least)) AS both_vary"),
     )
     # With two classes, the squared correlation is the share of the variance that lies between them.
     between = F.expr("gap * sqrt(try_divide(double(n_failed) * n_sound, n_failed + n_sound))")
     correlation = F.try_divide(between, F.sqrt(between * between + F.col("within")))
-    has_both = F.expr("n_failed > 0 AND n_sound > 0")
-    return attributes.withColumn("correlation", F.when(has_both, correlation)).drop("gap", "within")
+    correlated = attributes.withColumn("correlation", F.when(F.col("both_vary"), correlation))
+    return correlated.drop("gap", "within", "both_vary")
 
 
 def counter_days(archive: DataFrame) -> DataFrame:

@@ -20,8 +20,7 @@ _KEYS = ["event_day", "vault_id"]
 def daily_report(readings: DataFrame) -> DataFrame:
     """One row per day and vault with its volume, failures, temperature and disk age.
 
-    The few failures are aggregated apart from the rest, since a second distinct count in the same
-    aggregation would make Spark triple every reading.
+    Disks are counted apart from the rest, since only they need a shuffle of nearly every reading.
     """
     rows = readings.where(all_present("date", "vault_id")).withColumn("event_day", utc_day("date"))
     conditions = {
@@ -31,17 +30,17 @@ def daily_report(readings: DataFrame) -> DataFrame:
         "min_s9": F.min(finite(HOURS)),
         "max_s9": F.max(finite(HOURS)),
     }
-    vaults = rows.groupBy(*_KEYS).agg(
-        F.count("*").alias("n_events"),
-        F.count_distinct("serial_number").alias("n_disks"),
-        *(measure.alias(name) for name, measure in conditions.items()),
-    )
-    counts = F.count("*").alias("failures"), F.count_distinct("serial_number").alias("failed_disks")
-    failed = rank_all_vaults(checkpointed(rows.where(is_failure()).groupBy(*_KEYS).agg(*counts)), ["event_day"])
-    report = vaults.join(failed.withColumnRenamed("rank", "failure_rank"), _KEYS, "left")
-    return report.fillna(0, ["failures", "failed_disks"]).select(
-        *_KEYS, "n_events", "n_disks", "failures", "failed_disks", "failure_rank", *conditions
-    )
+    counts = F.count("*").alias("n_events"), F.count_if(is_failure()).alias("failures")
+    vaults = rows.groupBy(*_KEYS).agg(*counts, *(measure.alias(name) for name, measure in conditions.items()))
+    report = rank_all_vaults(checkpointed(vaults), ["event_day"]).join(_disk_counts(rows), _KEYS)
+    rank = F.expr("CASE WHEN failures > 0 THEN rank END AS failure_rank")
+    return report.select(*_KEYS, "n_events", "n_disks", "failures", "failed_disks", rank, *conditions)
+
+
+def _disk_counts(rows: DataFrame) -> DataFrame:
+    disks = rows.groupBy(*_KEYS, "serial_number").agg(F.bool_or(is_failure()).alias("failed"))
+    failed = F.expr("count(serial_number) FILTER (WHERE failed) AS failed_disks")
+    return disks.groupBy(*_KEYS).agg(F.count("serial_number").alias("n_disks"), failed)
 
 
 @query

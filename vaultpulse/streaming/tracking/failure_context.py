@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure
-from vaultpulse.functions.utc import HOUR
+from vaultpulse.functions.utc import HOUR, shift_time
 from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.lookback import lookback_stats
 from vaultpulse.operators.periods import Periods
@@ -51,9 +51,7 @@ class FailureContextJob(BatchwiseJob):
         return self._contexts.read()
 
     def _with_context(self, failures: DataFrame, points: DataFrame) -> DataFrame:
-        failed_disks = lookup_table(failures.select("serial_number").distinct())
-        of_failed_disks = points.join(failed_disks, "serial_number", "semi")
-        disks = lookback_stats(of_failed_disks, failures, "serial_number", self._hours)
+        disks = lookback_stats(self._before_own_failure(points, failures), failures, "serial_number", self._hours)
         has_vault = all_present("vault_id")
         vaults = lookback_stats(points.where(has_vault), failures.where(has_vault), "vault_id", self._hours)
         disks = disks.withColumnsRenamed({"n": "disk_n", "mean": "disk_mean_s194", "peak": "disk_max_s194"})
@@ -61,6 +59,13 @@ class FailureContextJob(BatchwiseJob):
         joined = failures.join(disks, ["serial_number", "date"]).join(vaults, ["vault_id", "date"], "left")
         return joined.fillna({"vault_n": 0})
 
+    def _before_own_failure(self, points: DataFrame, failures: DataFrame) -> DataFrame:
+        """The few points that can lie in the span of a failure of their own disk."""
+        since = shift_time(F.min("date"), -self._hours * HOUR)
+        spans = lookup_table(failures.groupBy("serial_number").agg(since.alias("since"), F.max("date").alias("until")))
+        near = points.join(spans, "serial_number").where("date >= since AND date < until")
+        return checkpointed(near.select("serial_number", "date", "value"))
+
 
 @query
 def failure_context_stream(spark: SparkSession, tables: str) -> DataFrame:
