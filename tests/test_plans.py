@@ -11,6 +11,7 @@ from vaultpulse.plans.raw import cleaning, profiling
 from vaultpulse.plans.readings.exchange import screen_readings
 from vaultpulse.plans.vaults.questions import FailureRanking, HoursQuartiles, Temperature
 from vaultpulse.schema import HOURS, REQUIRED_COLUMNS, TEMPERATURE
+from vaultpulse.session import BROADCAST_BYTES
 from vaultpulse.sources.tables import read_table
 from vaultpulse.streaming.ingestion.decoding import screen_messages
 from vaultpulse.streaming.ingestion.posts import screen_posts
@@ -73,11 +74,10 @@ def test_screening_needs_neither_a_shuffle_nor_python(plan, function, table):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2**20, True), (100, False)])
-def test_a_lookup_is_broadcast_only_if_it_measures_small(plan, monkeypatch, settings, limit, is_broadcast):
+def test_a_lookup_is_broadcast_only_if_it_measures_small(plan, settings, limit, is_broadcast):
     def joined(readings):
         disks = readings.groupBy("serial_number").agg(F.count("*"))
         return readings.join(joins.lookup_table(disks), "serial_number")
 
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({BROADCAST_BYTES: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert ("BroadcastHashJoin" in plan(joined, "disk_readings")) == is_broadcast

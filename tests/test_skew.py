@@ -16,10 +16,10 @@ from tests.support.rows import (
     stored,
 )
 from vaultpulse.catalog import all_queries
-from vaultpulse.operators import clipping, joins, periods, sequences
-from vaultpulse.sources import replay
+from vaultpulse.operators import clipping, periods, sequences
+from vaultpulse.session import BATCH_BYTES, BROADCAST_BYTES
 from vaultpulse.sources.storage import size_in_bytes
-from vaultpulse.sources.tables import table_path
+from vaultpulse.sources.tables import read_table, table_path
 
 
 def assert_as_defined(spark, name, tables):
@@ -35,16 +35,15 @@ def test_heavy_disks_are_cut_into_blocks(spark, awkward_tables, monkeypatch, nam
 @pytest.mark.parametrize(
     "name", ["export_bulk_load", "raw_key_conflicts", "readings_replay_order", "late_readings_stream"]
 )
-def test_lookups_too_large_to_broadcast(spark, awkward_tables, monkeypatch, settings, name):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_lookups_too_large_to_broadcast(spark, awkward_tables, settings, name):
+    settings({BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_as_defined(spark, name, awkward_tables)
 
 
 @pytest.fixture
-def backlog(spark, awkward_tables, monkeypatch):
+def backlog(spark, awkward_tables, settings):
     """Tables whose readings take several batches."""
-    monkeypatch.setattr(replay, "BATCH_BYTES", size_in_bytes(spark, table_path(awkward_tables, "disk_readings")) // 2)
+    settings({BATCH_BYTES: str(size_in_bytes(spark, table_path(awkward_tables, "disk_readings")) // 2)})
     return awkward_tables
 
 
@@ -55,6 +54,14 @@ def test_days_close_alike_in_a_long_backlog(spark, backlog, name):
     assert_as_defined(spark, name, backlog)
 
 
+@pytest.mark.parametrize("name", ["failure_ranking_3d_stream", "replay_running_count_stream"])
+def test_a_backlog_of_many_files(spark, awkward_tables, folder, settings, name):
+    for table in ("disk_readings", "smart_archive"):
+        read_table(spark, awkward_tables, table).repartition(3).write.parquet(table_path(folder, table))
+    settings({BATCH_BYTES: str(size_in_bytes(spark, table_path(folder, "disk_readings")) // 2)})
+    assert_same_table(all_queries()[name](spark, folder), defined_result(name, awkward_tables))
+
+
 def test_p_square_keeps_the_order_of_a_long_backlog(spark, backlog):
     found = all_queries()["hours_p_square_stream"](spark, backlog)
     assert_rows(found, expected_quartiles(stored(backlog, "disk_readings")))

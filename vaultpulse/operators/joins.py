@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultpulse.session import BROADCAST_BYTES, size_limit
 from vaultpulse.sources.storage import checkpointed, measured
 
-BROADCAST_BYTES = 64 * 2**20
-
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and measure them; mark them for broadcast only if they are small.
@@ -19,7 +18,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     shuffle, where adaptive execution splits the partitions of hot keys.
     """
     stored, size = measured(rows, checkpointed, bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
-    return F.broadcast(stored) if (size["bytes"] or 0) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if (size["bytes"] or 0) <= size_limit(rows.sparkSession, BROADCAST_BYTES) else stored
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and temporary session settings."""
+"""The Spark session of the command line, and the settings that jobs read or apply."""
 
 from __future__ import annotations
 
@@ -18,6 +18,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own settings. A lookup table up to the first size is broadcast. A backlog is worked off in
+# micro-batches of the second, which is the most that a failure can undo.
+BROADCAST_BYTES = "spark.vaultpulse.broadcastBytes"
+BATCH_BYTES = "spark.vaultpulse.batchBytes"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 * 2**20, BATCH_BYTES: 256 * 2**30}
+
 CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _JOB_SETTINGS = {
     # A task writes to a few partition folders at once instead of sorting its rows by folder.
@@ -48,6 +54,10 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def size_limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` that neither the user nor an outer block has set.

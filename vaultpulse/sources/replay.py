@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from vaultpulse import schema
 from vaultpulse.functions.utc import MINUTE, time_bucket
-from vaultpulse.session import job_settings
+from vaultpulse.session import BATCH_BYTES, job_settings, size_limit
 from vaultpulse.sources import storage
-from vaultpulse.sources.tables import BATCH_BYTES, NO_FILE_EXPIRY
+from vaultpulse.sources.tables import NO_FILE_EXPIRY
 
 # With more slices than this, rows are shuffled first, or each task would write a file to each slice.
 _UNSHUFFLED_SLICES = 8
@@ -66,7 +66,7 @@ class Replay:
 
 def slices_for(spark: SparkSession, path: str, at_least: int = 1) -> int:
     """The number of slices that keeps each micro-batch of the stored data within the usual size."""
-    return max(at_least, math.ceil(storage.size_in_bytes(spark, path) / BATCH_BYTES))
+    return max(at_least, math.ceil(storage.size_in_bytes(spark, path) / size_limit(spark, BATCH_BYTES)))
 
 
 def replay_arrivals(rows: DataFrame, folder: str, slices: int) -> Replay:

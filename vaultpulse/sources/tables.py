@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
+from vaultpulse.session import BATCH_BYTES, size_limit
 from vaultpulse.sources import storage
 
 TABLE_SCHEMAS = {
@@ -19,8 +20,6 @@ TABLE_SCHEMAS = {
     "topic_messages": schema.TOPIC_MESSAGE,
 }
 
-# A backlog is worked off in micro-batches of this size, which is the most that a failure can undo.
-BATCH_BYTES = 256 * 2**30
 # By default Spark skips files that are a week older than the newest one that it has seen.
 NO_FILE_EXPIRY = {"maxFileAge": "36500d"}
 
@@ -58,7 +57,7 @@ def stream_folder(spark: SparkSession, path: str, ddl: str, *, nested: bool = Fa
     if storage.is_file(spark, path):
         # The file source takes a folder or a glob, so name the file by a glob that matches it alone.
         path = f"{storage.glob_escape(path[:-1])}[{path[-1]}]"
-    options = {"maxBytesPerTrigger": BATCH_BYTES, "recursiveFileLookup": nested, **NO_FILE_EXPIRY}
+    options = {"maxBytesPerTrigger": size_limit(spark, BATCH_BYTES), "recursiveFileLookup": nested, **NO_FILE_EXPIRY}
     rows = spark.readStream.schema(ddl).options(**options).parquet(path)
     return rows.withColumn("entered_ts", F.col("_metadata.file_modification_time"))
 
