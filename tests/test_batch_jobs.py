@@ -14,6 +14,7 @@ from vaultpulse.operators.screening import accepted, quarantined
 from vaultpulse.plans.archive.attributes import failure_correlation
 from vaultpulse.plans.archive.upkeep import merge_export
 from vaultpulse.plans.exports.loading import load_exports, narrow_exports
+from vaultpulse.plans.exports.sending import send_exports
 from vaultpulse.plans.raw.cleaning import clean_raw
 from vaultpulse.plans.readings.exchange import validate_readings
 from vaultpulse.plans.readings.ordering import lay_out_by_day
@@ -85,6 +86,16 @@ def test_narrowing_reports_files_that_lack_a_column(spark, folder):
     assert_rows(narrowed.unusable_files, [("lacking", "date")])
 
 
+def test_posts_are_published_in_the_order_of_their_lines(spark, awkward_tables, folder, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sent = send_exports(read_table(spark, awkward_tables, "export_lines"), folder, slices=3)
+    files = sorted(Path(folder).glob("inbox/*/*.parquet"))
+    posts = [post for file in files for post in pq.read_table(file).to_pylist()]
+    assert (len({file.parent for file in files}), len(posts)) == (3, sent.count())
+    assert posts == sorted(posts, key=lambda post: (post["file_name"], post["tuple_no"]))
+    assert posts == sorted(posts, key=lambda post: post["post_id"])
+
+
 def test_cleaning_drops_incomplete_rows_and_quarantines_bad_ones(spark, folder):
     dropped = HEADER, f"{TIME},A, ,0,1,5"
     rejected = "soon,B,M,0,1,5", f"{TIME},C,M,0,1.0,5"

@@ -74,10 +74,14 @@ class Sequences:
     keys: Sequence[str]
     order: Sequence[str]
     block: Column | None = None
+    sort: bool = False
 
-    def split(self, block: Column) -> Sequences:
-        """Cut the sequences wherever `block` changes, which is not null and never decreases along the order."""
-        return replace(self, block=block)
+    def split(self, block: Column, sort: bool = False) -> Sequences:
+        """Cut the sequences wherever `block` changes, which is not null and never decreases along the order.
+
+        With `sort`, blocks are shuffled by range instead of hash, which leaves a scan's rows fully sorted.
+        """
+        return replace(self, block=block, sort=sort)
 
     def thinned(self, *merges: Column) -> Sequences:
         """Where sequences are cut, aggregate the rows that tie in the order, since no cut can part them.
@@ -128,6 +132,8 @@ class Sequences:
         summaries = blocks.agg(*(fold.of_block(fold.value).alias(name) for name, fold in folds.items()))
         far = F.struct(*(fold.along(F.col(name), across).alias(name) for name, fold in folds.items()))
         joined = rows.join(summaries.select(*block_keys, far.alias("_far")), block_keys)
+        if self.sort:
+            joined = joined.repartitionByRange(*block_keys)
         added = {name: fold.merge(fold.along(fold.value, within), F.col("_far")[name]) for name, fold in folds.items()}
         return joined.withColumns(added).drop("_far")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultpulse.operators.joins import lookup_table
@@ -36,10 +36,6 @@ def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lines.join(headers, "file_name").where("line_no > header_no").drop("header_no")
 
 
-def line_block() -> Column:
-    return F.shiftright("line_no", _BLOCK_BITS)
-
-
-def in_file_order(lines: DataFrame) -> Sequences:
+def in_file_order(lines: DataFrame, sort: bool = False) -> Sequences:
     """The lines of each file as a sequence that many tasks share, since one file may be most of the input."""
-    return Sequences(lines, ["file_name"], ["line_no"]).split(line_block())
+    return Sequences(lines, ["file_name"], ["line_no"]).split(F.shiftright("line_no", _BLOCK_BITS), sort)

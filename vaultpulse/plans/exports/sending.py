@@ -13,7 +13,7 @@ from vaultpulse.functions.text import parse_time
 from vaultpulse.functions.utc import replay_delay
 from vaultpulse.operators.columns import computed_once
 from vaultpulse.operators.sequences import previous_row, sum_before
-from vaultpulse.plans.exports.lines import below_headers, header_numbers, in_file_order, line_block
+from vaultpulse.plans.exports.lines import below_headers, header_numbers, in_file_order
 from vaultpulse.sources.replay import Replay, slices_for
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table, table_path
@@ -22,10 +22,10 @@ log = logging.getLogger(__name__)
 
 
 def export_messages(lines: DataFrame) -> DataFrame:
-    """One message per soundly quoted line with a date: its number in the file, its delay and its body."""
+    """In file order, one message per soundly quoted line with a date: its number, its delay and its body."""
     text = F.col("line_text")
     timed = computed_once(below_headers(lines, header_numbers(lines)), event_ts=parse_time(first_csv_field(text)))
-    numbered = in_file_order(timed.where("event_ts IS NOT NULL")).scan(
+    numbered = in_file_order(timed.where("event_ts IS NOT NULL"), sort=True).scan(
         tuple_no=sum_before(F.lit(1)), previous=previous_row("line_no", "event_ts")
     )
     delay = replay_delay("previous.event_ts", "event_ts")
@@ -37,10 +37,16 @@ def export_messages(lines: DataFrame) -> DataFrame:
 def send_exports(lines: DataFrame, folder: str, slices: int = 1) -> DataFrame:
     """Publish the messages as posts in `folder`/inbox, where the ingestion job reads them, and return them.
 
-    They appear in `slices` deliveries, each file's in ascending `tuple_no`. Nothing waits for a delay.
+    They appear file by file and line by line, in up to `slices` deliveries, and `post_id` ascends in that
+    order. Nothing waits for a delay. Every call sends the lines anew.
     """
-    envelope = {"post_id": F.monotonically_increasing_id(), "received_ts": F.current_timestamp()}
-    replay = Replay.in_equal_slices(export_messages(lines).withColumns(envelope), line_block(), folder, slices)
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    envelope = {
+        "post_id": F.monotonically_increasing_id(),
+        "received_ts": F.current_timestamp(),
+        "slice": F.floor(F.spark_partition_id() * (slices / partitions)),
+    }
+    replay = Replay(export_messages(lines).withColumns(envelope), folder)
     deliveries = list(replay.deliveries())
     sent = replay.delivered().drop(*envelope)
     log.info("%d tuples are in %s after %d deliveries", sent.count(), replay.inbox, len(deliveries))
