@@ -1,14 +1,9 @@
-WITH seen AS (
-    SELECT *, max(date) OVER (ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
-    FROM (${utc_readings})
-    WHERE date IS NOT NULL
-),
-sized AS (
+WITH sized AS (
     SELECT *, unnest(['30m', '1h', '1d', '3d']) AS window_size, to_minutes(unnest([30, 60, 1440, 4320])) AS length
-    FROM seen
+    FROM (${readings_with_clock})
 ),
 judged AS (
-    SELECT *, reached >= time_bucket(length, date, TIMESTAMP '1970-01-01') + length + to_hours(wait_hours) AS dropped
+    SELECT *, seen_until >= time_bucket(length, date, TIMESTAMP '1970-01-01') + length + to_hours(wait_hours) AS dropped
     FROM (SELECT *, unnest([0, 1, 6, 24, 72]) AS wait_hours FROM sized)
 )
 SELECT window_size,

@@ -2,8 +2,7 @@ SELECT reading_id,
        vault_id,
        date,
        date::date::timestamp AS window_start,
-       max(date) OVER (ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_until,
+       seen_until,
        (epoch_us(seen_until) - epoch_us(window_start + INTERVAL 1 DAY)) / 1e6 AS late_by_s
-FROM (${utc_readings})
-WHERE date IS NOT NULL
-QUALIFY late_by_s >= 0
+FROM (${readings_with_clock})
+WHERE late_by_s >= 0
