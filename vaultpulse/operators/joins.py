@@ -4,12 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from vaultpulse.session import BROADCAST_BYTES, size_limit
 from vaultpulse.sources.storage import checkpointed, measured
 
+_SLOT_BYTES = 8
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in one of Spark's rows."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_size(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _size(item, kind.elementType))
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + _SLOT_BYTES
+
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and measure them; mark them for broadcast only if they are small.
@@ -17,7 +33,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A broadcast spares the other side its shuffle, and with it any skew. A larger table is joined by
     shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    stored, size = measured(rows, checkpointed, bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
+    stored, size = measured(rows, checkpointed, bytes=F.sum(_size(F.struct("*"), rows.schema)))
     return F.broadcast(stored) if (size["bytes"] or 0) <= size_limit(rows.sparkSession, BROADCAST_BYTES) else stored
 
 
