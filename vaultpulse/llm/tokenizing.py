@@ -9,10 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from vaultpulse.llm.arrays import binary_array, flat_bytes, offsets_of
 
-_PIECES_PER_CALL = 2048
+_PIECES_PER_CALL = 64
 # The bytes that come last but one in the UTF-8 of white space beyond ASCII.
 _BEFORE_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -24,54 +25,71 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _restarts_at_spaces(settings: dict) -> bool:
-    """Whether no token spans the start of a run of white space, or depends on what lies before that."""
-    splitter = settings["pre_tokenizer"] or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spaced = any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in settings["added_tokens"])
-    return plain and not spaced and settings["normalizer"] is None
+def _is_plain_byte_bpe(settings: dict) -> bool:
+    """Whether the tokens spell out a text's bytes, and begin afresh wherever a run of white space does."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        settings["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+    )
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut before spaces and line feeds that follow other than white space, and each text's first piece."""
-    data, offsets = flat_bytes(texts)
-    is_cut = np.append((data == 0x20) | (data == 0x0A), True)
-    cuts = np.flatnonzero(is_cut[2:-1]) + 2
-    last = data[cuts - 1]
-    is_cut[:2] = False
-    is_cut[cuts[(last <= 0x20) | ((last >= 0x80) & np.isin(data[cuts - 2], _BEFORE_WIDE_SPACE))]] = False
-    is_cut[offsets] = True
-    bounds = np.flatnonzero(is_cut)
-    return binary_array(data, bounds), np.searchsorted(bounds, offsets)
+def _space_starts(data: np.ndarray) -> np.ndarray:
+    """For each position and the end: whether a space or line feed there certainly begins a run of white space."""
+    starts = np.append((data == 0x20) | (data == 0x0A), False)
+    starts[:2] = False
+    places = np.flatnonzero(starts)
+    last = data[places - 1]
+    starts[places[(last <= 0x20) | ((last >= 0x80) & np.isin(data[places - 2], _BEFORE_WIDE_SPACE))]] = False
+    return starts
 
 
 class Encoder:
-    """Encodes whole texts without adding special tokens, into the narrowest integers that hold the vocabulary.
+    """Encodes whole texts, without adding special tokens.
 
-    Where the tokenizer allows it, each distinct word of a chunk is encoded once. The ids are the same.
+    With a plain byte-level tokenizer, texts are cut into pieces before white space, and each distinct piece
+    of a chunk is encoded once. The ids are the same, at a fraction of the cost.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_pieces = _restarts_at_spaces(json.loads(definition))
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        self._token_bytes = None
+        if _is_plain_byte_bpe(settings := json.loads(definition)):
+            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+            sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+            self._token_bytes = np.array([sizes.get(number, 0) for number in range(self.n_ids)], np.int32)
 
     def encode(self, texts: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
-        if not self._by_pieces:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return [np.array(encoding.ids, dtype) for encoding in encodings]
-        pieces, firsts = _pieces(texts)
-        distinct = pieces.dictionary_encode()
-        data, offsets = flat_bytes(self._encode_pieces(distinct.dictionary, dtype).take(distinct.indices))
-        return [data[start:end].view(dtype) for start, end in pairwise(offsets[firsts].tolist())]
+        if self._token_bytes is None:
+            return self._encode_each(texts, dtype)
+        data, offsets = flat_bytes(texts)
+        is_cut = _space_starts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = binary_array(data, cuts).dictionary_encode()
+        ids, piece_offsets = flat_bytes(self._encode_pieces(pieces.dictionary, dtype).take(pieces.indices))
+        return [ids[start:end].view(dtype) for start, end in pairwise(piece_offsets[cuts.searchsorted(offsets)])]
+
+    def _encode_each(self, texts: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
+        # A task has one core; the library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings)
+        return [np.array(encoding.ids, dtype) for encoding in encodings]
 
     def _encode_pieces(self, pieces: pa.Array, dtype: np.dtype) -> pa.Array:
-        ids, lengths = [np.zeros(0, dtype)], [np.zeros(0, np.int64)]
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            words = pieces.slice(start, _PIECES_PER_CALL).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, dtype))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words)))
-        return binary_array(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+        """Neighbours that cannot run together share a call, and the tokens' lengths tell them apart again."""
+        data, offsets = flat_bytes(pieces)
+        begins_call = ~_space_starts(data)[offsets]
+        begins_call[::_PIECES_PER_CALL] = True
+        ids = np.concatenate([np.zeros(0, dtype), *self._encode_each(binary_array(data, offsets[begins_call]), dtype)])
+        return binary_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets))
