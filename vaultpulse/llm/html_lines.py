@@ -33,6 +33,8 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert thousands of digits. Eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,6 +88,9 @@ class LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._tags = self._link_chars = 0
 
+    def feed(self, data: str) -> None:
+        super().feed(_LONG_REFERENCE.sub(r"&#\1", data))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
