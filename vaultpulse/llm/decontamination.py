@@ -8,6 +8,8 @@ subsequence of words, or for the item's answer, and in either case for enough of
 from __future__ import annotations
 
 import math
+import statistics
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,7 +34,7 @@ _LEAKS = "array<struct<overlap: double, item_id: bigint, by_answer: boolean>>"
 # A longer item is checked a section at a time, so that leaking a part of it counts.
 _SECTION_WORDS = 2 * PASSAGE_WORDS
 # Fewer common words than this count only if they are a whole item, without gaps.
-_MIN_COMMON_WORDS = 8
+_MIN_COMMON_WORDS = 10
 _CLOSING_WORDS = 4
 _COSINES_AT_ONCE = 2**18
 
@@ -48,7 +50,7 @@ class LeakSearch:
     """
 
     rank: int = 128
-    min_cosine: float = 0.35
+    min_cosine: float = 0.5
     min_overlap: float = 0.6
     min_coverage: float = 0.5
     min_words: int = 5
@@ -69,7 +71,21 @@ def common_subsequence(first: Sequence, second: Sequence) -> int:
 
 
 def _contains(words: list[int], run: list[int]) -> bool:
-    return any(words[start : start + len(run)] == run for start in range(len(words) - len(run) + 1))
+    return any(words[start : start + len(run)] == run for start, word in enumerate(words) if word == run[0])
+
+
+def _best_stretch(words: list[int], weights: dict[int, float], width: int) -> tuple[float, list[int]]:
+    """The `width` words in a row whose distinct ones weigh the most, and that weight; the middle one of equals."""
+    inside: Counter[int] = Counter()
+    totals = [0.0]
+    for word, leaving in zip(words, [None] * width + words):
+        inside[leaving] -= 1
+        lost = 0 if inside[leaving] else weights.get(leaving, 0)
+        totals.append(totals[-1] - lost + (0 if inside[word] else weights.get(word, 0)))
+        inside[word] += 1
+    best = max(totals)
+    end = statistics.median_low(end for end, total in enumerate(totals) if total == best)
+    return best, words[max(end - width, 0) : end]
 
 
 @dataclass(frozen=True)
@@ -88,7 +104,10 @@ class _Block:
         items = Passages.of(table["text"])
         vectors = space.project(items)
         n_words = items.words.lengths[items.text]
-        best_cosine = np.sqrt(np.minimum(n_words - items.start, PASSAGE_WORDS) / PASSAGE_WORDS)
+        # Other words fill the rest of the passage that holds a copy, or the part by which the two are offset.
+        n_others = PASSAGE_WORDS - np.minimum(n_words - items.start, PASSAGE_WORDS - HALF_WORDS // 2)
+        usual_square = np.average(space.rarity[1:] ** 2, weights=1 / np.expm1(space.rarity[1:]))
+        best_cosine = 1 / np.sqrt(1 + n_others * usual_square / items.norms(space.rarity) ** 2)
         scale = (n_words >= search.min_words) / np.maximum((vectors**2).sum(axis=1) * best_cosine, 1e-9)
         scaled = np.ascontiguousarray(vectors.T * scale, np.float32)
         return cls(table["item_id"].to_pylist(), items, Passages.of(table["answer"]), space, scaled, search)
@@ -97,9 +116,10 @@ class _Block:
         passages = Passages.of(texts)
         found: list[dict] = [{} for _ in range(len(texts))]
         for passage, asked in self._candidates(passages):
-            if leak := self._check(passages, passage, asked):
-                of_text, item_id = found[passages.text[passage]], leak[1]
-                of_text[item_id] = max(leak, of_text.get(item_id, leak), key=lambda entry: entry[0])
+            of_text, item_id = found[passages.text[passage]], self.item_ids[self.items.text[asked]]
+            known_overlap = of_text.get(item_id, [0])[0]
+            if known_overlap < 1 and (leak := self._check(passages, passage, asked)) and leak[0] > known_overlap:
+                of_text[item_id] = leak
         return [[list(of_text.values()) for of_text in found]]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
@@ -114,24 +134,26 @@ class _Block:
         item, within = self.items.text[asked], self.items.start[asked]
         whole = self.items.words_of(item)
         begin = max(min(within - HALF_WORDS, len(whole) - _SECTION_WORDS), 0)
-        hashes = whole[begin : begin + _SECTION_WORDS]
-        section, expected = hashes.tolist(), passages.start[passage] - within + begin
-        text = passages.text[passage]
-        near = passages.words_of(text, expected - PASSAGE_WORDS, expected + len(section) + PASSAGE_WORDS).tolist()
+        section, expected = whole[begin : begin + _SECTION_WORDS], passages.start[passage] - within + begin
+        bounds = expected - PASSAGE_WORDS, expected + len(section) + PASSAGE_WORDS
+        around = passages.words_of(passages.text[passage], *bounds).tolist()
 
-        rarities = dict(zip(section, self.space.rarity[terms_of(hashes)].tolist()))
-        if sum(rarities[word] for word in rarities.keys() & near) < self.search.min_coverage * sum(rarities.values()):
+        rarities = dict(zip(section.tolist(), self.space.rarity[terms_of(section)].tolist()))
+        needed = self.search.min_coverage * sum(rarities.values())
+        if sum(rarities[word] for word in rarities.keys() & around) < needed:
+            return None
+        if _contains(around, section.tolist()):
+            return 1.0, self.item_ids[item], False
+        covered, near = _best_stretch(around, rarities, len(section) * 3 // 2)
+        if covered < needed:
             return None
-        common = common_subsequence(section, near)
-        if len(section) < _MIN_COMMON_WORDS:
-            in_order = _contains(near, section)
-        else:
-            in_order = common >= max(self.search.min_overlap * len(section), _MIN_COMMON_WORDS)
+        overlap = common_subsequence(section.tolist(), near) / len(section)
+        in_order = overlap >= max(self.search.min_overlap, _MIN_COMMON_WORDS / len(section))
         answer = self.answers.words_of(item).tolist()
         if not answer and len(whole) >= _MIN_COMMON_WORDS + _CLOSING_WORDS:
             answer = whole[-_CLOSING_WORDS:].tolist()
-        if in_order or (answer and _contains(near, answer)):
-            return common / len(section), self.item_ids[item], not in_order
+        if in_order or (answer and _contains(around, answer)):
+            return overlap, self.item_ids[item], not in_order
         return None
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vaultpulse.llm.arrays import find_sorted, offsets_of, owners_of, ranges, scramble, sum_by_key
 from vaultpulse.llm.documents import text_of, uniform, unused_name
 from vaultpulse.llm.tasks import Batches, Columns, annotate, map_batches, text_chunks
-from vaultpulse.llm.words import NOT_LETTERS, Words
+from vaultpulse.llm.words import LETTERS, Words
 from vaultpulse.operators.joins import lookup_table
 from vaultpulse.sources.storage import staged
 
@@ -99,7 +99,7 @@ class LanguageIdentifier:
     def _predict(self, texts: pa.Array) -> Columns:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        words = Words.normalized(texts, NOT_LETTERS)
+        words = Words.normalized(texts, LETTERS)
         totals = np.column_stack([words.totals(scores) for scores in self._word_scores(words).T.copy()])
         # Words are far from independent, so the evidence is taken to grow with the root of their number.
         evidence = totals / np.sqrt(np.maximum(words.lengths, 1))[:, None]
@@ -112,7 +112,7 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             for texts in text_chunks([batch.filter(pc.equal(batch["language"], language))]):
-                words = Words.normalized(texts, NOT_LETTERS)
+                words = Words.normalized(texts, LETTERS)
                 counts = words.counts()
                 found = {_WORD: (words.hashes().view(np.int64), counts)}
                 for length in _GRAM_LENGTHS:

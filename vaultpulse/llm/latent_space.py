@@ -1,8 +1,8 @@
 """Passages as TF-IDF vectors, and their projection onto the leading singular vectors of a corpus.
 
 A passage is two adjacent halves of 16 words, so that passages overlap and any run of up to 17 words lies
-whole in one. Terms are hashed words. A term weighs its count times the root of its inverse frequency, so
-that a product of two vectors counts the rarity of each shared term once.
+whole in one. Terms are hashed words. A term weighs its rarity, the log of its inverse frequency among the
+passages of the corpus, once for each half that it occurs in; so a word that is repeated cannot drown the rest.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from vaultpulse.llm.arrays import offsets_of, owners_of, ranges
 from vaultpulse.llm.tasks import sum_over_tasks
-from vaultpulse.llm.words import NOT_LETTERS_OR_DIGITS, Words
+from vaultpulse.llm.words import LETTERS_AND_DIGITS, Words
 
 HALF_WORDS = 16
 PASSAGE_WORDS = 2 * HALF_WORDS
@@ -33,6 +34,13 @@ def _padded_rows(values: np.ndarray, lengths: np.ndarray, n_rows: np.ndarray) ->
     return rows
 
 
+def _without_repeats(rows: np.ndarray) -> np.ndarray:
+    """Sort each row in place, and put zeros for its repeats."""
+    rows.sort(axis=1)
+    rows[:, 1:] *= rows[:, 1:] != rows[:, :-1]
+    return rows
+
+
 def _sum_rows(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
     """For each row of `indices`, the sum of those rows of `table`: a sparse matrix times a dense one."""
     sums = np.empty((len(indices), table.shape[1]), np.float32)
@@ -55,10 +63,10 @@ class Passages:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Passages:
-        words = Words.normalized(texts, NOT_LETTERS_OR_DIGITS)
+        words = Words.normalized(texts, LETTERS_AND_DIGITS)
         hashes = words.hashes()
         counts = np.maximum(-(-words.lengths // HALF_WORDS) - 1, 1)
-        halves = _padded_rows(terms_of(hashes)[words.codes], words.lengths, counts + 1)
+        halves = _without_repeats(_padded_rows(terms_of(hashes)[words.codes], words.lengths, counts + 1))
         text = owners_of(counts)
         return cls(words, hashes, halves, np.arange(len(text)) + text, text, HALF_WORDS * ranges(0 * counts, counts))
 
@@ -67,18 +75,13 @@ class Passages:
         return self.hashes[self.words.codes[self.words.offsets[text] : self.words.offsets[text + 1]][max(start, 0) : end]]
 
     def terms(self) -> np.ndarray:
-        """One sorted row for each passage."""
-        terms = np.hstack([self.halves[self.first_half], self.halves[self.first_half + 1]])
-        terms.sort(axis=1)
-        return terms
+        """The distinct terms of each passage, among zeros."""
+        return _without_repeats(sliding_window_view(self.halves.ravel(), PASSAGE_WORDS)[HALF_WORDS * self.first_half])
 
     def norms(self, rarity: np.ndarray) -> np.ndarray:
-        """The length of each vector; 1 for an empty passage. The `n`th use of a term adds `2n - 1` to its square."""
-        columns = self.terms().T.copy()
-        squares, odd = rarity[columns[0]], np.ones(columns.shape[1], np.float32)
-        for previous, column in zip(columns, columns[1:]):
-            odd = (odd + 1) * (column == previous) + 1
-            squares += odd * rarity.take(column)
+        """The length of each vector; 1 for an empty passage. The square of a count `n` of 1 or 2 is `3n - 2`."""
+        of_halves, of_distinct = (np.einsum("ij->i", (rarity**2).take(rows)) for rows in (self.halves, self.terms()))
+        squares = 3 * (of_halves[self.first_half] + of_halves[self.first_half + 1]) - 2 * of_distinct
         return np.sqrt(np.where(squares > 0, squares, 1))
 
 
@@ -93,7 +96,6 @@ def term_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
         counts = np.zeros(TERMS + 1)
         for texts in chunks:
             terms = Passages.of(texts).terms()
-            terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
             counts += np.append(np.bincount(terms.ravel(), minlength=TERMS), len(terms))
         return counts
 
@@ -117,21 +119,21 @@ class LatentSpace:
         return row_of.take(passages.halves)
 
     def _weights(self) -> np.ndarray:
-        return np.sqrt(self.rarity[self.terms])[:, None]
+        return self.rarity[self.terms, None]
 
-    def project(self, passages: Passages) -> np.ndarray:
-        """The matrix of the passages' unit vectors, times the basis."""
+    def project(self, passages: Passages, power: int = 1) -> np.ndarray:
+        """The passages' vectors, each divided by this power of its length, times the basis."""
         halves = _sum_rows(self.basis * self._weights(), self._rows(passages))
         projected = halves[passages.first_half]
         projected += halves[passages.first_half + 1]
-        projected /= passages.norms(self.rarity)[:, None]
+        projected /= passages.norms(self.rarity)[:, None] ** power
         return projected
 
     def gram_product(self, chunks: Iterable[pa.Array]) -> np.ndarray:
         """With `A` the matrix of the unit vectors of all passages: `A.T @ A @ basis`."""
         total = np.zeros_like(self.basis)
         for passages in map(Passages.of, chunks):
-            scaled = self.project(passages) / passages.norms(self.rarity)[:, None]
+            scaled = self.project(passages, power=2)
             # Halves count from 1 here, which leaves a row of zeros for padding.
             of_half = np.zeros((len(passages.halves) + 1, scaled.shape[1]), np.float32)
             of_half[passages.first_half + 1] = scaled

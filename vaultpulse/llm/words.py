@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +10,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from vaultpulse.llm.arrays import offsets_of, ranges, reduce_lists
+from vaultpulse.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, reduce_lists
 
-# What parts two words. A combining mark belongs to the letter before it.
-NOT_LETTERS = r"^\pM+|[^\pL\pM]\PL*"
-NOT_LETTERS_OR_DIGITS = r"[^\pL\pM\pN]+"
+
+@dataclass(frozen=True)
+class Alphabet:
+    """What words are made of: their ASCII characters, and a pattern for whatever else parts them."""
+
+    ascii: str
+    separators: str
+
+    def folding(self) -> bytes:
+        """A table that turns A to Z to lower case, and ASCII outside the alphabet into spaces."""
+        characters = (chr(code) for code in range(128))
+        return "".join(each.lower() if each in self.ascii else " " for each in characters).encode() + bytes(range(128, 256))
+
+
+# A combining mark belongs to the letter before it.
+LETTERS = Alphabet(string.ascii_letters, r"^\pM+|[^\pL\pM]\PL*")
+LETTERS_AND_DIGITS = Alphabet(string.ascii_letters + string.digits, r"[^\pL\pM\pN]+")
 
 
 @dataclass(frozen=True)
@@ -37,10 +52,15 @@ class Words:
         return cls.of_lists(pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
 
     @classmethod
-    def normalized(cls, texts: pa.Array, separators: str) -> Words:
-        """The words in lower case, parted by white space and by matches of the pattern `separators`."""
-        pieces = cls.between_spaces(texts)
-        parts = cls.between_spaces(pc.replace_substring_regex(pc.utf8_lower(pieces.vocabulary), separators, " "))
+    def normalized(cls, texts: pa.Array, alphabet: Alphabet) -> Words:
+        """The runs of an alphabet, in lower case. ASCII is settled byte by byte, the rest once per distinct piece."""
+        data, offsets = flat_bytes(texts)
+        folded = np.frombuffer(data.tobytes().translate(alphabet.folding()), np.uint8)
+        pieces = cls.between_spaces(binary_array(folded, offsets).view(pa.large_string()))
+        lower = pc.utf8_lower(pieces.vocabulary)
+        is_mixed = pc.invert(pc.utf8_is_alpha(lower))
+        spaced = pc.replace_substring_regex(lower.filter(is_mixed), alphabet.separators, " ")
+        parts = cls.between_spaces(pc.replace_with_mask(lower, is_mixed, spaced))
         lengths = parts.lengths[pieces.codes]
         codes = parts.codes[ranges(parts.offsets[pieces.codes], lengths)]
         return cls(parts.vocabulary, codes, offsets_of(lengths)[pieces.offsets])
