@@ -8,18 +8,19 @@ from vaultpulse.catalog import all_queries
 from vaultpulse.cli.commands import Commands, option
 from vaultpulse.cli.output import OUTPUT, deliver
 from vaultpulse.operators.screening import OUTCOME, accepted
-from vaultpulse.plans.archive import upkeep
+from vaultpulse.plans.archive import history, upkeep
 from vaultpulse.plans.exports import audits, loading, sending
 from vaultpulse.plans.raw import cleaning, profiling
 from vaultpulse.plans.readings import exchange, ordering
 from vaultpulse.plans.vaults import hours, restatement
 from vaultpulse.plans.vaults.backfill import backfill_question
 from vaultpulse.plans.vaults.questions import QUESTIONS
-from vaultpulse.schema import RAW_COLUMNS, REQUIRED_COLUMNS, require_columns
-from vaultpulse.sources import avro
+from vaultpulse.schema import ARCHIVED_READING, RAW_COLUMNS, REQUIRED_COLUMNS, require_columns
+from vaultpulse.sources import avro, storage
 from vaultpulse.sources.batch_table import open_table, publish
 from vaultpulse.sources.export_files import read_export_csv, read_export_lines
 from vaultpulse.sources.replay import slices_for
+from vaultpulse.sources.tables import empty_table
 
 commands = Commands()
 
@@ -120,6 +121,15 @@ def merge_archive(spark: SparkSession, archive: str, raw: str, out: str, csv: bo
     upkeep.merge_export(open_table(spark, archive), _open_raw(spark, raw, csv), out).groupBy("action").count().show()
 
 
+@commands(EXPORTS, option("archive", "the folder of the stored history; it is begun if there is none"))
+def update_history(spark: SparkSession, exports: str, archive: str) -> None:
+    """Load, clean and type export files, and merge them into the stored history."""
+    is_begun = storage.is_file(spark, archive) or storage.matching(spark, archive, "{*.parquet,[^_]*/*.parquet}")
+    stored = open_table(spark, archive) if is_begun else empty_table(spark, ARCHIVED_READING)
+    loaded = history.exports_to_history(read_export_lines(spark, exports), stored, archive)
+    loaded.quarantine.groupBy("reason").count().orderBy("reason").show(truncate=False)
+
+
 @commands(option("archive", "the stored history"))
 def preview(spark: SparkSession, archive: str) -> None:
     """Print the columns and the first readings of a Parquet table."""
@@ -144,7 +154,7 @@ def order_readings(spark: SparkSession, readings: str, out: str) -> None:
     ordering.lay_out_by_day(open_table(spark, readings), out)
 
 
-@commands(READINGS, option("out", "the folder of the published daily table"))
+@commands(READINGS, option("out", "the published daily table: query1_out/at_expiry in the folder of its job"))
 def restate(spark: SparkSession, readings: str, out: str) -> None:
     """Correct the published daily temperatures for late readings, and print the corrections."""
     restatement.restate_days(open_table(spark, readings), restatement.daily_table(spark, out)).show()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from vaultpulse.cli.commands import option
-from vaultpulse.sources.batch_table import publish
+from vaultpulse.sources.csv_files import replace_csv
 
 OUTPUT = (
-    option("--save", "write all rows as CSV below this folder instead of printing some", metavar="FOLDER"),
+    option("--save", "write all rows as plain CSV to this folder instead of printing some", metavar="FOLDER"),
     option("--rows", "how many rows to print", type=int, default=20),
 )
 
@@ -17,4 +17,4 @@ def deliver(result: DataFrame, save: str | None, rows: int) -> None:
     if save is None:
         result.show(rows, truncate=60)
     else:
-        publish(result, save, csv=True)
+        replace_csv(result, save)

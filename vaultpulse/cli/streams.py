@@ -16,16 +16,18 @@ from vaultpulse import schema
 from vaultpulse.cli.commands import Commands, option
 from vaultpulse.cli.output import OUTPUT, deliver
 from vaultpulse.functions.utc import MINUTE, time_bucket
+from vaultpulse.operators.windows import window_length
 from vaultpulse.plans.vaults.questions import FailureRanking, HoursQuartiles, PooledHoursQuartiles, Temperature
 from vaultpulse.sources.batch_table import open_table
 from vaultpulse.sources.replay import Replay
 from vaultpulse.sources.tables import stream_folder
-from vaultpulse.sources.topics import EARLIEST, LATEST, Topic
-from vaultpulse.streaming.ingestion.consumers import DecodeJob, topic_readings
+from vaultpulse.sources.topics import EARLIEST, LATEST, Topic, group_key
+from vaultpulse.streaming.ingestion.consumers import DecodeJob, PositionJob, consumer_lag, topic_readings
+from vaultpulse.streaming.ingestion.exchange import RecordPublishJob, RecordReceiveJob
 from vaultpulse.streaming.ingestion.late import LateReadingsJob
 from vaultpulse.streaming.ingestion.posts import PostIngestJob
 from vaultpulse.streaming.ingestion.publishing import DedupJob, JsonJob, KafkaJob, PrintJob
-from vaultpulse.streaming.job import StreamJob, request_stop, serve
+from vaultpulse.streaming.job import InOrderJob, StreamJob, request_stop, serve
 from vaultpulse.streaming.progress import throughput
 from vaultpulse.streaming.system import System
 from vaultpulse.streaming.tracking.failure_context import FailureContextJob
@@ -33,9 +35,11 @@ from vaultpulse.streaming.tracking.silence import SilenceJob
 from vaultpulse.streaming.tracking.states import DiskStateJob, TemperatureStateJob
 from vaultpulse.streaming.tracking.stretches import BurstJob, OverheatJob
 from vaultpulse.streaming.windows.active_disks import ActiveDisksJob
+from vaultpulse.streaming.windows.delivery import deliver_results
 from vaultpulse.streaming.windows.expiry import RankingExpiryJob, TemperatureExpiryJob
+from vaultpulse.streaming.windows.jobs import WindowJob, window_job
+from vaultpulse.streaming.windows.lateness import DivertJob, Lateness
 from vaultpulse.streaming.windows.p_square import PSquareJob
-from vaultpulse.streaming.windows.questions import WindowJob, window_job
 
 log = logging.getLogger(__name__)
 commands = Commands()
@@ -56,7 +60,7 @@ _PLAIN_JOBS = {
     "failure_bursts": BurstJob,
     "failure_context": FailureContextJob,
 }
-JOBS = ("system", "ingest", "decode", *_QUESTIONS, "temperature_state", *_PLAIN_JOBS)
+JOBS = ("system", "ingest", "decode", "positions", "exchange", *_QUESTIONS, "temperature_state", *_PLAIN_JOBS)
 
 
 def _start_position(text: str) -> str | datetime:
@@ -64,21 +68,30 @@ def _start_position(text: str) -> str | datetime:
 
 
 FOLDER = option("folder", "where jobs keep their results and checkpoints; a job resumes from it")
+BROKERS = (
+    option("--brokers", "Kafka servers; the source is then the name of a topic"),
+    option("--kafka", "an option of the Kafka connector", nargs=2, action="append", metavar=("KEY", "VALUE")),
+)
+GROUP = option("--group", "a consumer group, with a subfolder of its own; by default each job is its own group")
 REQUEST = (
     option("job", ", ".join(JOBS), choices=JOBS, metavar="job"),
     option("source", "a folder of Parquet files: of posts for 'system' and 'ingest', else of readings or messages"),
     FOLDER,
     option("--topic", "the source holds the CSV messages of a topic", action="store_true"),
-    option("--brokers", "Kafka servers; the source is then the name of a topic"),
-    option("--kafka", "an option of the Kafka connector", nargs=2, action="append", metavar=("KEY", "VALUE")),
-    option("--group", "the consumer group", default=Topic.group),
+    *BROKERS,
+    GROUP,
     option("--start", "where a new group begins: earliest, latest or a time", type=_start_position, default=EARLIEST),
     option("--sizes", "the window sizes of a question, such as 30m 1d global", nargs="+"),
-    option("--lateness", "let a question forget windows this far behind, such as '2 days'"),
+    option("--lateness", "divert readings that come this long after their window, such as 2d", type=window_length),
+    option("--disorder", "how far a batch may go back in arrival time, such as 1m", type=window_length),
     option("--archive", "the stored history from which temperature_state begins"),
 )
 
 
+def _group_folder(folder: str, group: str | None) -> str:
+    return folder if group is None else f"{folder.rstrip('/')}/groups/{group_key(group)}"
+
+
 @dataclass(frozen=True)
 class Request:
     """A job and its input, as the command line names them."""
@@ -90,40 +103,60 @@ class Request:
     topic: bool
     brokers: str | None
     kafka: list[list[str]] | None
-    group: str
+    group: str | None
     start: str | datetime
     sizes: list[str] | None
-    lateness: str | None
+    lateness: int | None
+    disorder: int | None
     archive: str | None
 
+    @property
+    def home(self) -> str:
+        """A group's positions, checkpoints and results are apart from those of any other."""
+        return _group_folder(self.folder, self.group)
+
     def make_jobs(self) -> list[StreamJob]:
         """The jobs to run, each after those that feed it."""
         if self.job in _QUESTIONS:
             question = _QUESTIONS[self.job](self.sizes) if self.sizes else _QUESTIONS[self.job]()
-            return [window_job(question, self.readings(), self.folder, self.lateness)]
+            if self.lateness is None:
+                return [window_job(question, self.readings(), self.home)]
+            lateness = Lateness(self.lateness, disorder=self.disorder or Lateness.disorder)
+            diverting = DivertJob(question, self.readings("-divert"), self.home, lateness)
+            return [diverting, window_job(question, self.readings(), self.home, lateness)]
         if self.sizes or self.lateness:
             raise ValueError(f"--sizes and --lateness apply only to {', '.join(_QUESTIONS)}")
         match self.job:
             case "system":
-                return System(self._files(schema.POST), self.folder).jobs
+                return System(self._files(schema.POST), self.home).jobs
             case "ingest":
-                return [PostIngestJob(self._files(schema.POST), self.folder)]
+                return [PostIngestJob(self._files(schema.POST), self.home)]
             case "decode":
-                return [DecodeJob(self.spark, self._topic(), self.folder)]
+                return [DecodeJob(self.spark, self._topic(), self.home)]
+            case "positions":
+                return [PositionJob(self.spark, self._topic(), self.folder)]
+            case "exchange":
+                sender = RecordPublishJob(self.readings(), self.home)
+                return [sender, RecordReceiveJob(sender.payloads(), self.home)]
             case "temperature_state":
-                job = TemperatureStateJob(self.readings(), self.folder)
+                job = TemperatureStateJob(self.readings(), self.home)
                 return [job.seed(open_table(self.spark, self.archive)) if self.archive else job]
-        return [_PLAIN_JOBS[self.job](self.readings(), self.folder)]
+        job = _PLAIN_JOBS[self.job](self.readings(), self.home)
+        if self.disorder and isinstance(job, InOrderJob):
+            job.disorder = self.disorder
+        return [job]
 
-    def readings(self) -> DataFrame:
+    def readings(self, role: str = "") -> DataFrame:
+        """A helper job names its `role`, since two streams must not share a consumer group."""
         if self.job in ("system", "ingest"):
             raise ValueError(f"{self.job} reads posts, not readings")
-        if self.topic or self.brokers or self.job == "decode":
-            return topic_readings(self.spark, self._topic(), self.folder)
+        if self.topic or self.brokers or self.job in ("decode", "positions"):
+            return topic_readings(self.spark, self._topic(role), self.home)
         return self._files(schema.DELIVERED_READING)
 
-    def _topic(self) -> Topic:
-        return Topic(self.source, self.brokers, self.group, self.start, dict(self.kafka or ()))
+    def _topic(self, role: str = "") -> Topic:
+        group = self.group or "-".join([Topic.group, self.job, *(self.sizes or ())])
+        return Topic(self.source, self.brokers, group + role, self.start, dict(self.kafka or ()))
 
     def _files(self, ddl: str) -> DataFrame:
         return stream_folder(self.spark, self.source, ddl, nested=True)
@@ -152,14 +185,14 @@ def start(spark: SparkSession, interval: str, once: bool, show: list[str] | None
     request = Request(spark, **named)
     jobs = request.make_jobs()
     if show:
-        jobs.append(PrintJob(f"show_{jobs[0].name}", request.readings().selectExpr(*show), request.folder))
+        jobs.append(PrintJob(f"show_{jobs[0].name}", request.readings("-show").selectExpr(*show), request.home))
     if forward:
         jobs += _forwarded(jobs, partial(Topic, brokers=forward, options=dict(request.kafka or ())))
     if once:
         for job in jobs:
             job.catch_up()
     else:
-        serve(jobs, interval)
+        serve(jobs, interval, request.folder)
 
 
 @commands(FOLDER)
@@ -176,10 +209,30 @@ def results(spark: SparkSession, save: str | None, rows: int, **named) -> None:
         deliver(job.results(), save and f"{save}/{job.name}", rows)
 
 
-@commands(FOLDER, *OUTPUT)
-def report(spark: SparkSession, folder: str, save: str | None, rows: int) -> None:
+@commands(FOLDER, option("out", "the folder that gets a subfolder for each question and window size"), GROUP)
+def deliver_csv(spark: SparkSession, folder: str, out: str, group: str | None) -> None:
+    """Write the current results of the three questions as plain CSV, in place of an earlier delivery."""
+    delivered = deliver_results(spark, _group_folder(folder, group), out.rstrip("/"))
+    delivered.groupBy("question", "window_size").count().orderBy("question", "window_size").show()
+
+
+@commands(FOLDER, GROUP, *OUTPUT)
+def report(spark: SparkSession, folder: str, group: str | None, save: str | None, rows: int) -> None:
     """Give the throughput and latency of the jobs of a folder: over their whole run, then per batch, latest first."""
-    deliver(throughput(spark, folder).orderBy(F.desc_nulls_first("batch"), "job"), save, rows)
+    deliver(throughput(spark, _group_folder(folder, group)).orderBy(F.desc_nulls_first("batch"), "job"), save, rows)
+
+
+@commands(
+    option("source", "a folder of Parquet files of messages"),
+    option("folder", "where the job 'positions' has run for the groups"),
+    option("groups", "the consumer groups", nargs="+"),
+    *BROKERS,
+    *OUTPUT,
+)
+def lag(spark: SparkSession, source: str, folder: str, groups: list[str], save: str | None, rows: int, **kafka) -> None:
+    """Give how far consumer groups are behind their topic."""
+    topic = Topic(source, kafka["brokers"], options=dict(kafka["kafka"] or ()))
+    deliver(consumer_lag(spark, topic, folder, groups).orderBy("group_id", "partition_no"), save, rows)
 
 
 @commands(

@@ -40,6 +40,11 @@ def day_start(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY)
 
 
+def millisecond_text(time: Column | str) -> Column:
+    """The time as yyyy-MM-ddTHH:mm:ss.SSS, cut to milliseconds."""
+    return F.to_csv(F.struct(time), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS", "timeZone": "UTC"})
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

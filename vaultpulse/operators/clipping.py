@@ -1,32 +1,18 @@
 """Sigma clipping of whole numbers: removing outliers again and again until none is left.
 
-The rows are first reduced to a histogram per key. What is kept is always a range of values, so a
-pass needs only the sums over that range and yields the next range. A short histogram is taken
-through all its passes at once. A long one stays spread over the cluster, and each of its passes
-is an aggregation. The sums are exact integers, so that a value right on the limit always stays.
+The rows are first reduced to a histogram per key, which stays spread over the cluster. What is kept is always
+a range of values, so a pass is one aggregation over the bins of the keys that are not settled yet. The sums
+are exact decimals, so that a value right on the limit always stays.
 """
 
 from __future__ import annotations
 
 import functools
-import math
-import sys
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from vaultpulse.operators.joins import lookup_table
-from vaultpulse.sources.storage import checkpointed
-
-# Ship this module's code with the tasks, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A histogram with more distinct values than this is not gathered in one row.
-SHORT_HISTOGRAM = 10_000
-
-_RANGE = "low bigint, high bigint"
-_SUMMARY = "n_kept bigint, mean double, deviation double, least bigint, greatest bigint"
+from vaultpulse.sources.storage import checkpointed, measured
 
 
 def clip_outliers(rows: DataFrame, key: str, value: str, deviations: int) -> DataFrame:
@@ -36,69 +22,54 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: int) -> Dat
     Neither `key` nor `value` may be null.
     """
     histograms = checkpointed(rows.groupBy(key, F.col(value).cast("bigint").alias("value")).count())
-    long_keys = histograms.groupBy(key).agg(F.count("*").alias("length"), F.sum("count").alias("n_values"))
-    long_keys = long_keys.where(F.col("length") > SHORT_HISTOGRAM).drop("length")
-    if long_keys.isEmpty():
-        return _clip_short(histograms, key, deviations)
-    long_keys = lookup_table(long_keys)
-    short = _clip_short(histograms.join(long_keys, key, "left_anti"), key, deviations)
-    return short.unionByName(_clip_long(histograms.join(long_keys, key), key, deviations))
-
-
-def _one_pass(count: int, total: int, squares: int, least: int, greatest: int, deviations: int) -> dict:
-    """The summary of some values from their sums, and the range of those that do not stand out."""
-    spread = count * squares - total * total
-    # A value stays if |count * value - total| is at most this.
-    reach = math.isqrt(deviations**2 * count * spread // (count - 1)) if count > 1 else 0
-    return {
-        "n_kept": count,
-        "mean": total / count,
-        "deviation": math.sqrt(spread / (count * (count - 1))) if count > 1 else None,
-        "least": least,
-        "greatest": greatest,
-        "low": max(least, -((reach - total) // count)),
-        "high": min(greatest, (total + reach) // count),
-    }
-
-
-def _all_passes(values: list[int], counts: list[int], deviations: int) -> dict:
-    bins = [(int(value), int(count)) for value, count in zip(values, counts)]
-    passes = 0
+    unsettled = _summaries(histograms.groupBy(key)).withColumn("n_values", F.col("n_kept"))
+    settled = []
     while True:
-        sums = (sum(count * value**power for value, count in bins) for power in range(3))
-        summary = _one_pass(*sums, min(bins)[0], max(bins)[0], deviations)
-        kept = [(value, count) for value, count in bins if summary["low"] <= value <= summary["high"]]
-        if len(kept) == len(bins):
-            return summary | {"n_passes": passes}
-        bins, passes = kept, passes + 1
-
-
-def _clip_short(histograms: DataFrame, key: str, deviations: int) -> DataFrame:
-    @F.udf(returnType=f"n_passes int, {_SUMMARY}, {_RANGE}", useArrow=True)
-    def all_passes(values, counts):
-        return _all_passes(values, counts, deviations)
-
-    bins = F.collect_list(F.struct("value", "count")).alias("bins")
-    gathered = histograms.groupBy(key).agg(F.sum("count").alias("n_values"), bins)
-    clipped = gathered.withColumn("kept", all_passes("bins.value", "bins.count"))
-    return clipped.select(key, "n_values", "kept.*").drop("low", "high")
-
-
-def _clip_long(histograms: DataFrame, key: str, deviations: int) -> DataFrame:
-    @F.udf(returnType=f"{_SUMMARY}, {_RANGE}", useArrow=True)
-    def one_pass(*figures):
-        return _one_pass(*map(int, figures), deviations)
-
-    weight = F.col("count").cast("decimal(38, 0)")
-    value = F.col("value")
-    figures = F.sum("count"), F.sum(weight * value), F.sum(weight * value * value), F.min(value), F.max(value)
-    is_settled = F.expr("low = least AND high = greatest")
-    settled, kept = [], histograms
-    while True:
-        summaries = kept.groupBy(key, "n_values").agg(one_pass(*figures).alias("kept"))
-        summaries = checkpointed(summaries.select(key, "n_values", F.lit(len(settled)).alias("n_passes"), "kept.*"))
-        settled.append(summaries.where(is_settled).drop("low", "high"))
-        ranges = summaries.where(~is_settled).select(key, "low", "high")
-        if ranges.isEmpty():
-            return functools.reduce(DataFrame.unionByName, settled)
-        kept = histograms.join(lookup_table(ranges), key).where("value BETWEEN low AND high")
+        bins = histograms.join(unsettled, key).where(F.expr("value BETWEEN least AND greatest") & _stays(deviations))
+        summaries = _summaries(bins.groupBy(key, "n_values", F.col("n_kept").alias("n_before")))
+        is_settled = F.col("n_kept") == F.col("n_before")
+        summaries, found = measured(summaries, checkpointed, n_unsettled=F.count_if(~is_settled))
+        settled.append(summaries.where(is_settled).withColumn("n_passes", F.lit(len(settled))))
+        if not found["n_unsettled"]:
+            break
+        unsettled = summaries.where(~is_settled)
+    return functools.reduce(DataFrame.unionByName, settled).selectExpr(
+        key,
+        "n_values",
+        "n_passes",
+        "n_kept",
+        "double(centre * n_kept + total) / n_kept AS mean",
+        "sqrt(try_divide(double(squares) - pow(total, 2) / n_kept, n_kept - 1)) AS deviation",
+        "least",
+        "greatest",
+    )
+
+
+def _exact(number: Column | str) -> Column:
+    return (F.col(number) if isinstance(number, str) else number).cast("decimal(38, 0)")
+
+
+def _summaries(bins: GroupedData) -> DataFrame:
+    """Count and extremes, and the `total` and `squares` of the distances from a whole `centre` near the mean."""
+    weighted = _exact("count") * F.col("value")
+    count, total, squares = F.sum("count"), F.sum(weighted), F.sum(weighted * F.col("value"))
+    centre = _exact(F.rint(total.cast("double") / count))
+    return bins.agg(
+        count.alias("n_kept"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        centre.alias("centre"),
+        (total - centre * count).alias("total"),
+        (squares - 2 * centre * total + centre * centre * count).alias("squares"),
+    )
+
+
+def _stays(deviations: int) -> Column:
+    """(value - mean)² <= deviations² * variance, times n²(n - 1), with the terms in n² on one side.
+
+    Only that side can outgrow a decimal, and then it also outgrows the other, so its sign decides.
+    """
+    n, total, distance = _exact("n_kept"), F.col("total"), F.col("value") - F.col("centre")
+    margin = deviations**2 * F.col("squares") - (n - 1) * distance * distance + 2 * distance * total
+    rest = 2 * distance * total * n + (n - 1 + deviations**2 * n) * total * total
+    return F.coalesce(F.try_multiply(margin, n * n) >= rest, margin > 0)

@@ -15,7 +15,7 @@ from vaultpulse.functions.utc import HOUR, shift_time, time_bucket
 
 
 def lookback_stats(points: DataFrame, instants: DataFrame, key: str, hours: int) -> DataFrame:
-    """Count `n`, `mean` and `peak` of the whole-number `value` of a key's points in the `hours` before each instant.
+    """Count `n`, `total` and `peak` of the whole-number `value` of a key's points in the `hours` before each instant.
 
     Both inputs have `key` and `date`. A span includes its start and excludes its end. The result has
     one row per distinct instant.
@@ -25,10 +25,8 @@ def lookback_stats(points: DataFrame, instants: DataFrame, key: str, hours: int)
     events = points.select(key, "date", "value").unionByName(ends, allowMissingColumns=True)
     events = events.unionByName(starts, allowMissingColumns=True).withColumn("hour", time_bucket("date", HOUR))
     joined = _edges(events, key, hours).join(_whole_hours(events, key, hours), [key, "hour"])
-    count = F.expr("zeroifnull(n) + zeroifnull(edge_n)")
-    mean = F.try_divide(F.expr("zeroifnull(total) + zeroifnull(edge_total)"), count)
-    peak = F.greatest("peak", "edge_peak")
-    return joined.select(key, "date", count.alias("n"), mean.alias("mean"), peak.alias("peak"))
+    sums = (f"zeroifnull({name}) + zeroifnull(edge_{name}) AS {name}" for name in ("n", "total"))
+    return joined.selectExpr(key, "date", *sums, "greatest(peak, edge_peak) AS peak")
 
 
 def _totals(events: DataFrame, *keys: str) -> DataFrame:

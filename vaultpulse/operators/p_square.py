@@ -1,7 +1,7 @@
 """The P-square quantile estimator of Jain and Chlamtac (1985), run per group over sorted rows.
 
-The estimator depends on the order of its values, and its state cannot be merged, so a group is
-necessarily read by one task. That task streams the rows and holds only the markers.
+The estimator depends on the order of its values, and its state cannot be merged, so one quantile of a group
+is necessarily read by one task. That task streams the rows and holds only the markers.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Ship this module's code with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MARKERS = 5
-STATE = "n_events bigint, heights array<array<double>>, positions array<array<bigint>>, estimates array<double>"
+STATE = "share double, n_events bigint, heights array<double>, positions array<bigint>, estimate double"
 
 
 class Markers:
@@ -33,50 +34,54 @@ class Markers:
         self.positions = list(positions)
 
     def add(self, values: list[float]) -> None:
+        """This loop runs for every value, so it keeps the markers in local variables, all of them floats."""
         room = MARKERS - len(self.heights)
         if room:
             self.heights = sorted(self.heights + values[:room])
             self.positions = list(range(1, len(self.heights) + 1))
-        heights, positions = self.heights, self.positions
-        inner = (1, self.share / 2), (2, self.share), (3, (1 + self.share) / 2)
-        for value in values[room:]:
-            if value < heights[3]:
-                positions[3] += 1
-                if value < heights[2]:
-                    positions[2] += 1
-                    if value < heights[1]:
-                        positions[1] += 1
-                        if value < heights[0]:
-                            heights[0] = value
-            elif value > heights[4]:
-                heights[4] = value
-            earlier = positions[4]
-            positions[4] += 1
-            for marker, pace in inner:
-                lag = 1 + earlier * pace - positions[marker]
-                if lag >= 1:
-                    self._move(marker, 1)
-                elif lag <= -1:
-                    self._move(marker, -1)
-
-    def estimate(self) -> float:
+        if not (values := values[room:]):
+            return
+        h0, h1, h2, h3, h4 = self.heights
+        _, n1, n2, n3, n4 = map(float, self.positions)
+        earlier = n4 + np.arange(len(values))
+        wanted = ((1 + earlier * pace).tolist() for pace in (self.share / 2, self.share, (1 + self.share) / 2))
+        for value, w1, w2, w3 in zip(values, *wanted):
+            if value < h3:
+                n3 += 1.0
+                if value < h2:
+                    n2 += 1.0
+                    if value < h1:
+                        n1 += 1.0
+                        if value < h0:
+                            h0 = value
+            elif value > h4:
+                h4 = value
+            n4 += 1.0
+            if not -1.0 < w1 - n1 < 1.0:
+                h1, n1 = _moved(h0, h1, h2, 1.0, n1, n2, w1)
+            if not -1.0 < w2 - n2 < 1.0:
+                h2, n2 = _moved(h1, h2, h3, n1, n2, n3, w2)
+            if not -1.0 < w3 - n3 < 1.0:
+                h3, n3 = _moved(h2, h3, h4, n2, n3, n4, w3)
+        self.heights, self.positions = [h0, h1, h2, h3, h4], [1, int(n1), int(n2), int(n3), int(n4)]
+
+    def state(self) -> dict:
         count = self.positions[-1]
-        return self.heights[2] if count > MARKERS else self.heights[math.ceil(self.share * count) - 1]
+        estimate = self.heights[2] if count > MARKERS else self.heights[math.ceil(self.share * count) - 1]
+        return {"n_events": count, "heights": self.heights, "positions": self.positions, "estimate": estimate}
 
-    def _move(self, marker: int, step: int) -> None:
-        """Shift a marker by one position if there is room, along a parabola or else a line."""
-        heights, positions = self.heights, self.positions
-        distance = positions[marker + step] - positions[marker]
-        if distance == step:
-            return
-        low, height, high = heights[marker - 1 : marker + 2]
-        below, above = positions[marker] - positions[marker - 1], positions[marker + 1] - positions[marker]
-        bend = (below + step) * (high - height) / above + (above - step) * (height - low) / below
-        moved = height + step / (below + above) * bend
-        if not low < moved < high:
-            moved = height + step * (heights[marker + step] - height) / distance
-        heights[marker] = moved
-        positions[marker] += step
+
+def _moved(
+    low: float, height: float, high: float, left: float, position: float, right: float, wanted: float
+) -> tuple[float, float]:
+    """A marker shifted by one towards its wanted position if there is room, along a parabola or else a line."""
+    below, above = position - left, right - position
+    step, room, neighbour = (1.0, above, high) if wanted > position else (-1.0, below, low)
+    if room == 1.0:
+        return height, position
+    bend = (below + step) * (high - height) / above + (above - step) * (height - low) / below
+    moved = height + step / (below + above) * bend
+    return moved if low < moved < high else height + (neighbour - height) / room, position + step
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -91,40 +96,29 @@ def _stretches(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterat
 def advance_markers(
     values: DataFrame, states: DataFrame, keys: Sequence[str], order: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
-    """Feed the column `value` to each group's markers, in `order`, and return the groups' new states.
+    """Feed the column `value` to the markers of each group and share, in `order`, and return their new states.
 
-    Keys and order columns are not null. `states` holds earlier states, in the layout `STATE` after
-    the keys; a group without one starts afresh.
+    Keys and order columns are not null. `states` holds earlier states, in the layout `STATE` after the keys;
+    a group without one starts afresh. The shares are independent, so they go to tasks of their own.
     """
-    layout = to_arrow_schema(states.schema)
-
-    def state_row(key: dict, quantiles: list[Markers]) -> dict:
-        return key | {
-            "n_events": quantiles[0].positions[-1],
-            "heights": [markers.heights for markers in quantiles],
-            "positions": [markers.positions for markers in quantiles],
-            "estimates": [markers.estimate() for markers in quantiles],
-        }
+    layout, keys = to_arrow_schema(states.schema), [*keys, "share"]
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, quantiles = None, []
+        key = markers = None
         for stretch in _stretches(batches, keys):
             first = stretch.slice(0, 1).to_pylist()[0]
             if key != {name: first[name] for name in keys}:
                 if key is not None:
-                    yield pa.RecordBatch.from_pylist([state_row(key, quantiles)], layout)
+                    yield pa.RecordBatch.from_pylist([key | markers.state()], layout)
                 key = {name: first[name] for name in keys}
-                stored = json.loads(first["markers"]) if first["markers"] else [{}] * len(shares)
-                quantiles = [Markers(share, **fields) for share, fields in zip(shares, stored)]
-            numbers = stretch["value"].drop_null().to_pylist()
-            for markers in quantiles:
-                markers.add(numbers)
+                markers = Markers(first["share"], **json.loads(first["markers"] or "{}"))
+            markers.add(stretch["value"].drop_null().to_numpy().tolist())
         if key is not None:
-            yield pa.RecordBatch.from_pylist([state_row(key, quantiles)], layout)
+            yield pa.RecordBatch.from_pylist([key | markers.state()], layout)
 
     # A stored state has nulls in the order columns, so it sorts before the values of its group. It
     # travels as text, because Spark converts a mostly null column of lists to Arrow very slowly.
-    stored_markers = states.selectExpr(*keys, "to_json(arrays_zip(heights, positions)) AS markers")
-    rows = values.select(*keys, *order, "value").unionByName(stored_markers, allowMissingColumns=True)
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order).drop(*order)
-    return ordered.mapInArrow(advance, states.schema)
+    stored_markers = states.selectExpr(*keys, "to_json(struct(heights, positions)) AS markers")
+    copies = values.withColumn("share", F.explode(F.lit(list(shares)))).select(*keys, *order, "value")
+    rows = copies.unionByName(stored_markers, allowMissingColumns=True)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).drop(*order).mapInArrow(advance, states.schema)

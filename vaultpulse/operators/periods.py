@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import math
 import operator
 from dataclasses import dataclass
 
@@ -13,27 +14,35 @@ from pyspark.sql import functions as F
 from vaultpulse.functions.utc import DAY, time_bucket
 
 # With more periods than this, the shortest gaps between them are read as well.
-MAX_PERIODS = 16
+MAX_PERIODS = 64
+DAY_NO = "day_no"
+
+
+def day_number() -> Column:
+    """The column by which a job stores its history: the days from the epoch to `date`."""
+    return time_bucket("date", DAY).alias(DAY_NO)
 
 
 @dataclass(frozen=True)
 class Periods:
-    """Ranges of whole days, each as the numbers of its first and its last."""
+    """Ranges of whole days, each as the numbers of its first and its last, and whether some rows have no date."""
 
     days: list[tuple[int, int]]
+    undated: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> Periods:
         """Periods that hold every `date` of the rows. One stray old reading adds a day, not all time since."""
-        calendar = rows.where("date IS NOT NULL").select(time_bucket("date", DAY)).distinct()
-        days = sorted(number for (number,) in calendar.collect())
+        calendar = {number for (number,) in rows.select(day_number()).distinct().collect()}
+        days = sorted(calendar - {None})
         gaps = [(earlier, later) for earlier, later in itertools.pairwise(days) if later - earlier > 1]
         longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PERIODS - 1]
         ends = sorted(itertools.chain(days[:1], *longest, days[-1:]))
-        return cls(list(zip(ends[::2], ends[1::2])))
-
-    def hold_date(self, before: int = 0, after: int = 0) -> Column:
-        """Whether `date` is in a period or so many microseconds around it. The filter reaches the Parquet scan."""
-        spans = ((first * DAY - before, (last + 1) * DAY - 1 + after) for first, last in self.days)
-        inside = (F.col("date").between(*(F.timestamp_micros(F.lit(end)) for end in span)) for span in spans)
-        return functools.reduce(operator.or_, inside, F.lit(False))
+        return cls(list(zip(ends[::2], ends[1::2])), None in calendar)
+
+    def hold_day(self, before: int = 0, after: int = 0) -> Column:
+        """Whether a stored day is in a period or within so many microseconds of it. Other folders are not read."""
+        day = F.col(DAY_NO)
+        back, on = math.ceil(before / DAY), math.ceil(after / DAY)
+        inside = (day.between(first - back, last + on) for first, last in self.days)
+        return functools.reduce(operator.or_, inside, day.isNull() & self.undated)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.utc import utc_day
 from vaultpulse.plans.raw.cleaning import typed_readings
-from vaultpulse.schema import ARCHIVE_TYPES, HOURS, READING_COLUMNS, REQUIRED_COLUMNS
+from vaultpulse.schema import ARCHIVE_TYPES, HOURS, RAW_COLUMNS, READING_COLUMNS, REQUIRED_COLUMNS, SMART_ATTRIBUTES
 from vaultpulse.sources.batch_table import open_table, publish
-from vaultpulse.sources.storage import staged, work_folder
+from vaultpulse.sources.storage import measured, staged, work_folder
 from vaultpulse.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -30,35 +31,42 @@ def preview(spark: SparkSession, path: str, length: int = 5) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *READING_COLUMNS)
 
 
-def daily_records(raw: DataFrame) -> DataFrame:
-    """One valid record per disk and day of an export: the latest, then the one with the greatest values."""
-    readings = typed_readings(raw, REQUIRED_COLUMNS).withColumnRenamed("date", "time")
-    days = readings.groupBy(utc_day("time").alias("date"), "serial_number")
-    winners = days.agg(F.max(F.struct("time", HOURS, "failure", "vault_id", "model")).alias("winner"))
-    records = winners.select(*_MERGE_KEY, "winner.*").withColumn(HOURS, F.col(HOURS).cast(ARCHIVE_TYPES[HOURS]))
-    return records.select(*REQUIRED_COLUMNS)
+def daily_records(readings: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """One record per disk and day of typed readings: the latest, then the one with the greatest values."""
+    ranked_by = ["time", HOURS, "failure", "vault_id", "model", *tie_breakers]
+    others = [name for name in SMART_ATTRIBUTES if name not in ranked_by]
+    days = readings.withColumnRenamed("date", "time").groupBy(utc_day("time").alias("date"), "serial_number")
+    records = days.agg(F.max(F.struct(*ranked_by, *others)).alias("winner")).select(*_MERGE_KEY, "winner.*")
+    return records.withColumn(HOURS, F.col(HOURS).cast(ARCHIVE_TYPES[HOURS])).selectExpr(*RAW_COLUMNS)
 
 
-def merge_export(archive: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
-    """Write the history with the export merged in to `folder`; `action` tells what happened to each row.
+def merged_history(archive: DataFrame, records: DataFrame) -> DataFrame:
+    """All 39 columns of the history with `records` in place of their disks' days, and each row's `action`.
 
-    The new table appears at once or not at all, and the inputs are only read. `archive` may be the
-    current content of `folder`. Only those days of the history that the export spans are joined;
-    the others are copied without a shuffle.
+    Only those days of the history that the records span are joined; the others pass without a shuffle.
     """
-    schema.require_columns(raw, dict.fromkeys(REQUIRED_COLUMNS, "string"))
-    schema.require_columns(archive, {name: ARCHIVE_TYPES[name] for name in REQUIRED_COLUMNS})
-    records = staged(daily_records(raw))
-    span = records.selectExpr("unix_date(min(date))", "unix_date(max(date))").first()
-    is_spanned = F.col("date").between(*(F.date_from_unix_date(F.lit(day).cast("int")) for day in span))
+    schema.require_columns(archive, ARCHIVE_TYPES)
+    records, span = measured(records, staged, first=F.unix_date(F.min("date")), last=F.unix_date(F.max("date")))
+    first, last = (F.date_from_unix_date(F.lit(span[end]).cast("int")) for end in ("first", "last"))
+    is_spanned = F.col("date").between(first, last)
 
-    history = archive.select(*REQUIRED_COLUMNS)
+    history = archive.selectExpr(*RAW_COLUMNS)
     spanned = history.where(is_spanned)
     untouched = history.where(~is_spanned.eqNullSafe(True))
     kept = untouched.unionByName(spanned.join(records, _MERGE_KEY, "left_anti")).withColumn("action", F.lit("kept"))
     known = spanned.select(*_MERGE_KEY).distinct().withColumn("action", F.lit("updated"))
-    merged = records.join(known, _MERGE_KEY, "left").fillna({"action": "inserted"})
-    return publish(kept.unionByName(merged), folder)
+    return kept.unionByName(records.join(known, _MERGE_KEY, "left").fillna({"action": "inserted"}))
+
+
+def merge_export(archive: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
+    """Write the history with a raw export merged in to `folder`. Attributes that the export lacks are null.
+
+    The new table appears at once or not at all, and the inputs are only read. `archive` may be the
+    current content of `folder`.
+    """
+    schema.require_columns(raw, dict.fromkeys(REQUIRED_COLUMNS, "string"))
+    widened = raw.withColumns({name: F.lit(None).cast("string") for name in RAW_COLUMNS if name not in raw.columns})
+    return publish(merged_history(archive, daily_records(typed_readings(widened, RAW_COLUMNS))), folder)
 
 
 @query
@@ -71,4 +79,4 @@ def archive_preview(spark: SparkSession, tables: str) -> DataFrame:
 def archive_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the raw export into the stored history, replacing the disks and days that come again."""
     archive, raw = read_table(spark, tables, "smart_archive"), read_table(spark, tables, "smart_raw")
-    return merge_export(archive, raw, work_folder(spark, "history"))
+    return merge_export(archive, raw, work_folder(spark, "history")).select(*REQUIRED_COLUMNS, "action")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present
 from vaultpulse.operators.joins import lookup_table
+from vaultpulse.operators.quantiles import ranked_values
 from vaultpulse.schema import TEMPERATURE
 from vaultpulse.sources.storage import checkpointed, measured, staged
 from vaultpulse.sources.tables import read_table
@@ -59,10 +60,11 @@ def _cells(training: DataFrame) -> DataFrame:
 
 
 def _median(training: DataFrame) -> float | None:
-    """From a histogram in which sensor faults count as the nearest plausible temperature."""
-    degrees = F.least(F.greatest(TEMPERATURE, F.lit(PLAUSIBLE[0])), F.lit(PLAUSIBLE[1]))
-    histogram = training.groupBy(degrees.alias("degrees")).count()
-    return histogram.agg(F.percentile("degrees", 0.5, F.col("count"))).first()[0]
+    """Exact, and of all temperatures, sensor faults included."""
+    bins = ranked_values(training, [], TEMPERATURE)
+    bins, size = measured(bins, checkpointed, n=F.sum("count"))
+    lower, upper = ((size["n"] or 0) - 1) // 2, (size["n"] or 0) // 2
+    return bins.where(f"n_below <= {upper} AND n_below + count > {lower}").agg(F.avg(TEMPERATURE)).first()[0]
 
 
 def impute_temperatures(readings: DataFrame) -> Imputation:

@@ -39,15 +39,16 @@ def cast_required(text: DataFrame) -> DataFrame:
     return typed.withColumn("reason", first_fault(**faults))
 
 
-def typed_readings(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
+def typed_readings(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS, carried: Sequence[str] = ()) -> DataFrame:
     """The valid rows of `raw`, typed; the time of day is kept, and hours are doubles.
 
-    `columns` includes the required ones. Any other is null unless it holds a whole number.
+    `columns` includes the required ones. Any other is null unless it holds a whole number. The columns
+    `carried` are passed on as they are.
     """
     optional = [name for name in columns if name not in REQUIRED_COLUMNS]
-    valid = cast_required(trimmed(raw, REQUIRED_COLUMNS, *optional).where(is_complete())).where("reason IS NULL")
+    complete = trimmed(raw, REQUIRED_COLUMNS, *optional, *carried).where(is_complete())
     numbers = {name: parse_whole(F.col(name), ARCHIVE_TYPES[name]) for name in optional}
-    return valid.selectExpr(*columns).withColumns(numbers)
+    return cast_required(complete).where("reason IS NULL").selectExpr(*columns, *carried).withColumns(numbers)
 
 
 def screen_raw(raw: DataFrame) -> DataFrame:

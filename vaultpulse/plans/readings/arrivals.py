@@ -68,7 +68,9 @@ def lateness_tradeoff(
     closes = lookup_table(_closing_times(checkpointed(slots), sizes, waits))
 
     keys = ["window_size", "wait_hours"]
-    dropped = dated.join(closes, "slot").where("ingest_ts > closed_ts")
+    first_closes = lookup_table(closes.groupBy("slot").agg(F.min("closed_ts").alias("first_close")))
+    late_for_any = dated.join(first_closes, "slot").where("ingest_ts > first_close")
+    dropped = late_for_any.join(closes, "slot").where("ingest_ts > closed_ts")
     marked = dropped.select(*keys, is_failure().eqNullSafe(True).alias("failed"))
     counts = F.count("failed").alias("n_dropped"), F.count_if("failed").alias("dropped_failures")
     both = marked.unionByName(closes, allowMissingColumns=True).groupBy(*keys)

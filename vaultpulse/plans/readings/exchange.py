@@ -11,9 +11,9 @@ from vaultpulse.functions.readings import is_finite
 from vaultpulse.functions.text import empty_as_null
 from vaultpulse.operators.screening import OUTCOME, quarantined, verdict
 from vaultpulse.schema import HOURS, READING_COLUMNS, READING_TYPES, REQUIRED_COLUMNS
-from vaultpulse.sources.batch_table import publish
+from vaultpulse.sources.batch_table import open_table, publish
 from vaultpulse.sources.storage import work_folder
-from vaultpulse.sources.tables import open_parquet, read_table, table_path
+from vaultpulse.sources.tables import read_table, table_path
 
 
 def screen_readings(readings: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def export_readings(readings: DataFrame, folder: str) -> DataFrame:
 @query
 def readings_record_validation(spark: SparkSession, tables: str) -> DataFrame:
     """List the readings that break the record which ingestion and stream jobs exchange."""
-    readings = open_parquet(spark, table_path(tables, "disk_readings"))
+    readings = open_table(spark, table_path(tables, "disk_readings"))
     return validate_readings(readings, work_folder(spark, "validated"))
 
 

@@ -11,7 +11,7 @@ from vaultpulse.functions.utc import MINUTE, replay_delay, seconds_between, time
 from vaultpulse.operators.sequences import Sequences, max_before, number_stored_rows
 from vaultpulse.session import CONCURRENT_WRITERS, default_settings
 from vaultpulse.sources.batch_table import publish
-from vaultpulse.sources.storage import work_folder
+from vaultpulse.sources.storage import staged, work_folder
 from vaultpulse.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def lay_out_by_day(readings: DataFrame, folder: str) -> DataFrame:
 
 def time_gaps(readings: DataFrame) -> DataFrame:
     """Each distinct event time with the gap to the one before. Every minute is ordered by its own task."""
-    times = readings.where(all_present("date")).groupBy("date").agg(F.count("*").alias("n_readings"))
+    times = staged(readings.where(all_present("date")).groupBy("date").agg(F.count("*").alias("n_readings")))
     linked = Sequences(times, [], ["date"]).split(time_bucket("date", MINUTE)).scan(previous=max_before(F.col("date")))
     gaps = {"gap_s": seconds_between("previous", "date"), "replay_delay_s": replay_delay("previous", "date")}
     return linked.withColumns(gaps).drop("previous")

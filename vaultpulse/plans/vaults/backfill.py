@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultpulse.catalog import query
 from vaultpulse.plans.raw.cleaning import typed_readings
 from vaultpulse.plans.vaults.questions import FailureRanking, HoursQuartiles, Question, Temperature
-from vaultpulse.sources.batch_table import publish
+from vaultpulse.sources.csv_files import replace_csv
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def backfill_question(question: Question, raw: DataFrame, folder: str) -> DataFr
     One pass over `raw` serves all window sizes, and each size gets a folder of CSV files.
     """
     answer = question.answer(typed_readings(raw))
-    return publish(answer, f"{folder}/{question.channel}/backfill", split_by="window_size", csv=True)
+    return replace_csv(answer, f"{folder}/{question.channel}/backfill", split_by="window_size")
 
 
 def _from_tables(question: Question, spark: SparkSession, tables: str) -> DataFrame:

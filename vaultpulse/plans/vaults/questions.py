@@ -34,6 +34,10 @@ class Question(ABC):
     sizes: Sequence[str]
     origin: int = 0
 
+    @property
+    def sizes_label(self) -> str:
+        return "_".join(self.sizes)
+
     @abstractmethod
     def counts(self) -> Column:
         """Whether a reading takes part."""

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultpulse.catalog import query
 from vaultpulse.operators.closing import day_arrivals, with_closing_time, with_lateness
 from vaultpulse.plans.vaults.questions import Temperature
 from vaultpulse.schema import TEMPERATURE
 from vaultpulse.sources.batch_table import BatchTable
-from vaultpulse.sources.storage import checkpointed, work_folder
-from vaultpulse.sources.tables import read_table
+from vaultpulse.sources.storage import checkpointed
 
-_KEYS = ["window_start", "vault_id"]
-_DAILY = "window_start timestamp, vault_id int, n_events bigint, mean_s194 double, stddev_s194 double"
+DAY_KEYS = ["window_start", "vault_id"]
+_DAILY = (
+    "window_start timestamp, vault_id int, closed_ts timestamp, first_ts timestamp, n_events bigint, "
+    "mean_s194 double, stddev_s194 double"
+)
 
 
 def daily_table(spark: SparkSession, folder: str) -> BatchTable:
-    """The published statistics of the closed days, one row per day and vault."""
-    return BatchTable(spark, folder, _DAILY, keys=_KEYS)
+    """The table in which the job `temperature_at_expiry` publishes the closed days."""
+    return BatchTable(spark, folder, _DAILY, keys=DAY_KEYS, csv=True)
 
 
 def _closed_days(readings: DataFrame, question: Temperature) -> DataFrame:
@@ -27,38 +28,35 @@ def _closed_days(readings: DataFrame, question: Temperature) -> DataFrame:
 
     def statistics(covers: str) -> str:
         return f"""struct(
+            min(date) FILTER (WHERE {covers}) AS first_ts,
             count_if({covers}) AS n_events,
             avg({TEMPERATURE}) FILTER (WHERE {covers}) AS mean_s194,
             stddev_samp({TEMPERATURE}) FILTER (WHERE {covers}) AS stddev_s194
         )"""
 
     timed = with_lateness(readings.where(question.counts()), with_closing_time(day_arrivals(readings)))
-    days = timed.where("closed_ts IS NOT NULL").groupBy(*_KEYS)
+    days = timed.where("closed_ts IS NOT NULL").groupBy(*DAY_KEYS, "closed_ts")
     return days.agg(F.expr(statistics("NOT is_late")).alias("at_close"), F.expr(statistics("true")).alias("now"))
 
 
 def restate_days(readings: DataFrame, table: BatchTable, question: Temperature = Temperature()) -> DataFrame:
     """Bring `table` up to date with `readings`, and return the rows that late readings have corrected.
 
-    A new table begins with the rows as they stood at close. After that, only rows that the table
-    lacks or holds with another count are written, so a second run writes nothing.
+    Only rows that the table lacks or holds with fewer readings are written, so a second run writes nothing.
+    They are amendments: the job that publishes the table may go on meanwhile, and does not undo them.
     """
     days = checkpointed(_closed_days(readings, question))
-    if table.next_batch() == 0:
-        table.replace(days.select(*_KEYS, "at_close.*").where("n_events > 0"), 0)
-    outdated = checkpointed(days.select(*_KEYS, "now.*").join(table.read(), [*_KEYS, "n_events"], "left_anti"))
+    published = table.read().selectExpr(*DAY_KEYS, "n_events AS n_published")
+    compared = days.select(*DAY_KEYS, "closed_ts", "now.*").join(published, DAY_KEYS, "left")
+    outdated = checkpointed(compared.where("n_events > zeroifnull(n_published)"))
     if not outdated.isEmpty():
-        table.upsert(outdated, table.next_batch())
+        table.amend(outdated)
     return days.where("now.n_events > at_close.n_events").selectExpr(
-        *_KEYS,
+        *DAY_KEYS,
         "if(at_close.n_events = 0, 'inserted', 'updated') AS action",
         "at_close.n_events AS published_events",
         "at_close.mean_s194 AS published_mean",
-        "now.*",
+        "now.n_events",
+        "now.mean_s194",
+        "now.stddev_s194",
     )
-
-
-@query
-def temperature_late_restatement(spark: SparkSession, tables: str) -> DataFrame:
-    """Correct the daily temperature rows that were published at expiry, once late readings have come in."""
-    return restate_days(read_table(spark, tables, "disk_readings"), daily_table(spark, work_folder(spark, "daily")))

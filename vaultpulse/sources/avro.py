@@ -6,22 +6,20 @@ import json
 
 from vaultpulse.schema import RAW_COLUMNS, READING_TYPES, REQUIRED_COLUMNS
 
-_AVRO_TYPES = {"timestamp": {"type": "long", "logicalType": "timestamp-millis"}}
-
-# For each record: its field types, and the fields that must not be null.
+# For each record: its field types, and the fields that must not be null. A typed date travels as text,
+# yyyy-MM-ddTHH:mm:ss.SSS in UTC.
 RECORDS = {
     "raw_reading": (dict.fromkeys(RAW_COLUMNS, "string"), ()),
     "narrow_reading": (dict.fromkeys(REQUIRED_COLUMNS, "string"), ()),
-    "typed_reading": (READING_TYPES, REQUIRED_COLUMNS),
+    "typed_reading": (READING_TYPES | {"date": "string"}, REQUIRED_COLUMNS),
 }
 
 
 def avro_schema(record: str) -> str:
     """The schema as JSON text, in the form that Spark's `from_avro` and `to_avro` take."""
     types, required = RECORDS[record]
-    fields = []
-    for name, kind in types.items():
-        avro_type = _AVRO_TYPES.get(kind, kind)
-        optional = {"type": ["null", avro_type], "default": None}
-        fields.append({"name": name, **({"type": avro_type} if name in required else optional)})
+    fields = [
+        {"name": name, "type": kind} if name in required else {"name": name, "type": ["null", kind], "default": None}
+        for name, kind in types.items()
+    ]
     return json.dumps({"type": "record", "name": record, "namespace": "vaultpulse", "fields": fields}, indent=2)

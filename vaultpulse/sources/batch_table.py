@@ -2,34 +2,25 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultpulse import schema
 from vaultpulse.operators.joins import null_safe_join
 from vaultpulse.session import job_settings
-from vaultpulse.sources import storage
+from vaultpulse.sources import storage, versions
 from vaultpulse.sources.csv_files import csv_read_options, csv_write_options
 from vaultpulse.sources.tables import empty_table, open_parquet
+from vaultpulse.sources.versions import Version
 
 # After this many upserts the whole table is written anew, so that reading it stays cheap.
 UPSERTS_PER_REWRITE = 20
 # Replaced contents stay for this many replacements, for retries and for readers under way.
 REPLACEMENTS_KEPT = 3
 
-_FINISHED = re.compile(r"/(version=(\d+)-(changes|full)-\w+)/_SUCCESS$")
-
-
-class _Version(NamedTuple):
-    batch: int
-    is_full: bool
-    folder: str
-
 
 class BatchTable:
     """A table that one job writes in numbered batches, each to a new folder `version=<batch>-...`.
@@ -56,111 +47,108 @@ class BatchTable:
         self._keys = keys
         self._partition_by = partition_by
         self._csv = csv
-        self._own = storage.OwnFolders(spark)
 
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add `rows`. Like the other writes, returns False if the batch had been written before."""
         if self.has(batch):
             return False
-        self._write(rows, batch, "changes")
+        self._write(rows, f"{batch:010d}-changes")
         return True
 
     def replace(self, rows: DataFrame, batch: int) -> bool:
         """Make `rows` the whole content."""
         if self.has(batch):
             return False
-        self._write(rows, batch, "full")
+        self._write(rows, f"{batch:010d}-full")
         self._remove_superseded()
         return True
 
-    def upsert(self, rows: DataFrame, batch: int, rewrite_after: int = UPSERTS_PER_REWRITE) -> bool:
-        """For each key in `rows`, replace all stored rows of that key with the given ones."""
+    def upsert(self, rows: DataFrame, batch: int, rewrite_after: int | None = UPSERTS_PER_REWRITE) -> bool:
+        """For each key in `rows`, replace all stored rows of that key with the given ones.
+
+        A table of which batches read only a few partitions needs no rewriting; pass None for that.
+        """
         if batch == 0:
             return self.replace(rows, batch)
         is_written = self.append(rows, batch)
-        if len(_current(self.spark, self.folder)) > rewrite_after:
-            self._write(self.read(), self.next_batch() - 1, "full")
+        if rewrite_after is not None and len(versions.current(self.spark, self.folder)) > rewrite_after:
+            self._write(self.read(), f"{self.next_batch() - 1:010d}-full")
             self._remove_superseded()
         return is_written
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The content now, or as it stood before the given batch."""
-        versions = _current(self.spark, self.folder, before)
-        if not self._keys or len(versions) < 2:
-            return self._scan(versions)
-        newest = self._scan(versions[1:], "version").groupBy(*self._keys).agg(F.max("version").alias("newest"))
-        rows = null_safe_join(self._scan(versions, "version"), newest, self._keys, "left")
+    def amend(self, rows: DataFrame) -> None:
+        """Upsert from outside the job. This takes no batch number, and prevails over all batches, also later ones."""
+        self._write(rows, f"amended-{len(versions.amendments(self.spark, self.folder)):010d}")
+
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The content now, or as it stood before the given batch.
+
+        The filter `where` reaches all scans. It must give the same answer for all rows that a key has had.
+        """
+        layers = versions.current(self.spark, self.folder, before)
+        if self._keys:
+            layers += versions.amendments(self.spark, self.folder)
+        if not self._keys or len(layers) < 2:
+            return self._scan(layers).where(where)
+        changes = self._scan(layers[1:], "version").where(where)
+        newest = changes.groupBy(*self._keys).agg(F.max("version").alias("newest"))
+        rows = null_safe_join(self._scan(layers, "version").where(where), newest, self._keys, "left")
         return rows.where("newest IS NULL OR version = newest").drop("version", "newest")
 
-    def history(self) -> DataFrame:
-        """Every row still stored, superseded or not, with its `batch` and the time it was written."""
-        batch = "cast(substring_index(version, '-', 1) AS bigint) AS batch"
-        return self._scan(_versions(self.spark, self.folder), batch, "_metadata.file_modification_time AS written_ts")
-
-    def written_in(self, batch: int) -> DataFrame:
-        return self._scan(_versions(self.spark, self.folder, batch)[:1])
+    def written_in(self, batch: int, with_time: bool = False) -> DataFrame:
+        """The rows of one batch; `with_time`, each also has the `written_ts` of its file."""
+        extras = ["_metadata.file_modification_time AS written_ts"] if with_time else []
+        return self._scan(versions.finished(self.spark, self.folder, batch)[:1], *extras)
 
     def has(self, batch: int) -> bool:
-        return bool(_versions(self.spark, self.folder, batch))
+        return bool(versions.finished(self.spark, self.folder, batch))
 
     def next_batch(self) -> int:
-        return max((version.batch for version in _versions(self.spark, self.folder)), default=-1) + 1
+        return max((version.batch for version in versions.finished(self.spark, self.folder)), default=-1) + 1
 
-    def _scan(self, versions: Sequence[_Version], *extras: str) -> DataFrame:
+    def _scan(self, layers: Sequence[Version], *extras: str) -> DataFrame:
         ddl = f"{self._ddl}, version string"
-        if versions:
+        if layers:
             reader = self.spark.read.schema(ddl).option("basePath", self.folder)
             reader = reader.format("csv").options(**csv_read_options()) if self._csv else reader.format("parquet")
-            rows = reader.load([storage.glob_escape(version.folder) for version in versions])
+            rows = reader.load([storage.glob_escape(version.folder) for version in layers])
         else:
             rows = empty_table(self.spark, f"{ddl}, _metadata struct<file_modification_time: timestamp>")
         return rows.selectExpr(*self._schema.names, *extras)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        folder = self._own.new(f"{self.folder}/version={batch:010d}-{kind}-")
+    def _write(self, rows: DataFrame, name: str) -> None:
+        folder = storage.new_folder(f"{self.folder}/version={name}-")
         writer = rows.to(self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.format("csv").options(**csv_write_options()) if self._csv else writer.format("parquet")
         with job_settings(rows.sparkSession):
             writer.save(folder, partitionBy=list(self._partition_by) or None)
 
     def _remove_superseded(self) -> None:
-        """Free the space of outdated batches that this object wrote; those of other runs stay."""
-        versions = _versions(self.spark, self.folder)
-        replacements = [version for version in versions if version.is_full]
+        """Free the space of outdated batches that this run wrote; those of other runs stay."""
+        written = versions.finished(self.spark, self.folder)
+        replacements = [version for version in written if version.is_full]
         if len(replacements) > REPLACEMENTS_KEPT:
-            for version in versions:
+            for version in written:
                 if version.batch < replacements[-REPLACEMENTS_KEPT - 1].batch:
-                    self._own.remove_if_own(version.folder)
-
-
-def _versions(spark: SparkSession, folder: str, batch: int | None = None) -> list[_Version]:
-    """The finished writes in order, of all batches or of one. A batch's rewrite follows its changes."""
-    pattern = "*" if batch is None else f"{batch:010d}-*"
-    markers = filter(None, map(_FINISHED.search, storage.matching(spark, folder, f"version={pattern}/_SUCCESS")))
-    names = {(int(marker[2]), marker[3] == "full"): marker[1] for marker in markers}
-    return sorted(_Version(*key, f"{folder}/{name}") for key, name in names.items())
-
-
-def _current(spark: SparkSession, folder: str, before: int | None = None) -> list[_Version]:
-    """The last full write and the changes since."""
-    versions = [version for version in _versions(spark, folder) if before is None or version.batch < before]
-    return versions[max((place for place, version in enumerate(versions) if version.is_full), default=0) :]
+                    storage.remove_if_own(self.spark, version.folder)
 
 
 def publish(rows: DataFrame, folder: str, *, split_by: str | None = None, csv: bool = False) -> DataFrame:
-    """Make `rows` the content of the table in `folder`, and return them as read from there.
+    """Make `rows` the content of the table in `folder` at once, and return them as read from there.
 
-    `split_by` names a column each of whose values gets a folder of its own.
+    `split_by` names a column each of whose values gets a folder of its own. The earlier content is retired,
+    so any reader of the folder finds each row once.
     """
-    partition_by = [split_by] if split_by else []
-    table = BatchTable(rows.sparkSession, folder, schema.ddl_of(rows), partition_by=partition_by, csv=csv)
-    table.replace(rows, table.next_batch())
+    spark, partition_by = rows.sparkSession, [split_by] if split_by else []
+    table = BatchTable(spark, folder, schema.ddl_of(rows), partition_by=partition_by, csv=csv)
+    earlier = versions.finished(spark, table.folder)
+    table.replace(rows, earlier[-1].batch + 1 if earlier else 0)
+    for version in earlier:
+        storage.retire(spark, version.folder, f"{table.folder}/{storage.SUPERSEDED}")
     return table.read()
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Open plain Parquet, or the newest content of a Parquet table that was written by `publish`."""
-    versions = _current(spark, path.rstrip("/"))
-    if len(versions) > 1:
-        raise ValueError(f"{path} is written in increments; read it through the job that writes it")
-    return open_parquet(spark, storage.glob_escape(versions[0].folder) if versions else path)
+    content = versions.content_path(spark, path)
+    return open_parquet(spark, path if content == path else storage.glob_escape(content))

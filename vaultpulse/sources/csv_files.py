@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import DataFrame
+
+from vaultpulse.session import job_settings
+from vaultpulse.sources import storage
+
 # RFC 4180 with a header. Spaces and line breaks in values are data, and times are UTC.
 _DIALECT = {
     "header": True,
@@ -14,6 +19,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+# By this, later runs know the files that they are to replace.
+_FILE_PREFIX = "vaultpulse-"
 
 
 def csv_write_options() -> dict[str, object]:
@@ -28,3 +35,32 @@ def csv_read_options() -> dict[str, object]:
     that no value equals; the default, empty text, would turn every empty value into null.
     """
     return {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+
+
+def replace_csv(rows: DataFrame, folder: str, split_by: str | None = None, aside: str | None = None) -> DataFrame:
+    """Make `rows` the plain CSV files of `folder`, which any tool can read as they lie, and read them back.
+
+    `split_by` names a column each of whose values gets a subfolder. The files are written in full before
+    they take the place of the earlier ones, which are retired to `aside`; files of other names stay.
+    """
+    spark, folder = rows.sparkSession, folder.rstrip("/")
+    aside, level = aside or f"{folder}/{storage.SUPERSEDED}", f"{split_by}=*/" if split_by else ""
+
+    def files(parent: str, prefix: str) -> list[list[str]]:
+        paths = storage.matching(spark, parent, f"{level}{prefix}*.csv")
+        return [path.split("/")[-2 if split_by else -1 :] for path in paths]
+
+    draft = storage.new_folder(f"{aside}/draft-")
+    storage.make_folder(spark, folder)
+    try:
+        with job_settings(spark):
+            rows.write.options(**csv_write_options()).partitionBy([split_by] if split_by else []).csv(draft)
+        for *parents, name in files(folder, f"{_FILE_PREFIX}part-"):
+            storage.retire(spark, "/".join([folder, *parents, name]), "/".join([aside, *parents]))
+        for *parents, name in files(draft, "part-"):
+            storage.make_folder(spark, target := "/".join([folder, *parents]))
+            storage.move(spark, "/".join([draft, *parents, name]), storage.own(f"{target}/{_FILE_PREFIX}{name}"))
+    finally:
+        storage.remove_if_own(spark, draft)
+    reader = spark.read.schema(rows.schema).options(**csv_read_options(), pathGlobFilter=f"{_FILE_PREFIX}*.csv")
+    return reader.csv(storage.glob_escape(folder)).select(*rows.columns)

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from vaultpulse.session import job_settings, runs_locally
 
+log = logging.getLogger(__name__)
+
+# Spark and most other readers skip a folder whose name begins with an underscore.
+SUPERSEDED = "_superseded"
+
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_made: set[str] = set()
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def _path(spark: SparkSession, path: str):
@@ -77,23 +88,46 @@ def write_note(spark: SparkSession, folder: str, text: str) -> None:
     move(spark, f"{folder}/_{name}", f"{folder}/{name}.txt")
 
 
-class OwnFolders:
-    """Hands out new folder names, and removes no folder but those it handed out."""
+def read_notes(spark: SparkSession, folder: str) -> list[str]:
+    """The texts that `write_note` has added to `folder`."""
+    texts = []
+    for path in matching(spark, folder, "*.txt"):
+        file_system, location = _locate(spark, path)
+        stream = file_system.open(location)
+        try:
+            texts.append(stream.readAllBytes().decode("utf-8"))
+        finally:
+            stream.close()
+    return texts
+
+
+def new_folder(prefix: str) -> str:
+    """The name for a folder that no other run can have made, and that this one may therefore remove."""
+    return own(f"{prefix}{uuid.uuid4().hex[:16]}")
+
+
+def own(new_path: str) -> str:
+    """Note a path that this run has made under a unique name."""
+    _made.add(new_path)
+    return new_path
+
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._made: set[str] = set()
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder that this run has made, and nothing else."""
+    if path not in _made:
+        return False
+    _made.remove(path)
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+    return True
 
-    def new(self, prefix: str) -> str:
-        folder = f"{prefix}{uuid.uuid4().hex[:16]}"
-        self._made.add(folder)
-        return folder
 
-    def remove_if_own(self, folder: str) -> None:
-        if folder in self._made:
-            self._made.remove(folder)
-            file_system, location = _locate(self._spark, folder)
-            file_system.delete(location, True)
+def retire(spark: SparkSession, path: str, aside: str) -> None:
+    """Take superseded output out of sight. What another run wrote is not removed, but kept in the folder `aside`."""
+    if not remove_if_own(spark, path):
+        make_folder(spark, aside)
+        move(spark, path, f"{aside}/{path.rpartition('/')[2]}")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -104,12 +138,35 @@ def _shared_folder(spark: SparkSession) -> str:
         if configured is None and not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or _until_exit(spark, tempfile.mkdtemp(prefix="vaultpulse-")))
-    return configured or context.getCheckpointDir()
+    folder = configured or context.getCheckpointDir()
+    if not runs_locally(spark):
+        _warn_if_local(spark, folder)
+    return folder
+
+
+@cache
+def _warn_if_local(spark: SparkSession, folder: str) -> None:
+    if is_local(spark, folder):
+        log.warning("the shared folder %s is a local path; every executor must have it mounted", folder)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
-    return _until_exit(spark, f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    """A new folder on shared storage that lasts until the application, or the `scratch` block around it, ends."""
+    folder = new_folder(f"{_shared_folder(spark).rstrip('/')}/{purpose}-")
+    _scratch_folders.get([]).append(folder)
+    return _until_exit(spark, folder)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the work folders and staged tables that this thread makes within the block, when it ends."""
+    token = _scratch_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in folders:
+            remove_if_own(spark, folder)
 
 
 def _until_exit(spark: SparkSession, new_folder: str) -> str:

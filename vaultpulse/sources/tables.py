@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
+from vaultpulse.operators.screening import ACCEPTED, OUTCOME
 from vaultpulse.session import BATCH_BYTES, size_limit
-from vaultpulse.sources import storage
+from vaultpulse.sources import storage, versions
 
 TABLE_SCHEMAS = {
     "disk_readings": schema.DELIVERED_READING,
@@ -33,7 +34,20 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
+    """Of a table that one of the jobs has written, this gives the current rows, without the quarantined ones."""
+    path, ddl = _stored(spark, tables, name)
+    return _without_quarantine(spark.read.schema(ddl).parquet(path))
+
+
+def _stored(spark: SparkSession, tables: str, name: str) -> tuple[str, str]:
+    """Where the current rows of a table lie, and their layout there."""
+    path = versions.content_path(spark, table_path(tables, name))
+    is_screened = storage.matching(spark, path, f"{OUTCOME}=*")
+    return path, f"{TABLE_SCHEMAS[name]}, {OUTCOME} string" if is_screened else TABLE_SCHEMAS[name]
+
+
+def _without_quarantine(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(OUTCOME) == ACCEPTED).drop(OUTCOME) if OUTCOME in rows.columns else rows
 
 
 def open_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -64,5 +78,5 @@ def stream_folder(spark: SparkSession, path: str, ddl: str, *, nested: bool = Fa
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Stream a stored table. However old its files are, its rows enter the system when they are read."""
-    rows = stream_folder(spark, table_path(tables, name), TABLE_SCHEMAS[name])
+    rows = _without_quarantine(stream_folder(spark, *_stored(spark, tables, name)))
     return rows.withColumn("entered_ts", F.current_timestamp())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
@@ -17,6 +18,13 @@ EARLIEST = "earliest"
 LATEST = "latest"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_START_OFFSET = "partition_no bigint, start_offset bigint"
+
+
+def group_key(group: str) -> str:
+    """The id of a consumer group, spelled so that it can be the name of a folder."""
+    return re.sub(r"[^A-Za-z0-9-]", lambda other: f"~{ord(other[0]):x}~", group)
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -25,7 +33,8 @@ class Topic:
     With `brokers`, `name` is a Kafka topic, which needs Spark's Kafka connector package. Without,
     it is the path of the folder. `start` is 'earliest', 'latest', or an instant with a time zone,
     meaning the latest offsets as of then. It applies to a group's first run only: later runs
-    continue from where the group stopped. `options` go to the connector as they are, such as
+    continue from where the group stopped. Jobs that run at once need a group each. `options`
+    go to the connector as they are, such as
     'kafka.security.protocol' or 'maxOffsetsPerTrigger'.
     """
 
@@ -40,8 +49,12 @@ class Topic:
         if not has_zone and self.start not in (EARLIEST, LATEST):
             raise ValueError(f"start must be {EARLIEST!r}, {LATEST!r} or a time with a zone, not {self.start!r}")
 
+    @property
+    def group_key(self) -> str:
+        return group_key(self.group)
+
     def consumer_options(self) -> dict[str, str]:
-        options = self._connection() | {"subscribe": self.name, "groupIdPrefix": self.group}
+        options = self._connection() | {"subscribe": self.name, "kafka.group.id": self.group}
         if isinstance(self.start, str):
             return options | {"startingOffsets": self.start}
         just_after = (self.start - EPOCH) // timedelta(milliseconds=1) + 1
@@ -55,8 +68,10 @@ class Topic:
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now, as a table."""
         if not self.brokers:
-            return spark.read.schema(schema.TOPIC_MESSAGE).parquet(self.name)
+            return spark.read.schema(schema.TOPIC_MESSAGE).parquet(self.name, recursiveFileLookup=True)
         options = replace(self, start=EARLIEST).consumer_options()
+        # A look at the whole topic must not disturb the consumers of the group.
+        del options["kafka.group.id"]
         return kafka_messages(spark.read.format("kafka").options(**options).load()).drop("entered_ts")
 
     def subscribe(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +83,7 @@ class Topic:
         if self.brokers:
             messages = kafka_messages(spark.readStream.format("kafka").options(**self.consumer_options()).load())
         else:
-            messages = stream_folder(spark, self.name, schema.TOPIC_MESSAGE)
+            messages = stream_folder(spark, self.name, schema.TOPIC_MESSAGE, nested=True)
         if self.brokers or self.start == EARLIEST:
             messages = messages.withColumn("start_offset", F.lit(None).cast("bigint"))
         else:
@@ -81,7 +96,7 @@ class Topic:
 
     def _start_offsets(self, spark: SparkSession, folder: str) -> DataFrame:
         """The last offset to skip in each partition, saved on the first run and never moved."""
-        saved = BatchTable(spark, f"{folder}/start_offsets/{self.group}", "partition_no bigint, start_offset bigint")
+        saved = BatchTable(spark, f"{folder}/start_offsets/{self.group_key}", _START_OFFSET)
         held = self.read(spark)
         if self.start != LATEST:
             micros = (self.start - EPOCH) // timedelta(microseconds=1)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +12,31 @@ from pyspark.sql import functions as F
 
 from vaultpulse import schema
 from vaultpulse.catalog import query
+from vaultpulse.functions.utc import seconds_between
+from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.screening import OUTCOME, accepted, quarantined
+from vaultpulse.sources.batch_table import BatchTable
+from vaultpulse.sources.replay import Replay
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table, table_path
-from vaultpulse.sources.topics import EPOCH, LATEST, Topic
+from vaultpulse.sources.topics import EPOCH, Topic
 from vaultpulse.streaming.ingestion.decoding import decode_readings, screen_messages
 from vaultpulse.streaming.job import AppendJob, UpsertJob
+from vaultpulse.streaming.progress import timed
 
-_PARTITION_BITS = 16
+_PARTITIONS, _OFFSETS = 2**16, 2**47
+_POSITION = "partition_no bigint, start_offset bigint, n_skipped bigint, n_consumed bigint, committed_offset bigint"
 
 
 def topic_readings(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
-    """A topic as the stream of readings that all jobs take; a message's place makes its `reading_id`."""
-    reading_id = F.shiftleft("offset_no", _PARTITION_BITS) + F.col("partition_no")
+    """A topic as the stream of readings that all jobs take; a message's place makes its `reading_id`.
+
+    An id has room for 65,536 partitions of 2**47 offsets. A message beyond that stops the job.
+    """
+    fits = F.col("partition_no").between(0, _PARTITIONS - 1) & F.col("offset_no").between(-_OFFSETS, _OFFSETS - 1)
+    complaint = F.format_string("partition %d, offset %d does not fit a reading_id", "partition_no", "offset_no")
+    no_id = F.raise_error(complaint)
+    reading_id = F.when(fits, F.col("offset_no") * _PARTITIONS + F.col("partition_no")).otherwise(no_id)
     readings = decode_readings(topic.subscribe(spark, folder))
     return readings.select(reading_id.alias("reading_id"), "ingest_ts", *schema.READING_COLUMNS, "entered_ts")
 
@@ -36,7 +51,8 @@ class DecodeJob(AppendJob):
     def __init__(self, spark: SparkSession, topic: Topic, folder: str, view: str = "topic_readings"):
         screened = screen_messages(topic.subscribe(spark, folder))
         accepted(screened).createOrReplaceTempView(view)
-        super().__init__(f"decode_{topic.group}", screened, folder, f"decoded/{topic.group}", partition_by=[OUTCOME])
+        group = topic.group_key
+        super().__init__(f"decode_{group}", screened, folder, f"decoded/{group}", partition_by=[OUTCOME])
 
     def results(self) -> DataFrame:
         return accepted(super().results()).drop("entered_ts")
@@ -50,15 +66,47 @@ class PositionJob(UpsertJob):
     """Accounts for what a consumer group has skipped and consumed, and saves its position in each partition."""
 
     def __init__(self, spark: SparkSession, topic: Topic, folder: str):
-        partitions = topic.scan(spark, folder).groupBy("partition_no")
+        partitions = timed(topic.scan(spark, folder)).groupBy("partition_no")
         positions = partitions.agg(
             F.expr("max(start_offset) AS start_offset"),
             F.expr("count_if(NOT is_consumed) AS n_skipped"),
             F.expr("count_if(is_consumed) AS n_consumed"),
             F.expr("max(if(is_consumed, offset_no, start_offset)) AS committed_offset"),
         )
-        super().__init__(f"positions_{topic.group}", positions, folder)
-        self.table = self.output_table(f"positions/{topic.group}", schema.ddl_of(positions), keys=["partition_no"])
+        super().__init__(f"positions_{topic.group_key}", positions, folder)
+        self.table = self.add_output(_position_table(spark, topic, self.folder))
+
+
+def _position_table(spark: SparkSession, topic: Topic, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/positions/{topic.group_key}", _POSITION, keys=["partition_no"])
+
+
+def consumer_lag(spark: SparkSession, topic: Topic, folder: str, groups: Sequence[str]) -> DataFrame:
+    """Per group and partition, how far the positions saved in `folder` are behind the topic. Nothing is moved.
+
+    One pass over the topic serves all groups. Offsets may have holes, so the lag is counted in messages.
+    """
+    tables = {group: _position_table(spark, replace(topic, group=group), folder) for group in groups}
+    saved = (table.read().withColumn("group_id", F.lit(group)) for group, table in tables.items())
+    positions = lookup_table(functools.reduce(DataFrame.unionByName, saved))
+    keys = ["group_id", "partition_no"]
+    messages = topic.read(spark).withColumn("group_id", F.explode(F.lit(list(tables)))).join(positions, keys, "left")
+    is_waiting = F.expr("committed_offset IS NULL OR offset_no > committed_offset")
+    waited = seconds_between(F.min(F.when(is_waiting, F.col("ingest_ts"))), F.max("ingest_ts"))
+    return messages.groupBy(*keys).agg(
+        F.zeroifnull(F.max("n_consumed")).alias("n_consumed"),
+        F.max("committed_offset").alias("committed_offset"),
+        F.max("offset_no").alias("end_offset"),
+        F.count_if(is_waiting).alias("lag_messages"),
+        F.zeroifnull(waited).alias("lag_s"),
+    )
+
+
+def _halfway(messages: DataFrame) -> int:
+    """The microsecond halfway between the first and the last arrival."""
+    arrival = F.unix_micros("ingest_ts")
+    first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+    return 0 if first is None else (first + last) // 2
 
 
 @query
@@ -71,8 +119,21 @@ def topic_decode_stream(spark: SparkSession, tables: str) -> DataFrame:
 @query
 def topic_tail_from_latest(spark: SparkSession, tables: str) -> DataFrame:
     """Account for a consumer that joins at the latest offsets, halfway through the topic's history."""
-    arrival = F.unix_micros("ingest_ts")
-    first, last = read_table(spark, tables, "topic_messages").agg(F.min(arrival), F.max(arrival)).first()
-    start = LATEST if first is None else EPOCH + timedelta(microseconds=(first + last) // 2)
+    start = EPOCH + timedelta(microseconds=_halfway(read_table(spark, tables, "topic_messages")))
     topic = Topic(table_path(tables, "topic_messages"), group="tail", start=start)
     return PositionJob(spark, topic, work_folder(spark, "tail")).catch_up().results()
+
+
+@query
+def topic_consumer_group_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Report the lag of a consumer group that paused halfway through the topic's history, and of one that is live."""
+    folder, messages = work_folder(spark, "groups"), read_table(spark, tables, "topic_messages").drop("payload")
+    early = messages.where(F.unix_micros("ingest_ts") <= _halfway(messages))
+    held = lookup_table(early.groupBy("partition_no").agg(F.max("offset_no").alias("held")))
+    halves = messages.join(held, "partition_no", "left").withColumn("slice", F.expr("if(offset_no <= held, 0, 1)"))
+    replay, groups = Replay(halves.drop("held"), folder), ["paused", "live"]
+    topic, deliveries = Topic(replay.inbox), replay.deliveries()
+    for group in groups:
+        next(deliveries, None)
+        PositionJob(spark, replace(topic, group=group), folder).catch_up()
+    return consumer_lag(spark, topic, folder, groups)

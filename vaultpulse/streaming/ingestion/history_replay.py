@@ -14,13 +14,14 @@ from vaultpulse.sources.replay import Replay, slices_for
 from vaultpulse.sources.storage import work_folder
 from vaultpulse.sources.tables import read_table, table_path
 from vaultpulse.streaming.job import UpsertJob, follow
+from vaultpulse.streaming.progress import timed
 
 
 class TupleCountJob(UpsertJob):
     """Counts the tuples of each day as they are received."""
 
     def __init__(self, days: DataFrame, folder: str):
-        counts = days.groupBy("date").agg(F.count("*").alias("n_tuples"))
+        counts = timed(days).groupBy("date").agg(F.count("*").alias("n_tuples"))
         super().__init__("tuple_count", counts, folder)
         self.table = self.output_table("tuple_counts", schema.ddl_of(counts), keys=["date"])
 

@@ -10,21 +10,22 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.utc import DAY, MINUTE, floor_time, seconds_between, shift_time, time_bucket
 from vaultpulse.operators.closing import day_arrivals, with_closing_time, with_lateness
 from vaultpulse.operators.joins import lookup_table
-from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
+from vaultpulse.streaming.job import InOrderJob, run_in_arrival_order
+from vaultpulse.streaming.progress import timed
 
 _CLOCK = "ingest_ts timestamp, latest timestamp, seen_until timestamp"
 
 
-class LateReadingsJob(BatchwiseJob):
+class LateReadingsJob(InOrderJob):
     """Writes each reading to sorted/arrival=on_time or to sorted/arrival=late, without a shuffle.
 
     A reading is late if some reading of a later day arrived strictly before it. The side output
-    late_readings also tells how far event time had come by then. Batches must come in order of
-    `ingest_ts`, but may be cut anywhere, even within an instant.
+    late_readings also tells how far event time had come by then. Batches may be cut anywhere, even within
+    an instant.
     """
 
     def __init__(self, readings: DataFrame, folder: str):
-        super().__init__("late_readings", readings.drop("entered_ts"), folder)
+        super().__init__("late_readings", timed(readings), folder)
         layout = schema.ddl_of(self.source)
         self._clock = self.state_table("clock", _CLOCK)
         self._sorted = self.output_table("sorted", f"{layout}, arrival string", partition_by=["arrival"])

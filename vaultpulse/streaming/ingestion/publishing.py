@@ -10,11 +10,13 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.json_text import json_object
 from vaultpulse.functions.readings import is_finite
 from vaultpulse.operators.joins import lookup_table, null_safe_join
-from vaultpulse.operators.periods import Periods
+from vaultpulse.operators.periods import DAY_NO, Periods, day_number
 from vaultpulse.schema import HOURS, READING_COLUMNS
+from vaultpulse.sources.storage import staged
 from vaultpulse.sources.tables import empty_table
 from vaultpulse.sources.topics import Topic
-from vaultpulse.streaming.job import AppendJob, BatchwiseJob, run_on_readings
+from vaultpulse.streaming.job import AppendJob, BatchwiseJob, run_in_arrival_order, run_on_readings
+from vaultpulse.streaming.progress import timed
 
 
 class DedupJob(BatchwiseJob):
@@ -22,31 +24,24 @@ class DedupJob(BatchwiseJob):
 
     A streaming `dropDuplicates` would hold every reading in its state for good, and send all copies
     of one to the same task. Here copies vanish in the tasks that read them, and the output itself is
-    the memory: a batch is compared with those written readings that have one of its dates.
+    the memory. It has a folder per day, and a batch reads only the days that it has readings of.
     """
 
     def __init__(self, readings: DataFrame, folder: str, channel: str = "readings_once"):
-        # Undated readings get files of their own, so that all others can be skipped by their range of dates.
-        kind = F.expr("if(date IS NULL, 'undated', 'dated') AS kind")
-        super().__init__(f"dedup_{channel}", readings.select(*READING_COLUMNS, kind), folder)
-        self._fresh = self.state_table("fresh", schema.ddl_of(self.source))
-        self._written = self.output_table(channel, schema.ddl_of(self.source), partition_by=["kind"])
+        super().__init__(f"dedup_{channel}", timed(readings).select(*READING_COLUMNS, day_number()), folder)
+        self._written = self.output_table(channel, schema.ddl_of(self.source), partition_by=[DAY_NO])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        distinct = rows.distinct()
-        if batch > 0:
-            self._fresh.replace(distinct, batch)
-            distinct = self._unseen(self._fresh.written_in(batch), batch)
-        self._written.append(distinct, batch)
+        distinct = self._unseen(staged(rows.distinct()), batch) if batch > 0 else rows.distinct()
+        self._written.append(distinct.hint("rebalance", DAY_NO), batch)
 
     def results(self) -> DataFrame:
-        return self._written.read().drop("kind")
+        return self._written.read().drop(DAY_NO)
 
     def _unseen(self, fresh: DataFrame, batch: int) -> DataFrame:
-        written = self._written.read(before=batch)
-        near = written.where((F.col("kind") == "dated") & Periods.of(fresh).hold_date())
-        same_dates = near.join(lookup_table(fresh.select("date").distinct()), "date", "semi")
-        return null_safe_join(fresh, same_dates.unionByName(written.where("kind = 'undated'")), READING_COLUMNS, "anti")
+        near = self._written.read(batch, where=Periods.of(fresh).hold_day())
+        same_dates = null_safe_join(near, lookup_table(fresh.select("date").distinct()), ["date"], "semi")
+        return null_safe_join(fresh, same_dates, READING_COLUMNS, "anti")
 
 
 def json_messages(readings: DataFrame) -> DataFrame:
@@ -65,7 +60,7 @@ class JsonJob(AppendJob):
     """Publishes the readings as JSON messages."""
 
     def __init__(self, readings: DataFrame, folder: str, channel: str = "readings_json"):
-        super().__init__(f"json_{channel}", json_messages(readings), folder, channel)
+        super().__init__(f"json_{channel}", json_messages(timed(readings)), folder, channel)
 
     def payloads(self) -> DataFrame:
         return self.published().selectExpr("message AS payload")
@@ -75,7 +70,7 @@ class KafkaJob(BatchwiseJob):
     """Sends each `payload` of a stream to a Kafka topic. After a failure, a message may be sent twice."""
 
     def __init__(self, messages: DataFrame, folder: str, topic: Topic):
-        super().__init__(f"kafka_{topic.name}", messages.select("payload"), folder)
+        super().__init__(f"kafka_{topic.name}", timed(messages).select("payload"), folder)
         self._topic = topic
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -98,7 +93,7 @@ class PrintJob(BatchwiseJob):
 @query
 def readings_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Remove redelivered readings from the stream, so that counts and rankings see each reading once."""
-    return run_on_readings(spark, tables, DedupJob).results()
+    return run_in_arrival_order(spark, tables, DedupJob, unused=["reading_id"]).results()
 
 
 @query

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import itertools
+import json
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vaultpulse import schema
+from vaultpulse.functions.utc import SECOND
 from vaultpulse.session import job_settings, runs_locally
 from vaultpulse.sources import storage
 from vaultpulse.sources.batch_table import BatchTable
 from vaultpulse.sources.replay import Replay, replay_arrivals, slices_for
 from vaultpulse.sources.tables import NO_FILE_EXPIRY, read_table, stream_table, table_path
-from vaultpulse.streaming.progress import ProgressLog
+from vaultpulse.streaming.progress import OutOfOrderError, ProgressLog, watch_latency
 
 CONTINUOUSLY = "0 seconds"
 POLL_SECONDS = 2
@@ -83,11 +86,6 @@ class StreamJob(ABC):
             raise error
         return is_active
 
-    def drain(self) -> None:
-        """Wait until a running job has processed all input at hand."""
-        self._query.processAllAvailable()
-        self.progress.record(self._query)
-
     def stop(self) -> None:
         """End the job. A batch that is cut short is repeated by the next run."""
         if self._query is not None:
@@ -109,7 +107,9 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.home}/{name}", ddl, **options)
 
     def output_table(self, name: str, ddl: str, **options) -> BatchTable:
-        table = BatchTable(self.spark, f"{self.folder}/{name}", ddl, **options)
+        return self.add_output(BatchTable(self.spark, f"{self.folder}/{name}", ddl, **options))
+
+    def add_output(self, table: BatchTable) -> BatchTable:
         self._outputs.append(table)
         return table
 
@@ -127,7 +127,10 @@ class StreamJob(ABC):
 
 
 class BatchwiseJob(StreamJob):
-    """A job that writes each micro-batch itself. `apply` must change nothing when a batch is repeated."""
+    """A job that writes each micro-batch itself.
+
+    `apply` must change nothing when a batch is repeated, and read the rows once, since each read counts as input.
+    """
 
     output_mode = "append"
 
@@ -136,7 +139,43 @@ class BatchwiseJob(StreamJob):
         """Bring the job's tables up to date with one micro-batch."""
 
     def writer(self) -> DataStreamWriter:
-        return self.source.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        return self.source.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        with storage.scratch(self.spark):
+            self.apply(rows, batch)
+
+
+class InOrderJob(BatchwiseJob):
+    """A job whose results depend on the order of `ingest_ts`. It stops at a batch that goes back in that order.
+
+    A batch may go back by `disorder` microseconds, for sources such as a topic whose partitions are not quite
+    in step. The rows are cached, so `apply` may read them more than once.
+    """
+
+    disorder = 0
+    # The columns that order the rows of one instant, where that matters.
+    tie_breakers: Sequence[str] = ()
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            self._check_order(rows, batch)
+            super()._process(rows, batch)
+        finally:
+            rows.unpersist()
+
+    def _check_order(self, rows: DataFrame, batch: int) -> None:
+        notes = storage.read_notes(self.spark, f"{self.home}/reached/{batch - 1}")
+        reached = json.loads(notes[0]) if notes else []
+        place = F.array(F.unix_micros("ingest_ts"), *self.tie_breakers)
+        ends = (end(place) if self.tie_breakers else F.array(end(place[0])) for end in (F.min, F.max))
+        count, first, last = rows.agg(F.count("ingest_ts"), *ends).first()
+        if count and [first[0] + self.disorder, *first[1:]] < reached:
+            behind = (reached[0] - first[0]) / SECOND
+            raise OutOfOrderError(f"{self.name} refuses batch {batch}: it begins {behind} s before the last one ended")
+        reached = max(reached, last) if count else reached
+        storage.write_note(self.spark, f"{self.home}/reached/{batch}", json.dumps(reached))
 
 
 class UpsertJob(BatchwiseJob):
@@ -167,7 +206,8 @@ class AppendJob(StreamJob):
         self._partition_by = list(partition_by)
 
     def writer(self) -> DataStreamWriter:
-        return self.source.writeStream.format("parquet").partitionBy(self._partition_by).option("path", self._path)
+        rows = watch_latency(self.source, "entered_ts") if "entered_ts" in self.source.columns else self.source
+        return rows.writeStream.format("parquet").partitionBy(self._partition_by).option("path", self._path)
 
     def results(self) -> DataFrame:
         return self.spark.read.schema(schema.ddl_of(self.source)).parquet(self._path)
@@ -194,17 +234,18 @@ def catch_up_together(jobs: Sequence[StreamJob]) -> None:
 
 
 def follow(replay: Replay, jobs: Sequence[StreamJob], ahead: int = 1) -> None:
-    """Deliver a replay to the jobs that read it, and let them catch up after every `ahead` slices."""
+    """Deliver a replay to the jobs that read it, and let them catch up after every `ahead` slices.
+
+    The jobs rest during a delivery, since on an object store a folder is not moved at once.
+    """
     deliveries = replay.deliveries()
-    with running(jobs):
-        while list(itertools.islice(deliveries, ahead)):
-            for job in jobs:
-                job.drain()
+    while list(itertools.islice(deliveries, ahead)):
+        catch_up_together(jobs)
 
 
-def serve(jobs: Sequence[StreamJob], interval: str) -> None:
-    """Run jobs that share a folder until one fails or `request_stop` is called for that folder."""
-    spark, requests = jobs[0].spark, _stop_requests(jobs[0].folder)
+def serve(jobs: Sequence[StreamJob], interval: str, folder: str) -> None:
+    """Run jobs until one fails or `request_stop` is called for `folder`."""
+    spark, requests = jobs[0].spark, _stop_requests(folder)
     earlier = storage.matching(spark, requests, "*.txt")
     with running(jobs, interval):
         while all(job.is_running() for job in jobs) and storage.matching(spark, requests, "*.txt") == earlier:
@@ -225,21 +266,34 @@ def run_on_readings(spark: SparkSession, tables: str, make_job: Callable[[DataFr
     return make_job(stream_table(spark, tables, "disk_readings"), storage.work_folder(spark, "stream")).catch_up()
 
 
-def run_in_arrival_order(
-    spark: SparkSession, tables: str, make_job: Callable[[DataFrame, str], Job], unused: Sequence[str] = ()
-) -> Job:
-    """Like `run_on_readings`, but no batch holds a reading that arrived before or with those of an earlier one.
+def run_all_in_arrival_order(
+    spark: SparkSession,
+    tables: str,
+    make_jobs: Callable[[DataFrame, str], Sequence[Job]],
+    unused: Sequence[str] = (),
+    used: Column | str = "true",
+) -> Sequence[Job]:
+    """Stream the stored readings so that no batch holds one that arrived before or with those of an earlier batch.
 
-    Files are in no particular order, so a table that does not fit one batch is replayed in slices,
-    without the columns that the job leaves `unused`.
+    Files are in no particular order, so a table that does not fit one batch is replayed in slices. These
+    hold only the rows that the jobs have `used`, without the columns that they leave `unused`.
     """
+    folder = storage.work_folder(spark, "stream")
     slices = slices_for(spark, table_path(tables, "disk_readings"))
     if slices == 1:
-        return run_on_readings(spark, tables, make_job)
-    folder = storage.work_folder(spark, "stream")
-    replay = replay_arrivals(read_table(spark, tables, "disk_readings").drop(*unused), folder, slices)
-    job = make_job(replay.stream(), folder)
-    # The job rests during a delivery, since on an object store a folder is not moved at once.
-    for _ in replay.deliveries():
-        job.catch_up()
-    return job
+        catch_up_together(jobs := make_jobs(stream_table(spark, tables, "disk_readings"), folder))
+    else:
+        replay = replay_arrivals(read_table(spark, tables, "disk_readings").where(used).drop(*unused), folder, slices)
+        follow(replay, jobs := make_jobs(replay.stream(), folder))
+    return jobs
+
+
+def run_in_arrival_order(
+    spark: SparkSession,
+    tables: str,
+    make_job: Callable[[DataFrame, str], Job],
+    unused: Sequence[str] = (),
+    used: Column | str = "true",
+) -> Job:
+    """`run_all_in_arrival_order` for a single job."""
+    return run_all_in_arrival_order(spark, tables, lambda *inputs: [make_job(*inputs)], unused, used)[0]

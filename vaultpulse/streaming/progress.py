@@ -26,6 +26,15 @@ def watch_latency(results: DataFrame, entered: Column | str) -> DataFrame:
     return results.observe(_ENTRY, F.min(F.unix_millis(entered)).alias("earliest_ms"))
 
 
+def timed(rows: DataFrame) -> DataFrame:
+    """The rows without their `entered_ts`, from which each batch's `latency_s` then counts."""
+    return watch_latency(rows, "entered_ts").drop("entered_ts") if "entered_ts" in rows.columns else rows
+
+
+class OutOfOrderError(RuntimeError):
+    """A batch holds readings that arrived before those of an earlier one."""
+
+
 class ProgressLog:
     """Spark remembers only the latest batches of a running query; this keeps all, across restarts."""
 
@@ -40,8 +49,8 @@ class ProgressLog:
         latest = query.lastProgress
         if latest is None or latest.batchId < self._next_batch:
             return
-        reports = (json.loads(progress.json) for progress in query.recentProgress)
-        entries = [self._entry(report) for report in reports if self._is_new_batch(report)]
+        reports = list(filter(self._is_new_batch, (json.loads(progress.json) for progress in query.recentProgress)))
+        entries = [self._entry(report) for report in reports]
         for entry in entries:
             pace = f"{entry['n_tuples']} tuples, {entry['n_tuples'] / entry['seconds']:.0f} per s"
             latency = "" if entry["latency_s"] is None else f", latency {entry['latency_s']:.3f} s"
@@ -49,6 +58,8 @@ class ProgressLog:
         if entries:
             storage.write_note(self._spark, self._folder, "\n".join(map(json.dumps, entries)))
             self._next_batch = entries[-1]["batch"] + 1
+        if lost := sum(state["numRowsDroppedByWatermark"] for report in reports for state in report["stateOperators"]):
+            raise OutOfOrderError(f"{self._job} has lost timely readings of {lost} groups that it had forgotten")
 
     def _is_new_batch(self, report: dict[str, Any]) -> bool:
         return "addBatch" in report["durationMs"] and report["batchId"] >= self._next_batch
@@ -70,8 +81,7 @@ class ProgressLog:
 def throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Tuples per second of work for the jobs of `folder`: a row per 'batch', and one for each job's whole 'run'.
 
-    `latency_s` is the worst of the batches covered, for jobs that watch it. Spark counts a tuple each
-    time that it is read, so a job that reads its batches twice reports twice as many.
+    `latency_s` is the worst of the batches covered; it is null only if none of their tuples mattered to the job.
     """
     folders = storage.matching(spark, folder.rstrip("/"), "jobs/*/progress")
     batches = spark.read.schema(PROGRESS).json(folders) if folders else empty_table(spark, PROGRESS)

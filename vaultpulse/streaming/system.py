@@ -16,7 +16,7 @@ from vaultpulse.sources.tables import read_table, stream_table, table_path
 from vaultpulse.streaming.ingestion.decoding import decode_readings
 from vaultpulse.streaming.ingestion.posts import PostIngestJob
 from vaultpulse.streaming.job import StreamJob, catch_up_together
-from vaultpulse.streaming.windows.questions import WindowJob, window_job
+from vaultpulse.streaming.windows.jobs import WindowJob, window_job
 
 
 class System:

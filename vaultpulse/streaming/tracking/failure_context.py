@@ -11,53 +11,75 @@ from vaultpulse.functions.readings import all_present, is_failure
 from vaultpulse.functions.utc import HOUR, shift_time
 from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.lookback import lookback_stats
-from vaultpulse.operators.periods import Periods
-from vaultpulse.schema import TEMPERATURE
+from vaultpulse.operators.periods import DAY_NO, Periods, day_number
+from vaultpulse.schema import HOURS, TEMPERATURE
 from vaultpulse.sources.storage import checkpointed
-from vaultpulse.streaming.job import BatchwiseJob, run_on_readings
+from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
+from vaultpulse.streaming.progress import timed
 
+_FAILURE = ["reading_id", "serial_number", "date", "vault_id", DAY_NO]
+_SUMS = ["disk_n", "disk_total", "vault_n", "vault_total"]
 _CONTEXT = (
-    "reading_id bigint, serial_number string, date timestamp, vault_id int, "
-    "disk_n bigint, disk_mean_s194 double, disk_max_s194 int, vault_n bigint, vault_mean_s194 double"
+    f"reading_id bigint, serial_number string, date timestamp, vault_id int, {DAY_NO} bigint, "
+    "disk_n bigint, disk_total bigint, disk_peak int, vault_n bigint, vault_total bigint"
 )
 
 
 class FailureContextJob(BatchwiseJob):
     """Keeps each failure with the temperatures of its disk and its vault in the `hours` before it.
 
-    Readings that arrive after a failure still count for it. So the job logs the fields that it needs,
-    and each batch revises the failures of the days that it touches and of the `hours` after them.
+    The job logs the fields that it needs by day, and a new failure looks back through the days of its span.
+    Readings that arrive after a failure still count for it: a context is stored as sums, to which later
+    batches add from their own readings alone.
     """
 
     def __init__(self, readings: DataFrame, folder: str, hours: int = 72):
-        failure_id = F.when(is_failure() & all_present("serial_number"), F.col("reading_id"))
-        points = readings.where(all_present("date")).select(
-            failure_id.alias("reading_id"), "serial_number", "vault_id", "date", F.col(TEMPERATURE).alias("value")
-        )
+        failure_id = F.when(is_failure() & all_present("serial_number"), F.col("reading_id")).alias("reading_id")
+        value = F.col(TEMPERATURE).alias("value")
+        dated = timed(readings.where(all_present("date")))
+        points = dated.select(failure_id, "serial_number", "date", "vault_id", day_number(), value)
         super().__init__("failure_context", points.where("reading_id IS NOT NULL OR value IS NOT NULL"), folder)
         self._hours = hours
-        self._log = self.state_table("points", schema.ddl_of(points))
-        self._contexts = self.output_table("failure_contexts", _CONTEXT, keys=["reading_id"])
+        self._log = self.state_table("points", schema.ddl_of(points), partition_by=[DAY_NO])
+        self._contexts = self.output_table("failure_contexts", _CONTEXT, keys=["reading_id"], partition_by=[DAY_NO])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._log.append(rows, batch)
-        touched, span = Periods.of(self._log.written_in(batch)), self._hours * HOUR
-        log = self._log.read(before=batch + 1)
-        failures = log.where(all_present("reading_id") & touched.hold_date(after=span)).drop("value")
-        points = log.where(all_present("value") & touched.hold_date(before=span, after=span))
-        self._contexts.upsert(self._with_context(checkpointed(failures), points), batch)
+        fresh, span = self._log.written_in(batch), self._hours * HOUR
+        failures = checkpointed(fresh.where(all_present("reading_id")).select(*_FAILURE))
+        in_reach = Periods.of(failures).hold_day(before=span) if batch > 0 else "true"
+        contexts = self._with_context(failures, self._log.read(batch + 1, in_reach))
+        if batch > 0:
+            earlier = checkpointed(self._contexts.read(batch, Periods.of(fresh).hold_day(after=span)))
+            contexts = contexts.unionByName(self._added_to(earlier, fresh))
+        self._contexts.upsert(contexts.hint("rebalance", DAY_NO), batch, rewrite_after=None)
 
     def results(self) -> DataFrame:
-        return self._contexts.read()
+        return self._contexts.read().selectExpr(
+            *_FAILURE[:-1],
+            "disk_n",
+            "try_divide(disk_total, disk_n) AS disk_mean_s194",
+            "disk_peak AS disk_max_s194",
+            "vault_n",
+            "try_divide(vault_total, vault_n) AS vault_mean_s194",
+        )
+
+    def _added_to(self, contexts: DataFrame, points: DataFrame) -> DataFrame:
+        """Those of the contexts that the points change, as they are then."""
+        gains = self._with_context(contexts.select(*_FAILURE), points).where("disk_n > 0 OR vault_n > 0")
+        sums = (F.sum(name).alias(name) for name in _SUMS)
+        both = contexts.unionByName(gains).groupBy(*_FAILURE)
+        added = both.agg(*sums, F.max("disk_peak").alias("disk_peak"), F.count("*").alias("parts"))
+        return added.where("parts > 1").drop("parts")
 
     def _with_context(self, failures: DataFrame, points: DataFrame) -> DataFrame:
+        points, has_vault = points.where(all_present("value")), all_present("vault_id")
         disks = lookback_stats(self._before_own_failure(points, failures), failures, "serial_number", self._hours)
-        has_vault = all_present("vault_id")
         vaults = lookback_stats(points.where(has_vault), failures.where(has_vault), "vault_id", self._hours)
-        disks = disks.withColumnsRenamed({"n": "disk_n", "mean": "disk_mean_s194", "peak": "disk_max_s194"})
-        vaults = vaults.withColumnsRenamed({"n": "vault_n", "mean": "vault_mean_s194"})
+        disks = disks.withColumnsRenamed({"n": "disk_n", "total": "disk_total", "peak": "disk_peak"})
+        vaults = vaults.withColumnsRenamed({"n": "vault_n", "total": "vault_total"}).drop("peak")
         joined = failures.join(disks, ["serial_number", "date"]).join(vaults, ["vault_id", "date"], "left")
-        return joined.fillna({"vault_n": 0})
+        return joined.fillna(0, _SUMS)
 
     def _before_own_failure(self, points: DataFrame, failures: DataFrame) -> DataFrame:
         """The few points that can lie in the span of a failure of their own disk."""
@@ -70,4 +92,4 @@ class FailureContextJob(BatchwiseJob):
 @query
 def failure_context_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Attach to each failure the temperatures of that disk and of its vault in the three days before."""
-    return run_on_readings(spark, tables, FailureContextJob).results()
+    return run_in_arrival_order(spark, tables, FailureContextJob, unused=["model", HOURS]).results()

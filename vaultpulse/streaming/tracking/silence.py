@@ -9,10 +9,13 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure
 from vaultpulse.functions.utc import HOUR, SECOND, time_bucket
 from vaultpulse.operators.spans import with_session_no
-from vaultpulse.streaming.job import BatchwiseJob, run_on_readings
+from vaultpulse.schema import HOURS, TEMPERATURE
+from vaultpulse.sources.storage import checkpointed, measured
+from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
+from vaultpulse.streaming.progress import timed
+from vaultpulse.streaming.tracking.stretch_table import StretchTable
 
 _SPAN = "serial_number string, start_ts timestamp, end_ts timestamp, vault_id int, failed boolean, resumed_ts timestamp"
-_ALERT = "serial_number string, silent_from timestamp, resumed_ts timestamp, silent_s double, vault_id int"
 
 
 class SilenceJob(BatchwiseJob):
@@ -25,37 +28,31 @@ class SilenceJob(BatchwiseJob):
 
     def __init__(self, readings: DataFrame, folder: str, patience: int = 48 * HOUR):
         failed = is_failure().eqNullSafe(True).alias("failed")
-        instants = readings.where(all_present("date", "serial_number")).select(
+        instants = timed(readings.where(all_present("date", "serial_number"))).select(
             "serial_number", F.col("date").alias("start_ts"), F.col("date").alias("end_ts"), "vault_id", failed
         )
         super().__init__("disk_silence", instants, folder)
         self._patience = patience
-        self._spans = self.state_table("spans", _SPAN, keys=["serial_number"])
-        self._alerts = self.output_table("silence_alerts", _ALERT)
+        self._spans = StretchTable(self, "silence_alerts", _SPAN, "serial_number", until="resumed_ts")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._spans.upsert(self._revised_spans(rows, batch), batch)
-        self._alerts.replace(self._silences(self._spans.read(before=batch + 1)), batch)
-
-    def results(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _revised_spans(self, rows: DataFrame, batch: int) -> DataFrame:
-        """All spans of the disks in this batch."""
         fresh = _joined(rows.groupBy("serial_number", time_bucket("start_ts", self._patience)))
-        stored = self._spans.read(before=batch).join(rows.select("serial_number").distinct(), "serial_number", "semi")
-        numbered = with_session_no(fresh.unionByName(stored.drop("resumed_ts")), "serial_number", self._patience)
+        fresh, found = measured(fresh, checkpointed, earliest=F.unix_micros(F.min("start_ts")))
+        news = fresh.groupBy("serial_number").agg(F.min("start_ts").alias("since"))
+        old = checkpointed(self._spans.unsettled(news, found["earliest"], batch))
+        numbered = with_session_no(old.select(*fresh.columns).union(fresh), "serial_number", self._patience)
         disk = Window.partitionBy("serial_number").orderBy("start_ts")
-        return _joined(numbered.groupBy("serial_number", "session_no")).withColumns(
-            {"failed": F.bool_or("failed").over(disk), "resumed_ts": F.lead("start_ts").over(disk)}
-        )
+        linked = {"failed": F.bool_or("failed").over(disk), "resumed_ts": F.lead("start_ts").over(disk)}
+        spans = _joined(numbered.groupBy("serial_number", "session_no")).withColumns(linked)
+        self._spans.revise(old, checkpointed(spans), batch)
 
-    def _silences(self, spans: DataFrame) -> DataFrame:
-        """A silence that has not ended lasts until the latest date of any disk."""
-        now = spans.agg(F.unix_micros(F.max("end_ts"))).first()[0]
+    def results(self) -> DataFrame:
+        """A silence that has not ended lasts until the latest date of any disk, so its length is not stored."""
+        spans = self._spans.read()
+        now = spans.where("resumed_ts IS NULL").agg(F.unix_micros(F.max("end_ts"))).first()[0]
         length = F.coalesce(F.unix_micros("resumed_ts"), F.lit(now)) - F.unix_micros("end_ts")
-        silent = spans.where((length > self._patience) & ~F.col("failed"))
-        return silent.withColumns({"silent_from": F.col("end_ts"), "silent_s": length / SECOND})
+        silent = spans.where((length > self._patience) & ~F.col("failed")).withColumn("silent_s", length / SECOND)
+        return silent.selectExpr("serial_number", "end_ts AS silent_from", "resumed_ts", "silent_s", "vault_id")
 
 
 def _joined(spans: GroupedData) -> DataFrame:
@@ -68,4 +65,4 @@ def _joined(spans: GroupedData) -> DataFrame:
 @query
 def disk_silence_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Alert on disks that stop reporting for more than two days without having reported a failure."""
-    return run_on_readings(spark, tables, SilenceJob).results()
+    return run_in_arrival_order(spark, tables, SilenceJob, unused=["reading_id", "model", HOURS, TEMPERATURE]).results()

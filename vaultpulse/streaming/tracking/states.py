@@ -16,6 +16,7 @@ from vaultpulse.plans.vaults.questions import Temperature
 from vaultpulse.schema import HOURS, TEMPERATURE
 from vaultpulse.sources.tables import read_table
 from vaultpulse.streaming.job import BatchwiseJob, UpsertJob, run_on_readings
+from vaultpulse.streaming.progress import timed
 
 _VAULT_STATE = f"vault_id int, n_archive bigint, n_stream bigint, first_ts timestamp, {moments.MOMENTS}"
 
@@ -38,7 +39,7 @@ class DiskStateJob(UpsertJob):
     """Keeps `disk_states` in a table keyed by serial number. A batch writes only the disks that it holds."""
 
     def __init__(self, readings: DataFrame, folder: str):
-        super().__init__("disk_state", disk_states(readings), folder)
+        super().__init__("disk_state", disk_states(timed(readings)), folder)
         self.table = self.output_table("disk_states", schema.ddl_of(self.source), keys=["serial_number"])
 
 
@@ -88,7 +89,7 @@ class TemperatureStateJob(BatchwiseJob):
         )
 
     def _counted(self, readings: DataFrame) -> DataFrame:
-        return readings.where(self._question.counts()).select("vault_id", "date", TEMPERATURE)
+        return timed(readings.where(self._question.counts())).select("vault_id", "date", TEMPERATURE)
 
 
 def _vault_states(readings: DataFrame, counted_as: str, other_count: str) -> DataFrame:

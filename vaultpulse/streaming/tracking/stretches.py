@@ -1,10 +1,12 @@
-"""Stretches of time in which something goes on: a disk overheating, or a vault's disks failing in a row."""
+"""Stretches of time in which something goes on: a disk overheating, or a vault's disks failing in a row.
 
-from __future__ import annotations
+A late reading may lengthen, join or split stretches. Both jobs revise only those that a batch can reach,
+and continue a stretch from its stored summary, so that a long one costs no more than a short one.
+"""
 
-from abc import abstractmethod
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultpulse import schema
@@ -15,137 +17,136 @@ from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.sequences import Sequences
 from vaultpulse.operators.spans import with_session_no
 from vaultpulse.plans.disks.history import along_disks
-from vaultpulse.schema import TEMPERATURE
-from vaultpulse.streaming.job import BatchwiseJob, run_on_readings
-
+from vaultpulse.schema import HOURS, TEMPERATURE
+from vaultpulse.sources.storage import checkpointed, measured
+from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
+from vaultpulse.streaming.progress import timed
+from vaultpulse.streaming.tracking.stretch_table import StretchTable
 
-class StretchJob(BatchwiseJob):
-    """Keeps a table of each key's stretches, from `start_ts` to `end_ts`, exact under late readings.
+_EPISODE = (
+    "serial_number string, start_ts timestamp, end_ts timestamp, n_points bigint, peak_s194 int, cooled_ts timestamp"
+)
+_BURST = "vault_id int, start_ts timestamp, end_ts timestamp, failures bigint"
 
-    A late reading may lengthen, join or split stretches, so the job logs the few fields that it needs.
-    For each key that a batch can affect, it goes back to the start of the first stretch that is not
-    settled, and finds the stretches from there on again. Older files of the log are skipped by their
-    Parquet statistics.
-    """
 
-    key: str
-    layout: str
+def _with_earliest(news: DataFrame) -> tuple[DataFrame, int | None]:
+    stored, found = measured(news, checkpointed, earliest=F.unix_micros(F.min("since")))
+    return stored, found["earliest"]
 
-    def __init__(self, name: str, points: DataFrame, folder: str):
-        super().__init__(name, points, folder)
-        self._log = self.state_table("points", schema.ddl_of(points))
-        self._stretches = self.output_table(name, self.layout, keys=[self.key])
 
-    @abstractmethod
-    def find(self, points: DataFrame) -> DataFrame:
-        """The stretches in these points."""
+class OverheatJob(BatchwiseJob):
+    """Episodes of consecutive readings at `limit` degrees or more. Of simultaneous ones the hottest counts.
 
-    @abstractmethod
-    def is_inside(self) -> Column:
-        """Whether a point is part of some stretch."""
+    The job logs each disk's temperatures, and a batch goes through them from its own first date on. It goes
+    back to the start of an episode only if it brings a cool reading from the middle of that.
+    """
 
-    @abstractmethod
-    def settled_after(self) -> Column:
-        """The last date at which a new point could change a stretch; null if any could."""
+    def __init__(self, readings: DataFrame, folder: str, limit: int = 50):
+        fields = ("serial_number", "date", TEMPERATURE)
+        super().__init__("overheat_episodes", timed(readings.where(all_present(*fields))).select(*fields), folder)
+        self._is_hot = F.col(TEMPERATURE) >= limit
+        self._log = self.state_table("points", schema.ddl_of(self.source))
+        self._episodes = StretchTable(self, self.name, _EPISODE, "serial_number", until="cooled_ts")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._log.append(rows, batch)
         fresh = self._log.written_in(batch)
-        self._stretches.upsert(self.find(fresh) if batch == 0 else self._revised(fresh, batch), batch)
+        if batch == 0:
+            found = checkpointed(self._find(fresh))
+            self._episodes.revise(found.limit(0), found, batch)
+            return
+        first_cool = F.min(F.when(~self._is_hot, F.col("date"))).alias("first_cool")
+        disks = fresh.groupBy("serial_number")
+        adds = F.bool_or(self._is_hot).alias("adds")
+        news, earliest = _with_earliest(disks.agg(F.min("date").alias("since"), first_cool, adds))
+        old = checkpointed(self._episodes.unsettled(news, earliest, batch))
+        self._episodes.revise(old, checkpointed(self._revised(old, news.where("adds"), batch)), batch)
 
     def results(self) -> DataFrame:
-        return self._stretches.read()
-
-    def _revised(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """All stretches of the keys that the fresh points affect."""
-        news = fresh.groupBy(self.key).agg(F.min("date").alias("since"), F.bool_or(self.is_inside()).alias("adds"))
-        stored = self._stretches.read(before=batch).join(news, self.key)
-        is_settled = (self.settled_after() < F.col("since")).eqNullSafe(True)
-        reopened = stored.where(~is_settled).select(self.key, F.least("since", "start_ts").alias("since"))
-        starts = reopened.unionByName(news.where("adds").drop("adds"))
-        starts = lookup_table(starts.groupBy(self.key).agg(F.min("since").alias("since")))
-
-        earliest = starts.agg(F.unix_micros(F.min("since"))).first()[0]
-        recent = self._log.read(before=batch + 1).where(F.col("date") >= F.timestamp_micros(F.lit(earliest or 0)))
-        points = recent.join(starts, self.key).where("date >= since").drop("since")
-        settled = stored.where(is_settled).drop("since", "adds").join(starts, self.key, "semi")
-        return settled.unionByName(self.find(points))
-
-
-class OverheatJob(StretchJob):
-    """Episodes of consecutive readings at `limit` degrees or more. Of simultaneous ones the hottest counts."""
-
-    key = "serial_number"
-    layout = (
-        "serial_number string, start_ts timestamp, end_ts timestamp, n_points bigint, peak_s194 int, "
-        "cooled_ts timestamp"
-    )
-
-    def __init__(self, readings: DataFrame, folder: str, limit: int = 50):
-        fields = ("serial_number", "date", TEMPERATURE)
-        super().__init__("overheat_episodes", readings.where(all_present(*fields)).select(*fields), folder)
-        self._limit = limit
-
-    def is_inside(self) -> Column:
-        return F.col(TEMPERATURE) >= self._limit
-
-    def settled_after(self) -> Column:
-        return F.col("cooled_ts")
-
-    def find(self, points: DataFrame) -> DataFrame:
-        hot_disks = lookup_table(points.where(self.is_inside()).select(self.key).distinct())
-        return along_disks(points.join(hot_disks, self.key, "semi"), self._episodes)
-
-    def _episodes(self, disks: Sequences) -> DataFrame:
-        hot = disks.greatest(TEMPERATURE).runs(self.is_inside()).where(self.is_inside())
-        return hot.groupBy(self.key, "run_no").agg(
+        return self._episodes.read()
+
+    def _revised(self, old: DataFrame, heated: DataFrame, batch: int) -> DataFrame:
+        """An episode that began before the points that are read stands in as one point, and is corrected after."""
+        splits = old.selectExpr("serial_number", "if(first_cool <= end_ts, least(since, start_ts), since) AS since")
+        starts = splits.unionByName(heated.select(*splits.columns)).groupBy("serial_number")
+        starts, earliest = _with_earliest(starts.agg(F.min("since").alias("since")))
+        is_recent = F.col("date") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        known, fresh = (
+            points.join(starts, "serial_number").where("date >= since").drop("since")
+            for points in (self._log.read(batch, is_recent), self._log.written_in(batch))
+        )
+        known = checkpointed(known)
+        begun = old.drop("since").join(starts, "serial_number").where("start_ts < since")
+        found = self._find(known.union(fresh).union(begun.select("serial_number", "start_ts", "peak_s194")))
+
+        read_again = F.count_distinct(F.when(F.col("date") <= F.col("end_ts"), F.col("date")))
+        heads = begun.join(known, "serial_number", "left").groupBy("serial_number", "start_ts")
+        heads = heads.agg((F.max("n_points") - 1 - read_again).alias("unread"), F.max("end_ts").alias("reached"))
+        corrected = {"n_points": F.expr("n_points + zeroifnull(unread)"), "end_ts": F.greatest("end_ts", "reached")}
+        return found.join(heads, ["serial_number", "start_ts"], "left").withColumns(corrected).select(*found.columns)
+
+    def _find(self, points: DataFrame) -> DataFrame:
+        hot_disks = lookup_table(points.where(self._is_hot).select("serial_number").distinct())
+        return along_disks(points.join(hot_disks, "serial_number", "semi"), self._runs)
+
+    def _runs(self, disks: Sequences) -> DataFrame:
+        hot = disks.greatest(TEMPERATURE).runs(self._is_hot).where(self._is_hot)
+        episodes = hot.groupBy("serial_number", "run_no").agg(
             F.min("date").alias("start_ts"),
             F.max("date").alias("end_ts"),
             F.count("*").alias("n_points"),
             F.max(TEMPERATURE).alias("peak_s194"),
             F.max("next_run").alias("cooled_ts"),
-        ).drop("run_no")
+        )
+        return episodes.drop("run_no")
 
 
-class BurstJob(StretchJob):
-    """Bursts of a vault's failures, each at most `max_gap` microseconds after the one before."""
+class BurstJob(BatchwiseJob):
+    """Bursts of a vault's failures, each at most `max_gap` microseconds after the one before.
 
-    key = "vault_id"
-    layout = "vault_id int, start_ts timestamp, end_ts timestamp, failures bigint, n_disks bigint, n_models bigint"
+    A batch is summed up per period of `max_gap`, and these sums are merged with the bursts next to them.
+    Distinct counts cannot be merged, so `results` takes them from a log of the failed disks.
+    """
 
     def __init__(self, readings: DataFrame, folder: str, max_gap: int = 24 * HOUR):
-        failures = readings.where(is_failure() & all_present("date", "vault_id"))
-        super().__init__("failure_bursts", failures.select("vault_id", "date", "serial_number", "model"), folder)
+        failures = timed(readings.where(is_failure() & all_present("date", "vault_id")))
+        period = time_bucket("date", max_gap).alias("period")
+        points = failures.select("vault_id", period, "date", "serial_number", "model")
+        super().__init__("failure_bursts", points, folder)
         self._max_gap = max_gap
+        self._log = self.state_table("failures", schema.ddl_of(self.source))
+        self._bursts = StretchTable(self, self.name, _BURST, "vault_id", until="end_ts")
 
-    def is_inside(self) -> Column:
-        return F.lit(True)
-
-    def settled_after(self) -> Column:
-        return shift_time("end_ts", self._max_gap)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._log.append(rows, batch)
+        sums = F.min("date").alias("start_ts"), F.max("date").alias("end_ts"), F.count("*").alias("failures")
+        periods = self._log.written_in(batch).groupBy("vault_id", "period").agg(*sums).drop("period")
+        old = periods.limit(0)
+        if batch > 0:
+            news = periods.groupBy("vault_id").agg(shift_time(F.min("start_ts"), -self._max_gap).alias("since"))
+            old = checkpointed(self._bursts.unsettled(*_with_earliest(news), batch).drop("since"))
+        sessions = with_session_no(periods.unionByName(old), "vault_id", self._max_gap)
+        merged = sessions.groupBy("vault_id", "session_no").agg(
+            F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("failures").alias("failures")
+        )
+        self._bursts.revise(old, checkpointed(merged.drop("session_no")), batch)
 
-    def find(self, points: DataFrame) -> DataFrame:
-        """Bursts are found among whole periods, so the endless burst of a busy vault is never in one task."""
-        keys = [self.key, "period"]
-        failures = points.withColumn("period", time_bucket("date", self._max_gap))
-        extent = F.min("date").alias("start_ts"), F.max("date").alias("end_ts")
-        periods = with_session_no(failures.groupBy(*keys).agg(*extent), self.key, self._max_gap)
-        bursts = failures.join(periods.select(*keys, "session_no"), keys).groupBy(self.key, "session_no")
-        return bursts.agg(
-            *extent,
-            F.count("*").alias("failures"),
-            F.count_distinct("serial_number").alias("n_disks"),
-            F.count_distinct("model").alias("n_models"),
-        ).drop("session_no")
+    def results(self) -> DataFrame:
+        bursts = self._bursts.read()
+        periods = F.sequence(time_bucket("start_ts", self._max_gap), time_bucket("end_ts", self._max_gap))
+        failures = self._log.read().join(bursts.withColumn("period", F.explode(periods)), ["vault_id", "period"])
+        counts = F.count_distinct("serial_number").alias("n_disks"), F.count_distinct("model").alias("n_models")
+        return failures.groupBy(*bursts.columns).agg(*counts)
 
 
 @query
 def overheat_episodes_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Detect the episodes in which a disk keeps reporting 50 degrees or more."""
-    return run_on_readings(spark, tables, OverheatJob).results()
+    unused = ("reading_id", "model", "failure", "vault_id", HOURS)
+    return run_in_arrival_order(spark, tables, OverheatJob, unused).results()
 
 
 @query
 def failure_bursts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Group each vault's failures into bursts, also across the borders of fixed windows."""
-    return run_on_readings(spark, tables, BurstJob).results()
+    return run_in_arrival_order(spark, tables, BurstJob, ("reading_id", HOURS, TEMPERATURE), is_failure()).results()

@@ -11,6 +11,7 @@ from vaultpulse.functions.readings import all_present
 from vaultpulse.functions.utc import utc_day
 from vaultpulse.operators.windows import into_trailing_windows
 from vaultpulse.streaming.job import UpsertJob, run_on_readings
+from vaultpulse.streaming.progress import timed
 
 # A sketch has 2**13 registers: at most 8 kB, with a standard error of 1.2%.
 SKETCH_BITS = 13
@@ -23,10 +24,10 @@ class ActiveDisksJob(UpsertJob):
     """Keeps one sketch per day and vault. A week is the union of its days, so no reading is read seven times."""
 
     def __init__(self, readings: DataFrame, folder: str):
-        rows = readings.where(all_present("date", "vault_id", "serial_number")).withColumn("event_day", utc_day("date"))
+        rows = timed(readings.where(all_present("date", "vault_id", "serial_number")))
         # A sketch ignores empty text, but not its hash.
-        sketch = F.hll_sketch_agg(F.xxhash64("serial_number"), SKETCH_BITS)
-        days = rows.groupBy(*_KEYS).agg(F.count("*").alias("n_events"), sketch.alias("sketch"))
+        sketch = F.hll_sketch_agg(F.xxhash64("serial_number"), SKETCH_BITS).alias("sketch")
+        days = rows.groupBy(utc_day("date").alias("event_day"), "vault_id").agg(F.count("*").alias("n_events"), sketch)
         super().__init__("active_disks", days, folder)
         self.table = self.output_table("active_disk_sketches", schema.ddl_of(days), keys=_KEYS)
 

@@ -1,4 +1,4 @@
-"""Daily results that are published once, when the day closes, and never revised."""
+"""Daily results that are published once, when the day closes. Only a restatement corrects them."""
 
 from __future__ import annotations
 
@@ -17,8 +17,11 @@ from vaultpulse.operators import moments
 from vaultpulse.operators.closing import day_arrivals, with_closing_time, with_lateness
 from vaultpulse.operators.ranking import failure_ranking
 from vaultpulse.plans.vaults.questions import FailureRanking, Question, Temperature
+from vaultpulse.plans.vaults.restatement import DAY_KEYS, restate_days
 from vaultpulse.schema import HOURS, TEMPERATURE
-from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
+from vaultpulse.sources.tables import read_table
+from vaultpulse.streaming.job import InOrderJob, run_in_arrival_order
+from vaultpulse.streaming.progress import timed
 
 log = logging.getLogger(__name__)
 
@@ -26,26 +29,27 @@ _DAYS = "window_start timestamp, first_arrival timestamp, last_arrival timestamp
 _TALLY = "window_start timestamp, closed_ts timestamp, vault_id int, fate string, n bigint, first_ts timestamp"
 
 
-class ExpiryJob(BatchwiseJob):
+class ExpiryJob(InOrderJob):
     """Holds back tallies of the open day, and appends the results of a day to CSV once it has closed.
 
-    Batches must come in order of `ingest_ts`. Readings that arrive at the very instant of a close
-    still count, so a day is published only after a later arrival, unless the source promises
-    `whole_instants`: that it never spreads one instant over two batches.
+    Readings that arrive at the very instant of a close still count, so a day is published only after a later
+    arrival, unless the source promises `whole_instants`: that it never spreads one instant over two batches.
 
     A tally counts the readings of a day and vault that have the same `value`. Its `fate` is 'held',
     'due' in this batch, or 'dropped' for coming too late.
     """
 
+    unused: Sequence[str]
+
     def __init__(self, question: Question, value: Column, readings: DataFrame, folder: str, whole_instants: bool):
         counted_vault = F.when(question.counts(), F.col("vault_id"))
-        rows = readings.select("ingest_ts", "date", counted_vault.alias("vault_id"), value.alias("value"))
+        rows = timed(readings).select("ingest_ts", "date", counted_vault.alias("vault_id"), value.alias("value"))
         super().__init__(f"{question.name}_at_expiry", rows, folder)
         self._whole_instants = whole_instants
         self._days = self.state_table("days", _DAYS)
         self._tallies = self.state_table("tallies", f"{_TALLY}, {schema.ddl_of(rows.select('value'))}")
         layout = schema.ddl_of(self.summarise(self._tallies.read(before=0)))
-        self._published = self.output_table(f"{question.channel}/at_expiry", layout, csv=True)
+        self.published = self.output_table(f"{question.channel}/at_expiry", layout, keys=DAY_KEYS, csv=True)
 
     @abstractmethod
     def summarise(self, tallies: DataFrame) -> DataFrame:
@@ -55,11 +59,11 @@ class ExpiryJob(BatchwiseJob):
         self._days.replace(self._advanced_days(rows, batch), batch)
         self._tallies.append(self._tallied(rows, batch), batch)
         tallies = self._tallies.written_in(batch)
-        self._published.append(self.summarise(tallies.where("fate = 'due'")), batch)
+        self.published.append(self.summarise(tallies.where("fate = 'due'")), batch)
         log.info("%s batch %d: %d readings dropped, since their day had closed", self.name, batch, _dropped(tallies))
 
     def results(self) -> DataFrame:
-        return self._published.read()
+        return self.published.read()
 
     def dropped(self) -> int:
         """How many readings would have counted, had they come before their day closed."""
@@ -95,6 +99,8 @@ def _dropped(tallies: DataFrame) -> int:
 class TemperatureExpiryJob(ExpiryJob):
     """Each vault's temperature statistics of a day, as they stood when it closed."""
 
+    unused = ("serial_number", "model", "failure", HOURS)
+
     def __init__(
         self, readings: DataFrame, folder: str, question: Temperature = Temperature(), whole_instants: bool = False
     ):
@@ -111,6 +117,8 @@ class TemperatureExpiryJob(ExpiryJob):
 class RankingExpiryJob(ExpiryJob):
     """The most failing vaults of a day, as they stood when it closed."""
 
+    unused = (HOURS, TEMPERATURE)
+
     def __init__(
         self,
         readings: DataFrame,
@@ -126,17 +134,23 @@ class RankingExpiryJob(ExpiryJob):
         return failure_ranking(disks, ["window_start", "closed_ts"], self._length)
 
 
-def _published(job_type: type[ExpiryJob], spark: SparkSession, tables: str, unused: Sequence[str]) -> DataFrame:
-    return run_in_arrival_order(spark, tables, partial(job_type, whole_instants=True), unused).results()
+def _run(job_type: type[ExpiryJob], spark: SparkSession, tables: str) -> ExpiryJob:
+    return run_in_arrival_order(spark, tables, partial(job_type, whole_instants=True), job_type.unused)
 
 
 @query
 def temperature_at_expiry_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each day's vault temperature statistics once, when the day closes."""
-    return _published(TemperatureExpiryJob, spark, tables, unused=("serial_number", "model", "failure", HOURS))
+    return _run(TemperatureExpiryJob, spark, tables).results()
 
 
 @query
 def failure_ranking_at_expiry_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each day's ten most failing vaults once, when the day closes."""
-    return _published(RankingExpiryJob, spark, tables, unused=(HOURS, TEMPERATURE))
+    return _run(RankingExpiryJob, spark, tables).results()
+
+
+@query
+def temperature_late_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Correct the daily temperature rows that were published at expiry, once late readings have come in."""
+    return restate_days(read_table(spark, tables, "disk_readings"), _run(TemperatureExpiryJob, spark, tables).published)

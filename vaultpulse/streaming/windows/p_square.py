@@ -11,22 +11,25 @@ from vaultpulse.functions.utc import DAY, time_bucket
 from vaultpulse.operators import p_square
 from vaultpulse.plans.vaults.questions import QUARTILES, HoursQuartiles
 from vaultpulse.schema import HOURS, TEMPERATURE
-from vaultpulse.streaming.job import BatchwiseJob, run_in_arrival_order
+from vaultpulse.streaming.job import InOrderJob, run_in_arrival_order
+from vaultpulse.streaming.progress import timed
 
 _KEYS = ("day_no", "vault_id")
 _ARRIVAL_ORDER = ("ingest_ts", "reading_id")
 
 
-class PSquareJob(BatchwiseJob):
-    """Feeds each day's and vault's hours to its markers. Batches must come in order of arrival.
+class PSquareJob(InOrderJob):
+    """Feeds each day's and vault's hours to its markers, in order of arrival.
 
     The markers of all days and of the question's few vaults are small, and each batch replaces them.
     """
 
+    tie_breakers = ("reading_id",)
+
     def __init__(self, readings: DataFrame, folder: str, question: HoursQuartiles = HoursQuartiles()):
         columns = {"day_no": time_bucket("date", DAY), "value": F.col(HOURS).cast("double")}
-        values = readings.where(question.counts()).withColumns(columns).select(*_KEYS, *_ARRIVAL_ORDER, "value")
-        super().__init__("hours_p_square", values, folder)
+        values = timed(readings.where(question.counts())).withColumns(columns)
+        super().__init__("hours_p_square", values.select(*_KEYS, *_ARRIVAL_ORDER, "value"), folder)
         self._markers = self.state_table("markers", f"day_no bigint, vault_id int, {p_square.STATE}")
         layout = schema.ddl_of(_quartiles(self._markers.read(before=0)))
         self._quartiles = self.output_table(f"{question.channel}/p_square", layout, csv=True)
@@ -42,13 +45,11 @@ class PSquareJob(BatchwiseJob):
 
 
 def _quartiles(markers: DataFrame) -> DataFrame:
-    return markers.select(
-        F.timestamp_micros(F.col("day_no") * DAY).alias("window_start"),
-        "vault_id",
-        "n_events",
-        F.expr("array_min(heights[0]) AS min_s9"),
-        *(F.col("estimates")[place].alias(name) for place, name in enumerate(QUARTILES)),
-        F.expr("array_max(heights[0]) AS max_s9"),
+    return markers.groupBy(F.timestamp_micros(F.col("day_no") * DAY).alias("window_start"), "vault_id").agg(
+        F.max("n_events").alias("n_events"),
+        F.min(F.array_min("heights")).alias("min_s9"),
+        *(F.max(F.when(F.col("share") == share, F.col("estimate"))).alias(name) for name, share in QUARTILES.items()),
+        F.max(F.array_max("heights")).alias("max_s9"),
     )
 
 

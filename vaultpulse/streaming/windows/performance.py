@@ -1,4 +1,4 @@
-"""Latency and throughput of the three questions, measured while stored readings are replayed to them."""
+"""Latency and throughput of the three questions, measured while the stored readings stream through them."""
 
 from __future__ import annotations
 
@@ -8,23 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultpulse.catalog import query
 from vaultpulse.plans.vaults.questions import QUESTIONS
-from vaultpulse.sources.replay import replay_arrivals, slices_for
 from vaultpulse.sources.storage import work_folder
-from vaultpulse.sources.tables import read_table, table_path
-from vaultpulse.streaming.job import follow
+from vaultpulse.sources.tables import stream_table
+from vaultpulse.streaming.job import catch_up_together
 from vaultpulse.streaming.progress import throughput
-from vaultpulse.streaming.windows.questions import WindowJob, window_job
+from vaultpulse.streaming.windows.jobs import WindowJob, window_job
 
 
-def trial_run(spark: SparkSession, tables: str, folder: str, min_batches: int = 2) -> list[WindowJob]:
-    """Run all questions in all their window sizes side by side, on the readings in order of arrival.
-
-    The first batch shows a job's cold start, and the later ones its pace with state to update.
-    """
-    slices = slices_for(spark, table_path(tables, "disk_readings"), at_least=min_batches)
-    replay = replay_arrivals(read_table(spark, tables, "disk_readings").drop("reading_id"), folder, slices)
-    jobs = [window_job(question, replay.stream(), folder) for question in QUESTIONS]
-    follow(replay, jobs)
+def trial_run(spark: SparkSession, tables: str, folder: str) -> list[WindowJob]:
+    """Run all questions in all their window sizes side by side, on the stored files where they lie."""
+    jobs = [window_job(question, stream_table(spark, tables, "disk_readings"), folder) for question in QUESTIONS]
+    catch_up_together(jobs)
     return jobs
 
 

@@ -1,19 +1,14 @@
-"""The three questions as streaming jobs that write CSV, each to its own channel."""
+"""The three questions over the stream of all stored readings, in each of their window sizes."""
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from vaultpulse import schema
 from vaultpulse.catalog import query
-from vaultpulse.functions.json_text import json_object
-from vaultpulse.functions.utc import seconds_between
-from vaultpulse.operators.joins import null_safe_join
-from vaultpulse.operators.ranking import failure_ranking
-from vaultpulse.operators.windows import GLOBAL, WINDOW_KEYS, window_length
+from vaultpulse.functions.utc import DAY
+from vaultpulse.operators.windows import GLOBAL
 from vaultpulse.plans.vaults.questions import (
     FailureRanking,
     HoursQuartiles,
@@ -21,122 +16,17 @@ from vaultpulse.plans.vaults.questions import (
     Question,
     Temperature,
 )
-from vaultpulse.schema import TEMPERATURE
-from vaultpulse.sources.batch_table import UPSERTS_PER_REWRITE, BatchTable
-from vaultpulse.sources.replay import replay_arrivals, slices_for
-from vaultpulse.sources.storage import work_folder
-from vaultpulse.sources.tables import read_table, table_path
-from vaultpulse.sources.topics import Topic
-from vaultpulse.streaming.job import UpsertJob, follow, run_on_readings
-from vaultpulse.streaming.progress import watch_latency
-
-_FIRST_ENTRY, _LAST_ENTRY = "first_entered_ts", "last_entered_ts"
-
-
-def _entry_times(first: str = _FIRST_ENTRY, last: str = _LAST_ENTRY) -> list[Column]:
-    return [F.min(first).alias(_FIRST_ENTRY), F.max(last).alias(_LAST_ENTRY)]
-
-
-class WindowJob(UpsertJob):
-    """Answers a question over a stream of readings, and publishes each result anew whenever it changes.
-
-    By default a reading counts however late it comes, and no window is ever forgotten. With a
-    `lateness` such as '2 days', windows that far behind the newest reading are dropped from the
-    state, and later readings for them are ignored. That trusts the clocks of the disks: a single
-    reading dated far ahead makes all others late.
-
-    Every CSV row also tells when its first and its last reading entered the system. If `topic` is set,
-    the rows are also sent there as JSON, at least once each.
-    """
-
-    topic: Topic | None = None
-
-    def __init__(self, question: Question, readings: DataFrame, folder: str, lateness: str | None = None):
-        if lateness is None:
-            groups = question.groups(readings)
-        else:
-            groups = question.groups(readings.withWatermark("date", lateness), _expiring_window(question))
-        totals = groups.agg(*question.measures(), *_entry_times("entered_ts", "entered_ts")).drop("window")
-        sizes = "_".join(question.sizes)
-        super().__init__(f"{question.name}_{sizes}", watch_latency(totals, _LAST_ENTRY), folder)
-        self.question = question
-        self.table = self._result_table(f"{question.channel}/{sizes}")
-        # The one window over all time is small, so its newest folder always holds the whole result.
-        self._rewrite_after = 1 if sizes == GLOBAL else UPSERTS_PER_REWRITE
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        super().apply(rows, batch)
-        if self.topic is not None:
-            self.topic.send(self.table.written_in(batch).select(json_object("*").alias("payload")))
-
-    def write(self, changed: DataFrame, batch: int) -> bool:
-        return self.table.upsert(changed, batch, self._rewrite_after)
-
-    def results(self) -> DataFrame:
-        return self.table.read().drop(_FIRST_ENTRY, _LAST_ENTRY)
-
-    def latency(self) -> DataFrame:
-        """For each stored result that took in new readings, the seconds until its CSV file was complete.
-
-        `latency_s` counts from the entry of the result's last reading, `oldest_wait_s` from its first.
-        """
-        question = F.lit(self.question.name).alias("question")
-        versions = self.table.history().groupBy(question, *self.question.keys, _FIRST_ENTRY, _LAST_ENTRY)
-        waits = {"latency_s": _LAST_ENTRY, "oldest_wait_s": _FIRST_ENTRY}
-        first_written = versions.agg(F.min("batch").alias("batch"), F.min("written_ts").alias("written_ts"))
-        return first_written.withColumns({name: seconds_between(since, "written_ts") for name, since in waits.items()})
-
-    def _result_table(self, name: str) -> BatchTable:
-        return self.output_table(name, schema.ddl_of(self.source), keys=self.question.keys, csv=True)
-
-
-class RankingJob(WindowJob):
-    """Stores the tallies of failed disks, and ranks those windows anew in which a batch has changed one."""
-
-    question: FailureRanking
-
-    @cached_property
-    def _tallies(self) -> BatchTable:
-        return self.state_table("tallies", schema.ddl_of(self.source), keys=[*self.question.keys, "disk"])
-
-    def write(self, changed: DataFrame, batch: int) -> bool:
-        is_written = self._tallies.upsert(changed, batch)
-        tallies = self._tallies.read(before=batch + 1)
-        if batch > 0:
-            # One row per window of the calendar.
-            windows = F.broadcast(self._tallies.written_in(batch).select(*WINDOW_KEYS).distinct())
-            tallies = null_safe_join(tallies, windows, WINDOW_KEYS, "semi")
-        super().write(self._ranked(tallies), batch)
-        return is_written
-
-    def _ranked(self, tallies: DataFrame) -> DataFrame:
-        return failure_ranking(tallies, WINDOW_KEYS, self.question.length, *_entry_times())
-
-    def _result_table(self, name: str) -> BatchTable:
-        layout = schema.ddl_of(self._ranked(self._tallies.read(before=0)))
-        return self.output_table(name, layout, keys=WINDOW_KEYS, csv=True)
-
-
-def window_job(question: Question, readings: DataFrame, folder: str, lateness: str | None = None) -> WindowJob:
-    """The job that answers `question`."""
-    job_type = RankingJob if isinstance(question, FailureRanking) else WindowJob
-    return job_type(question, readings, folder, lateness)
-
-
-def _expiring_window(question: Question) -> Column:
-    """The longest window, in the form by which Spark expires state; the shorter ones end with it."""
-    if GLOBAL in question.sizes:
-        raise ValueError("the window over all time never expires, so it takes no lateness")
-    lengths = [window_length(size) for size in question.sizes]
-    longest = max(lengths)
-    if any(longest % length for length in lengths):
-        raise ValueError(f"with a lateness, each of the sizes {question.sizes} must divide the longest")
-    return F.window("date", f"{longest} microseconds", startTime=f"{question.origin % longest} microseconds")
+from vaultpulse.streaming.job import run_all_in_arrival_order, run_in_arrival_order, run_on_readings
+from vaultpulse.streaming.windows.jobs import forgetful_jobs, window_job
+from vaultpulse.streaming.windows.lateness import Lateness
 
 
 def _final_results(question: Question, spark: SparkSession, tables: str) -> DataFrame:
     """The results after all stored readings, without window columns that are the same in every row."""
-    results = run_on_readings(spark, tables, partial(window_job, question)).results()
+    # A ranking costs what the windows of a batch hold, so a long backlog of its few readings is put in order.
+    is_ranking = isinstance(question, FailureRanking)
+    run = partial(run_in_arrival_order, used=question.counts()) if is_ranking else run_on_readings
+    results = run(spark, tables, partial(window_job, question)).results()
     if len(question.sizes) > 1:
         return results
     return results.drop("window_size", *(["window_start"] if GLOBAL in question.sizes else []))
@@ -162,15 +52,11 @@ def temperature_global_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 @query
 def temperature_watermark_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Track the daily vault temperatures in a state of bounded size, by forgetting days two behind the newest."""
-    folder = work_folder(spark, "watermark")
-    slices = slices_for(spark, table_path(tables, "disk_readings"), at_least=2)
-    readings = read_table(spark, tables, "disk_readings").select("ingest_ts", "date", "vault_id", TEMPERATURE)
+    """Track the daily vault temperatures in bounded state, diverting readings two days late or a day early."""
     question = Temperature(["1d"])
-    replay = replay_arrivals(readings.where(question.counts()), folder, slices)
-    job = window_job(question, replay.stream(), folder, lateness="2 days")
-    follow(replay, [job])
-    return job.results().drop("window_size")
+    make_jobs = partial(forgetful_jobs, question, lateness=Lateness(2 * DAY))
+    _, answering = run_all_in_arrival_order(spark, tables, make_jobs, used=question.counts())
+    return answering.results().drop("window_size")
 
 
 @query
