@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that any result that depends on the time zone shows."""
     settings = {
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
@@ -28,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

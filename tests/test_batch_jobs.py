@@ -1,21 +1,22 @@
 """What batch jobs write besides their results, and what a second run does. Damaged input is made up."""
 
-import csv
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_rows, assert_same_table, at, frame, reading, readings_frame, records
+from tests.support.rows import assert_rows, assert_same_table, at, frame, numbered, reading, readings_frame, records
 from vaultpulse import schema
 from vaultpulse.functions.utc import HOUR
 from vaultpulse.operators.screening import accepted, quarantined
 from vaultpulse.plans.archive.attributes import failure_correlation
+from vaultpulse.plans.archive.history import exports_to_history
 from vaultpulse.plans.archive.upkeep import merge_export
 from vaultpulse.plans.exports.loading import load_exports, narrow_exports
 from vaultpulse.plans.exports.sending import send_exports
-from vaultpulse.plans.raw.cleaning import clean_raw
+from vaultpulse.plans.raw.cleaning import clean_raw, convert_raw, raw_clean
+from vaultpulse.plans.raw.profiling import raw_null_counts
 from vaultpulse.plans.readings.exchange import validate_readings
 from vaultpulse.plans.readings.ordering import lay_out_by_day
 from vaultpulse.plans.vaults.backfill import backfill_question
@@ -24,7 +25,9 @@ from vaultpulse.plans.vaults.questions import FailureRanking, Temperature
 from vaultpulse.plans.vaults.restatement import daily_table, restate_days
 from vaultpulse.schema import HOURS, REQUIRED_COLUMNS
 from vaultpulse.sources.batch_table import open_table
-from vaultpulse.sources.tables import read_table
+from vaultpulse.sources.tables import read_table, table_path
+from vaultpulse.streaming.windows.expiry import TemperatureExpiryJob
+from vaultpulse.streaming.windows.questions import temperature_global_stream
 
 HEADER = ",".join(REQUIRED_COLUMNS)
 TIME = "2024-03-01T00:00:00.0"
@@ -109,15 +112,39 @@ def test_a_backfill_replaces_the_one_before(spark, folder):
     backfill_question(Temperature(), raw_rows(spark, f"{TIME},A,M,0,1000,5"), folder)
     latest = backfill_question(Temperature(), raw_rows(spark, f"{TIME},A,M,0,1001,5"), folder)
     assert_rows(latest.select("window_size", "vault_id"), [("1d", 1001), ("3d", 1001), ("global", 1001)])
-    newest_file = max(Path(folder).glob("query1_out/backfill/*/window_size=3d/*.csv"))
-    assert [row["vault_id"] for row in csv.DictReader(newest_file.read_text().splitlines())] == ["1001"]
+    assert_rows(spark.read.csv(f"{folder}/query1_out/backfill", header=True).select("vault_id"), [("1001",)] * 3)
 
 
 def test_merging_an_export_again_changes_only_the_action(spark, awkward_tables, folder):
     raw = read_table(spark, awkward_tables, "smart_raw")
     first = merge_export(read_table(spark, awkward_tables, "smart_archive"), raw, folder)
-    second = merge_export(open_table(spark, folder), raw, folder)
-    assert_same_table(second, first.replace("inserted", "updated", "action"))
+    expected = first.replace("inserted", "updated", "action").toArrow()
+    assert expected.schema.names == [*schema.RAW_COLUMNS, "action"]
+    assert_same_table(merge_export(open_table(spark, folder), raw, folder), expected)
+
+
+def test_queries_see_only_the_current_and_accepted_rows_of_a_load(spark, folder):
+    lines = export_lines(spark, a=[HEADER, *(f"{TIME},{serial},M,0,1,5" for serial in "ABC"), "cut,off"])
+    for _ in range(2):
+        load_exports(lines, table_path(folder, "smart_raw"))
+        convert_raw(read_table(spark, folder, "smart_raw"), table_path(folder, "smart_archive"))
+    assert raw_clean(spark, folder).count() == read_table(spark, folder, "smart_archive").count() == 3
+    assert raw_null_counts(spark, folder).first().n_rows == 3
+
+
+def test_streams_see_only_the_current_and_accepted_rows(spark, folder):
+    for _ in range(2):
+        validate_readings(readings_frame(spark, [reading(), reading(failure=2)]), table_path(folder, "disk_readings"))
+    assert_rows(temperature_global_stream(spark, folder).select("n_events"), [(1,)])
+
+
+def test_the_history_and_its_quarantine_take_each_line_once(spark, folder):
+    first = export_lines(spark, a=[HEADER, f"{TIME},A,M,0,1,5", "cut", f"{TIME},B,M,0,x,5", HEADER, f"{TIME},,M,0,1,5"])
+    history = frame(spark, schema.ARCHIVED_READING, [])
+    for lines in (first, export_lines(spark, b=[HEADER, f"{TIME},C,M,0,1,6", "soon,C,M,0,1,5"]), first):
+        history, quarantine = exports_to_history(lines, history, folder)
+    assert_rows(spark.read.parquet(folder).select("serial_number", HOURS), [("A", 5.0), ("C", 6.0)])
+    assert_rows(quarantine.drop("original"), [("a", 3, "field_count"), ("a", 4, "bad_vault_id"), ("b", 3, "bad_date")])
 
 
 def test_valid_readings_pass_unchanged(spark, folder):
@@ -140,14 +167,17 @@ def test_the_stored_days_are_in_replay_order(spark, awkward_tables, folder, sett
     assert as_stored == [row["reading_id"] for row in records(numbered.orderBy("replay_no"))]
 
 
-def test_restating_writes_only_corrected_rows_and_only_once(spark, folder):
-    on_time = [reading(), reading(vault_id=1001), reading(at(1))]
-    readings = readings_frame(spark, [*on_time, reading(ingest_ts=at(2), degrees=32)])
-    table = daily_table(spark, folder)
+def test_restating_corrects_the_published_table_once_while_its_job_goes_on(spark, feed, folder):
+    feed.deliver(numbered([reading(), reading(vault_id=1001), reading(at(1)), reading(ingest_ts=at(1.5), degrees=32)]))
+    job = TemperatureExpiryJob(feed.stream(), folder).catch_up()
+    readings, table = spark.read.parquet(str(feed.folder)), daily_table(spark, f"{folder}/query1_out/at_expiry")
+    published = [(at(), 1000, at(1), at(), 2, 31.0, 2**0.5), (at(), 1001, at(1), at(), 1, 30.0, None)]
     for _ in range(2):
         assert_rows(restate_days(readings, table), [(at(), 1000, "updated", 1, 30.0, 2, 31.0, 2**0.5)])
-        assert_rows(table.read(), [(at(), 1000, 2, 31.0, 2**0.5), (at(), 1001, 1, 30.0, None)])
-        assert (table.next_batch(), table.written_in(1).count()) == (2, 1)
+        assert_rows(job.results(), published)
+        assert spark.read.csv(f"{table.folder}/version=amended-*", header=True).count() == 1
+    feed.deliver(numbered([reading(at(2)), reading(at(2.5))]))
+    assert_rows(job.catch_up().results(), [*published, (at(1), 1000, at(2), at(1), 1, 30.0, None)])
 
 
 def test_a_summary_stays_small(spark):

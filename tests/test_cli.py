@@ -11,9 +11,10 @@ from pathlib import Path
 import pytest
 
 from tests.support.rows import assert_rows, at, defined_result, numbered, reading
+from tests.support.streams import Feed
 from vaultpulse.catalog import all_queries
 from vaultpulse.cli import main
-from vaultpulse.schema import HOURS, RAW_COLUMNS, TEMPERATURE
+from vaultpulse.schema import ERROR_COUNTERS, HOURS, RAW_COLUMNS, TEMPERATURE, TOPIC_MESSAGE
 from vaultpulse.sources.batch_table import open_table
 from vaultpulse.sources.tables import table_path
 from vaultpulse.sources.topics import Topic
@@ -21,7 +22,7 @@ from vaultpulse.sources.topics import Topic
 
 def export_line(day, vault, failure=0):
     fields = {"date": f"2024-03-0{day}T00:00:00.000000", "serial_number": f"D{vault}", "model": "M", "failure": failure}
-    fields |= {"vault_id": vault, HOURS: 100, TEMPERATURE: 30}
+    fields |= {"vault_id": vault, HOURS: 100, TEMPERATURE: 30, **dict.fromkeys(ERROR_COUNTERS, 8)}
     return ",".join(str(fields.get(name, "")) for name in RAW_COLUMNS)
 
 
@@ -43,9 +44,37 @@ def test_from_export_files_to_the_history(spark, exports, folder, capsys):
     assert "field_count" in capsys.readouterr().out
     main(["profile-raw", f"{folder}/raw"])
     assert "inferred_type" in capsys.readouterr().out
-    main(["convert-raw", f"{folder}/raw", f"{folder}/history"])
-    main(["merge-archive", f"{folder}/history", exports, f"{folder}/history", "--csv"])
-    assert_rows(open_table(spark, f"{folder}/history").groupBy("action").count(), [("updated", 3)])
+    main(["convert-raw", f"{folder}/raw", f"{folder}/smart_archive.parquet"])
+    main(["merge-archive", f"{folder}/smart_archive.parquet", exports, f"{folder}/smart_archive.parquet", "--csv"])
+    history = open_table(spark, f"{folder}/smart_archive.parquet")
+    assert history.columns == [*RAW_COLUMNS, "action"]
+    assert_rows(history.groupBy("action", TEMPERATURE, ERROR_COUNTERS[0]).count(), [("updated", 30, 8, 3)])
+    main(["preview", f"{folder}/smart_archive.parquet"])
+    assert TEMPERATURE in capsys.readouterr().out
+    main(["query", "disk_health_clusters", folder, "--save", f"{folder}/clusters"])
+    assert {row["serial_number"] for row in csv_rows(f"{folder}/clusters")} == {"D1000", "D1100"}
+
+
+def test_one_command_begins_and_updates_the_history(spark, exports, folder, capsys):
+    for _ in range(2):
+        main(["update-history", exports, folder])
+        assert re.search(r"\|field_count\|1 ", capsys.readouterr().out)
+        assert_rows(open_table(spark, folder).select("vault_id"), [(1000,), (1000,), (1100,)])
+
+
+def test_each_consumer_group_has_its_own_position(spark, tmp_path, folder):
+    feed = Feed(spark, tmp_path / "topic", TOPIC_MESSAGE)
+    for offset, group in enumerate(["first", "second/shift"]):
+        feed.deliver([(0, offset, at(offset), "2024-03-01T00:00:00.0,A,M,0,1000,5,30")])
+        for job in ("positions", "disk_state"):
+            main(["start", job, str(feed.folder), folder, "--topic", "--group", group, "--once"])
+    for group, n_readings in (("first", "1"), ("second/shift", "2")):
+        job = ["disk_state", str(feed.folder), folder, "--topic", "--group", group]
+        main(["results", *job, "--save", f"{folder}/saved"])
+        assert [row["n_readings"] for row in csv_rows(f"{folder}/saved")] == [n_readings]
+    main(["lag", str(feed.folder), folder, "first", "second/shift", "--save", f"{folder}/lag"])
+    lags = {row["group_id"]: row["lag_messages"] for row in csv_rows(f"{folder}/lag")}
+    assert lags == {"first": "1", "second/shift": "0"}
 
 
 def test_cleaning_and_backfill_straight_from_csv(spark, exports, folder):
@@ -70,6 +99,8 @@ def test_from_export_files_through_the_whole_system(exports, folder):
     main(["results", *job, "--save", f"{folder}/saved"])
     temperatures = csv_rows(f"{folder}/saved/temperature_1d_3d_global")
     assert [row["n_events"] for row in temperatures if row["window_size"] == "global"] == ["2"]
+    main(["deliver-csv", f"{folder}/run", f"{folder}/delivered"])
+    assert [row["n_events"] for row in csv_rows(f"{folder}/delivered/temperature_global")] == ["2"]
     main(["report", f"{folder}/run", "--save", f"{folder}/report"])
     assert sum(row["scope"] == "run" for row in csv_rows(f"{folder}/report")) == 4
 
@@ -106,7 +137,7 @@ def test_commands_on_stored_readings(spark, feed, folder, capsys):
 def test_a_replay_feeds_a_job(spark, feed, folder):
     feed.deliver(numbered(reading(at(day)) for day in range(6)))
     main(["replay", str(feed.folder), folder, "--slices", "3", "--pause", "0"])
-    main(["start", "temperature", f"{folder}/inbox", folder, "--sizes", "1d", "--once"])
+    main(["start", "temperature", f"{folder}/inbox", folder, "--sizes", "1d", "--lateness", "2d", "--once"])
     assert len(csv_rows(f"{folder}/query1_out")) == 6
 
 

@@ -150,6 +150,12 @@ def test_every_missing_or_held_out_temperature_is_estimated(spark, tables):
     assert all(training[0] <= row["estimate_s194"] <= training[-1] for row in found.values())
 
 
+@pytest.mark.parametrize(("training", "error"), [([127] * 9, 0), ([-40] * 4 + [127] * 4 + [None], 83.5)])
+def test_the_median_is_that_of_all_training_temperatures(spark, training, error):
+    readings = readings_frame(spark, [reading(degrees=degrees) for degrees in (*training, 127)])
+    assert impute_temperatures(readings).median_error == error
+
+
 def test_estimates_beat_the_median_without_seeing_held_out_temperatures(spark, sample_tables):
     readings = read_table(spark, sample_tables, "disk_readings")
     imputation = impute_temperatures(readings)

@@ -25,8 +25,8 @@ from vaultpulse.streaming.tracking.states import DiskStateJob, TemperatureStateJ
 from vaultpulse.streaming.tracking.stretches import BurstJob, OverheatJob
 from vaultpulse.streaming.windows.active_disks import ActiveDisksJob, active_disks_estimate_stream
 from vaultpulse.streaming.windows.expiry import RankingExpiryJob, TemperatureExpiryJob
+from vaultpulse.streaming.windows.jobs import window_job
 from vaultpulse.streaming.windows.p_square import PSquareJob
-from vaultpulse.streaming.windows.questions import window_job
 
 
 @pytest.fixture(scope="module")

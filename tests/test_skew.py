@@ -16,7 +16,7 @@ from tests.support.rows import (
     stored,
 )
 from vaultpulse.catalog import all_queries
-from vaultpulse.operators import clipping, periods, sequences
+from vaultpulse.operators import periods, sequences
 from vaultpulse.session import BATCH_BYTES, BROADCAST_BYTES
 from vaultpulse.sources.storage import size_in_bytes
 from vaultpulse.sources.tables import read_table, table_path
@@ -72,12 +72,11 @@ def test_a_stray_old_reading_does_not_reopen_the_whole_history(spark, monkeypatc
     monkeypatch.setattr(periods, "MAX_PERIODS", most)
     batch = readings_frame(spark, [reading(None), *(reading(at(day + 0.5)) for day in (-900, 0, 1, 4))])
     history = readings_frame(spark, [reading(at(day)) for day in range(-1000, 10)])
-    assert_rows(history.where(periods.Periods.of(batch).hold_date()).select("date"), [(at(day),) for day in expected])
+    near = history.select("date", periods.day_number()).where(periods.Periods.of(batch).hold_day())
+    assert_rows(near.select("date"), [(at(day),) for day in expected])
 
 
-@pytest.mark.parametrize("short", [10_000, 2])
-def test_clipping_of_short_and_long_histograms(spark, tmp_path, monkeypatch, short):
-    monkeypatch.setattr(clipping, "SHORT_HISTOGRAM", short)
+def test_clipping_is_exact_on_the_limit_and_at_the_ends_of_the_range(spark, tmp_path):
     vaults = {
         1: [30] * 20 + [10**power for power in range(3, 8)],
         2: [29, 31] + [30] * 17,

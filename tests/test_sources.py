@@ -48,7 +48,8 @@ def test_a_batch_counts_once_and_a_failed_one_not_at_all(spark, folder):
 
 def test_only_its_own_outdated_versions_are_removed(spark, folder):
     rows = frame(spark, PAIR, [("a", 1)])
-    publish(rows, folder)
+    with mock.patch.object(storage, "_made", set()):
+        publish(rows, folder)
     (of_another_run,) = Path(folder).iterdir()
     table = BatchTable(spark, folder, PAIR)
     for batch in range(1, 9):
@@ -122,6 +123,14 @@ def test_work_lies_in_the_shared_folder(spark):
     assert storage.work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_scratch_folders_are_freed_at_the_end_of_their_block(spark):
+    lasting = storage.work_folder(spark, "lasting")
+    with storage.scratch(spark):
+        passing = storage.work_folder(spark, "passing")
+        assert Path(passing).exists()
+    assert (Path(lasting).exists(), Path(passing).exists()) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
@@ -135,7 +144,7 @@ def test_a_topic_hands_its_settings_to_the_kafka_source():
         "kafka.bootstrap.servers": "broker:9092",
         "kafka.security.protocol": "SSL",
         "subscribe": "readings",
-        "groupIdPrefix": "night",
+        "kafka.group.id": "night",
         "startingOffsets": "latest",
     }
     timed = Topic("readings", "broker:9092", start=datetime(1970, 1, 1, 0, 0, 1, tzinfo=UTC))
@@ -153,4 +162,4 @@ def test_kafka_records_become_messages(spark):
 def test_only_the_temperature_is_optional_in_the_typed_avro_record():
     types = {field["name"]: field["type"] for field in json.loads(avro_schema("typed_reading"))["fields"]}
     assert [name for name, kind in types.items() if isinstance(kind, list)] == ["s194_temperature_celsius"]
-    assert types["date"] == {"type": "long", "logicalType": "timestamp-millis"}
+    assert types["date"] == "string"

@@ -2,40 +2,54 @@
 
 import json
 import time
-from collections import Counter
-from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.rows import (
     assert_rows,
+    assert_same_table,
     at,
+    defined_result,
     grouped,
     is_finite,
     keyed,
     numbered,
     reading,
+    readings_frame,
     records,
     stored,
-    window_start,
 )
 from tests.support.streams import Feed
 from vaultpulse import schema
+from vaultpulse.functions.utc import DAY
 from vaultpulse.plans.vaults.questions import QUESTIONS, FailureRanking, Temperature
 from vaultpulse.schema import HOURS, READING_COLUMNS
-from vaultpulse.sources.batch_table import BatchTable
-from vaultpulse.sources.tables import read_table
+from vaultpulse.session import BATCH_BYTES
+from vaultpulse.sources.batch_table import REPLACEMENTS_KEPT, BatchTable
+from vaultpulse.sources.replay import replay_arrivals
+from vaultpulse.sources.tables import read_table, table_path
 from vaultpulse.sources.topics import Topic
-from vaultpulse.streaming.ingestion.consumers import DecodeJob, PositionJob
+from vaultpulse.streaming.ingestion.consumers import DecodeJob, PositionJob, topic_readings
+from vaultpulse.streaming.ingestion.exchange import RecordPublishJob
 from vaultpulse.streaming.ingestion.late import LateReadingsJob
-from vaultpulse.streaming.ingestion.publishing import readings_json_messages
-from vaultpulse.streaming.progress import throughput
+from vaultpulse.streaming.ingestion.publishing import DedupJob, JsonJob, readings_json_messages
+from vaultpulse.streaming.job import catch_up_together, follow
+from vaultpulse.streaming.progress import OutOfOrderError, throughput
+from vaultpulse.streaming.tracking.failure_context import FailureContextJob
 from vaultpulse.streaming.tracking.silence import SilenceJob
+from vaultpulse.streaming.tracking.states import DiskStateJob, TemperatureStateJob
 from vaultpulse.streaming.tracking.stretches import BurstJob, OverheatJob
-from vaultpulse.streaming.windows.expiry import TemperatureExpiryJob
+from vaultpulse.streaming.windows.active_disks import ActiveDisksJob
+from vaultpulse.streaming.windows.expiry import RankingExpiryJob, TemperatureExpiryJob
+from vaultpulse.streaming.windows.jobs import forgetful_jobs, window_job
+from vaultpulse.streaming.windows.lateness import Lateness
+from vaultpulse.streaming.windows.p_square import PSquareJob
 from vaultpulse.streaming.windows.performance import stream_latency_report, stream_throughput_report
-from vaultpulse.streaming.windows.questions import temperature_watermark_stream, window_job
 
 
 @pytest.fixture
@@ -56,28 +70,92 @@ def message(offset, payload="2024-03-01T00:00:00.0,A,M,0,1000,5,30"):
 @pytest.mark.parametrize(
     ("question", "count"), [(Temperature(["1d"]), "n_events"), (FailureRanking(["1d"]), "failures")]
 )
-def test_a_lateness_forgets_old_windows_but_keeps_their_results(feed, folder, after, question, count):
-    job = window_job(question, feed.stream(), folder, lateness="2 days")
-    after(job, reading(at(0), failure=1), reading(at(4), failure=1), reading(at(5), failure=1))
-    results = after(job, reading(at(0), failure=1), reading(at(4), failure=1))
-    assert_rows(results.select("window_start", count), [(at(0), 1), (at(4), 2), (at(5), 1)])
-
-
-def test_a_watermark_drops_no_reading_within_its_lateness(spark, tables):
-    found = keyed(temperature_watermark_stream(spark, tables), "window_start", "vault_id")
-    counted = (row for row in stored(tables, "disk_readings") if row["date"] and row["vault_id"] in range(1000, 1021))
-    newest, arrived, timely = datetime.min, Counter(), Counter()
-    for row in sorted(counted, key=lambda row: (row["ingest_ts"], row["date"])):
-        newest, day = max(newest, row["date"]), window_start(row["date"], "1d")
-        arrived[day, row["vault_id"]] += 1
-        timely[day, row["vault_id"]] += (newest - day).days < 3
-    assert timely <= Counter({key: row["n_events"] for key, row in found.items()}) <= arrived
+def test_a_lateness_diverts_readings_by_their_own_times(feed, folder, question, count):
+    diverting, answering = jobs = forgetful_jobs(question, feed.stream(), folder, Lateness(2 * DAY))
+    deliveries = [(0, at(0)), (365, at(0))], [(0, at(3, microseconds=-1)), (0, at(3))], [(9, at(8))], [(7, at(9))]
+    for times in deliveries:
+        feed.deliver(numbered(reading(at(day), ingest_ts=arrival, failure=1) for day, arrival in times))
+        catch_up_together(jobs)
+    assert_rows(answering.results().select("window_start", count), [(at(0), 2), (at(7), 1), (at(9), 1)])
+    assert_rows(diverting.results().select("date", "reason"), [(at(365), "early"), (at(0), "late")])
+
+
+@pytest.mark.parametrize("slices", [1, 2, 12])
+def test_a_lateness_loses_nothing_in_any_number_of_slices(spark, sample_tables, folder, slices):
+    question, ahead = Temperature(["1d"]), readings_frame(spark, [reading(at(400), ingest_ts=at(17))])
+    readings = read_table(spark, sample_tables, "disk_readings").unionByName(ahead).where(question.counts())
+    replay = replay_arrivals(readings, folder, slices)
+    diverting, answering = jobs = forgetful_jobs(question, replay.stream(), folder, Lateness(2 * DAY))
+    follow(replay, jobs)
+    expected = defined_result("temperature_watermark_stream", sample_tables)
+    assert_same_table(answering.results().drop("window_size"), expected)
+    assert sum(expected["n_events"].to_pylist()) + diverting.results().count() == readings.count()
+
+
+def test_a_forgotten_window_does_not_lose_a_timely_reading_silently(feed, folder, after):
+    job = window_job(Temperature(["1d"]), feed.stream(), folder, Lateness(DAY))
+    after(job, reading(at(30)))
+    with pytest.raises(OutOfOrderError, match="has lost timely readings"):
+        after(job, reading(at(0)))
 
 
 @pytest.mark.parametrize("sizes", [["global"], ["2d", "3d"], ["1 day"]])
 def test_windows_that_cannot_expire_are_refused(feed, folder, sizes):
     with pytest.raises(ValueError):
-        window_job(Temperature(sizes), feed.stream(), folder, lateness="1 day")
+        window_job(Temperature(sizes), feed.stream(), folder, Lateness(DAY))
+
+
+@pytest.mark.parametrize("job_type", [LateReadingsJob, TemperatureExpiryJob, PSquareJob])
+def test_a_batch_out_of_order_is_refused_unless_tolerated(feed, folder, after, job_type):
+    job = job_type(feed.stream(), folder)
+    before = records(after(job, reading(at(2), vault_id=1100)))
+    with pytest.raises(StreamingQueryException, match="begins 86400.0 s before the last one ended"):
+        after(job, reading(at(1), vault_id=1100))
+    assert records(job.results()) == before
+    job.disorder = DAY
+    job.catch_up()
+
+
+def test_every_job_reports_its_true_input_and_a_latency(spark, feed, folder):
+    kinds = [TemperatureExpiryJob, RankingExpiryJob, PSquareJob, LateReadingsJob, DedupJob, JsonJob, RecordPublishJob]
+    kinds += [SilenceJob, OverheatJob, BurstJob, FailureContextJob, DiskStateJob, TemperatureStateJob, ActiveDisksJob]
+    jobs = [kind(feed.stream(), folder) for kind in (*kinds, *(partial(window_job, each) for each in QUESTIONS))]
+    for day in range(2):
+        feed.deliver(numbered(reading(at(day), vault_id=1000 + 2 * number, failure=number % 2) for number in range(50)))
+        catch_up_together(jobs)
+    runs = throughput(spark, folder).where("scope = 'run' AND latency_s > 0")
+    assert_rows(runs.select("job", "n_tuples"), [(job.name, 100) for job in jobs])
+
+
+def test_latencies_outlast_the_files_that_they_were_taken_from(feed, folder, after):
+    job = window_job(Temperature(["global"]), feed.stream(), folder)
+    after(job, reading())
+    (first,) = records(job.latency())
+    for _ in range(REPLACEMENTS_KEPT + 2):
+        after(job, reading())
+    assert not job.table.has(0)
+    latencies = keyed(job.latency(), "batch")
+    assert (latencies[0], len(latencies)) == (first, REPLACEMENTS_KEPT + 3)
+
+
+def test_an_unchanged_list_of_failed_disks_is_not_gathered_again(feed, folder, after):
+    job = window_job(FailureRanking(["1d"]), feed.stream(), folder)
+    after(job, reading(failure=1, vault_id=2))
+    for tallies in Path(job.home).glob("tallies/**/*.parquet"):
+        pq.write_table(pq.ParquetFile(tallies).read().slice(0, 0), tallies)
+        tallies.with_name(f".{tallies.name}.crc").write_bytes(b"")
+    ranking = after(job, reading(failure=1, vault_id=1, model="N"))
+    assert_rows(ranking.select("rank", "failed_disks"), [(1, "N|A"), (2, "M|A")])
+
+
+def test_a_place_in_a_topic_never_wraps_into_another_id(spark, tmp_path, folder):
+    feed = Feed(spark, tmp_path / "topic", schema.TOPIC_MESSAGE)
+    job = JsonJob(topic_readings(spark, Topic(str(feed.folder)), folder), folder)
+    feed.deliver([message(2**47 - 1) | {"partition_no": 2**16 - 1}])
+    assert_rows(job.catch_up().results().select("reading_id"), [(2**63 - 1,)])
+    feed.deliver([message(0) | {"partition_no": 2**16}])
+    with pytest.raises(StreamingQueryException, match="partition 65536, offset 0 does not fit"):
+        job.catch_up()
 
 
 def test_a_vault_leaves_the_ranking_when_overtaken(feed, folder, after):
@@ -162,7 +240,7 @@ def test_json_messages_parse_back(spark, tables):
 
 def test_a_job_does_not_start_over_on_top_of_old_output(spark, feed, folder):
     job = BurstJob(feed.stream(), folder)
-    BatchTable(spark, f"{folder}/failure_bursts", job.layout).append(job.results(), 0)
+    BatchTable(spark, f"{folder}/failure_bursts/ended", "vault_id int").append(job.results(), 0)
     with pytest.raises(ValueError, match="has output but no checkpoint"):
         job.catch_up()
 
@@ -184,8 +262,10 @@ def test_every_window_result_has_a_latency(spark, sample_tables):
         assert measured >= {tuple(map(row.get, question.keys)) for row in results}
 
 
-def test_throughput_covers_every_tuple_for_every_question(spark, sample_tables):
-    jobs = grouped(records(stream_throughput_report(spark, sample_tables)), lambda row: row["job"])
+def test_throughput_covers_every_tuple_for_every_question(spark, sample_tables, folder, settings):
+    read_table(spark, sample_tables, "disk_readings").repartition(2).write.parquet(table_path(folder, "disk_readings"))
+    settings({BATCH_BYTES: "1"})
+    jobs = grouped(records(stream_throughput_report(spark, folder)), lambda row: row["job"])
     assert len(jobs) == len(QUESTIONS)
     for rows in jobs.values():
         scopes = grouped(rows, lambda row: row["scope"])
