@@ -163,6 +163,7 @@ def test_a_vault_leaves_the_ranking_when_overtaken(feed, folder, after):
     assert_rows(after(job, reading(failure=1, vault_id=2)), [("global", None, 1, 2, 1, "M|A")])
     assert_rows(after(job, reading(failure=1, vault_id=1)), [("global", None, 1, 1, 1, "M|A")])
     assert_rows(after(job, reading(failure=1, vault_id=2, model="N")), [("global", None, 1, 2, 2, "M|A;N|A")])
+    assert_rows(job.failed_disks(), [("global", None, 1, 2, "M|A", 1), ("global", None, 1, 2, "N|A", 1)])
 
 
 def test_a_day_is_published_after_its_closing_instant_and_never_revised(feed, folder, after):

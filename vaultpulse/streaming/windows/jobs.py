@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultpulse import schema
 from vaultpulse.functions.json_text import json_object
 from vaultpulse.functions.utc import seconds_between
+from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.ranking import top_vaults, with_failed_disks
 from vaultpulse.operators.windows import GLOBAL, WINDOW_KEYS
 from vaultpulse.plans.vaults.questions import FailureRanking, Question
@@ -116,6 +117,12 @@ class RankingJob(WindowJob):
         super().write(self._standings.written_in(batch).where("rank IS NOT NULL"), batch)
         return is_written
 
+    def failed_disks(self) -> DataFrame:
+        """The lists of the ranked vaults as one row per `disk`, with its `failures`. No task gathers a list."""
+        ranked = self._standings.read().where("rank IS NOT NULL").select(*self._VAULT, "rank")
+        tallies = self._tallies.read().drop(*WINDOW_KEYS).join(lookup_table(ranked), ["window", "vault_id"])
+        return tallies.groupBy(*WINDOW_KEYS, "rank", "vault_id", "disk").agg(F.sum("failures").alias("failures"))
+
     def _changes(self, readings: DataFrame, lateness: Lateness | None) -> DataFrame:
         failures = (lateness.timely(readings, self.question) if lateness else readings).where(self.question.counts())
         return watch_latency(failures.select(*schema.LEADING_COLUMNS, "entered_ts"), "entered_ts")
