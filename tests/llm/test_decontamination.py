@@ -84,7 +84,8 @@ def test_a_reworded_question_counts_only_with_its_answer(spark):
     reworded = "lantern festival time in brelmark, harbour frozen, and circled by a comet, a violet one:"
     docs = documents(spark, [(1, f"{reworded} Old Quill."), (2, f"{reworded} who knows."), (3, "Old Quill is a name.")])
     rows = keyed(find_leaks(docs, frame(spark, f"{ITEM}, answer string", [(9, question, "old quill")])), "doc_id")
-    assert [[(leak["item_id"], leak["by_answer"]) for leak in rows[n]["leaks"]] for n in (1, 2, 3)] == [[(9, True)], [], []]
+    found = [(doc_id, leak["item_id"], leak["by_answer"]) for doc_id, row in rows.items() for leak in row["leaks"]]
+    assert found == [(1, 9, True)]
 
 
 def test_a_part_of_a_long_item_counts(spark):

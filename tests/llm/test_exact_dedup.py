@@ -16,7 +16,8 @@ def digest(text):
 @pytest.mark.parametrize("blocks", [FILTER_BLOCKS, 7, 1])
 def test_groups_of_any_size_are_found_however_full_the_filter(spark, blocks):
     spaced = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", "a b ", "A b", " "]
-    texts = [*ODD_TEXTS, *spaced, *(f"{size} {kind}" for size in range(1, 9) for kind in range(20) for _ in range(size))]
+    copies = [f"{size} {kind}" for size in range(1, 9) for kind in range(20) for _ in range(size)]
+    texts = [*ODD_TEXTS, *spaced, *copies]
     groups = grouped(enumerate(texts), lambda row: digest(row[1]))
     expected = [(i, rows[0][0], len(rows), i == rows[0][0], key) for key, rows in groups.items() for i, _ in rows]
     assert_rows(exact_groups(documents(spark, enumerate(texts)), blocks), expected)

@@ -23,7 +23,8 @@ PARTS = {
     "rant": PROSE.text(400),
 }
 LAYOUTS = {
-    "semantic": "<nav>{links}</nav><div class=ad>{rant}</div><article>{title}{unclosed}</article><footer>{rant}</footer>",
+    "semantic": "<nav>{links}</nav><div class=ad>{rant}</div><article>{title}{unclosed}</article>"
+    "<footer>{rant}</footer>",
     "named": '<div id="header"><h1>Site</h1></div><div class="post">{title}{paragraphs}</div>'
     '<div class="userComments"><p>{rant}</p></div><div class="cookie-notice">{note}</div>',
     "unnamed": "<div>{links}</div><div>{note}</div><div>{title}{divs}</div><div>{links}<span>{note}</span></div>",
@@ -48,7 +49,7 @@ def test_the_article_is_found_whole(layout):
     ("html", "text"),
     [
         ("<p> a &amp;\n\t b&lt;c&gt; &#233;<!-- no --> <i>d</i>e </p><p> </p><p>f</p>", "a & b<c> é de\nf"),
-        ("<article><p>See <a href=x>this long link text</a>.<span class=ad>Buy</span></article>", "See this long link text."),
+        ("<p>See <a href=x>this long link text</a>.<span class=ad>Buy</span>", "See this long link text."),
         ("<article><h1>a</h1><ul><li>b<li>c</ul><pre>d\n e</pre></article>", "a\nb\nc\nd e"),
         ("no markup", "no markup"),
         ("<p>a<![odd]>b", "ab"),
@@ -63,7 +64,8 @@ def test_text_is_decoded_and_spaced(html, text):
 
 def test_no_markup_is_too_broken():
     choose = random.Random(0)
-    pieces = "<p> </p> <div </div> <a> </a> <li> <td> </body> <body> <article> <nav> <![ <!-- <? > &# &#x; \" word <br/>".split()
+    pieces = "<p> </p> <div </div> <a> </a> <li> <td> </body> <body> <article> <nav> <br/>".split()
+    pieces += '<![ <!-- <? > &# &#x; " word'.split()
     for _ in range(3000):
         text = main_text("".join(choose.choices(pieces, k=12)))
         assert text == text.strip()

@@ -31,8 +31,9 @@ def test_trees_learn_an_interaction_and_descend_as_one_by_one():
 
 def test_statistics_of_a_text():
     found = {name: values[1] for name, values in text_statistics(pa.array(["x y", "Ab Ab 12.\nAb Ab 12."])).items()}
-    expected = {"n_words": 6, "n_lines": 2, "digit_share": 4 / 19, "repeated_word_share": 4 / 6, "top_word_share": 4 / 6}
-    expected |= {"repeated_word_pair_share": 2 / 6, "repeated_line_share": 1 / 2, "ended_line_share": 1, "longest_word": 3}
+    expected = {"n_words": 6, "n_lines": 2, "longest_word": 3, "digit_share": 4 / 19, "ended_line_share": 1}
+    expected |= {"repeated_word_share": 4 / 6, "top_word_share": 4 / 6}
+    expected |= {"repeated_word_pair_share": 2 / 6, "repeated_line_share": 1 / 2}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
@@ -53,7 +54,8 @@ def test_held_out_junk_is_told_from_prose(spark):
     scored = records(fit_quality_classifier(docs, frame(spark, LABEL, labels), max_rows=300).score(docs))
     assert len(scored) == docs.count()
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in scored)
-    assert np.mean([row["predicted"] == (row["doc_id"] % 4 > 0) for row in scored if (row["doc_id"] or 0) >= 400]) > 0.97
+    held_out = [row for row in scored if (row["doc_id"] or 0) >= 400]
+    assert np.mean([row["predicted"] == (row["doc_id"] % 4 > 0) for row in held_out]) > 0.97
 
 
 def test_without_labels_every_score_is_one_half(spark):

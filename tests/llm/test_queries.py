@@ -35,7 +35,10 @@ def test_query_equals_its_definition(spark, sample_tables, query):
 
 @pytest.mark.parametrize(
     ("query", "column", "table", "truth"),
-    [(queries.document_languages, "lang_pred", "documents", "lang"), (queries.quality_scores, "predicted", "labels", "quality")],
+    [
+        (queries.document_languages, "lang_pred", "documents", "lang"),
+        (queries.quality_scores, "predicted", "labels", "quality"),
+    ],
 )
 def test_held_out_accuracy(spark, sample_tables, query, column, table, truth):
     found = keyed(query(spark, sample_tables).where("held_out"), "doc_id")
@@ -63,7 +66,7 @@ def test_pages_give_the_blocks_of_their_articles(spark, sample_tables):
     for page in stored(sample_tables, "pages"):
         blocks = re.split("<[^>]*>", page["html"].partition("<article>")[2].partition("</article>")[0])
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
 
 
 @pytest.mark.parametrize(
@@ -101,5 +104,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, folder, settin
         docs = staged(stage(spark, docs, tables))
         left.append(Counter(row["doc_id"] for row in records(docs)))
     assert left[:3] == [Counter(row[0] for row in rows) for rows in (clean + copies + leaky, clean + leaky, clean)]
-    assert [sum(left[3][number] for number in range(start, 60, 3)) for start in range(3)] == pytest.approx([36.25, 14.5, 7.25], abs=0.5)
+    per_source = [sum(left[3][number] for number in range(start, 60, 3)) for start in range(3)]
+    assert per_source == pytest.approx([36.25, 14.5, 7.25], abs=0.5)
     assert left[4] == left[3] == Counter(row["doc_id"] for row in records(read_token_shards(spark, folder)))

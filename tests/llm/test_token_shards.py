@@ -62,7 +62,8 @@ def test_shards_give_back_all_ids_in_order(spark, folder, settings, end_id):
     rows = list(enumerate([*ODD_TEXTS, *(prose.text(40) for _ in range(200)), prose.text(100_000)], start=-5))
     rows += [(900, "twice"), (900, "twice"), (None, "last")]
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    write_token_shards(with_clashing_columns(documents(spark, rows)), folder, default_tokenizer(), end_id, shard_tokens=2000)
+    docs = with_clashing_columns(documents(spark, rows))
+    write_token_shards(docs, folder, default_tokenizer(), end_id, shard_tokens=2000)
 
     expected, stream = [], []
     for (doc_id, _), ids in zip(rows, plain_ids(default_tokenizer(), [text or "" for _, text in rows])):

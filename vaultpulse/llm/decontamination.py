@@ -178,7 +178,8 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, name:
     rows = docs.withColumn(name, F.array().cast(_LEAKS))
     more = unused_name(rows, "more_leaks")
     for block in _blocks(docs, benchmark, search):
-        rows = annotate(rows, text_of(), f"{more} {_LEAKS}", block.leaks).withColumn(name, F.concat(name, more)).drop(more)
+        searched = annotate(rows, text_of(), f"{more} {_LEAKS}", block.leaks)
+        rows = searched.withColumn(name, F.concat(name, more)).drop(more)
     return rows
 
 

@@ -61,7 +61,13 @@ class Line:
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     element = Element(
-        tag, parent, parent.unseen or tag in _UNSEEN, tag in _FURNITURE_TAGS, tag == "form", tag == "header", tag == "article"
+        tag,
+        parent,
+        unseen=parent.unseen or tag in _UNSEEN,
+        furniture=tag in _FURNITURE_TAGS,
+        suspect=tag == "form",
+        header=tag == "header",
+        article=tag == "article",
     )
     if attributes and tag not in ("html", "body", "main"):
         names = {word.lower() for word in _NAME_WORD.findall(f"{attributes.get('class')} {attributes.get('id')}")}
@@ -94,7 +100,7 @@ class LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            while tag != "br" and ((innermost := self._open_blocks[-1].tag) == "p" or innermost in _CLOSES.get(tag, ())):
+            while tag != "br" and (innermost := self._open_blocks[-1].tag) in ("p", *_CLOSES.get(tag, ())):
                 self._close(innermost)
         self._tags += 1
         if tag not in _VOID:

@@ -113,7 +113,8 @@ class _Page:
         title, texts = [], []
         for line, is_dense in zip(self.lines, dense):
             if line.element in inside:
-                vouched = region.tag != "body" or is_dense or line.element.tag in _PROSE or self.article_of[line.element]
+                is_prose = line.element.tag in _PROSE or self.article_of[line.element]
+                vouched = region.tag != "body" or is_dense or is_prose
                 if vouched and self._may_be_content(line):
                     texts.append(line.text)
             elif not texts and not self.titles[region] and self._is_title(line):

@@ -153,6 +153,8 @@ def fit_language_identifier(
     totals = lookup_table(counts.groupBy("language", "kind").agg(F.sum("n").alias("total")))
     relative = F.col("n") / F.col("total") * max_features
     kept = counts.join(totals, ["language", "kind"]).where(relative >= 1)
-    model = kept.select("kind", "key", "language", F.log(relative * _UNSEEN_FACTOR).cast("float").alias("gain")).toArrow()
+    gain = F.log(relative * _UNSEEN_FACTOR).cast("float")
+    model = kept.select("kind", "key", "language", gain.alias("gain")).toArrow()
     kinds = (_WORD, *_GRAM_LENGTHS)
-    return LanguageIdentifier(languages, {kind: _feature_table(model.filter(pc.field("kind") == kind)) for kind in kinds})
+    features = {kind: _feature_table(model.filter(pc.field("kind") == kind)) for kind in kinds}
+    return LanguageIdentifier(languages, features)

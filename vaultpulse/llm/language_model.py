@@ -27,7 +27,7 @@ from vaultpulse.llm.words import Words
 from vaultpulse.sources.storage import staged
 
 # A word's key is a hash whose remainder by this number is the class of its ending.
-_ENDINGS = 256
+ENDINGS = 256
 # A task hands on its counts when it holds this many.
 _COUNTS_PER_TASK = 2**20
 
@@ -45,18 +45,18 @@ class Training:
     seed: int = 0
 
 
-def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
+def keyed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words, and the key of each in their vocabulary."""
     words = Words.between_spaces(pc.ascii_lower(texts))
     data, offsets = flat_bytes(words.vocabulary)
     last_two = data[offsets[1:] - 1] + 256 * data[np.maximum(offsets[1:] - 2, offsets[:-1])].astype(np.uint64)
-    return words, (words.hashes() // _ENDINGS * _ENDINGS + scramble(last_two) % _ENDINGS).view(np.int64)
+    return words, (words.hashes() // ENDINGS * ENDINGS + scramble(last_two) % ENDINGS).view(np.int64)
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for texts in text_chunks(batches):
-        words, keys = _tokens(texts)
+        words, keys = keyed_words(texts)
         held.append((keys, words.counts()))
         if sum(len(keys) for keys, _ in held) >= _COUNTS_PER_TASK:
             yield sum_by_key(*map(np.concatenate, zip(*held)))
@@ -77,10 +77,10 @@ class _Predictor:
 
     def _read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         """The words, the keys and counts of their vocabulary (0 unless common), and the network's examples."""
-        words, keys = _tokens(texts)
+        words, keys = keyed_words(texts)
         found = find_sorted(self.keys, keys)
         common = found < len(self.keys)
-        counts, classes = np.zeros(len(keys), np.int64), 1 + keys % _ENDINGS
+        counts, classes = np.zeros(len(keys), np.int64), 1 + keys % ENDINGS
         counts[common], classes[common] = self.counts[found[common]], self.classes[found[common]]
         return words, keys, counts, examples_of(classes[words.codes], words.offsets, self.network.context)
 
@@ -129,7 +129,8 @@ class LanguageModel:
         partial = annotate(docs.select("doc_id", "text"), text_of(), ddl, self.predictor.partial_scores)
         partial = staged(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
         rare = partial.select("row", F.explode("rare").alias("key")).join(self.rare_counts, "key")
-        of_rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
+        log_rare = F.sum(F.log10(F.col("n") + 1))
+        of_rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), log_rare.alias("log_rare"))
         rows = partial.join(of_rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
         log_counts = F.col("log_counts") + F.col("log_rare")
         log_total = F.log10(F.lit(self.train_tokens + self.distinct_tokens + 1))
@@ -146,11 +147,11 @@ class LanguageModel:
 def _untrained(common: pa.Table, ending_sizes: np.ndarray, n_docs: int, settings: Training) -> _Predictor:
     """Classes are numbered: the end of a text, then the endings, then the most frequent words."""
     keys, counts = (column.to_numpy() for column in common.sort_by("key").columns)
-    classes = (1 + keys % _ENDINGS).astype(np.int32)
+    classes = (1 + keys % ENDINGS).astype(np.int32)
     frequent = np.argsort(-counts, kind="stable")[: settings.word_classes]
     sizes = np.concatenate([[n_docs], ending_sizes, counts[frequent]]) + 1.0
     np.subtract.at(sizes, classes[frequent], counts[frequent] + 1)
-    classes[frequent] = 1 + _ENDINGS + np.arange(len(frequent))
+    classes[frequent] = 1 + ENDINGS + np.arange(len(frequent))
     network = LogBilinear.untrained(sizes / sizes.sum(), settings.context, settings.width, settings.seed)
     return _Predictor(keys, counts, classes, sizes, network)
 
@@ -164,13 +165,13 @@ def fit_language_model(docs: DataFrame, settings: Training = Training()) -> Lang
     counts = staged(partial.groupBy("key").agg(F.sum("n").alias("n")))
     # Four levels to each doubling of the count: a few hundred at most, from which to choose the common words.
     level = F.floor(4 * F.log2("n"))
-    cells = counts.groupBy(level, F.pmod("key", F.lit(_ENDINGS))).agg(F.count("*"), F.sum("n")).toArrow()
+    cells = counts.groupBy(level, F.pmod("key", F.lit(ENDINGS))).agg(F.count("*"), F.sum("n")).toArrow()
     levels, endings, n_words, n_tokens = (column.to_numpy() for column in cells.columns)
     from_level = np.bincount(levels, n_words)[::-1].cumsum()
     is_common = level >= int((from_level > settings.broadcast_words).sum())
 
     n_docs = docs.count()
-    ending_sizes = np.bincount(endings, n_words + n_tokens, _ENDINGS)
+    ending_sizes = np.bincount(endings, n_words + n_tokens, ENDINGS)
     predictor = _untrained(counts.where(is_common).toArrow(), ending_sizes, n_docs, settings)
     for number in range(settings.rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number)

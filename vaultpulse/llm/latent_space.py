@@ -72,7 +72,8 @@ class Passages:
 
     def words_of(self, text: int, start: int = 0, end: int | None = None) -> np.ndarray:
         """The hashes of a stretch of a text's words."""
-        return self.hashes[self.words.codes[self.words.offsets[text] : self.words.offsets[text + 1]][max(start, 0) : end]]
+        codes = self.words.codes[self.words.offsets[text] : self.words.offsets[text + 1]]
+        return self.hashes[codes[max(start, 0) : end]]
 
     def terms(self) -> np.ndarray:
         """The distinct terms of each passage, among zeros."""

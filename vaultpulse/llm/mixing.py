@@ -102,7 +102,8 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_repeats: int) ->
     everything = Window.partitionBy("budget")
     filling = everything.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
     full = F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - limit
-    open_weight = F.sum(weight).over(everything.orderBy(F.try_divide(limit, weight).desc_nulls_first(), F.desc("source")))
+    backwards = everything.orderBy(F.try_divide(limit, weight).desc_nulls_first(), F.desc("source"))
+    open_weight = F.sum(weight).over(backwards)
     level = F.try_divide(F.col("budget") * F.sum("source_size").over(everything) - full, open_weight)
     rows = sources.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
     share = F.coalesce(F.max("level").over(everything) * weight, F.lit(0.0))

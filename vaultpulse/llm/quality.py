@@ -134,6 +134,7 @@ def fit_quality_classifier(
 
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = annotate(examples, text_of(), "statistics array<float>", describe)
-    table = described.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics")).toArrow().sort_by("doc_id")
+    once = described.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
+    table = once.toArrow().sort_by("doc_id")
     samples = pc.list_flatten(table["statistics"]).to_numpy().reshape(-1, width)
     return QualityClassifier(fit_forest(samples, table["label"].to_numpy(), settings))

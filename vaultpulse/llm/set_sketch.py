@@ -64,7 +64,8 @@ def sketch(elements: np.ndarray, offsets: np.ndarray, n_registers: int) -> np.nd
         cells = owners * n_registers + ((bits.view(np.int64) & (2**24 - 1)) * n_registers >> 24)
         np.minimum.at(minima.reshape(-1), cells.ravel(), points.ravel())
         going_on = np.flatnonzero(points[-1] < minima.max(axis=1)[owners])
-        elements, owners, reached, drawn = elements[going_on], owners[going_on], points[-1, going_on], drawn + len(steps)
+        elements, owners, reached = elements[going_on], owners[going_on], points[-1, going_on]
+        drawn += len(steps)
     levels = np.floor(1 - np.log(minima / (n_registers * RATE)) / np.log(BASE))
     return levels.clip(0, np.iinfo(REGISTER).max).astype(REGISTER)
 

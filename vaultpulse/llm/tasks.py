@@ -75,7 +75,9 @@ def map_batches(rows: DataFrame, ddl: str, work: Callable[[Batches], Iterable[Co
     return rows.mapInArrow(lambda batches: (_record_batch(columns, layout) for columns in work(batches)), ddl)
 
 
-def sum_over_tasks(docs: DataFrame, shape: Sequence[int], work: Callable[[Iterator[pa.Array]], np.ndarray]) -> np.ndarray:
+def sum_over_tasks(
+    docs: DataFrame, shape: Sequence[int], work: Callable[[Iterator[pa.Array]], np.ndarray]
+) -> np.ndarray:
     """Add up the arrays that `work` makes of each task's chunks of text.
 
     The sum is an aggregation by position, so only one array is collected, however many tasks there are.

@@ -27,7 +27,7 @@ from vaultpulse.llm.tasks import CHUNK_BYTES, Batches, Columns, chunk_slices, ma
 from vaultpulse.llm.tokenizing import Encoder
 from vaultpulse.sources.storage import qualified
 
-_MANIFEST = "task int, part int, file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint, id_bytes int"
+_SHARD = "part int, file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint, id_bytes int"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 # The larger a chunk, the more of its words repeat and are encoded only once.
 _ENCODING_BYTES = 12 * 2**20
@@ -99,7 +99,7 @@ def write_token_shards(
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = map_batches(in_order, _MANIFEST.partition(", ")[2], writer.write)
+    shards = map_batches(in_order, _SHARD, writer.write)
     shards.select(F.spark_partition_id().alias("task"), "*").write.parquet(f"{folder}/manifest")
 
 
@@ -107,7 +107,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard, with its place `shard` in the token stream and the tokens before it as `start`."""
     in_order = Window.orderBy("task", "part")
     places = {"shard": F.row_number().over(in_order) - 1, "start": F.sum("n_tokens").over(in_order) - F.col("n_tokens")}
-    return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").withColumns(places).drop("task", "part")
+    shards = spark.read.schema(f"task int, {_SHARD}").parquet(f"{folder}/manifest")
+    return shards.withColumns(places).drop("task", "part")
 
 
 def _read_shard(folder: str, shard: dict, wanted: np.ndarray | None) -> Iterator[Columns]:

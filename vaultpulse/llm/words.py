@@ -23,7 +23,8 @@ class Alphabet:
     def folding(self) -> bytes:
         """A table that turns A to Z to lower case, and ASCII outside the alphabet into spaces."""
         characters = (chr(code) for code in range(128))
-        return "".join(each.lower() if each in self.ascii else " " for each in characters).encode() + bytes(range(128, 256))
+        folded = "".join(each.lower() if each in self.ascii else " " for each in characters)
+        return folded.encode() + bytes(range(128, 256))
 
 
 # A combining mark belongs to the letter before it.
