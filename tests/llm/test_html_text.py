@@ -20,6 +20,7 @@ PARTS = {
     "divs": "".join(f"<div>{block}</div>" for block in BLOCKS),
     "links": "<ul>" + "".join(f'<li><a href="/{word}">{word}</a></li>' for word in PROSE.words(8)) + "</ul>",
     "note": PROSE.text(7),
+    "replies": "".join(f"<div><div><a>{PROSE.text(1)}</a></div><p>{PROSE.text(150)}</p></div>" for _ in range(20)),
     "rant": PROSE.text(400),
 }
 LAYOUTS = {
@@ -28,10 +29,12 @@ LAYOUTS = {
     "named": '<div id="header"><h1>Site</h1></div><div class="post">{title}{paragraphs}</div>'
     '<div class="userComments"><p>{rant}</p></div><div class="cookie-notice">{note}</div>',
     "unnamed": "<div>{links}</div><div>{note}</div><div>{title}{divs}</div><div>{links}<span>{note}</span></div>",
+    "discussed": '<div><div class="has-comments">{title}{paragraphs}</div><div>{replies}</div></div>',
+    "in parts": '<div class="banner"><h1>Site</h1><p>{note}</p></div><div>{title}<div>{divs}</div></div>',
     "table": "<table><tr><td>{links}<td>{title}{paragraphs}<td>{links}{note}</table>",
     "flat": "{links}{title}{paragraphs}{links}<div><small><i>{note}</i></small></div>",
     "title apart": "<div>{links}</div><div>{title}</div><div>{paragraphs}</div><div>{links}</div>",
-    "wrapped": '<form><div class="with-sidebar"><main>{title}{paragraphs}</main><aside>{rant}</aside></div></form>',
+    "wrapped": '<form><div class="sidebar-layout"><main>{title}{paragraphs}</main><aside>{rant}</aside></div></form>',
     "furnished": "<article><header>{title}<p>{note}</p></header><div class=share>{note}</div>{paragraphs}{links}"
     "<form><label>{note}</label><button>Go</button></form><p hidden>{note}</p>"
     '<section id="comments"><article><p>{rant}</p></article></section></article>',
@@ -62,6 +65,11 @@ def test_text_is_decoded_and_spaced(html, text):
     assert main_text(html) == text
 
 
+def test_without_a_title_the_longest_run_of_text_is_the_article():
+    remarks = f"<div><p>{PROSE.text(60)}</p><p>{PROSE.text(50)}</p></div>" * 2
+    assert main_text(f"{PARTS['links']}<div>{PARTS['paragraphs']}</div><div>{remarks}</div>") == "\n".join(BLOCKS)
+
+
 def test_no_markup_is_too_broken():
     choose = random.Random(0)
     pieces = "<p> </p> <div </div> <a> </a> <li> <td> </body> <body> <article> <nav> <br/>".split()

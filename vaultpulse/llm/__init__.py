@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for the training of language models.
 
-They take a DataFrame of documents with a `doc_id` and a `text`, and agree on the odd cases:
+They take a DataFrame of documents with an integer `doc_id` and a `text`, and agree on the odd cases:
 
 - A null text counts as empty, and a text of any length is processed whole.
 - An empty table gives an empty result with the usual columns.

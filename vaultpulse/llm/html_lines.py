@@ -33,6 +33,8 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as has-comments tells of the layout, not what the element is.
+_STATE_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 # Python refuses to convert thousands of digits. Eight are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -70,7 +72,8 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         article=tag == "article",
     )
     if attributes and tag not in ("html", "body", "main"):
-        names = {word.lower() for word in _NAME_WORD.findall(f"{attributes.get('class')} {attributes.get('id')}")}
+        label = _STATE_NAME.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+        names = {word.lower() for word in _NAME_WORD.findall(label)}
         element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         element.furniture |= attributes.get("role") in _FURNITURE_ROLES
         element.suspect |= not names.isdisjoint(_FURNITURE_WORDS)

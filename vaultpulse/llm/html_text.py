@@ -8,6 +8,8 @@ Lines that the markup itself names as menus, adverts or comments count as having
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ from vaultpulse.llm.tasks import Columns, annotate
 
 _CONTAINERS = frozenset(["article", "body", "div", "main", "td"])
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
-# The share of the dense text that makes a container the content region, without and with the page's title.
-_REGION_SHARE, _TITLED_REGION_SHARE = 2 / 3, 1 / 4
+# The share of the dense text that makes any container the content region. One that holds the title, or on a
+# page without a title the longest run of dense text, needs less.
+_REGION_SHARE, _FAVOURED_SHARE = 2 / 3, 1 / 3
 # What text counts beside an article that has no title, and may therefore be a mere teaser.
 _BESIDE_ARTICLE = 0.25
 
@@ -48,11 +51,12 @@ class _Page:
         reader.feed(html)
         reader.close()
         self.lines, self.elements = reader.lines, reader.elements
-        landmarks = self._totals(Counter(element for element in self.elements if element.tag in ("main", "h1")))
+        self.n_lines = self._totals(Counter(line.element for line in self.lines))
+        wrappers = self._wrappers() if any(element.suspect for element in self.elements) else set()
         self.article_of: dict[Element | None, Element | None] = {None: None}
         for element in self.elements:
             around = element.parent or element
-            element.furniture |= around.furniture or (element.suspect and not landmarks[element])
+            element.furniture |= around.furniture or (element.suspect and element not in wrappers)
             element.header |= around.header
             if element.tag == "main" or element.article:
                 element.header = False
@@ -66,6 +70,21 @@ class _Page:
                 own[element.parent] += own[element]
         return own
 
+    def _chars(self, lines: Iterable[Line]) -> Counter[Element]:
+        """The characters outside links that each element has in these lines."""
+        chars: Counter[Element] = Counter()
+        for line in lines:
+            chars[line.element] += len(line.text) - line.link_chars
+        return chars
+
+    def _wrappers(self) -> set[Element]:
+        """The elements that hold the main part, all of a page's many lines, or a title and most of its text."""
+        mains, titles = (self._totals(Counter(e for e in self.elements if e.tag == tag)) for tag in ("main", "h1"))
+        chars = self._totals(self._chars(self.lines))
+        titled = {element for element in titles if 2 * chars[element] > chars[self.elements[0]]}
+        around_all = {element for element, count in self.n_lines.items() if count == len(self.lines) > 2}
+        return {*mains, *titled, *around_all}
+
     def _may_be_content(self, line: Line) -> bool:
         element = line.element
         if element.furniture or (2 * line.link_chars > len(line.text) and element.tag not in _PROSE):
@@ -86,19 +105,33 @@ class _Page:
         return ratios
 
     def _region(self, dense: np.ndarray) -> Element:
-        n_lines = self._totals(Counter(line.element for line in self.lines))
-        chars: Counter[Element] = Counter()
-        for number in np.flatnonzero(dense):
-            chars[self.lines[number].element] += len(self.lines[number].text)
-        chars = self._totals(chars)
+        """Go down from the page into the first container that holds enough, as long as there is one.
+
+        Reader comments lie in a container each, so a titled one has to match only the longest of them.
+        """
         region = root = self.elements[0]
+        container_of = {root: root}
+        for element in self.elements[1:]:
+            is_container = element.article or (element.tag in _CONTAINERS and self.n_lines[element] > 1)
+            container_of[element] = element if is_container else container_of[element.parent]
+        dense_chars, runs = self._chars(compress(self.lines, dense)), Counter()
+        for element, chars in dense_chars.items():
+            runs[container_of[element]] += chars
+        dense_chars, longest_run = self._totals(dense_chars), max(runs.values())
+        body = (line for line in self.lines if line.element.tag not in HEADINGS and self._may_be_content(line))
+        body_chars = self._totals(self._chars(body))
+
+        def holds_enough(element: Element) -> bool:
+            if self.titles[element]:
+                return body_chars[element] >= _FAVOURED_SHARE * longest_run
+            is_favoured = not self.titles[root] and runs[element] == longest_run
+            return dense_chars[element] >= (_FAVOURED_SHARE if is_favoured else _REGION_SHARE) * dense_chars[root]
+
         inside = {root}
         for element in self.elements:
             if element.parent in inside:
                 inside.add(element)
-                share = _TITLED_REGION_SHARE if self.titles[element] else _REGION_SHARE
-                is_container = element.article or (element.tag in _CONTAINERS and n_lines[element] > 1)
-                if is_container and chars[element] >= share * chars[root]:
+                if container_of[element] is element and holds_enough(element):
                     region, inside = element, {element}
         return self.article_of[region] or region
 
