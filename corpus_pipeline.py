@@ -2,10 +2,14 @@
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the tables. It works on
 all that the stage before it kept, and all but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py TABLES OUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultpulse.llm.decontamination import drop_contaminated
@@ -16,6 +20,7 @@ from vaultpulse.llm.queries import SOURCE_WEIGHTS, token_digests
 from vaultpulse.llm.tables import read_corpus_table, spread
 from vaultpulse.llm.token_shards import write_token_shards
 from vaultpulse.llm.tokenizing import default_tokenizer
+from vaultpulse.session import build_session
 from vaultpulse.sources.storage import staged, work_folder
 
 # The setting that names a new folder for the shards. Without it they last until the application ends.
@@ -64,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the token shards")
+    arguments = parser.parse_args()
+    spark = build_session()
+    spark.conf.set(TOKEN_FOLDER, arguments.out)
+    run(spark, arguments.tables).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
