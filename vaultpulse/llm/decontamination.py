@@ -36,7 +36,8 @@ _SECTION_WORDS = 2 * PASSAGE_WORDS
 # Fewer common words than this count only if they are a whole item, without gaps.
 _MIN_COMMON_WORDS = 10
 _CLOSING_WORDS = 4
-_COSINES_AT_ONCE = 2**18
+_PASSAGES_PER_AXIS = 3
+_COSINES_AT_ONCE, _PAIRS_AT_ONCE = 2**18, 2**12
 
 
 @dataclass(frozen=True)
@@ -108,8 +109,10 @@ class _Block:
         n_others = PASSAGE_WORDS - np.minimum(n_words - items.start, PASSAGE_WORDS - HALF_WORDS // 2)
         usual_square = np.average(space.rarity[1:] ** 2, weights=1 / np.expm1(space.rarity[1:]))
         best_cosine = 1 / np.sqrt(1 + n_others * usual_square / items.norms(space.rarity) ** 2)
-        scale = (n_words >= search.min_words) / np.maximum((vectors**2).sum(axis=1) * best_cosine, 1e-9)
-        scaled = np.ascontiguousarray(vectors.T * scale, np.float32)
+        # An axis along which many items lie stands for common words, and says little about any one of them.
+        damped = vectors / np.maximum((vectors**2).sum(axis=0), _PASSAGES_PER_AXIS)
+        scale = (n_words >= search.min_words) / np.maximum((damped * vectors).sum(axis=1) * best_cosine, 1e-12)
+        scaled = np.ascontiguousarray(damped.T * scale, np.float32)
         return cls(table["item_id"].to_pylist(), items, Passages.of(table["answer"]), space, scaled, search)
 
     def leaks(self, texts: pa.Array) -> Columns:
@@ -128,7 +131,16 @@ class _Block:
         for start in range(0, len(projected), step):
             cosines = projected[start : start + step] @ self.vectors
             rows, asked = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), cosines.shape[1])
-            yield from zip((rows + start).tolist(), asked.tolist())
+            for first in range(0, len(rows), _PAIRS_AT_ONCE):
+                pairs = np.stack([rows[first : first + _PAIRS_AT_ONCE] + start, asked[first : first + _PAIRS_AT_ONCE]])
+                yield from pairs[:, self._share_terms(passages, *pairs)].T.tolist()
+
+    def _share_terms(self, passages: Passages, rows: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """False for the pairs that are close in the latent space only, and have hardly any terms in common."""
+        wanted = self.items.both_halves(asked)
+        is_present = (passages.both_halves(rows)[:, :, None] == wanted[:, None, :]).any(axis=1)
+        weights = self.space.rarity[wanted]
+        return (weights * is_present).sum(axis=1) >= self.search.min_coverage / 2 * weights.sum(axis=1)
 
     def _check(self, passages: Passages, passage: int, asked: int) -> tuple[float, int | None, bool] | None:
         item, within = self.items.text[asked], self.items.start[asked]

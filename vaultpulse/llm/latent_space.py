@@ -75,9 +75,12 @@ class Passages:
         codes = self.words.codes[self.words.offsets[text] : self.words.offsets[text + 1]]
         return self.hashes[codes[max(start, 0) : end]]
 
+    def both_halves(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return sliding_window_view(self.halves.ravel(), PASSAGE_WORDS)[HALF_WORDS * self.first_half[chosen]]
+
     def terms(self) -> np.ndarray:
         """The distinct terms of each passage, among zeros."""
-        return _without_repeats(sliding_window_view(self.halves.ravel(), PASSAGE_WORDS)[HALF_WORDS * self.first_half])
+        return _without_repeats(self.both_halves())
 
     def norms(self, rarity: np.ndarray) -> np.ndarray:
         """The length of each vector; 1 for an empty passage. The square of a count `n` of 1 or 2 is `3n - 2`."""
