@@ -1,32 +1,49 @@
 """Statistics of the hours before given instants, without a range join.
 
-Joining each instant to the points in its span would pair every failure of a vault with days of
-that vault's readings. Instead a sliding window over hourly totals covers the whole clock hours of a
-span, and running totals within its first and its last hour correct the two ends. No task holds more
-than one hour of a key's points.
+Joining each instant to the points in its span would pair every failure of a vault with days of that vault's
+readings. Instead, the two ends of each span are put among the points, and read off running totals. No task
+holds more than one minute of a key's points.
+
+Points and instants have a `key` and a `date`, and points a whole-number `value`. A span includes its start and
+excludes its end. Results have one row per distinct instant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultpulse.functions.utc import HOUR, shift_time, time_bucket
+from vaultpulse.functions.utc import HOUR, MINUTE, shift_time, time_bucket
+from vaultpulse.operators.sequences import Sequences, sum_before
+from vaultpulse.sources.storage import staged
+
+_SUMS = ("n", "total")
+
+
+def lookback_sums(points: DataFrame, instants: DataFrame, key: str, hours: int) -> DataFrame:
+    """The count `n` and the `total` of a key's points in the `hours` before each instant."""
+    times = Sequences(staged(_totals(_events(points, instants, key, hours), key, "date").drop("peak")), [key], ["date"])
+    running = times.split(time_bucket("date", MINUTE)).scan(**{name: sum_before(F.col(name)) for name in _SUMS})
+    return _end_less_start(running, key, hours)
 
 
 def lookback_stats(points: DataFrame, instants: DataFrame, key: str, hours: int) -> DataFrame:
-    """Count `n`, `total` and `peak` of the whole-number `value` of a key's points in the `hours` before each instant.
+    """Like `lookback_sums`, and also the `peak`, for keys that have points in few of their minutes.
 
-    Both inputs have `key` and `date`. A span includes its start and excludes its end. The result has
-    one row per distinct instant.
+    A sliding window covers the whole minutes of a span, and running totals within its first and its last
+    minute correct the two ends.
     """
+    events = _events(points, instants, key, hours).withColumn("minute", time_bucket("date", MINUTE))
+    joined = _edges(events, key, hours).join(_whole_minutes(events, key, hours * HOUR // MINUTE), [key, "minute"])
+    sums = (f"zeroifnull({name}) + zeroifnull(edge_{name}) AS {name}" for name in _SUMS)
+    return joined.selectExpr(key, "date", *sums, "greatest(peak, edge_peak) AS peak")
+
+
+def _events(points: DataFrame, instants: DataFrame, key: str, hours: int) -> DataFrame:
     ends = instants.select(key, "date", F.lit(True).alias("is_end"))
     starts = instants.select(key, shift_time("date", -hours * HOUR).alias("date"), F.lit(True).alias("is_start"))
     events = points.select(key, "date", "value").unionByName(ends, allowMissingColumns=True)
-    events = events.unionByName(starts, allowMissingColumns=True).withColumn("hour", time_bucket("date", HOUR))
-    joined = _edges(events, key, hours).join(_whole_hours(events, key, hours), [key, "hour"])
-    sums = (f"zeroifnull({name}) + zeroifnull(edge_{name}) AS {name}" for name in ("n", "total"))
-    return joined.selectExpr(key, "date", *sums, "greatest(peak, edge_peak) AS peak")
+    return events.unionByName(starts, allowMissingColumns=True)
 
 
 def _totals(events: DataFrame, *keys: str) -> DataFrame:
@@ -39,30 +56,30 @@ def _totals(events: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _whole_hours(events: DataFrame, key: str, hours: int) -> DataFrame:
-    """For each hour in which spans end: the sums from their first hour on, and the peak of the hours after it."""
-    in_order = Window.partitionBy(key).orderBy("hour")
-    sums = {name: F.sum(name).over(in_order.rangeBetween(-hours, -1)) for name in ("n", "total")}
-    peak = F.max("peak").over(in_order.rangeBetween(1 - hours, -1))
-    return _totals(events, key, "hour").withColumns({**sums, "peak": peak}).where("is_end")
+def _end_less_start(running: DataFrame, key: str, hours: int, *others: Column) -> DataFrame:
+    """For each instant, the running sums at its end less those at its start; `others` may tell the two by `ends`."""
+    edges = running.where("is_end OR is_start").withColumn("ends", F.explode(F.lit([True, False])))
+    instant = F.when(F.col("ends"), F.col("date")).otherwise(shift_time("date", hours * HOUR))
+    differences = (F.expr(f"sum(if(ends, {name}, -{name})) AS {name}") for name in _SUMS)
+    return edges.where("if(ends, is_end, is_start)").groupBy(key, instant.alias("date")).agg(*differences, *others)
+
+
+def _whole_minutes(events: DataFrame, key: str, minutes: int) -> DataFrame:
+    """For each minute in which spans end: the sums from their first minute on, and the peak of those after it."""
+    in_order = Window.partitionBy(key).orderBy("minute")
+    sums = {name: F.sum(name).over(in_order.rangeBetween(-minutes, -1)) for name in _SUMS}
+    peak = F.max("peak").over(in_order.rangeBetween(1 - minutes, -1))
+    return _totals(events, key, "minute").withColumns({**sums, "peak": peak}).where("is_end")
 
 
 def _edges(events: DataFrame, key: str, hours: int) -> DataFrame:
-    """For each instant: what its last hour adds to those sums, less what its first hour holds before the start."""
-    in_hour = Window.partitionBy(key, "hour")
-    before = in_hour.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    onward = in_hour.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        "n": F.sum("n").over(before),
-        "total": F.sum("total").over(before),
-        "peak": F.max("peak").over(before),
-        "onward_peak": F.max("peak").over(onward),
-    }
-    marked = _totals(events, key, "hour", "date").withColumns(running).where("is_end OR is_start")
-    edges = marked.withColumn("ends", F.explode(F.lit([True, False]))).where("if(ends, is_end, is_start)")
-    instant = F.when(F.col("ends"), F.col("date")).otherwise(shift_time("date", hours * HOUR))
-    return edges.groupBy(key, instant.alias("date"), time_bucket(instant, HOUR).alias("hour")).agg(
-        F.expr("sum(if(ends, n, -n)) AS edge_n"),
-        F.expr("sum(if(ends, total, -total)) AS edge_total"),
-        F.expr("max(if(ends, peak, onward_peak)) AS edge_peak"),
-    )
+    """For each instant: what its last minute adds to those sums, less what its first holds before the start."""
+    in_minute = Window.partitionBy(key, "minute")
+    before = in_minute.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    onward = in_minute.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.sum(name).over(before) for name in _SUMS}
+    running |= {"peak": F.max("peak").over(before), "onward_peak": F.max("peak").over(onward)}
+    marked = _totals(events, key, "minute", "date").withColumns(running)
+    edges = _end_less_start(marked, key, hours, F.expr("max(if(ends, peak, onward_peak)) AS peak"))
+    names = {name: f"edge_{name}" for name in (*_SUMS, "peak")}
+    return edges.withColumnsRenamed(names).withColumn("minute", time_bucket("date", MINUTE))

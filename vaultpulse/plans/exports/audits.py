@@ -14,6 +14,7 @@ from vaultpulse.operators.joins import lookup_table
 from vaultpulse.operators.sequences import max_before
 from vaultpulse.plans.exports.lines import below_headers, header_lines, header_numbers, in_file_order
 from vaultpulse.schema import RAW_COLUMNS
+from vaultpulse.sources.storage import staged
 from vaultpulse.sources.tables import read_table
 
 
@@ -46,7 +47,7 @@ def check_order(lines: DataFrame) -> DataFrame:
     """One row per file: how many of its lines are dated before an earlier line, and by how much."""
     headed = lines.join(header_numbers(lines), "file_name")
     time = F.when(F.col("line_no") > F.col("header_no"), parse_time(F.substring_index("line_text", ",", 1)))
-    timed = headed.select("file_name", "line_no", time.alias("time"))
+    timed = staged(headed.select("file_name", "line_no", time.alias("time")))
     lags = in_file_order(timed).scan(reached=max_before(F.col("time")))
     lag = seconds_between("time", "reached")
     files = lags.groupBy("file_name").agg(

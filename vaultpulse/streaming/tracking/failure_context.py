@@ -10,7 +10,7 @@ from vaultpulse.catalog import query
 from vaultpulse.functions.readings import all_present, is_failure
 from vaultpulse.functions.utc import HOUR, shift_time
 from vaultpulse.operators.joins import lookup_table
-from vaultpulse.operators.lookback import lookback_stats
+from vaultpulse.operators.lookback import lookback_stats, lookback_sums
 from vaultpulse.operators.periods import DAY_NO, Periods, day_number
 from vaultpulse.schema import HOURS, TEMPERATURE
 from vaultpulse.sources.storage import checkpointed
@@ -75,9 +75,9 @@ class FailureContextJob(BatchwiseJob):
     def _with_context(self, failures: DataFrame, points: DataFrame) -> DataFrame:
         points, has_vault = points.where(all_present("value")), all_present("vault_id")
         disks = lookback_stats(self._before_own_failure(points, failures), failures, "serial_number", self._hours)
-        vaults = lookback_stats(points.where(has_vault), failures.where(has_vault), "vault_id", self._hours)
+        vaults = lookback_sums(points.where(has_vault), failures.where(has_vault), "vault_id", self._hours)
         disks = disks.withColumnsRenamed({"n": "disk_n", "total": "disk_total", "peak": "disk_peak"})
-        vaults = vaults.withColumnsRenamed({"n": "vault_n", "total": "vault_total"}).drop("peak")
+        vaults = vaults.withColumnsRenamed({"n": "vault_n", "total": "vault_total"})
         joined = failures.join(disks, ["serial_number", "date"]).join(vaults, ["vault_id", "date"], "left")
         return joined.fillna(0, _SUMS)
 
