@@ -42,7 +42,8 @@ def day_start(day: Column | str) -> Column:
 
 def millisecond_text(time: Column | str) -> Column:
     """The time as yyyy-MM-ddTHH:mm:ss.SSS, cut to milliseconds."""
-    return F.to_csv(F.struct(time), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS", "timeZone": "UTC"})
+    spelling = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS", "timeZone": "UTC"}
+    return F.when(F.isnotnull(time), F.to_csv(F.struct(time), spelling))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
