@@ -21,7 +21,9 @@ from vaultpulse.llm.documents import text_of
 # Tasks carry this package's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-CHUNK_BYTES = 2 * 2**20
+# Spark sends a task its rows in batches of the first size, which are worked on in chunks of the second.
+BATCH_BYTES, CHUNK_BYTES = 7 * 2**20, 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts besides its text, which bounds the rows of a chunk of short texts.
 _ROW_BYTES = 512
 _LANES = 16
@@ -50,6 +52,18 @@ def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
+def _limit_batches(rows: DataFrame) -> None:
+    """Unless the user has chosen a size, keep Arrow batches small. Plans run later, so the setting has to stay."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to the peak of each operator in turn."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def annotate(rows: DataFrame, texts: Column, ddl: str, work: Callable[[pa.Array], Columns]) -> DataFrame:
     """Add the columns `ddl`, which `work` computes for each chunk of `texts`. Only the texts leave the JVM.
 
@@ -62,7 +76,9 @@ def annotate(rows: DataFrame, texts: Column, ddl: str, work: Callable[[pa.Array]
         for batch in batches:
             for part in chunk_slices(batch):
                 yield _record_batch(work(batch[part]), layout).to_struct_array()
+        _release_memory()
 
+    _limit_batches(rows)
     # A filter on the result would otherwise be pushed below the projection, and compute it a second time.
     once = F.arrow_udf(compute, added).asNondeterministic()
     carrier = added.names[0]
@@ -72,7 +88,13 @@ def annotate(rows: DataFrame, texts: Column, ddl: str, work: Callable[[pa.Array]
 def map_batches(rows: DataFrame, ddl: str, work: Callable[[Batches], Iterable[Columns]]) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `ddl`."""
     layout = to_arrow_schema(StructType.fromDDL(ddl))
-    return rows.mapInArrow(lambda batches: (_record_batch(columns, layout) for columns in work(batches)), ddl)
+
+    def compute(batches: Batches) -> Batches:
+        yield from (_record_batch(columns, layout) for columns in work(batches))
+        _release_memory()
+
+    _limit_batches(rows)
+    return rows.mapInArrow(compute, ddl)
 
 
 def sum_over_tasks(

@@ -68,6 +68,13 @@ class Encoder:
             sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
             self._token_bytes = np.array([sizes.get(number, 0) for number in range(self.n_ids)], np.int32)
 
+    def __setstate__(self, state: dict) -> None:
+        """In a task, keep to its one core, and do without the library's word cache, which outlives a tokenizer."""
+        vars(self).update(state)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
+
     def encode(self, texts: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
         if self._token_bytes is None:
             return self._encode_each(texts, dtype)
@@ -80,8 +87,6 @@ class Encoder:
         return [ids[start:end].view(dtype) for start, end in pairwise(piece_offsets[cuts.searchsorted(offsets)])]
 
     def _encode_each(self, texts: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
-        # A task has one core; the library would otherwise start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings)
         return [np.array(encoding.ids, dtype) for encoding in encodings]
