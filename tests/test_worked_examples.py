@@ -14,7 +14,9 @@ SECTORS = "s5_reallocated_sector_count"
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "vaultpulse")
+
     def result(name, *readings, **tables):
         return all_queries()[name](spark, write_tables(tmp_path, {"disk_readings": numbered(readings), **tables}))
 

@@ -61,7 +61,7 @@ def _cells(training: DataFrame) -> DataFrame:
 
 def _median(training: DataFrame) -> float | None:
     """Exact, and of all temperatures, sensor faults included."""
-    bins = ranked_values(training, [], TEMPERATURE)
+    bins = ranked_values(training.select(F.col(TEMPERATURE).cast("bigint")), [], TEMPERATURE)
     bins, size = measured(bins, checkpointed, n=F.sum("count"))
     lower, upper = ((size["n"] or 0) - 1) // 2, (size["n"] or 0) // 2
     return bins.where(f"n_below <= {upper} AND n_below + count > {lower}").agg(F.avg(TEMPERATURE)).first()[0]
