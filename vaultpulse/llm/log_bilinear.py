@@ -35,8 +35,9 @@ def examples_of(symbols: np.ndarray, offsets: np.ndarray, context: int) -> np.nd
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Not by `np.add.at`, which is many times slower on arrays that have been sent to a task."""
     cells = rows.reshape(-1, 1).astype(np.intp) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -57,12 +58,12 @@ class LogBilinear:
         """A model that predicts the `prior` whatever the context."""
         size = len(prior) * (2 * width + 1) + context * width**2
         model = cls(prior, context, width, np.zeros(size, np.float32))
-        inputs, positions, _, _ = model._parts(model.parameters)
+        inputs, positions, _, _ = model.parts(model.parameters)
         inputs[:] = np.random.default_rng(seed).normal(0, 0.1, inputs.shape)
         positions[:] = np.tile(np.eye(width), (context, 1)) / np.sqrt(context)
         return model
 
-    def _parts(self, vector: np.ndarray) -> tuple[np.ndarray, ...]:
+    def parts(self, vector: np.ndarray) -> tuple[np.ndarray, ...]:
         """Views of the input vectors, the stacked position matrices, the output vectors and the biases."""
         n_symbols = len(self.prior)
         rows = vector[:-n_symbols].reshape(-1, self.width)
@@ -70,7 +71,7 @@ class LogBilinear:
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each example's last symbol, normalised over all symbols."""
-        inputs, positions, outputs, biases = self._parts(self.parameters)
+        inputs, positions, outputs, biases = self.parts(self.parameters)
         weights = np.vstack([outputs.T, biases + np.log(self.prior)]).astype(np.float32)
         predicted = np.ones((_SCORING_ROWS, self.width + 1), np.float32)
         ones = np.ones(len(self.prior), np.float32)
@@ -87,7 +88,7 @@ class LogBilinear:
 
     def gradient(self, examples: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of telling each example from noise. A row of `noise` serves a group."""
-        inputs, positions, outputs, biases = self._parts(self.parameters)
+        inputs, positions, outputs, biases = self.parts(self.parameters)
         contexts, targets = examples[:, :-1], examples[:, -1]
         history = inputs.take(contexts, axis=0).reshape(len(examples), -1)
         predicted = history @ positions
@@ -100,7 +101,7 @@ class LogBilinear:
         d_predicted = true_errors * true_vectors + (noise_errors @ noise_vectors).reshape(predicted.shape)
 
         gradient = np.zeros_like(self.parameters)
-        d_inputs, d_positions, d_outputs, d_biases = self._parts(gradient)
+        d_inputs, d_positions, d_outputs, d_biases = self.parts(gradient)
         _add_rows(d_inputs, contexts, d_predicted @ positions.T)
         d_positions[:] = history.T @ d_predicted
         _add_rows(d_outputs, targets, true_errors * predicted)
