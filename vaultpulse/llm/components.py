@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vaultpulse.operators.joins import lookup_table
-from vaultpulse.sources.storage import measured, staged
+from vaultpulse.sources.storage import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,18 +15,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node's parent is its smallest neighbour. In each round the link to a parent jumps to the grandparent,
     and any other link moves to the parents of its ends, until only stars are left; the rounds grow with
     the logarithm of the longest path. Parents are a partial aggregate, and are stored before they are
-    joined, so that the links of a hub are never gathered in one task.
+    joined, so that the links of a hub are never gathered in one task. The result is ready to be joined.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     while True:
         edges = edges.where("node != root")
-        parents = lookup_table(edges.groupBy("node").agg(F.min("root")))
+        ends = edges.union(edges.select("root", F.lit(None))).groupBy("node")
+        is_leaf = (F.min("root") == F.max("root")) & (F.count("root") == F.count("*"))
+        nodes = ends.agg(F.min("root").alias("root"), is_leaf.alias("is_leaf")).where("root IS NOT NULL")
+        parents = lookup_table(nodes.observe(shape := Observation(), F.count_if(~F.col("is_leaf"))).drop("is_leaf"))
+        if not any(shape.get.values()):
+            return parents
         joined = edges.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "above"), "root", "left")
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
-        moved = (F.col("root") != F.col("parent")) | F.col("above").isNotNull()
-        ends = joined.groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-        edges, change = measured(ends.agg(F.max(moved).alias("moved")), staged, moved=F.count_if("moved"))
-        edges = edges.drop("moved")
-        if not change["moved"]:
-            return edges
+        edges = checkpointed(joined.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root")))
+
+
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `doc_id`."""
+    joined = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))

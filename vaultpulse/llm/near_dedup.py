@@ -1,10 +1,9 @@
 """Groups of near copies: band SetSketch registers, estimate jointly by likelihood, verify on the full sets.
 
 Documents with the same set of shingles are represented by one. Those that agree in a band of registers
-share a bucket. A bucket is never expanded into its pairs: its members are compared with a few pivots, and
-it is closed as soon as all that are left lie in one component. Members that share too few shingles with
-any other component leave; open buckets get more pivots each round. So every pair in a bucket is compared,
-connected anyway, or proven dissimilar, and a group of a million copies costs about a million comparisons.
+share a bucket. A bucket is never expanded into its pairs: each member is compared with one pivot, so a
+group of a million copies costs about a million comparisons. Where that leaves members in different
+components, `open_cells` finds any links between them.
 """
 
 from __future__ import annotations
@@ -20,14 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultpulse.llm.arrays import binary_array, flat_bytes
-from vaultpulse.llm.components import connected_components
-from vaultpulse.llm.documents import join_ids, text_of, uniform
+from vaultpulse.llm.components import connected_components, with_component
+from vaultpulse.llm.documents import join_ids, text_of
+from vaultpulse.llm.open_cells import remaining_links
 from vaultpulse.llm.set_sketch import REGISTER, joint_estimate, shingle_sets, sketch
-from vaultpulse.llm.tasks import Batches, Columns, annotate, chunk_slices, map_batches
+from vaultpulse.llm.tasks import Batches, Columns, annotate, map_batches
 from vaultpulse.operators.joins import lookup_table
 from vaultpulse.sources.storage import staged
 
-_PIVOT_GROWTH = 16
+_SKETCH = "n_shingles bigint, digest binary, registers binary"
+_SET = "n_shingles bigint, shingles array<bigint>"
+_LINK = "a bigint, b bigint"
 _PAIRS_PER_ESTIMATE = 1024
 
 
@@ -63,101 +65,59 @@ class Similarity:
                 yield pairs.select(["a", "b"]).filter(evidence <= self.max_evidence).columns
 
     def verified(self, batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for part in chunk_slices(batch["text_a"], batch["text_b"]):
-                pairs = batch[part]
-                texts = pa.concat_arrays([pairs["text_a"], pairs["text_b"]]).dictionary_encode()
-                elements, offsets = shingle_sets(texts.dictionary, self.shingle_words)
-                sets = np.split(elements, offsets[1:-1])
-                linked = [self._links(sets[a], sets[b]) for a, b in texts.indices.to_numpy().reshape(2, -1).T]
-                yield pairs.select(["a", "b"]).filter(linked).columns
+        for pairs in batches:
+            sets = zip(pairs["shingles_a"], pairs["shingles_b"])
+            linked = [self._links(first.values.to_numpy(), second.values.to_numpy()) for first, second in sets]
+            yield pairs.select(["a", "b"]).filter(linked).columns
 
     def _links(self, first: np.ndarray, second: np.ndarray) -> bool:
         common = len(np.intersect1d(first, second, assume_unique=True))
         return 100 * common >= self.percent * (len(first) + len(second) - common)
 
-    def shingles(self, texts: pa.Array) -> Columns:
+    def sets(self, texts: pa.Array) -> Columns:
         elements, offsets = shingle_sets(texts, self.shingle_words)
-        return [pa.LargeListArray.from_arrays(offsets, elements.view(np.int64))]
+        return np.diff(offsets), pa.LargeListArray.from_arrays(offsets, elements.view(np.int64))
+
 
+def _copies(sketches: DataFrame) -> DataFrame:
+    """The documents whose set is that of a smaller id, the `first`."""
+    classes = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    members = sketches.join(lookup_table(classes.where("first < last").drop("last")), "digest")
+    return members.where("doc_id > first").select("doc_id", "digest", "first")
 
-def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `doc_id` of each member of a `bucket` that has several, and the bucket's `pivot`."""
+
+def _cells(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `doc_id` with the `pivot`, the smallest id, of every bucket that it is in."""
     width = similarity.band_registers * REGISTER.itemsize
-    bands = sketches.select("doc_id", "registers", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
+    numbers = F.sequence(F.lit(0), F.lit(similarity.bands - 1))
+    bands = sketches.select("doc_id", "registers", F.explode(numbers).alias("band"))
     key = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
     members = bands.select(key.alias("bucket"), "doc_id")
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return members.join(lookup_table(buckets.where("size > 1").drop("size")), "bucket")
+    pivots = lookup_table(buckets.where("size > 1").drop("size"))
+    return members.join(pivots, "bucket").where("doc_id != pivot").select("pivot", "doc_id").distinct()
 
 
 def _with_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the details of both ends. The pivot `a` may be a hot key, so it comes last, when rows weigh enough to split."""
+    """Add the details of both ends. The pivot `a` may be hot, so it comes last, when rows weigh enough to be split."""
     for side in "ba":
         names = (side if name == "doc_id" else f"{name}_{side}" for name in details.columns)
         pairs = pairs.join(details.toDF(*names), side)
     return pairs
 
 
-def _in_components(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:
-    """Add the `component` of each row's `node`."""
-    joined = rows.join(components.toDF(node, "component"), node, "left")
-    return joined.withColumn("component", F.coalesce("component", node))
+def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect all sketched documents that are similar."""
+    cells = staged(_cells(sketches, similarity))
+    involved = lookup_table(cells.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct())
+    sets = annotate(join_ids(texts, involved, "semi").distinct(), F.col("text"), _SET, similarity.sets)
+    sets = staged(sets.where("n_shingles > 0").drop("text"))
 
-
-@dataclass(frozen=True)
-class _Search:
-    """The search for links among `candidates`: the documents that share a bucket, with sketch and text."""
-
-    candidates: DataFrame
-    similarity: Similarity
-
-    def components(self, members: DataFrame) -> DataFrame:
-        members = members.where("doc_id != pivot")
-        components = lookup_table(connected_components(self._links(members.select("pivot", "doc_id"))))
-        members = self._open(members, components)
-        if not members.isEmpty():
-            members = self._open(join_ids(members, self._within_reach(members), "semi"), components)
-        n_pivots = _PIVOT_GROWTH
-        while not members.isEmpty():
-            # Every pair of two components has an end outside the bucket's main one, so only those are pivots.
-            is_pivot = (F.col("component") != F.col("main")) & (uniform("doc_id", F.lit(n_pivots)) * F.col("n_others") < n_pivots)
-            pivots = lookup_table(members.where(is_pivot).selectExpr("bucket", "doc_id AS pivot", "component AS own"))
-            pairs = members.join(pivots, "bucket").where(F.col("component") != F.col("own"))
-            pairs = pairs.where(~is_pivot | (F.col("pivot") < F.col("doc_id"))).select("pivot", "doc_id")
-            components = lookup_table(connected_components(components.union(self._links(pairs))))
-            members = self._open(members.where(~is_pivot), components)
-            n_pivots *= _PIVOT_GROWTH
-        return components
-
-    def _links(self, pairs: DataFrame) -> DataFrame:
-        sketched = _with_sides(pairs.toDF("a", "b").distinct(), self.candidates.drop("text"))
-        plausible = map_batches(sketched, "a bigint, b bigint", self.similarity.plausible)
-        with_texts = _with_sides(plausible, self.candidates.select("doc_id", "text"))
-        return staged(map_batches(with_texts, "a bigint, b bigint", self.similarity.verified))
-
-    @staticmethod
-    def _open(members: DataFrame, components: DataFrame) -> DataFrame:
-        """The members of buckets that span components, with the `main` one of these and the number of others."""
-        labelled = _in_components(members.select("bucket", "doc_id"), components)
-        shares = labelled.groupBy("bucket", "component").count()
-        others = (F.sum("count") - F.max("count")).alias("n_others")
-        buckets = shares.groupBy("bucket").agg(F.max_by("component", "count").alias("main"), others)
-        return staged(labelled.join(lookup_table(buckets.where("n_others > 0")), "bucket"))
-
-    def _within_reach(self, members: DataFrame) -> DataFrame:
-        """The members that have enough of their shingles in other components to be linked with one.
-
-        This empties the large buckets of documents that have nothing in common but a widespread passage.
-        """
-        docs = self.candidates.join(lookup_table(members.select("doc_id", "component").distinct()), "doc_id")
-        sets = annotate(docs, F.col("text"), "shingles array<bigint>", self.similarity.shingles)
-        sets = staged(sets.select("doc_id", "component", "n_shingles", "shingles"))
-        uses = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-        spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-        shared = uses.join(lookup_table(spread.where("is_shared").select("shingle")), "shingle")
-        counts = shared.groupBy("doc_id", "n_shingles").count()
-        return lookup_table(counts.where(100 * F.col("count") >= self.similarity.percent * F.col("n_shingles")).select("doc_id"))
+    registers = join_ids(sketches, involved, "semi").select("doc_id", "n_shingles", "registers").distinct()
+    plausible = map_batches(_with_sides(cells.toDF("a", "b"), registers), _LINK, similarity.plausible)
+    verified = map_batches(_with_sides(plausible, sets.drop("n_shingles")), _LINK, similarity.verified)
+    components = connected_components(staged(verified))
+    return components.union(remaining_links(cells, sets, components, similarity.percent))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -167,22 +127,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     share an id, such as repeated rows, are one node: they have the links of all their texts, and one verdict.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    sketches = annotate(texts, F.col("text"), "n_shingles bigint, digest binary, registers binary", similarity.sketches)
-    sketches = staged(sketches.drop("text"))
+    sketches = staged(annotate(texts, F.col("text"), _SKETCH, similarity.sketches).drop("text"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    copies = lookup_table(_copies(linkable))
+    links = _links(texts, linkable.join(copies, ["doc_id", "digest"], "anti"), similarity)
 
-    classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = linkable.join(lookup_table(classes.where("first < last").drop("last")), "digest")
-    copies = lookup_table(copies.where("doc_id > first").select("doc_id", "digest", "first"))
-    representatives = linkable.join(copies, ["doc_id", "digest"], "anti")
-
-    members = staged(_shared_buckets(representatives, similarity))
-    involved = join_ids(texts, lookup_table(members.select("doc_id").distinct()), "semi").distinct()
-    candidates = annotate(involved, F.col("text"), "n_shingles bigint, digest binary, registers binary", similarity.sketches)
-    linked = _Search(staged(candidates.drop("digest")), similarity).components(members)
-
-    components = connected_components(linked.union(copies.drop("digest")))
-    rows = _in_components(sketches.select("doc_id", "n_shingles"), lookup_table(components))
+    components = connected_components(staged(links.union(copies.drop("digest"))))
+    rows = with_component(sketches.select("doc_id", "n_shingles"), components)
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
     return rows.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept"))
 
