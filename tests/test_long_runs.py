@@ -9,6 +9,7 @@ from functools import partial
 
 from tests.support.made_up import write_tables
 from tests.support.rows import assert_same_table, at, defined_result, numbered, reading
+from tests.support.streams import Feed
 from vaultpulse.plans.vaults.questions import FailureRanking
 from vaultpulse.session import BATCH_BYTES
 from vaultpulse.streaming.ingestion.publishing import DedupJob
@@ -19,6 +20,16 @@ from vaultpulse.streaming.tracking.stretches import BurstJob, OverheatJob
 from vaultpulse.streaming.windows.jobs import window_job
 
 DAYS = 30
+# One file per batch, and as little fixed cost as possible for its few rows.
+SETTINGS = {
+    BATCH_BYTES: "1",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
 JOBS = {
     "readings_dedup_stream": DedupJob,
     "failure_context_stream": FailureContextJob,
@@ -66,14 +77,16 @@ def rows_read(spark, folder):
                 rows[stage["sql.streaming.queryId"]][batch] += event["Task Metrics"]["Input Metrics"]["Records Read"]
 
 
-def test_late_batches_read_no_more_than_early_ones(spark, feed, folder, tmp_path, settings, subtests):
-    rows = []
+def test_late_batches_read_no_more_than_early_ones(spark, folder, tmp_path, subtests):
+    session = spark.newSession()
+    for name, value in SETTINGS.items():
+        session.conf.set(name, value)
+    feed, rows = Feed(session, tmp_path / "readings"), []
     for day in range(DAYS):
         feed.deliver(delivery := numbered(arrivals(day), first=len(rows)))
         os.utime(feed.folder / f"{day + 1}.parquet", (day + 1, day + 1))
         rows += delivery
     tables = write_tables(tmp_path / "tables", {"disk_readings": rows})
-    settings({BATCH_BYTES: "1", "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
     jobs = {name: job_type(feed.stream(), folder) for name, job_type in JOBS.items()}
     with rows_read(spark, tmp_path) as read:
         catch_up_together(list(jobs.values()))
