@@ -163,3 +163,10 @@ def test_only_the_temperature_is_optional_in_the_typed_avro_record():
     types = {field["name"]: field["type"] for field in json.loads(avro_schema("typed_reading"))["fields"]}
     assert [name for name, kind in types.items() if isinstance(kind, list)] == ["s194_temperature_celsius"]
     assert types["date"] == "string"
+
+
+def test_a_published_table_may_have_any_column_names(spark, folder):
+    rows = spark.range(2).selectExpr("id AS version", "id + 1 AS `a.b`", "'x' AS `two ``words```")
+    for found in (publish(rows, folder), open_table(spark, folder)):
+        assert found.columns == rows.columns
+        assert sorted(map(tuple, found.collect())) == [(0, 1, "x"), (1, 2, "x")]

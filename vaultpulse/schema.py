@@ -74,8 +74,13 @@ class SchemaError(ValueError):
     """The columns of an input are not those of its declared record."""
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL takes it, whatever characters it has."""
+    return name if name.isascii() and name.isidentifier() else f"`{name.replace('`', '``')}`"
+
+
 def ddl(types: Mapping[str, str]) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
 def ddl_of(rows: DataFrame) -> str:

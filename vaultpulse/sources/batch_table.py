@@ -107,14 +107,17 @@ class BatchTable:
         return max((version.batch for version in versions.finished(self.spark, self.folder)), default=-1) + 1
 
     def _scan(self, layers: Sequence[Version], *extras: str) -> DataFrame:
-        ddl = f"{self._ddl}, version string"
+        base, ddl = self.folder, f"{self._ddl}, version string"
+        if len(layers) == 1 and not extras:
+            # Read on its own, a published table may have a `version` column of its own.
+            base, ddl = layers[0].folder, self._ddl
         if layers:
-            reader = self.spark.read.schema(ddl).option("basePath", self.folder)
+            reader = self.spark.read.schema(ddl).option("basePath", base)
             reader = reader.format("csv").options(**csv_read_options()) if self._csv else reader.format("parquet")
             rows = reader.load([storage.glob_escape(version.folder) for version in layers])
         else:
             rows = empty_table(self.spark, f"{ddl}, _metadata struct<file_modification_time: timestamp>")
-        return rows.selectExpr(*self._schema.names, *extras)
+        return rows.selectExpr(*map(schema.quoted, self._schema.names), *extras)
 
     def _write(self, rows: DataFrame, name: str) -> None:
         folder = storage.new_folder(f"{self.folder}/version={name}-")
