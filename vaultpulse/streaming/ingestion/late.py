@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from vaultpulse import schema
 from vaultpulse.catalog import query
 from vaultpulse.functions.utc import DAY, MINUTE, floor_time, seconds_between, shift_time, time_bucket
-from vaultpulse.operators.closing import day_arrivals, with_closing_time, with_lateness
+from vaultpulse.operators.closing import with_closing_time, with_lateness
 from vaultpulse.operators.joins import lookup_table
+from vaultpulse.sources.storage import checkpointed
 from vaultpulse.streaming.job import InOrderJob, run_in_arrival_order
 from vaultpulse.streaming.progress import timed
 
@@ -33,12 +34,14 @@ class LateReadingsJob(InOrderJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         past = self._past(batch)
-        days = with_closing_time(day_arrivals(rows.select(*past.columns).union(past)))
+        arrivals = checkpointed(_arrivals(rows.select(*past.columns).union(past)))
+        days = with_closing_time(arrivals.groupBy("window_start").agg(F.min("first_arrival").alias("first_arrival")))
         arrival = F.expr("if(is_late, 'late', 'on_time')")
         self._sorted.append(with_lateness(rows, days).withColumn("arrival", arrival), batch)
 
         stored = self._sorted.written_in(batch)
-        self._clock.replace(_clock(stored.unionByName(past, allowMissingColumns=True)), batch)
+        readings = stored.unionByName(past, allowMissingColumns=True)
+        self._clock.replace(_clock(readings, _minutes(arrivals, days)), batch)
         self._late.append(stored.where("arrival = 'late'").join(self._clock.written_in(batch), "ingest_ts"), batch)
 
     def on_time(self) -> DataFrame:
@@ -64,23 +67,39 @@ class LateReadingsJob(InOrderJob):
         return last.selectExpr("ingest_ts", "latest AS date").union(just_before)
 
 
-def _clock(readings: DataFrame) -> DataFrame:
+def _with_minute(readings: DataFrame) -> DataFrame:
+    return readings.where("date IS NOT NULL").withColumn("minute", time_bucket("ingest_ts", MINUTE))
+
+
+def _arrivals(readings: DataFrame) -> DataFrame:
+    """For each `minute` of arrival and day of event time: the first and the last arrival, and the `peak` date."""
+    groups = _with_minute(readings).groupBy("minute", floor_time("date", DAY).alias("window_start"))
+    ends = F.min("ingest_ts").alias("first_arrival"), F.max("ingest_ts").alias("last_arrival")
+    return groups.agg(*ends, F.max("date").alias("peak"))
+
+
+def _minutes(arrivals: DataFrame, days: DataFrame) -> DataFrame:
+    """For each minute: its `peak` date, the date `reached` before it, and when its last late reading arrived."""
+    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = arrivals.join(days.select("window_start", "closed_ts"), "window_start").groupBy("minute")
+    return minutes.agg(
+        F.max("peak").alias("peak"),
+        F.max(F.max("peak")).over(earlier_minutes).alias("reached"),
+        F.expr("max(last_arrival) FILTER (WHERE last_arrival > closed_ts) AS last_late"),
+    )
+
+
+def _clock(readings: DataFrame, minutes: DataFrame) -> DataFrame:
     """The instants that bring a late reading or their minute's `latest` date, with the latest seen before them.
 
     Any other reading matters only if it is newer than all of earlier minutes, and a late one follows it
     in its own. The rest drop out before the shuffle, and each minute is then ordered on its own.
     """
-    timed = readings.where("date IS NOT NULL").withColumn("minute", time_bucket("ingest_ts", MINUTE))
-    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = timed.groupBy("minute").agg(
-        F.max("date").alias("peak"),
-        F.max(F.max("date")).over(earlier_minutes).alias("reached"),
-        F.expr("max(ingest_ts) FILTER (WHERE arrival = 'late') AS last_late"),
-    )
     advances = F.expr("reached IS NULL OR date > reached")
     is_wanted = F.expr("arrival = 'late'") | (advances & F.expr("date = peak"))
     matters = is_wanted | (advances & F.expr("ingest_ts < last_late"))
-    instants = timed.join(lookup_table(minutes), "minute").where(matters).groupBy("minute", "reached", "ingest_ts")
+    placed = _with_minute(readings).join(lookup_table(minutes), "minute")
+    instants = placed.where(matters).groupBy("minute", "reached", "ingest_ts")
     marked = instants.agg(F.max("date").alias("latest"), F.bool_or(is_wanted).alias("is_wanted"))
     earlier = Window.partitionBy("minute").orderBy("ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
     return marked.withColumn("seen_until", F.greatest("reached", F.max("latest").over(earlier))).where("is_wanted")
