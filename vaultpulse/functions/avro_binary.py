@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vaultpulse.operators.columns import computed_once
 
 # An int takes up to five bytes of seven bits, lowest first; the eighth bit tells that another follows.
+# Most take one, which is an ASCII character and needs no detour through hexadecimal text.
 _INT_BYTES = range(5)
 
 
@@ -22,7 +23,8 @@ def _int_bytes(value: str) -> str:
     size = f"int(ceil(length(bin({folded})) / 7))"
     groups = (f"shiftright({folded}, {7 * place})" for place in _INT_BYTES)
     word = " + ".join(f"shiftleft(least({rest}, {rest} & 127 | 128), {32 - 8 * n})" for n, rest in enumerate(groups))
-    return f"substring(unhex(lpad(hex({word}), 10, '0')), 1, {size})"
+    several = f"substring(unhex(lpad(hex({word}), 10, '0')), 1, {size})"
+    return f"if({folded} < 128, binary(chr({folded})), {several})"
 
 
 def _float_bits(value: str) -> str:
@@ -69,11 +71,19 @@ def _read_float() -> str:
     return f"if({exponent} < 255, float(if(_word < {2**31}, 1, -1) * ({magnitude})), NULL)"
 
 
+def _read_word(payload: str, start: str, kind: str) -> str:
+    """The bytes at `start` as one number: the four of a float, or the five that may belong to an int."""
+    leading = _reversed(payload, start) if kind == "float" else f"rpad(substring({payload}, {start}, 5), 5, X'80')"
+    word, first = f"bigint(conv(hex({leading}), 16, 10))", f"substring({payload}, {start}, 1)"
+    if kind == "float":
+        return word
+    return f"if({first} BETWEEN X'00' AND X'7F', shiftleft(bigint(ascii(string({first}))), 32), {word})"
+
+
 def _read_field(rows: DataFrame, payload: str, name: str, kind: str, is_required: bool) -> DataFrame:
     """Read the field at the position `_at`, and move that on. It becomes null if the field is broken."""
     start = "_at" if is_required else "(_at + 1)"
-    leading = _reversed(payload, start) if kind == "float" else f"rpad(substring({payload}, {start}, 5), 5, X'80')"
-    rows = rows.withColumn("_word", F.expr(f"bigint(conv(hex({leading}), 16, 10))"))
+    rows = rows.withColumn("_word", F.expr(_read_word(payload, start, kind)))
     value, size = (_read_float(), "4") if kind == "float" else _read_int()
     rows = rows.withColumns({"_value": F.expr(value), "_next": F.expr(f"{start} + {size}")})
     value, end = "_value", "if(_value IS NULL, NULL, _next)"
