@@ -2,31 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
-import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-
 from vaultpulse.cli import batch, streams
-from vaultpulse.session import build_session
+from vaultpulse.cli.commands import run_command
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="vaultpulse", description=__doc__)
-    parser.add_argument("--master", help="a Spark master such as 'local[8]'; by default that of spark-submit")
-    subcommands = parser.add_subparsers(required=True, metavar="command")
-    batch.commands.add_to(subcommands)
-    streams.commands.add_to(subcommands)
-    arguments = vars(parser.parse_args(argv))
-    run, master = arguments.pop("run"), arguments.pop("master")
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("vaultpulse").setLevel(logging.INFO)
-    if "spark" in inspect.signature(run).parameters:
-        arguments["spark"] = build_session(master)
-    try:
-        run(**arguments)
-    except (ValueError, AnalysisException) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    run_command("vaultpulse", __doc__, [batch.commands, streams.commands], argv)

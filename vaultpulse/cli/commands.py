@@ -1,10 +1,17 @@
-"""Declaring functions as subcommands."""
+"""Declaring functions as subcommands, and running them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
+
+from vaultpulse.session import build_session
+
 
 class Option(NamedTuple):
     name: str
@@ -36,3 +43,23 @@ class Commands:
             parser.set_defaults(run=function)
             for argument in options:
                 parser.add_argument(argument.name, **argument.details)
+
+
+def run_command(program: str, description: str, groups: Sequence[Commands], argv: Sequence[str] | None) -> None:
+    """Run the command that `argv` names, with a session if it takes one."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    parser.add_argument("--master", help="a Spark master such as 'local[8]'; by default that of spark-submit")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for commands in groups:
+        commands.add_to(subcommands)
+    arguments = vars(parser.parse_args(argv))
+    run, master = arguments.pop("run"), arguments.pop("master")
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("vaultpulse").setLevel(logging.INFO)
+    if "spark" in inspect.signature(run).parameters:
+        arguments["spark"] = build_session(master)
+    try:
+        run(**arguments)
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
