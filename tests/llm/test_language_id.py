@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import SYLLABLES, Prose, documents, with_clashing_columns
 from tests.support.rows import assert_rows, assert_same_table, keyed, records
+from vaultpulse.llm import language_id
 from vaultpulse.llm.language_id import fit_language_identifier
 
 LANGUAGES = sorted(SYLLABLES)
@@ -71,6 +72,35 @@ def test_only_clear_languages_are_kept(spark, identifier):
     assert_same_table(identifier.keep_identified(docs), with_clashing_columns(documents(spark, kept)))
 
 
+@pytest.mark.parametrize("known", [["north"], ["north", "east"]])
+def test_a_language_that_was_not_learned_is_rejected(spark, known):
+    identifier = fit_language_identifier(documents(spark, [row for row in TRAINING if row[2] in known]))
+    rows = labelled(seed=1, count=20, words=200)
+    kept = identifier.keep_identified(documents(spark, rows))
+    assert_rows(kept.select("doc_id"), [row[:1] for row in rows if row[2] in known])
+
+
+def test_rare_words_and_foreign_quotations_do_not_cost_a_text_its_place(spark, identifier):
+    prose = Prose(seed=1)
+    rare = prose.vocabulary[-400:]
+    texts = [rare[0], " ".join(rare[:10]), " ".join([*rare, prose.text(400)]), f"{prose.text(200)} {'語 ' * 200}"]
+    assert identifier.keep_identified(documents(spark, enumerate(texts))).count() == len(texts)
+
+
+def test_a_vocabulary_scored_in_parts_gives_the_same_result(spark, identifier, monkeypatch):
+    docs = documents(spark, [*labelled(seed=2, count=10, words=6), (-1, None), (-2, "ka za")])
+    whole = [tuple(row.values()) for row in records(identifier.identify(docs))]
+    monkeypatch.setattr(language_id, "_SCORES_AT_ONCE", 7 * len(LANGUAGES))
+    assert_rows(identifier.identify(docs), whole)
+
+
+def test_all_languages_share_a_bounded_model(spark):
+    identifier = fit_language_identifier(documents(spark, TRAINING), max_entries=900)
+    assert sum(len(features.gains) for features in identifier.features.values()) <= 900
+    rows = records(identifier.identify(documents(spark, labelled(seed=1, count=10, words=30))))
+    assert all(row["lang_pred"] == row["lang"] for row in rows)
+
+
 def test_a_large_language_is_sampled_and_a_small_one_is_not(spark):
     rows = [*((number, f"kari {number}", "north") for number in range(2000)), (-1, "дане", "east")]
     identifier = fit_language_identifier(documents(spark, rows), docs_per_language=20)

@@ -68,3 +68,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `flat_bytes`, for elements of any width."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities, without overflow however long the odds."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

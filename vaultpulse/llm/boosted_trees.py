@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from vaultpulse.llm.arrays import sigmoid
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -21,10 +23,6 @@ class Boosting:
     min_gain: float = 1.0
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
-
-
 @dataclass(frozen=True)
 class Forest:
     """One row per tree: the feature and threshold of each inner node, and the value of each leaf."""
@@ -41,7 +39,7 @@ class Forest:
         for _ in range(n_inner.bit_length()):
             values = np.take_along_axis(samples, self.features[trees, nodes], axis=1)
             nodes = 2 * nodes + 1 + (values > self.thresholds[trees, nodes])
-        return _sigmoid(self.prior + self.leaves[trees, nodes - n_inner].sum(axis=1))
+        return sigmoid(self.prior + self.leaves[trees, nodes - n_inner].sum(axis=1))
 
 
 def _best_splits(
@@ -74,7 +72,7 @@ def fit_forest(samples: np.ndarray, labels: np.ndarray, settings: Boosting) -> F
     binned = np.array([np.searchsorted(bounds, column) for bounds, column in zip(edges, samples.T)], np.int16)
     rows, margins = np.arange(len(labels)), np.full(len(labels), prior)
     for tree in range(settings.trees):
-        predicted = _sigmoid(margins)
+        predicted = sigmoid(margins)
         slopes = labels - predicted, predicted * (1 - predicted)
         nodes = np.zeros(len(labels), np.intp)
         for width in (2**level for level in range(settings.depth)):

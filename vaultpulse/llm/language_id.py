@@ -2,6 +2,9 @@
 
 A word that some language knows is scored by its log frequency in each language. Any other word is scored by
 the mean over its longest character n-grams that some language knows. A text's words add up.
+
+Some language always wins that contest, so a second test asks whether the text is in a learned language at all:
+it must have a fair part of the known words that the winner's training texts lead one to expect.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultpulse.llm.arrays import find_sorted, offsets_of, owners_of, ranges, scramble, sum_by_key
+from vaultpulse.llm.arrays import find_sorted, offsets_of, owners_of, ranges, scramble, sigmoid, sum_by_key
 from vaultpulse.llm.documents import text_of, uniform, unused_name
 from vaultpulse.llm.tasks import Batches, Columns, annotate, map_batches, text_chunks
 from vaultpulse.llm.words import LETTERS, Words
@@ -27,8 +30,14 @@ MAX_LANGUAGES = 1000
 # The kinds of feature: whole words, and n-grams by their length in the order in which they are tried.
 _WORD = 0
 _GRAM_LENGTHS = (5, 4, 3, 2, 1)
+KINDS = (_WORD, *_GRAM_LENGTHS)
 # A feature that a language lacks counts as this many times rarer than the rarest that the model keeps.
 _UNSEEN_FACTOR = 10
+# Of the expected known words, a text on an unusual topic still has the first part, and a foreign one the second.
+_OWN_PART, _FOREIGN_PART = 1 / 2, 1 / 20
+# The odds that a text is in a learned language, before it is read.
+_LEARNED_ODDS = 20
+_SCORES_AT_ONCE = 2**21
 
 
 def _grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +54,7 @@ def _grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class _Features:
+class Features:
     """Sorted hashes, each with a list of languages and its log frequency there above that of an unseen one."""
 
     keys: np.ndarray
@@ -67,45 +76,59 @@ class _Features:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
+    """`coverage` is, for each language, the share of a new text's words that can be expected to be known."""
+
     languages: list[str]
-    features: dict[int, _Features]
+    coverage: np.ndarray
+    features: dict[int, Features]
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add `lang_pred` and `score`, the probability of that language among those learned.
+        """Add `lang_pred`, its probability `score` among the learned languages, and that of any of them, `learned`.
 
-        A text that is null or has no letter is `und` with score 0, as is every text if no language was
+        A text that is null or has no letter is `und` with probabilities of 0, as is every text if no language was
         learned. Of languages that tie, the first by name wins. Only the text counts, so repeated rows agree.
         """
-        return annotate(docs, text_of(), "lang_pred string, score double", self._predict)
+        return annotate(docs, text_of(), "lang_pred string, score double, learned double", self._predict)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows whose language has a score above `min_score`; if none was learned, those with a letter."""
+        """The rows whose `score` and `learned` are both above `min_score`; if none was learned, those with a letter."""
         if not self.languages:
             return docs.where(text_of().rlike(r"\p{L}"))
         score = unused_name(docs, "score")
-        scored = annotate(docs, text_of(), f"{score} double", lambda texts: self._predict(texts)[1:])
+        scored = annotate(docs, text_of(), f"{score} double", lambda texts: [np.minimum(*self._predict(texts)[1:])])
         return scored.where(F.col(score) > min_score).drop(score)
 
-    def _word_scores(self, words: Words) -> np.ndarray:
+    def _totals(self, words: Words) -> np.ndarray:
+        """A row for each text: its score in each language, and last its number of known words."""
         size, width = len(words.vocabulary), len(self.languages)
         scores = self.features[_WORD].mean_gains(words.hashes().view(np.int64), np.arange(size), (size, width))
-        unseen = np.arange(size)
+        n_known, unseen = words.totals(scores.any(axis=1)), np.arange(size)
         for length in _GRAM_LENGTHS:
             unseen = unseen[~scores[unseen].any(axis=1)]
             grams = _grams(words.vocabulary.take(unseen), length)
             scores[unseen] = self.features[length].mean_gains(*grams, (len(unseen), width))
-        return scores
+        return np.column_stack([*map(words.totals, scores.T.copy()), n_known])
 
     def _predict(self, texts: pa.Array) -> Columns:
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         words = Words.normalized(texts, LETTERS)
-        totals = np.column_stack([words.totals(scores) for scores in self._word_scores(words).T.copy()])
+        sums = sum(map(self._totals, words.parts(_SCORES_AT_ONCE // len(self.languages))))
+        totals, n_known = sums[:, :-1], sums[:, -1]
         # Words are far from independent, so the evidence is taken to grow with the root of their number.
-        evidence = totals / np.sqrt(np.maximum(words.lengths, 1))[:, None]
-        probability = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(words.lengths > 0, totals.argmax(axis=1), len(self.languages))
-        return pa.array([*self.languages, UNDETERMINED]).take(best), probability * (words.lengths > 0)
+        damping = np.sqrt(np.maximum(words.lengths, 1))
+        score = 1 / np.exp((totals - totals.max(axis=1, keepdims=True)) / damping[:, None]).sum(axis=1)
+        best, has_words = totals.argmax(axis=1), words.lengths > 0
+        log_odds = np.log(_LEARNED_ODDS) + _own_evidence(n_known, words.lengths, self.coverage[best]) / damping
+        learned = sigmoid(log_odds) * totals.any(axis=1)
+        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(has_words, best, len(self.languages)))
+        return names, score * has_words, learned
+
+
+def _own_evidence(n_known: np.ndarray, n_words: np.ndarray, coverage: np.ndarray) -> np.ndarray:
+    """The log of how much likelier so many known words are in the language itself than in a foreign one."""
+    per_unknown = np.log1p(-_OWN_PART * coverage) - np.log1p(-_FOREIGN_PART * coverage)
+    return n_known * np.log(_OWN_PART / _FOREIGN_PART) + (n_words - n_known) * per_unknown
 
 
 def _count_features(batches: Batches) -> Iterator[Columns]:
@@ -122,27 +145,28 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
                     yield np.full(len(keys), language), np.full(len(keys), kind), keys, totals
 
 
-def _feature_table(entries: pa.Table) -> _Features:
+def _feature_table(entries: pa.Table) -> Features:
     entries = entries.sort_by([("key", "ascending"), ("language", "ascending")])
     keys, lengths = np.unique(entries["key"].to_numpy(), return_counts=True)
-    return _Features(keys, offsets_of(lengths), entries["language"].to_numpy(), entries["gain"].to_numpy())
+    return Features(keys, offsets_of(lengths), entries["language"].to_numpy(), entries["gain"].to_numpy())
 
 
 def fit_language_identifier(
-    docs: DataFrame, docs_per_language: int = 10_000, max_features: int = 200_000
+    docs: DataFrame, docs_per_language: int = 10_000, max_features: int = 200_000, max_entries: int = 5_000_000
 ) -> LanguageIdentifier:
     """Learn from `text` and `lang`; rows whose `lang` is null are ignored.
 
     A language with more rows than `docs_per_language` is learned from about that many, chosen by a hash of
     the text and id. The model keeps the features that make up at least one in `max_features` of their
     language and kind, so it has no more than that many of each. Rarer words are scored by their n-grams.
+    Many languages share `max_entries` of some 24 bytes each, which bounds what is collected and sent to tasks.
     """
     labelled = docs.where(F.col("lang").isNotNull()).withColumn("lang", F.col("lang").cast("string"))
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
-        return LanguageIdentifier([], {})
+        return LanguageIdentifier([], np.zeros(0), {})
     languages = sorted(sizes)
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     rate = F.get(F.lit([docs_per_language / sizes[language] for language in languages]), number)
@@ -151,10 +175,13 @@ def fit_language_identifier(
     partial = map_batches(sample, "language int, kind int, key bigint, n bigint", _count_features)
     counts = staged(partial.groupBy("language", "kind", "key").agg(F.sum("n").alias("n")))
     totals = lookup_table(counts.groupBy("language", "kind").agg(F.sum("n").alias("total")))
-    relative = F.col("n") / F.col("total") * max_features
+    relative = F.col("n") / F.col("total") * min(max_features, max_entries // (len(languages) * len(KINDS)))
     kept = counts.join(totals, ["language", "kind"]).where(relative >= 1)
     gain = F.log(relative * _UNSEEN_FACTOR).cast("float")
-    model = kept.select("kind", "key", "language", gain.alias("gain")).toArrow()
-    kinds = (_WORD, *_GRAM_LENGTHS)
-    features = {kind: _feature_table(model.filter(pc.field("kind") == kind)) for kind in kinds}
-    return LanguageIdentifier(languages, features)
+    # A word that was seen once would have been unknown without that occurrence (Good and Turing).
+    covered = F.when(F.col("n") > 1, F.col("n") / F.col("total")).otherwise(0).cast("float")
+    model = kept.select("kind", "key", "language", gain.alias("gain"), covered.alias("covered")).toArrow()
+    words = model.filter(pc.field("kind") == _WORD).sort_by("key")
+    coverage = np.bincount(words["language"].to_numpy(), words["covered"].to_numpy(), len(languages))
+    features = {kind: _feature_table(model.filter(pc.field("kind") == kind)) for kind in KINDS}
+    return LanguageIdentifier(languages, coverage, features)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from vaultpulse.llm.arrays import ranges
+from vaultpulse.llm.arrays import ranges, sigmoid
 
 # The symbol that ends a sequence, and fills the context before its start.
 BOUNDARY = 0
@@ -40,10 +40,6 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
-
-
 @dataclass(frozen=True)
 class LogBilinear:
     """All `parameters` lie in one vector, so that the models of several tasks can be averaged."""
@@ -96,8 +92,8 @@ class LogBilinear:
         true_vectors, noise_vectors = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
         # Noise is drawn from the prior, which therefore cancels in the odds that a symbol is real.
         odds = biases - np.float32(np.log(noise.shape[1]))
-        true_errors = _sigmoid(np.einsum("ij,ij->i", predicted, true_vectors) + odds[targets])[:, None] - 1
-        noise_errors = _sigmoid(grouped @ noise_vectors.swapaxes(1, 2) + odds[noise][:, None])
+        true_errors = sigmoid(np.einsum("ij,ij->i", predicted, true_vectors) + odds[targets])[:, None] - 1
+        noise_errors = sigmoid(grouped @ noise_vectors.swapaxes(1, 2) + odds[noise][:, None])
         d_predicted = true_errors * true_vectors + (noise_errors @ noise_vectors).reshape(predicted.shape)
 
         gradient = np.zeros_like(self.parameters)

@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of each document, by a model that has not seen one in five of them."""
     docs, held_out = _documents(spark, tables), in_fold(5, 0)
     identified = fit_language_identifier(docs.where(~held_out)).identify(docs)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "learned")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,6 +72,16 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def parts(self, size: int) -> Iterator[Words]:
+        """The same texts for every `size` words of the vocabulary, each time with those words only."""
+        if len(self.vocabulary) <= size:
+            yield self
+            return
+        for start in range(0, len(self.vocabulary), size):
+            inside = (self.codes >= start) & (self.codes < start + size)
+            offsets = offsets_of(inside)[self.offsets]
+            yield Words(self.vocabulary[start : start + size], self.codes[inside] - start, offsets)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word of the vocabulary."""
         words = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
