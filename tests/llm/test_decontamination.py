@@ -79,6 +79,19 @@ def test_an_item_is_found_in_a_third_of_all_texts_and_in_long_and_repetitive_one
     assert leaked_items(docs, frame(spark, ITEM, [(7, item)])) == dict.fromkeys([*range(0, 601, 3), 601], {7})
 
 
+def test_a_task_holds_one_block_of_a_large_benchmark(spark, capsys):
+    prose = Prose()
+    items = [prose.text(20) for _ in range(12)]
+    docs = with_clashing_columns(documents(spark, [(1, " ".join(items)), (2, " ".join(items)), (3, None)]))
+    search = LeakSearch(block_bytes=len("".join(items)) // 2 - 1)
+    found = find_leaks(docs, frame(spark, ITEM, enumerate(items)), search)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert found.columns == docs.columns
+    leaks = {doc_id: sorted(leak["item_id"] for leak in row["leaks"]) for doc_id, row in keyed(found, "doc_id").items()}
+    assert leaks == {1: list(range(12)), 2: list(range(12)), 3: []}
+
+
 def test_a_reworded_question_counts_only_with_its_answer(spark):
     question = "which violet comet circled the frozen harbour of brelmark during the lantern festival"
     reworded = "lantern festival time in brelmark, harbour frozen, and circled by a comet, a violet one:"

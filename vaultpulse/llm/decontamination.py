@@ -7,6 +7,7 @@ subsequence of words, or for the item's answer, and in either case for enough of
 
 from __future__ import annotations
 
+import functools
 import math
 import statistics
 from collections import Counter
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultpulse.llm.documents import text_of, unused_name
@@ -29,6 +30,8 @@ from vaultpulse.llm.latent_space import (
     terms_of,
 )
 from vaultpulse.llm.tasks import Columns, annotate
+from vaultpulse.operators.joins import lookup_table
+from vaultpulse.sources.storage import staged
 
 _LEAKS = "array<struct<overlap: double, item_id: bigint, by_answer: boolean>>"
 # A longer item is checked a section at a time, so that leaking a part of it counts.
@@ -186,13 +189,32 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Iterat
                 yield _Block.of(block, space, search)
 
 
+def _text_key() -> Column:
+    return F.unhex(F.sha2(text_of(), 256))
+
+
+def _stored_leaks(docs: DataFrame, block: _Block) -> DataFrame:
+    """The `key` and the `leaks` of the texts that hold items of a block."""
+    searched = annotate(docs.select("text"), text_of(), f"leaks {_LEAKS}", block.leaks)
+    return staged(searched.where(F.size("leaks") > 0).select(_text_key().alias("key"), "leaks"))
+
+
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, name: str) -> DataFrame:
-    rows = docs.withColumn(name, F.array().cast(_LEAKS))
-    more = unused_name(rows, "more_leaks")
+    """The last block is searched as the rows pass. Any before it are stored first, so that no task holds two."""
+    stored, last = [], None
     for block in _blocks(docs, benchmark, search):
-        searched = annotate(rows, text_of(), f"{more} {_LEAKS}", block.leaks)
-        rows = searched.withColumn(name, F.concat(name, more)).drop(more)
-    return rows
+        if last is not None:
+            stored.append(_stored_leaks(docs, last))
+        last = block
+    if last is None:
+        return docs.withColumn(name, F.array().cast(_LEAKS))
+    rows = annotate(docs, text_of(), f"{name} {_LEAKS}", last.leaks)
+    if not stored:
+        return rows
+    key, more = unused_name(rows, "key"), unused_name(rows, "more_leaks")
+    by_text = functools.reduce(DataFrame.union, stored).groupBy("key").agg(F.flatten(F.collect_set("leaks")))
+    rows = rows.join(lookup_table(by_text.toDF(key, more)), _text_key() == F.col(key), "left")
+    return rows.withColumn(name, F.coalesce(F.concat(name, more), name)).drop(key, more)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
