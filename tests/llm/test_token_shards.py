@@ -85,3 +85,15 @@ def test_only_the_wanted_documents_are_read(spark, folder):
     assert_rows(read_token_shards(spark, folder, [4, 99]).drop("ids"), [(4, 16, 4)])
     with pytest.raises(Exception, match="frame 0 cannot be decompressed"):
         read_token_shards(spark, folder, [3]).collect()
+
+
+def test_a_failed_write_can_be_repeated_and_a_complete_one_is_kept(spark, folder):
+    docs = documents(spark, [(number, "a b c") for number in range(3)])
+    with pytest.raises(Exception, match="lost"):
+        write_token_shards(docs.selectExpr("doc_id", "raise_error('lost') AS text"), folder, default_tokenizer())
+    with pytest.raises(ValueError, match="no complete token shards"):
+        read_token_shards(spark, folder)
+    write_token_shards(docs, folder, default_tokenizer())
+    with pytest.raises(ValueError, match="already holds"):
+        write_token_shards(docs.limit(1), folder, default_tokenizer())
+    assert_rows(read_token_shards(spark, folder).drop("ids"), [(0, 0, 4), (1, 4, 4), (2, 8, 4)])

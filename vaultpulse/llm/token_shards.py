@@ -2,8 +2,8 @@
 
 A shard is a seekable Zstandard file with one frame of little-endian ids per document, and a note with the
 documents' ids. Decompressed one after the other, the shards are the token stream in the order of `doc_id`.
-The Parquet table `manifest` lists the shards that count. Spark commits it last, so a lost or repeated task
-leaves at worst a file that nothing refers to.
+The Parquet table `manifest` lists the shards that count. Spark commits it last, so a lost or repeated task,
+or a whole write that fails, leaves at worst files that nothing refers to.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultpulse.llm.arrays import binary_array, offsets_of
 from vaultpulse.llm.documents import text_of
+from vaultpulse.llm.files import open_folder
 from vaultpulse.llm.seekable import SeekableReader, SeekableWriter
 from vaultpulse.llm.tasks import CHUNK_BYTES, Batches, Columns, chunk_slices, map_batches
 from vaultpulse.llm.tokenizing import Encoder
+from vaultpulse.sources.batch_table import BatchTable
 from vaultpulse.sources.storage import qualified
 
 _SHARD = "part int, file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint, id_bytes int"
@@ -34,13 +35,6 @@ _ENCODING_BYTES = 12 * 2**20
 _DOCS_PER_SHARD = 2**20
 
 
-def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, path = folder.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), f"/{path.lstrip('/')}"
-    return pyarrow.fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else folder)
-
-
 @dataclass(frozen=True)
 class _ShardWriter:
     folder: str
@@ -67,7 +61,7 @@ class _ShardWriter:
 
     def _write_shard(self, documents: Iterator[tuple[int | None, bytes]]) -> tuple:
         """Take documents until the shard is full, and describe it."""
-        file_system, folder = _open_folder(self.folder)
+        file_system, folder = open_folder(self.folder)
         name, doc_ids, n_tokens = f"tokens-{uuid.uuid4().hex}.zst", [], 0
         with file_system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=CHUNK_BYTES) as file:
             writer = SeekableWriter(file, self.level)
@@ -84,35 +78,47 @@ class _ShardWriter:
         return name, min(known, default=None), max(known, default=None), len(doc_ids), n_tokens, self.dtype.itemsize
 
 
+def _manifest(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/manifest", f"task int, {_SHARD}")
+
+
+def has_token_shards(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` has been completed."""
+    return _manifest(spark, folder).next_batch() > 0
+
+
 def write_token_shards(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_tokens: int = 2**28, level: int = 1
 ) -> None:
     """Encode every row's text, append `end_id`, and write the ids in ascending order of `doc_id`.
 
-    All executors must reach `folder`, on a file system that PyArrow knows; it must not hold a manifest yet.
-    A null or empty text is its end id alone. Rows that share an id are all written, in the order of their
-    texts, and rows without one come last.
+    All executors must reach `folder`, on a file system that PyArrow knows. A failed write can be repeated
+    there, while a completed one is never replaced. A null or empty text is its end id alone. Rows that share
+    an id are all written, in the order of a hash of their texts, and rows without one come last.
     """
     spark = docs.sparkSession
+    if has_token_shards(spark, folder):
+        raise ValueError(f"{folder} already holds token shards")
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     writer = _ShardWriter(qualified(spark, folder), encoder, end_id, shard_tokens, level)
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = map_batches(in_order, _SHARD, writer.write)
-    shards.select(F.spark_partition_id().alias("task"), "*").write.parquet(f"{folder}/manifest")
+    _manifest(spark, folder).replace(shards.select(F.spark_partition_id().alias("task"), "*"), 0)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard, with its place `shard` in the token stream and the tokens before it as `start`."""
+    if not has_token_shards(spark, folder):
+        raise ValueError(f"{folder} holds no complete token shards")
     in_order = Window.orderBy("task", "part")
     places = {"shard": F.row_number().over(in_order) - 1, "start": F.sum("n_tokens").over(in_order) - F.col("n_tokens")}
-    shards = spark.read.schema(f"task int, {_SHARD}").parquet(f"{folder}/manifest")
-    return shards.withColumns(places).drop("task", "part")
+    return _manifest(spark, folder).read().withColumns(places).drop("task", "part")
 
 
 def _read_shard(folder: str, shard: dict, wanted: np.ndarray | None) -> Iterator[Columns]:
-    file_system, path = _open_folder(folder)
+    file_system, path = open_folder(folder)
     with file_system.open_input_file(f"{path}/{shard['file']}") as file:
         reader = SeekableReader(file)
         known = np.frombuffer(reader.note(shard["n_docs"]), "<i8")
