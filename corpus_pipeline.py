@@ -3,12 +3,13 @@
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the tables. It works on
 all that the stage before it kept, and all but the last return the columns that they were given.
 
-    spark-submit corpus_pipeline.py TABLES OUT
+    spark-submit corpus_pipeline.py TABLES OUT [--stages FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +19,17 @@ from vaultpulse.llm.mixing import cycled_weights, plan_mix
 from vaultpulse.llm.near_dedup import drop_near_copies
 from vaultpulse.llm.queries import SOURCE_WEIGHTS, token_digests
 from vaultpulse.llm.tables import read_corpus_table, spread
-from vaultpulse.llm.token_shards import write_token_shards
+from vaultpulse.llm.token_shards import has_token_shards, write_token_shards
 from vaultpulse.llm.tokenizing import default_tokenizer
 from vaultpulse.session import build_session
-from vaultpulse.sources.storage import staged, work_folder
+from vaultpulse.sources import versions
+from vaultpulse.sources.batch_table import open_table, publish
+from vaultpulse.sources.storage import qualified, read_notes, work_folder, write_note
 
 # The setting that names a new folder for the shards. Without it they last until the application ends.
 TOKEN_FOLDER = "spark.vaultpulse.tokenFolder"
+# The setting that names a folder in which the results of the stages are kept, so that a stopped run can resume.
+STAGE_FOLDER = "spark.vaultpulse.stageFolder"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token shards, and describe each document from what the files hold."""
     folder = spark.conf.get(TOKEN_FOLDER, None) or work_folder(spark, "tokens")
-    write_token_shards(docs, folder, default_tokenizer())
+    is_resumed = spark.conf.get(STAGE_FOLDER, None) and has_token_shards(spark, folder)
+    if not is_resumed:
+        write_token_shards(docs, folder, default_tokenizer())
     return token_digests(spark, folder)
 
 
@@ -63,22 +70,52 @@ STAGES = [
 ]
 
 
+def _stage_folder(spark: SparkSession, sf_dir: str) -> str:
+    """The folder for the stages. One that is kept belongs to the tables and the shards that it was begun with."""
+    folder, shards = (spark.conf.get(setting, None) for setting in (STAGE_FOLDER, TOKEN_FOLDER))
+    if not folder:
+        return work_folder(spark, "stages")
+    purpose = " to ".join(qualified(spark, path) for path in (sf_dir, shards) if path)
+    notes = read_notes(spark, folder)
+    if not notes:
+        if shards and has_token_shards(spark, shards):
+            raise ValueError(f"{shards} already holds token shards")
+        write_note(spark, folder, purpose)
+    elif notes != [purpose]:
+        raise ValueError(f"{folder} holds the stages of another run: {notes[0]}")
+    return folder
+
+
+def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Run the stages that have no stored result yet, and give the name and the stored result of each."""
+    folder, docs = _stage_folder(spark, sf_dir), read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = f"{folder}/{name}"
+        if versions.finished(spark, table):
+            docs = open_table(spark, table)
+        else:
+            docs = publish(stage(spark, spread(docs), sf_dir), table)
+        yield name, docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing the result of each as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, spread(docs), sf_dir))
-    return docs
+    *_, (_, tokens) = stage_results(spark, sf_dir)
+    return tokens
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="a new folder for the token shards")
+    parser.add_argument("--stages", metavar="FOLDER", help="keep each stage's result here, and resume from there")
     arguments = parser.parse_args()
     spark = build_session()
     spark.conf.set(TOKEN_FOLDER, arguments.out)
-    run(spark, arguments.tables).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+    if arguments.stages:
+        spark.conf.set(STAGE_FOLDER, arguments.stages)
+    for name, rows in stage_results(spark, arguments.tables):
+        print(f"{name}: {rows.count()} documents")
 
 
 if __name__ == "__main__":

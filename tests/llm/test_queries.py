@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, Prose, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, Prose, document, documents, with_clashing_columns
 from tests.support.rows import arrow_table, assert_same_table, keyed, records, stored
 from vaultpulse.catalog import sql_definition
 from vaultpulse.llm import queries
@@ -107,3 +107,28 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, folder, settin
     per_source = [sum(left[3][number] for number in range(start, 60, 3)) for start in range(3)]
     assert per_source == pytest.approx([36.25, 14.5, 7.25], abs=0.5)
     assert left[4] == left[3] == Counter(row["doc_id"] for row in records(read_token_shards(spark, folder)))
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_stored_stage(spark, tmp_path, folder, settings, monkeypatch):
+    prose, calls = Prose(), []
+    tables = write_corpus(tmp_path, documents=[document(number, prose.text(20)) for number in range(6)])
+    settings({corpus_pipeline.TOKEN_FOLDER: folder, corpus_pipeline.STAGE_FOLDER: str(tmp_path / "stages")})
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 0")
+
+    def stop_once_written(spark, docs, sf_dir):
+        calls.append("write")
+        tokens = corpus_pipeline.write_tokens(spark, docs, sf_dir)
+        if calls.count("write") == 1:
+            raise InterruptedError
+        return tokens
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("write", stop_once_written)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tables)
+    assert sorted(row["doc_id"] for row in records(corpus_pipeline.run(spark, tables))) == [1, 2, 3, 4, 5]
+    assert calls == ["drop", "write", "write"]
+    with pytest.raises(ValueError, match="another run"):
+        corpus_pipeline.run(spark, f"{tables}/other")
