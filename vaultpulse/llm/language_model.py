@@ -66,7 +66,7 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 
 
 @dataclass(frozen=True)
-class _Predictor:
+class Predictor:
     """What tasks hold: the sorted keys of the common words, their counts and classes, and the network."""
 
     keys: np.ndarray
@@ -84,7 +84,7 @@ class _Predictor:
         counts[common], classes[common] = self.counts[found[common]], self.classes[found[common]]
         return words, keys, counts, examples_of(classes[words.codes], words.offsets, self.network.context)
 
-    def trained_on(self, docs: DataFrame, rate: float) -> _Predictor:
+    def trained_on(self, docs: DataFrame, rate: float) -> Predictor:
         """Each task trains a copy on its texts; the copies are averaged by their numbers of tokens."""
 
         def train(chunks: Iterator[pa.Array]) -> np.ndarray:
@@ -113,7 +113,7 @@ class _Predictor:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    predictor: _Predictor
+    predictor: Predictor
     rare_counts: DataFrame
     train_tokens: int
     distinct_tokens: int
@@ -144,7 +144,7 @@ class LanguageModel:
         )
 
 
-def _untrained(common: pa.Table, ending_sizes: np.ndarray, n_docs: int, settings: Training) -> _Predictor:
+def _untrained(common: pa.Table, ending_sizes: np.ndarray, n_docs: int, settings: Training) -> Predictor:
     """Classes are numbered: the end of a text, then the endings, then the most frequent words."""
     keys, counts = (column.to_numpy() for column in common.sort_by("key").columns)
     classes = (1 + keys % ENDINGS).astype(np.int32)
@@ -153,7 +153,7 @@ def _untrained(common: pa.Table, ending_sizes: np.ndarray, n_docs: int, settings
     np.subtract.at(sizes, classes[frequent], counts[frequent] + 1)
     classes[frequent] = 1 + ENDINGS + np.arange(len(frequent))
     network = LogBilinear.untrained(sizes / sizes.sum(), settings.context, settings.width, settings.seed)
-    return _Predictor(keys, counts, classes, sizes, network)
+    return Predictor(keys, counts, classes, sizes, network)
 
 
 def fit_language_model(docs: DataFrame, settings: Training = Training()) -> LanguageModel:

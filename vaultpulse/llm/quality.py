@@ -96,6 +96,10 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     return _character_statistics(texts) | _word_statistics(texts) | _line_statistics(texts)
 
 
+def statistic_names() -> list[str]:
+    return list(text_statistics(pa.array([""])))
+
+
 def _samples(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_statistics(texts).values())).astype(np.float32)
 
@@ -127,7 +131,7 @@ def fit_quality_classifier(
     """
     usable = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
     chosen = join_ids(usable, docs, "semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    width = len(text_statistics(pa.array([""])))
+    width = len(statistic_names())
 
     def describe(texts: pa.Array) -> Columns:
         return [pa.FixedSizeListArray.from_arrays(_samples(texts).ravel(), width)]
